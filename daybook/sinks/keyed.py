@@ -1,0 +1,76 @@
+"""Upserts into a stored table without rewriting it for every batch."""
+
+from collections.abc import Collection, Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from daybook.operators.counting import side_by_side
+from daybook.operators.frames import matching, not_matching, stack
+from daybook.operators.latest import latest_per_key
+from daybook.sinks.tables import Table
+
+MAX_PENDING_BATCHES = 16
+
+
+class KeyedTable:
+    """A table with one row per key.
+
+    An upsert stores only its batch, and reading lays the batches over the first load. After
+    ``MAX_PENDING_BATCHES`` of them the table is rewritten once, which keeps reads cheap.
+    """
+
+    def __init__(self, table: Table, key: Sequence[str]):
+        self.table = table
+        self.key = list(key)
+
+    def read(self, without: Collection[str] = ()) -> DataFrame:
+        """The current rows, or the rows as they would be ``without`` the named batches."""
+        names = [name for name in self.table.loads() if name not in without]
+        if len(names) <= 1:
+            return self.table.read(names)
+        base, *batches = names
+        changed = self.table.read(batches)
+        untouched = not_matching(self.table.read([base]), changed, self.key)
+        if len(batches) > 1:
+            numbered = stack(
+                self.table.read([name]).withColumn("_batch", F.lit(position))
+                for position, name in enumerate(batches)
+            )
+            changed = latest_per_key(numbered, self.key, ["_batch"]).drop("_batch")
+        return untouched.unionByName(changed)
+
+    def has_applied(self, batch_name: str) -> bool:
+        """Whether the named batch is in the table. The last one applied is always recognised."""
+        return batch_name in self.table.loads()
+
+    def upsert(self, batch: DataFrame, batch_name: str | None = None) -> DataFrame:
+        """Replace the rows that share a key with the batch, add the rest and return them as stored.
+
+        The batch has one row per key. A named batch that was already applied is skipped.
+        """
+        if batch_name is None or not self.has_applied(batch_name):
+            if len(self.table.loads()) > MAX_PENDING_BATCHES:
+                self.table.replace(self.read())
+            if batch_name is None:
+                batch_name = self.table.append(batch)
+            else:
+                self.table.put(batch_name, batch)
+        return self.table.read([batch_name])
+
+    def upsert_newer(self, batch: DataFrame, version: str) -> DataFrame:
+        """Upsert the rows whose ``version`` column is later than that of the stored row.
+
+        Batches may therefore come in any order and any number of times.
+        """
+        names = [*self.key, version]
+        stored = self.read().select(*(F.col(name).alias(f"_stored_{name}") for name in names))
+        same_key = [F.col(name).eqNullSafe(F.col(f"_stored_{name}")) for name in self.key]
+        outdated = F.col(version) <= F.col(f"_stored_{version}")
+        return self.upsert(batch.join(stored, [*same_key, outdated], "left_anti"))
+
+    def add(self, changes: DataFrame, batch_name: str) -> None:
+        """Add the measures of ``changes`` to the stored ones, once per batch name."""
+        stored = self.read()
+        totals = side_by_side([matching(stored, changes, self.key), changes], self.key)
+        self.upsert(totals.to(stored.schema), batch_name)
