@@ -38,15 +38,9 @@ class Folder:
         entries = self._fs.listStatus(self._entry(subfolder))
         return sorted(entry.getPath().getName() for entry in entries)
 
-    def last_name(self, subfolder: str) -> str | None:
-        """The greatest name in a subfolder, found without bringing the listing into Python."""
-        if not self.exists(subfolder):
-            return None
-        entries = self._fs.listStatus(self._entry(subfolder))
-        if len(entries) == 0:
-            return None
-        getattr(self._jvm, "java.util.Arrays").sort(entries)
-        return entries[-1].getPath().getName()
+    def count(self, subfolder: str) -> int:
+        """The number of entries in a subfolder, without bringing the listing into Python."""
+        return len(self._fs.listStatus(self._entry(subfolder))) if self.exists(subfolder) else 0
 
     def read_text(self, name: str) -> str:
         """The content of a small UTF-8 file."""

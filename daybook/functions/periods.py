@@ -26,6 +26,9 @@ class Period:
     first: date | None = None
     last: date | None = None
 
+    def __str__(self) -> str:
+        return str(self.first) if self.first == self.last else f"{self.first} to {self.last}"
+
     def holds_date(self, column: str) -> Column:
         """Whether a date column lies in the period."""
         day = F.col(column)
@@ -54,6 +57,9 @@ class Period:
         return condition
 
 
+ALL_TIME = Period()
+
+
 def single_day(day: date) -> Period:
     """One calendar day."""
     return Period(day, day)

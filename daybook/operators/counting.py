@@ -5,12 +5,10 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from daybook.functions.periods import Period
+from daybook.functions.periods import ALL_TIME, Period
 from daybook.functions.text import any_of
 from daybook.operators.frames import stack
 
-ALL_TIME = Period()
-
 
 def row_counts(
     rows: DataFrame, conditions: Mapping[str, Column], by: Sequence[str] = ()

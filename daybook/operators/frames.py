@@ -34,6 +34,12 @@ def stack(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), frames)
 
 
+def one_row(parts: Iterable[DataFrame]) -> DataFrame:
+    """Put frames of at most one row each next to each other, without a join."""
+    rows = stack(parts)
+    return rows.agg(*(F.max(name).alias(name) for name in rows.columns))
+
+
 def matching(rows: DataFrame, others: DataFrame, key: Sequence[str]) -> DataFrame:
     """The rows whose key occurs in ``others``. Null equals null."""
     return _null_safe_join(rows, others, key, "left_semi")

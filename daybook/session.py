@@ -59,3 +59,14 @@ def in_parallel(
     with ThreadPoolExecutor(MAX_PARALLEL_ACTIONS) as pool:
         started = [pool.submit(inherit_job_group(action), item) for item in items]
         return [future.result() for future in started]
+
+
+def materialised(rows: DataFrame, purpose: str) -> DataFrame:
+    """Write rows to the shared folder and read them back.
+
+    This cuts a growing lineage in a way that survives the loss of executors, and gives the
+    optimizer the true size of the rows.
+    """
+    folder = new_work_folder(rows.sparkSession, purpose)
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)

@@ -139,18 +139,18 @@ class Table:
         return StructType([*version.schema, *added])
 
     def _current(self) -> _Version:
-        name = self._folder.last_name("versions")
-        if name is None:
+        number = self._folder.count("versions")
+        if number == 0:
             return _Version(0, self._schema, {})
-        stored = json.loads(self._folder.read_text(f"versions/{name}"))
+        stored = json.loads(self._folder.read_text(_version_file(number)))
         loads = {name: Load(**load) for name, load in stored["loads"].items()}
-        return _Version(stored["number"], StructType.fromJson(stored["schema"]), loads)
+        return _Version(number, StructType.fromJson(stored["schema"]), loads)
 
     def _publish(self, previous: _Version, schema: StructType, loads: Mapping[str, Load]) -> None:
-        number = previous.number + 1
-        version = {
-            "number": number,
-            "schema": schema.jsonValue(),
-            "loads": {name: asdict(load) for name, load in loads.items()},
-        }
-        self._folder.publish_text(f"versions/{number:010d}.json", json.dumps(version))
+        listed = {name: asdict(load) for name, load in loads.items()}
+        version = json.dumps({"schema": schema.jsonValue(), "loads": listed})
+        self._folder.publish_text(_version_file(previous.number + 1), version)
+
+
+def _version_file(number: int) -> str:
+    return f"versions/{number:010d}.json"
