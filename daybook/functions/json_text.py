@@ -9,7 +9,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _END_MARKER = "daybook:end-of-document"
-_OPENS_OBJECT = r"\A[ \t\r\n]*\{"
+_WHITE_SPACE = " \t\r\n"
 
 # Skips quoted strings and other text up to the next bare number, which is the second group.
 _UP_TO_BARE_NUMBER = (
@@ -21,7 +21,7 @@ _DICT_OPTIONS = {"allowSingleQuotes": "true", "allowNonNumericNumbers": "false"}
 
 def _with_end_marker(text: Column) -> Column:
     enclosed = F.concat(F.lit("["), text, F.lit(f',"{_END_MARKER}"]'))
-    return F.when(text.rlike(_OPENS_OBJECT), enclosed)
+    return F.when(F.ltrim(text, F.lit(_WHITE_SPACE)).startswith("{"), enclosed)
 
 
 def json_object(text: Column) -> Column:

@@ -14,9 +14,9 @@ ONE_DAY = timedelta(days=1)
 UTC_OFFSET = timedelta(0)
 
 
-def timestamp_literal(moment: datetime) -> Column:
+def timestamp_literal(moment: datetime | None) -> Column:
     """A zone-less timestamp constant."""
-    return F.lit(moment.isoformat()).cast("timestamp_ntz")
+    return F.lit(moment and moment.isoformat()).cast("timestamp_ntz")
 
 
 @dataclass(frozen=True)
@@ -56,13 +56,13 @@ class Period:
             condition &= moment < start_of(self.last + ONE_DAY)
         return condition
 
-
-ALL_TIME = Period()
+    def utc_days(self, utc_offset: timedelta) -> "Period":
+        """The UTC dates that the period touches when its clock is ``utc_offset`` ahead of UTC."""
+        earlier, later = ONE_DAY * (utc_offset > UTC_OFFSET), ONE_DAY * (utc_offset < UTC_OFFSET)
+        return Period(self.first and self.first - earlier, self.last and self.last + later)
 
 
-def single_day(day: date) -> Period:
-    """One calendar day."""
-    return Period(day, day)
+ALL_TIME = Period()
 
 
 def before(day: date) -> Period:

@@ -31,11 +31,9 @@ def two_decimal_percent(part: str, whole: str) -> Column:
 def two_decimal_quotient(amount: Column, count: Column) -> Column:
     """A decimal ``amount`` divided by a whole ``count``, to two decimals, halves to even.
 
-    Spark rounds the result of a decimal division, which can turn a near-tie into a tie. The
-    remainder is exact, so it decides the last digit.
+    Spark rounds the result of a decimal division, which can turn a near-tie into a tie. So this
+    counts whole half-hundredths, and moves off the count if the exact remainder is not zero.
     """
-    hundredths, divisor = F.abs(amount * 100), F.abs(count)
-    remainder = F.try_mod(hundredths, divisor)
-    truncated = F.try_divide(hundredths - remainder, divisor).cast("double")
-    goes_up = (remainder * 2 > divisor) | ((remainder * 2 == divisor) & (truncated % 2 == 1))
-    return F.signum(amount) * F.signum(count) * (truncated + goes_up.cast("int")) / 100
+    halves, divisor = amount * 200, F.nullif(count, F.lit(0))
+    beyond = F.signum(halves % divisor) * F.signum(divisor) / 2
+    return F.bround((F.call_function("div", halves, divisor) + beyond) / 2) / 100

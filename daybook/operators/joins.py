@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 
 # A key outside the most frequent thousand holds under 0.1% of the rows.
 MAX_HOT_KEYS = 1_000
+# Spreading a key copies its lookup rows to every lane, which pays only if it has many rows.
 MIN_HOT_ROWS = 2_000
+MIN_ROWS_PER_LANE = 10
 PROBE_FRACTION = 0.01
 
 
@@ -63,7 +65,7 @@ def hot_keys(rows: DataFrame, key: str) -> list:
     The probe reads a fraction of one column. It only steers where rows go: a key that it misses
     is still joined in full.
     """
-    least_rows = max(MIN_HOT_ROWS, 10 * _lanes(rows))
+    least_rows = max(MIN_HOT_ROWS, MIN_ROWS_PER_LANE * _lanes(rows))
     counts = rows.select(key).sample(PROBE_FRACTION, seed=0).groupBy(key).count()
     frequent = counts.where(F.col("count") >= least_rows * PROBE_FRACTION)
     return [row[key] for row in frequent.orderBy(F.desc("count")).take(MAX_HOT_KEYS)]

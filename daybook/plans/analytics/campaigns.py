@@ -82,6 +82,27 @@ def campaign_cost_per_customer(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def settled_ad_spend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each campaign's daily spend as last reported, and how far the network restated it.
+
+    Pulls overlap, so a day is reported several times. This is the figure to book.
+    """
+    key = ["network", "account_id", "campaign", "report_date"]
+    first, last = F.min_by("cost", "file_date"), F.max_by("cost", "file_date")
+    return (
+        reported_costs(deliveries(spark, data_dir))
+        .groupBy(*key, "file_date")
+        .agg(F.sum("cost").cast(MONEY).alias("cost"))
+        .groupBy(*key)
+        .agg(
+            last.cast("double").alias("spend"),
+            (last - first).cast("double").alias("restated_by"),
+            F.count("*").alias("pulls"),
+            F.max("file_date").alias("last_pulled_on"),
+        )
+    )
+
+
 def reported_costs(files: DataFrame) -> DataFrame:
     """Every ``cost`` that a daily pull of either ad network gives for a named campaign and day."""
     search = running_search_days(read_pulls(files, AD_REPORT)).select(

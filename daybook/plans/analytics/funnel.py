@@ -11,13 +11,16 @@ from daybook.functions.periods import Period
 from daybook.functions.ratios import whole_percent
 from daybook.operators.counting import daily_distinct_counts, row_counts, side_by_side
 from daybook.operators.frames import calendar
-from daybook.plans.definitions.customers import real_rows, tagged_device_sharing, with_device
+from daybook.plans.definitions.customers import (
+    PLATFORMS,
+    real_rows,
+    tagged_device_sharing,
+    with_device,
+)
 from daybook.runs import job_run
 from daybook.sinks.keyed import KeyedTable
 from daybook.sources.warehouse import Warehouse
 
-PLATFORMS = ("ios", "android")
-
 
 def adoption_funnel_backfill(
     spark: SparkSession,

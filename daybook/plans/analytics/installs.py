@@ -1,4 +1,4 @@
-"""Install counts over the reporting periods, and the installs that a report came too early for."""
+"""Installs: counts over the reporting periods, late arrivals, and how long the app is kept."""
 
 from datetime import date, timedelta
 
@@ -6,10 +6,12 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from daybook.defaults import FIRST_DAY, RUN_DATE
-from daybook.functions.periods import ONE_DAY, Period, month_start
+from daybook.functions.periods import ONE_DAY, Period, before, month_start
 from daybook.functions.ratios import percent
 from daybook.operators.counting import row_counts, side_by_side
 from daybook.operators.frames import calendar
+from daybook.operators.joins import lookup_join
+from daybook.operators.time_range import during
 from daybook.plans.definitions.customers import tagged_devices, with_device
 from daybook.sources.warehouse import Warehouse
 
@@ -17,6 +19,8 @@ from daybook.sources.warehouse import Warehouse
 REPORT_DELAY = timedelta(days=1, hours=4)
 RESTATEMENT_DELAY = timedelta(hours=48)
 
+RETENTION_DAYS = (1, 7, 30)
+
 
 def trailing_install_counts(
     spark: SparkSession,
@@ -89,3 +93,39 @@ def late_install_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
     }
     counts = row_counts(arrivals, conditions, by=["install_date"])
     return counts.withColumn("missed_pct", percent("missed", "final_installs"))
+
+
+def install_retention_cohorts(
+    spark: SparkSession, data_dir: str, *, run_date: date = RUN_DATE
+) -> DataFrame:
+    """For each week's new devices, the share that kept the app for 1, 7 and 30 days.
+
+    A device counts towards a share only once that many days have passed, so recent cohorts are
+    not flattered. Test devices are left out.
+    """
+    warehouse = Warehouse(spark, data_dir)
+    installed_at, removed_at = F.col("installed_at"), F.col("removed_at")
+    firsts = (
+        with_device(during(warehouse.read("app_installs"), "install_time", before(run_date)))
+        .groupBy("device_id")
+        .agg(F.min("install_time").alias("installed_at"))
+    )
+    removals = (
+        lookup_join(warehouse.read("app_uninstalls"), firsts, "device_id")
+        .where(F.col("event_time") >= installed_at)
+        .groupBy("device_id")
+        .agg(F.min("event_time").alias("removed_at"))
+    )
+
+    def kept_for(days: int) -> Column:
+        due_at = installed_at + F.lit(days * ONE_DAY)
+        is_due = F.to_date(due_at) < run_date
+        kept = is_due & (removed_at.isNull() | (removed_at > due_at))
+        return F.try_divide(100 * F.count_if(kept), F.count_if(is_due)).alias(f"kept_{days}d_pct")
+
+    return (
+        firsts.join(tagged_devices(warehouse.read("customer_master")), "device_id", "left_anti")
+        .join(removals, "device_id", "left")
+        .groupBy(F.trunc(F.to_date(installed_at), "week").alias("week_start"))
+        .agg(F.count("*").alias("devices"), *map(kept_for, RETENTION_DAYS))
+    )

@@ -72,7 +72,8 @@ def welcome_mails(warehouse: Warehouse) -> DataFrame:
 
 def member_register(warehouse: Warehouse) -> DataFrame:
     """The register's rows. Lists are expanded last, so that the joins move one row per profile."""
-    members = warehouse.read("customer_profile").where(F.col("member_id") != "")
+    lists = _listed_entries()
+    members = warehouse.read("customer_profile").where(F.col("member_id") != "").withColumns(lists)
     lookups = [
         ("mobile_number", warehouse.lookup("test_contact", "mobile_number")),
         ("email", welcome_mails(warehouse)),
@@ -81,10 +82,13 @@ def member_register(warehouse: Warehouse) -> DataFrame:
     for key, lookup in lookups:
         members = lookup_join(members, lookup, key, "left")
     members = many_to_many_join(members, _invoices(warehouse), ["user_code"], "left")
+    for name in lists:
+        members = members.withColumn(name, F.explode_outer(name))
 
     state = F.when(F.col("mobile_number").contains("D"), "Deleted").otherwise("Active")
     return (
-        _expand_lists(members)
+        _with_address_proof(members.select("*", "address.*"))
+        .select("*", "residency.resident_status", "residency.nationality")
         .withColumn("status", F.concat_ws(" ", F.coalesce("caption", F.lit("Member")), state))
         .fillna({"welcome_mail": "Not Sent"})
         .select(*REGISTER_COLUMNS)
@@ -131,28 +135,26 @@ def _invoices(warehouse: Warehouse) -> DataFrame:
     return active.select("user_code", "invoice_doc_link").dropna().distinct()
 
 
-def _expand_lists(members: DataFrame) -> DataFrame:
-    """One row per combination of a profile's own list entries; null where a list has none."""
+def _listed_entries() -> dict[str, Column]:
+    """The distinct entries of a profile's own lists that belong in the register."""
     verified = F.filter("verified_details", lambda entry: entry["is_active"])
     residencies = F.filter("verified_details", lambda entry: entry["resident_status"].isNotNull())
     mailing = F.filter(
         "addresses",
         lambda entry: entry["is_active"] & entry["address_type"].isin(*MAILING_ADDRESS_TYPES),
     )
-    lists = {
-        "dob": verified["dob"],
-        "address": F.when(F.size(verified) > 0, mailing),
-        "residency": residencies,
-        "alert_count": F.col("alert_counts"),
+    return {
+        "dob": F.array_distinct(verified["dob"]),
+        "address": F.when(F.size(verified) > 0, F.array_distinct(mailing)),
+        "residency": F.array_distinct(residencies),
+        "alert_count": F.array_distinct("alert_counts"),
     }
-    for name, entries in lists.items():
-        members = members.withColumn(name, F.explode_outer(F.array_distinct(entries)))
 
+
+def _with_address_proof(addresses: DataFrame) -> DataFrame:
+    """Give the undated proofs their standard names and take away their dates."""
     proof = F.col("address_proof")
-    recognised = [F.when(contains_any(proof, texts), name) for name, texts in UNDATED_PROOFS.items()]
+    known = [F.when(contains_any(proof, texts), name) for name, texts in UNDATED_PROOFS.items()]
     proof_date = F.when(proof.isin(*UNDATED_PROOFS), None).otherwise(F.col("address_proof_date"))
-    return (
-        members.select("*", "address.*", "residency.resident_status", "residency.nationality")
-        .withColumn("address_proof", F.coalesce(*recognised, proof))
-        .withColumn("address_proof_date", proof_date)
-    )
+    named = addresses.withColumn("address_proof", F.coalesce(*known, proof))
+    return named.withColumn("address_proof_date", proof_date)

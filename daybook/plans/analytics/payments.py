@@ -1,9 +1,12 @@
 """The payment ledger, daily revenue and the reconciliation of refunds."""
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from daybook.functions.periods import ALL_TIME, Period
+from daybook.defaults import RUN_DATE
+from daybook.functions.periods import ALL_TIME, Period, before
 from daybook.operators.joins import lookup_join
 from daybook.plans.definitions.customers import real_rows
 from daybook.plans.definitions.payments import (
@@ -11,7 +14,6 @@ from daybook.plans.definitions.payments import (
     cycle_summaries,
     is_refund,
     ledger_key,
-    paid_in,
     payments,
     settled,
 )
@@ -87,6 +89,25 @@ def refund_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def renewals_due(spark: SparkSession, data_dir: str, *, run_date: date = RUN_DATE) -> DataFrame:
+    """Genuine members whose renewal date has come and who have not paid since that date."""
+    warehouse = Warehouse(spark, data_dir)
+    last_payments = (
+        payments(warehouse.read("payment_transactions"), before(run_date))
+        .groupBy("user_code")
+        .agg(F.max("payment_date").alias("last_paid_on"), F.max("current_cycle").alias("last_cycle"))
+    )
+    due_on, last_paid_on = F.col("eligible_date"), F.col("last_paid_on")
+    return (
+        renewal_dates(warehouse.read("customer_master"))
+        .where(due_on <= run_date)
+        .join(genuine_members(warehouse), "user_code", "left_semi")
+        .join(last_payments, "user_code", "left")
+        .where(last_paid_on.isNull() | (last_paid_on < due_on))
+        .withColumn("days_overdue", F.datediff(F.lit(run_date), due_on))
+    )
+
+
 def renewal_dates(master: DataFrame) -> DataFrame:
     """The ``eligible_date`` of each ``user_code`` that has been sent a plan."""
     return (
@@ -99,8 +120,7 @@ def renewal_dates(master: DataFrame) -> DataFrame:
 def member_payments(warehouse: Warehouse, period: Period = ALL_TIME) -> DataFrame:
     """Genuine members' payments per business day of the period."""
     per_payer = (
-        payments(warehouse.read("payment_transactions"))
-        .where(paid_in(period))
+        payments(warehouse.read("payment_transactions"), period)
         .groupBy("payment_date", "user_code")
         .agg(F.count("*").alias("payments"), F.sum("amount").alias("revenue"))
     )

@@ -7,6 +7,7 @@ from daybook.functions.periods import ALL_TIME, Period
 from daybook.functions.ratios import percent_text
 from daybook.operators.counting import row_counts, side_by_side
 from daybook.operators.joins import lookup_join
+from daybook.operators.time_range import during
 from daybook.plans.definitions.customers import live_rows, real_rows, with_device
 from daybook.plans.definitions.forms import ONBOARDING_CATEGORY
 from daybook.sources.warehouse import Warehouse
@@ -56,8 +57,7 @@ def registration_rates(warehouse: Warehouse, period: Period = ALL_TIME) -> DataF
     """Installs, registrations and their rates on the period's days that have any."""
     by = ["report_date"]
     installs = (
-        with_device(warehouse.read("app_installs"))
-        .where(period.holds_time("install_time"))
+        with_device(during(warehouse.read("app_installs"), "install_time", period))
         .groupBy(F.to_date("install_time").alias("report_date"))
         .agg(F.count("*").alias("installs"))
     )

@@ -1,6 +1,6 @@
 """Who is on which app version, and how they got there."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -14,7 +14,12 @@ from daybook.functions.versions import version_rank, version_text
 from daybook.operators.counting import distinct_counts, side_by_side
 from daybook.operators.frames import literal_frame
 from daybook.operators.joins import lookup_join
-from daybook.plans.definitions.customers import active_rows, live_customer_rows, with_device
+from daybook.plans.definitions.customers import (
+    PLATFORMS,
+    active_rows,
+    live_customer_rows,
+    with_device,
+)
 from daybook.sources.warehouse import Warehouse
 
 RELEASES = {"2.4.0": date(2024, 4, 29), "2.5.0": date(2024, 10, 30), "2.5.2": date(2024, 12, 7)}
@@ -61,6 +66,19 @@ def active_users_by_version(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def users_on_listed_versions(
+    spark: SparkSession, data_dir: str, *, versions: Sequence[str] = ("2.4.1", "2.5.0")
+) -> DataFrame:
+    """Active users on any of the listed versions, in all and per platform.
+
+    A customer counts once however many of the versions they use, so this is the audience of a
+    notice or forced upgrade, which adding up the users of each version would overstate.
+    """
+    listed = active_users(Warehouse(spark, data_dir)).where(F.col("app_version").isin(*versions))
+    on_platform = {name: F.col("platform") == name for name in PLATFORMS}
+    return distinct_counts(listed, "customer_id", {"users": F.lit(True), **on_platform})
+
+
 def first_version_cohorts(
     spark: SparkSession, data_dir: str, *, run_date: date = RUN_DATE
 ) -> DataFrame:
@@ -70,7 +88,7 @@ def first_version_cohorts(
     """
     warehouse = Warehouse(spark, data_dir)
     lowest = (
-        _releases_seen(warehouse.read("app_events"))
+        _ranked_spans(warehouse.read("app_events"))
         .groupBy("device_id")
         .agg(version_text(F.min("rank")).alias("first_version"))
     )
@@ -87,9 +105,11 @@ def first_version_cohorts(
 def device_upgrades(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every upgrade of a live customer's device: to which version, from which, and when."""
     warehouse = Warehouse(spark, data_dir)
-    next_lower = F.lag("app_version").over(Window.partitionBy("device_id").orderBy("rank"))
+    well_formed = F.when(F.col("rank").isNotNull(), F.col("app_version"))
+    lowest_first = Window.partitionBy("device_id").orderBy(F.asc_nulls_first("rank"))
+    next_lower = F.lag(well_formed).over(lowest_first)
     upgrades = (
-        _releases_seen(warehouse.read("app_events"))
+        _ranked_spans(warehouse.read("app_events"))
         .select(
             "device_id",
             "app_version",
@@ -173,7 +193,10 @@ def split_by_release(active: DataFrame, releases: Mapping[str, date], run_date:
     )
 
 
-def _releases_seen(events: DataFrame) -> DataFrame:
-    """The spans on well-formed versions, with each version's numeric ``rank``."""
-    ranked = version_spans(events).withColumn("rank", version_rank(F.col("app_version")))
-    return ranked.where(F.col("rank").isNotNull())
+def _ranked_spans(events: DataFrame) -> DataFrame:
+    """The version spans with their numeric ``rank``, which is null for a malformed version.
+
+    Those spans are not filtered out, because Spark would push the filter below the aggregate and
+    parse the version of every single event.
+    """
+    return version_spans(events).withColumn("rank", version_rank(F.col("app_version")))

@@ -5,7 +5,8 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from daybook.functions.periods import Period
+from daybook.functions.periods import ALL_TIME, Period
+from daybook.operators.time_range import during
 
 # The business day is that of India, which has no daylight saving time.
 BUSINESS_OFFSET = timedelta(hours=5, minutes=30)
@@ -35,15 +36,16 @@ def settled(transactions: DataFrame) -> DataFrame:
     return transactions.where(went_through).withColumn("payment_date", business_day)
 
 
-def payments(transactions: DataFrame) -> DataFrame:
-    """Settled payments with their price ``band``. An amount on the threshold is in neither."""
+def payments(transactions: DataFrame, period: Period = ALL_TIME) -> DataFrame:
+    """The period's settled payments with their price ``band``. The threshold is in neither."""
     amount = F.col("amount")
     band = (
         F.when(amount > PRIORITY_THRESHOLD, "priority")
         .when(amount < PRIORITY_THRESHOLD, "standard")
         .otherwise("neither")
     )
-    return settled(transactions).where(~is_refund()).withColumn("band", band)
+    in_period = during(transactions, "created_at", period, BUSINESS_OFFSET)
+    return settled(in_period).where(~is_refund()).withColumn("band", band)
 
 
 def paid_in(period: Period) -> Column:

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from daybook.functions.periods import Period, before
 from daybook.operators.classification import predict_probability
-from daybook.operators.frames import stack
 from daybook.operators.joins import lookup_join
 from daybook.operators.latest import first_per_key
 from daybook.plans.analytics.portfolio import finite
@@ -21,6 +20,7 @@ LONGEST_GAP_DAYS = 30
 
 FIRST_USE = timedelta(hours=1)
 EARLY_UNINSTALL = timedelta(hours=72)
+EVENT_GROUPS = 8
 
 
 def no_show_model(
@@ -56,7 +56,7 @@ def early_uninstall_model(
         cases.where(Period(predict_from).holds_time("installed_at")),
         "uninstalled",
         categories=["media_source", "platform"],
-        numbers=["opened", "log_events"],
+        numbers=["opened", "tried"],
     )
     return predicted.select("device_id", "installed_at", "uninstalled", "probability")
 
@@ -91,26 +91,35 @@ def install_cases(warehouse: Warehouse) -> DataFrame:
         "device_id", F.col("install_time").alias("installed_at"), "media_source", "platform"
     )
     firsts = first_per_key(installs, ["device_id"], ["installed_at", "media_source", "platform"])
-    happenings = stack(
-        warehouse.read(table).select("device_id", "event_time", F.lit(removal).alias("is_removal"))
-        for table, removal in (("app_events", False), ("app_uninstalls", True))
+    installed_at = F.col("installed_at")
+
+    # The first time of each group of events tells how much of the app was tried in the first
+    # hour, and reduces the largest table to one row per device before it is shuffled.
+    group = F.pmod(F.hash("event_name"), EVENT_GROUPS)
+    first_times = [F.min(F.when(group == n, F.col("event_time"))) for n in range(EVENT_GROUPS)]
+    first_uses = (
+        warehouse.read("app_events").groupBy("device_id").agg(F.array(*first_times).alias("times"))
     )
-
-    def within(span: timedelta) -> Column:
-        return F.col("event_time").between(F.col("installed_at"), F.col("installed_at") + F.lit(span))
-
-    aftermath = (
-        lookup_join(happenings, firsts.select("device_id", "installed_at"), "device_id")
-        .where(F.when(F.col("is_removal"), within(EARLY_UNINSTALL)).otherwise(within(FIRST_USE)))
-        .groupBy("device_id")
-        .agg(F.count_if(~F.col("is_removal")).alias("events"), F.bool_or("is_removal").alias("removed"))
+    in_first_hour = F.filter("times", lambda time: time <= installed_at + F.lit(FIRST_USE))
+    tried = F.zeroifnull(F.array_size(in_first_hour))
+
+    uninstalls = warehouse.read("app_uninstalls").select("device_id", "event_time")
+    removed_early = (
+        lookup_join(uninstalls, firsts, "device_id")
+        .where(F.col("event_time").between(installed_at, installed_at + F.lit(EARLY_UNINSTALL)))
+        .select("device_id", F.lit(1).alias("uninstalled"))
+        .distinct()
     )
-    events = F.zeroifnull("events")
-    return firsts.join(aftermath, "device_id", "left").select(
-        *firsts.columns,
-        (events > 0).cast("int").alias("opened"),
-        F.log1p(events).alias("log_events"),
-        F.col("removed").eqNullSafe(True).cast("int").alias("uninstalled"),
+    return (
+        firsts.join(first_uses, "device_id", "left")
+        .join(removed_early, "device_id", "left")
+        .withColumn("tried", tried)
+        .select(
+            *firsts.columns,
+            "tried",
+            F.sign("tried").alias("opened"),
+            F.zeroifnull("uninstalled").alias("uninstalled"),
+        )
     )
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from daybook.functions.periods import Period
+from daybook.operators.time_range import during
 from daybook.plans.analytics.portfolio import finite
 from daybook.plans.definitions.customers import live_rows, with_device
 from daybook.runs import job_run
@@ -35,9 +36,9 @@ def approx_active_devices(
     of those. With ``since``, only the events from that day on are read again.
     """
     with job_run(spark, "approx_active_devices", output_dir) as run:
+        events = during(Warehouse(spark, data_dir).read("app_events"), "event_time", Period(since))
         daily = (
-            with_device(Warehouse(spark, data_dir).read("app_events"))
-            .where(Period(since).holds_time("event_time"))
+            with_device(events)
             .groupBy(F.to_date("event_time").alias("day"))
             # The sketch would ignore an empty id, but not its hash.
             .agg(F.hll_sketch_agg(F.xxhash64("device_id"), HLL_PRECISION).alias("sketch"))

@@ -96,7 +96,7 @@ def social_metrics(records: DataFrame) -> DataFrame:
         whole_number(F.col("figures.companyPageClicks")).alias("company_page_clicks"),
         number(F.col("figures.costInLocalCurrency")).alias("total_cost"),
         number(F.col("figures.conversionValueInLocalCurrency")).alias("conversion_value"),
-        two_decimal_quotient(clicks.cast("decimal(20,0)") * 100, impressions).alias("ctr"),
+        two_decimal_quotient(clicks.try_cast(MONEY) * 100, impressions).alias("ctr"),
         two_decimal_quotient(cost, clicks).alias("cpc"),
         two_decimal_quotient(cost * 1000, impressions).alias("cpm"),
     )

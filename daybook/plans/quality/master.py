@@ -48,13 +48,9 @@ def account_groups(master: DataFrame, finish_at: int = FINISH_AT_EDGES) -> DataF
     """One row per customer, with their group named after its least customer id."""
     rows = master.where(F.col("customer_id").isNotNull())
     labels = connected_components(_links(rows), finish_at).withColumnRenamed("node", "customer_id")
-    customers = (
-        rows.groupBy("customer_id")
-        .agg(F.bool_or(~is_real()).alias("tagged"))
-        .join(labels, "customer_id", "left")
-    )
+    customers = rows.groupBy("customer_id").agg(F.bool_or(~is_real()).alias("tagged"))
     groups = (
-        customers.where(F.col("component").isNotNull())
+        labels.join(customers, "customer_id")
         .groupBy("component")
         .agg(
             F.min("customer_id").alias("group_id"),
@@ -62,7 +58,7 @@ def account_groups(master: DataFrame, finish_at: int = FINISH_AT_EDGES) -> DataF
             F.bool_or("tagged").alias("group_tagged"),
         )
     )
-    return lookup_join(customers, groups, "component", "left").select(
+    return customers.join(lookup_join(labels, groups, "component"), "customer_id", "left").select(
         "customer_id",
         F.coalesce("group_id", "customer_id").alias("group_id"),
         F.coalesce("group_size", F.lit(1)).alias("group_size"),

@@ -3,13 +3,14 @@
 from collections.abc import Sequence
 from datetime import date, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from daybook.defaults import RUN_DATE
-from daybook.functions.periods import ONE_DAY, Period, before, timestamp_literal, yesterday
-from daybook.operators.counting import row_counts
-from daybook.operators.frames import one_row, stack
+from daybook.functions.periods import ONE_DAY, before, timestamp_literal, yesterday
+from daybook.operators.counting import row_counts, side_by_side
+from daybook.operators.frames import literal_frame
+from daybook.operators.time_range import during
 from daybook.runs import job_run
 from daybook.sinks.tables import Table
 from daybook.sources.catalog import open_source
@@ -55,14 +56,10 @@ def events_high_water_append(
     with job_run(spark, "events_high_water_append", output_dir) as run:
         events = open_source(spark, data_dir, None).read("app_events")
         copy = run.table("app_events_copy", events.schema)
-        firsts, lasts = [None, *batch_starts], [*(day - ONE_DAY for day in batch_starts), None]
-        entries = []
-        for number, received in enumerate(map(Period, firsts, lasts), start=1):
-            batch = events.where(received.holds_time("received_at"))
-            entry = append_past_mark(copy, batch, "event_time")
-            entries.append(entry.select(F.lit(number).alias("batch"), "*"))
+        started = [(F.to_date("received_at") >= day).cast("int") for day in batch_starts]
+        loads = append_past_mark(copy, events, "event_time", sum(started, F.lit(1)), len(started) + 1)
         log = run.table("app_events_append_log")
-        return log.read([log.append(stack(entries))])
+        return log.read([log.append(loads)])
 
 
 def append_day(copy: Table, rows: DataFrame, time_column: str, run_date: date) -> int:
@@ -72,29 +69,50 @@ def append_day(copy: Table, rows: DataFrame, time_column: str, run_date: date) -
     """
     day = yesterday(run_date)
     if not copy.exists():
-        history = rows.where(before(day.first).holds_time(time_column))
+        history = during(rows, time_column, before(day.first))
         copy.put(_HISTORY, history, note={"before": str(day.first)})
     if day.first < date.fromisoformat(copy.loads()[_HISTORY].note["before"]):
         return 0
-    copy.put(str(day.first), rows.where(day.holds_time(time_column)))
+    copy.put(str(day.first), during(rows, time_column, day))
     return copy.read([str(day.first)]).count()
 
 
-def append_past_mark(copy: Table, batch: DataFrame, time_column: str) -> DataFrame:
-    """Append the batch's distinct rows that are later than all stored ones; describe the load."""
-    mark = high_water_mark(copy, time_column)
-    held = F.lit(None).cast("timestamp_ntz") if mark is None else timestamp_literal(mark)
-    is_new = held.isNull() | (F.col(time_column) > held)
-    appended = copy.read([copy.append(batch.where(is_new).distinct())])
-    parts = [
-        row_counts(batch, {"received": F.lit(True), "too_old": ~is_new}),
-        appended.agg(
-            F.count("*").alias("appended"),
-            F.greatest(F.max(time_column), held).alias("high_water"),
-        ),
-        copy.read().agg(F.count("*").alias("target_rows")),
+def append_past_mark(
+    copy: Table, rows: DataFrame, time_column: str, batch_number: Column, batches: int
+) -> DataFrame:
+    """Load batches 1 to ``batches`` in order and describe each load.
+
+    A load appends its distinct rows that are later than all stored ones. The mark that it meets is
+    simply the latest time of the stored table and the batches before it, so all marks are known
+    in advance and the batches are written in one pass and become visible together.
+    """
+    time, numbers = F.col(time_column), range(1, batches + 1)
+    latest = dict(rows.groupBy(batch_number).agg(F.max(time)).collect())
+    marks = [high_water_mark(copy, time_column)]
+    for number in numbers:
+        marks.append(max(filter(None, (marks[-1], latest.get(number))), default=None))
+
+    def mark_after(number: Column) -> Column:
+        return F.get(F.array(*map(timestamp_literal, marks)), number)
+
+    is_new = F.coalesce(time > mark_after(batch_number - 1), F.lit(True))
+    rows_before = copy.read().count()
+    appended = copy.read([copy.append(rows.where(is_new).distinct())])
+
+    def per_batch(counted: DataFrame, **conditions: Column) -> DataFrame:
+        return row_counts(counted.withColumn("batch", batch_number), conditions, by=["batch"])
+
+    counts = [
+        literal_frame(copy.spark, ({"batch": number} for number in numbers), "batch int"),
+        per_batch(rows, received=F.lit(True), too_old=~is_new),
+        per_batch(appended, appended=F.lit(True)),
     ]
-    return one_row(parts).select("received", "too_old", "appended", "target_rows", "high_water")
+    return side_by_side(counts, by=["batch"]).withColumns(
+        {
+            "target_rows": rows_before + F.sum("appended").over(Window.orderBy("batch")),
+            "high_water": mark_after(F.col("batch")),
+        }
+    )
 
 
 def high_water_mark(copy: Table, time_column: str) -> datetime | None:

@@ -13,6 +13,7 @@ from daybook.operators.frames import calendar, literal_frame, stack
 from daybook.operators.joins import lookup_join
 from daybook.operators.latest import latest_per_key
 from daybook.operators.profiling import differing_fields
+from daybook.operators.time_range import during
 from daybook.plans.definitions.forms import current_versions
 from daybook.runs import job_run
 from daybook.session import cached
@@ -75,7 +76,7 @@ def upsert_catch_up(
         if first_day > last_day:
             return log.read()
         days = Period(first_day, last_day)
-        changes = entries.where(days.holds_time("last_updated_at"))
+        changes = during(entries, "last_updated_at", days)
         dated = changes.withColumn("batch_date", F.to_date("last_updated_at"))
         with cached(latest_per_key(dated, ["id", "batch_date"], ["last_updated_at"])) as batches:
             # A stopped run may have merged one day that it did not get to log.
@@ -94,13 +95,13 @@ def replica_drift(
     entries = open_source(spark, data_dir, None).read("customer_data")
     # Only an entry with a later version can differ, so only those are looked up in the history.
     current = _last_versions_in(entries, Period(first=copied_on))
-    history = entries.where(before(copied_on).holds_time("last_updated_at"))
+    history = during(entries, "last_updated_at", before(copied_on))
     copied = current_versions(lookup_join(history, current.select("id"), "id", "left_semi"))
 
     def whole_row(rows: DataFrame, name: str) -> DataFrame:
         return rows.select("id", F.struct("*").alias(name))
 
-    compared = [name for name in entries.columns if name not in ("id", "last_updated_at")]
+    compared = [name for name in current.columns if name not in ("id", "last_updated_at")]
     changed = differing_fields(F.col("copy"), F.col("source"), compared)
     drift = (
         F.when(F.col("copy").isNull(), "missing")
@@ -157,4 +158,4 @@ def upsert_effects(stored: DataFrame, batches: DataFrame, days: Period) -> DataF
 
 
 def _last_versions_in(entries: DataFrame, period: Period) -> DataFrame:
-    return current_versions(entries.where(period.holds_time("last_updated_at")))
+    return current_versions(during(entries, "last_updated_at", period))

@@ -10,6 +10,7 @@ from daybook.defaults import RUN_DATE
 from daybook.functions.periods import Period, yesterday
 from daybook.operators.counting import distinct_counts, sum_or_zero
 from daybook.operators.frames import literal_frame, stack
+from daybook.operators.time_range import during
 from daybook.plans.definitions.forms import new_leads
 from daybook.plans.reports.publishing import RULE, store_figures
 from daybook.runs import job_run
@@ -79,7 +80,7 @@ def _form_list(spark: SparkSession, captions: Mapping[str, str | None]) -> DataF
 
 
 def _leads_per_form(warehouse: Warehouse, forms: DataFrame, day: Period) -> DataFrame:
-    entries = warehouse.read("customer_data").where(day.holds_time("created_at"))
+    entries = during(warehouse.read("customer_data"), "created_at", day)
     leads = new_leads(entries, warehouse.read("customer_master"))
     counts = distinct_counts(leads, "mobile", {"leads": F.lit(True)}, by=["request"])
     return forms.join(counts, "request", "left").fillna({"leads": 0})

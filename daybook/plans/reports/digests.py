@@ -10,14 +10,14 @@ from daybook.functions.periods import Period, yesterday
 from daybook.functions.ratios import percent_text
 from daybook.operators.counting import row_counts
 from daybook.operators.frames import one_row
-from daybook.plans.analytics.funnel import PLATFORMS
+from daybook.operators.time_range import during
 from daybook.plans.analytics.meetings import MEETING_COLUMNS, meeting_counts, meeting_rates
 from daybook.plans.analytics.payments import member_payments
 from daybook.plans.analytics.portfolio import portfolio
 from daybook.plans.analytics.registrations import registration_rates
 from daybook.plans.analytics.scores import score_matches
 from daybook.plans.analytics.versions import RELEASES, active_users, split_by_release
-from daybook.plans.definitions.customers import live_customer_rows, live_rows
+from daybook.plans.definitions.customers import PLATFORMS, live_customer_rows, live_rows
 from daybook.plans.reports.adoption import NEWEST_VERSION
 from daybook.plans.reports.publishing import render, store_figures
 from daybook.runs import job_run
@@ -165,7 +165,7 @@ def _app_counts(warehouse: Warehouse, day: Period) -> list[DataFrame]:
         "installs": F.col("device_id").isNotNull(),
         **{name: F.col("platform") == name for name in PLATFORMS},
     }
-    installs = warehouse.read("app_installs").where(day.holds_time("install_time"))
+    installs = during(warehouse.read("app_installs"), "install_time", day)
     shares = [percent_text(name, "all_rows").alias(f"{name}_share") for name in PLATFORMS]
     steps = {
         "registrations": day.holds_date("registration_date"),

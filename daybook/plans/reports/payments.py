@@ -76,7 +76,7 @@ def _payment_report(
         return F.coalesce(text, F.lit(otherwise)).alias(f"{band}_summary")
 
     def recent() -> DataFrame:
-        paid = payments(warehouse.read("payment_transactions")).where(paid_in(days))
+        paid = payments(warehouse.read("payment_transactions"), days)
         return cycle_summaries(paid, "band").agg(
             F.zeroifnull(F.sum("payments")).alias("total"),
             summary("standard", no_standard_summary),

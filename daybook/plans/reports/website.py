@@ -10,6 +10,7 @@ from daybook.defaults import RUN_DATE
 from daybook.functions.periods import Period, yesterday
 from daybook.operators.counting import distinct_counts
 from daybook.operators.frames import one_row
+from daybook.operators.time_range import during
 from daybook.plans.definitions.customers import from_website, live_rows
 from daybook.plans.definitions.meetings import COMPLETED
 from daybook.plans.reports.publishing import render, store_figures
@@ -118,11 +119,11 @@ def _funnels(warehouse: Warehouse, day: Period, groups: Sequence[Sequence[str]])
         & (F.col("discovery_meeting_status") == COMPLETED),
     )
     install_stages = {"website_installs": installed, **per_group(installs=installed)}
-    uninstall_stages = per_group(uninstalls=day.holds_time("event_time"))
+    uninstalls = during(warehouse.read("app_uninstalls"), "event_time", day)
     sources = [
         (warehouse.read("app_installs"), "device_id", install_stages),
         (live_rows(warehouse.read("customer_master")), "customer_id", customer_stages),
-        (warehouse.read("app_uninstalls"), "device_id", uninstall_stages),
+        (uninstalls, "device_id", per_group(uninstalls=F.lit(True))),
     ]
     return one_row(
         distinct_counts(rows.where(from_website()), key, stages) for rows, key, stages in sources

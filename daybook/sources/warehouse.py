@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from daybook.files import Folder
 from daybook.sources.schemas import TABLE_SCHEMAS
@@ -44,5 +45,6 @@ class Warehouse:
             raise FileNotFoundError(self._folder.child(entry))
         # The file source wants a folder or a pattern, so a single file is named by a pattern.
         path = self._folder.child(entry if self._folder.is_folder(entry) else f"{{{entry}}}")
-        reader = self.spark.readStream.schema(TABLE_SCHEMAS[name])
-        return reader.option("maxFilesPerTrigger", files_per_batch).parquet(path)
+        schema = StructType.fromDDL(TABLE_SCHEMAS[name])
+        reader = self.spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
+        return reader.parquet(path).select(*schema.names)

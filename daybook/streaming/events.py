@@ -86,7 +86,8 @@ def stream_device_versions(
 
 def device_histories(spans: DataFrame) -> DataFrame:
     """One row per device from any number of spans on each of its versions."""
-    merged = spans.groupBy("device_id", "app_version").agg(
+    # A device has few spans, so one shuffle by device can serve both aggregates.
+    merged = spans.repartition("device_id").groupBy("device_id", "app_version").agg(
         F.min("first_seen_at").alias("first_seen_at"), F.max("last_seen_at").alias("last_seen_at")
     )
     span = F.struct("first_seen_at", "app_version", "last_seen_at")

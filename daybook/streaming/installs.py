@@ -12,11 +12,12 @@ from daybook.runs import job_run
 from daybook.session import cached
 from daybook.sinks.keyed import KeyedTable
 from daybook.sources.warehouse import Warehouse
-from daybook.streaming.micro_batches import FILES_PER_BATCH, Ledger, first_arrivals, process
+from daybook.streaming.micro_batches import FILES_PER_BATCH, Ledger, process
 
 QUICK_UNINSTALL = timedelta(hours=24)
 
 _COUNTS_SCHEMA = "install_date date, platform string, installs bigint, website_installs bigint"
+_COUNTED_SCHEMA = "install_date date, platform string, device_id string, measure string"
 _MOVES_SCHEMA = "device_id string, moved_at timestamp_ntz, is_install boolean"
 _PAIRS_SCHEMA = (
     "device_id string, install_time timestamp_ntz, uninstall_time timestamp_ntz, "
@@ -38,21 +39,19 @@ def stream_daily_installs(
     """
     with job_run(spark, "stream_daily_installs", output_dir) as run:
         counts = KeyedTable(run.table("live_installs", _COUNTS_SCHEMA), ["install_date", "platform"])
+        ledger = Ledger(run.table("counted_installs", _COUNTED_SCHEMA), "install_date")
         measures = {"installs": F.lit(True), "website_installs": from_website()}
 
-        def count(arrivals: DataFrame, batch_name: str) -> None:
+        def count(devices: DataFrame, batch_name: str) -> None:
             tagged = tagged_devices(Warehouse(spark, data_dir).read("customer_master"))
-            real = arrivals.join(tagged, "device_id", "left_anti")
+            new = ledger.admit(devices, batch_name).join(tagged, "device_id", "left_anti")
             is_measure = {name: F.col("measure") == name for name in measures}
-            with cached(row_counts(real, is_measure, by=counts.key)) as gains:
-                # Spark saves the batch's state only if the batch is computed, even on a replay.
-                gains.count()
-                counts.add(gains, batch_name)
+            counts.add(row_counts(new, is_measure, by=counts.key), batch_name)
 
         applying = F.array_compact(F.array(*(F.when(met, name) for name, met in measures.items())))
         installs = with_device(Warehouse(spark, data_dir).stream("app_installs", files_per_batch))
         devices = installs.select(*counts.key, "device_id", F.explode(applying).alias("measure"))
-        process(run, first_arrivals(devices), count, poll_interval)
+        process(run, devices, count, poll_interval)
         return counts.read()
 
 

@@ -1,10 +1,9 @@
 """Running a stream batch by batch, and recognising the rows that a batch brings for the first time."""
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from daybook.operators.frames import not_matching
@@ -13,14 +12,6 @@ from daybook.sinks.tables import Table
 
 FILES_PER_BATCH = 1_000
 
-# Keeps state off the heap and saves only each batch's changes, unless the session says otherwise.
-_STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
-
 
 def process(
     run: Run,
@@ -34,36 +25,18 @@ def process(
     writes after the batch takes effect exactly once.
     """
     trigger = {"processingTime": poll_interval} if poll_interval else {"availableNow": True}
-    writer = (
+    query = (
         stream.writeStream.foreachBatch(lambda batch, number: handle(batch, f"batch-{number}"))
-        .outputMode("update")
         .option("checkpointLocation", run.output.child(f"progress/{run.job}"))
         .trigger(**trigger)
+        .start()
     )
-    with _state_defaults(run.spark):
-        query = writer.start()
     try:
         query.awaitTermination()
     finally:
         query.stop()
 
 
-def first_arrivals(stream: DataFrame) -> DataFrame:
-    """Each distinct row of a stream, in the batch in which it first arrives.
-
-    ``dropDuplicates`` would shuffle every copy of a row to one task. An aggregate combines the
-    copies first, and the batch's timestamp, which a replay repeats, tells new rows from old.
-    """
-    batch_time = F.col("_batch_time")
-    return (
-        stream.withColumn("_batch_time", F.current_timestamp())
-        .groupBy(*stream.columns)
-        .agg((F.min(batch_time) == F.max(batch_time)).alias("_is_new"))
-        .where("_is_new")
-        .drop("_is_new")
-    )
-
-
 class Ledger:
     """The distinct rows of a stream, stored by batch with the span of a time column.
 
@@ -96,16 +69,3 @@ class Ledger:
         spans = self.spans().items()
         overlapping = [name for name, (start, end) in spans if start <= last and end >= first]
         return self.table.read([name for name in overlapping if name != without])
-
-
-@contextmanager
-def _state_defaults(spark: SparkSession) -> Iterator[None]:
-    """Set the state settings while a query starts, which is when it copies them."""
-    unset = [key for key in _STATE_SETTINGS if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, _STATE_SETTINGS[key])
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)

@@ -1,14 +1,64 @@
 """Every job that plain SQL can describe returns what its SQL statement returns."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from daybook.jobs import all_jobs, equivalent_sql
-from tests.support import assert_matches_sql
+from daybook.operators import joins
+from tests import messy
+from tests.support import Tables, assert_matches_sql, settings_of
 
 JOBS = {name: job for name, job in all_jobs().items() if equivalent_sql(job)}
 
 
+def compare_all(request, spark, data_dir):
+    """Compare the selected jobs side by side, as most of their time here goes into planning."""
+    tests = [item for item in request.session.items if request.fixturename in item.fixturenames]
+    names = [test.callspec.params["name"] for test in tests]
+
+    def compare(name):
+        assert_matches_sql(JOBS[name](spark, data_dir), JOBS[name], data_dir)
+
+    with ThreadPoolExecutor(4) as pool:
+        return {name: pool.submit(compare, name) for name in names}
+
+
+@pytest.fixture(scope="module")
+def on_sample(request, spark, sample_data):
+    return compare_all(request, spark, str(sample_data / "sf0.01"))
+
+
+@pytest.fixture(scope="module")
+def on_empty(request, spark, tmp_path_factory):
+    return compare_all(request, spark, Tables(tmp_path_factory.mktemp("empty")).path)
+
+
+@pytest.fixture(scope="module")
+def on_messy(request, spark, tmp_path_factory):
+    """Runs the plans meant for large tables: nothing is broadcast and hot keys are salted."""
+    tables = Tables(tmp_path_factory.mktemp("messy"))
+    messy.fill(tables, seed=1)
+    with (
+        pytest.MonkeyPatch.context() as patch,
+        settings_of(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}),
+    ):
+        patch.setattr(joins, "PROBE_FRACTION", 1.0)
+        patch.setattr(joins, "MIN_HOT_ROWS", 3)
+        patch.setattr(joins, "MIN_ROWS_PER_LANE", 0)
+        return compare_all(request, spark, tables.path)
+
+
+@pytest.mark.parametrize("name", JOBS)
+def test_sample_warehouse(on_sample, name):
+    on_sample[name].result()
+
+
+@pytest.mark.parametrize("name", JOBS)
+def test_empty_warehouse(on_empty, name):
+    on_empty[name].result()
+
+
 @pytest.mark.parametrize("name", JOBS)
-def test_on_the_sample_warehouse(spark, sample_data, name):
-    data_dir = str(sample_data / "sf0.01")
-    assert_matches_sql(JOBS[name](spark, data_dir), JOBS[name], data_dir)
+def test_messy_warehouse(on_messy, name):
+    on_messy[name].result()
