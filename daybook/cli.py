@@ -28,7 +28,7 @@ _TAGGED_TYPES = {"date": date, "timestamp": datetime}
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run the job that the arguments name, and show or save its result."""
     jobs = all_jobs()
-    parser = _parser(jobs)
+    parser = build_parser(jobs)
     options = parser.parse_args(arguments)
     job = jobs[options.job]
     try:
@@ -57,7 +57,8 @@ def job_settings(job: Job, options: argparse.Namespace) -> dict[str, object]:
     return {name: _typed(value, types[name]) for name, value in given.items()}
 
 
-def _parser(jobs: Mapping[str, Job]) -> argparse.ArgumentParser:
+def build_parser(jobs: Mapping[str, Job]) -> argparse.ArgumentParser:
+    """A parser with one command per job."""
     parser = argparse.ArgumentParser(prog="daybook", description=__doc__)
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
     for name, job in jobs.items():

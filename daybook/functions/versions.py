@@ -15,9 +15,3 @@ def version_rank(version: Column) -> Column:
         F.split_part(version, F.lit("."), F.lit(part)).try_cast("bigint") for part in (1, 2, 3)
     )
     return F.when(version.rlike(_WELL_FORMED), (major * _BASE + minor) * _BASE + patch)
-
-
-def version_text(rank: Column) -> Column:
-    """The version that has this rank."""
-    major, minor, patch = F.floor(rank / _BASE**2), F.floor(rank / _BASE) % _BASE, rank % _BASE
-    return F.concat(major, F.lit("."), minor, F.lit("."), patch)

@@ -38,7 +38,9 @@ def predict_probability(
 
     inputs = {f"_{name}": F.col(name) - mean for name, mean in zip(numbers, known.means)}
     inputs |= {f"_{name}": F.lower(F.trim(name)) for name in categories}
-    hasher = FeatureHasher(inputCols=list(inputs), outputCol="_features", numFeatures=HASHED_FEATURES)
+    hasher = FeatureHasher(
+        inputCols=list(inputs), outputCol="_features", numFeatures=HASHED_FEATURES
+    )
     model = LogisticRegression(
         featuresCol="_features",
         labelCol=label,
@@ -47,4 +49,5 @@ def predict_probability(
         tol=1e-4,
     ).fit(hasher.transform(history.withColumns(inputs)))
     scored = model.transform(hasher.transform(cases.withColumns(inputs)))
-    return scored.select(*cases.columns, vector_to_array(F.col("_probabilities"))[1].alias("probability"))
+    probability = vector_to_array(F.col("_probabilities"))[1]
+    return scored.select(*cases.columns, probability.alias("probability"))

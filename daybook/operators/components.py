@@ -28,7 +28,8 @@ def connected_components(edges: DataFrame, finish_at: int = FINISH_AT_EDGES) ->
     merges = []
     while edges.count() > finish_at:
         merge = materialised(_merge_into_neighbours(edges, seed=len(merges)), "merges")
-        edges = materialised(_undirected(_renamed(_renamed(edges, "a", merge), "b", merge)), "edges")
+        contracted = _renamed(_renamed(edges, "a", merge), "b", merge)
+        edges = materialised(_undirected(contracted), "edges")
         merges.append(merge)
 
     labels = materialised(_solve_remainder(edges), "components")
@@ -43,7 +44,10 @@ def _undirected(edges: DataFrame) -> DataFrame:
 
 
 def _merge_into_neighbours(edges: DataFrame, seed: int) -> DataFrame:
-    ends = [F.struct(F.xxhash64(F.lit(seed), end).alias("hash"), F.col(end).alias("id")) for end in "ab"]
+    ends = [
+        F.struct(F.xxhash64(F.lit(seed), end).alias("hash"), F.col(end).alias("id"))
+        for end in ("a", "b")
+    ]
     return (
         edges.select(F.least(*ends).alias("lesser"), F.explode(F.array("a", "b")).alias("node"))
         .groupBy("node")

@@ -76,8 +76,8 @@ def sum_or_zero(column: str) -> Column:
 def _by_metric_date(
     rows: DataFrame, dates: Mapping[str, Column], period: Period, *keep: str
 ) -> DataFrame:
-    dated = rows.select(*keep, F.posexplode(F.array(*dates.values())).alias("metric", "report_date"))
-    return dated.where(period.holds_date("report_date"))
+    dated = F.posexplode(F.array(*dates.values())).alias("metric", "report_date")
+    return rows.select(*keep, dated).where(period.holds_date("report_date"))
 
 
 def _is_metric(dates: Mapping[str, Column]) -> dict[str, Column]:

@@ -42,7 +42,9 @@ costs AS (
     SELECT * FROM reported
     WHERE campaign IS NOT NULL AND report_date IS NOT NULL AND cost IS NOT NULL
 ),
-spent AS (SELECT network, campaign, report_date, sum(cost)::DOUBLE AS spend FROM costs GROUP BY ALL),
+spent AS (
+    SELECT network, campaign, report_date, sum(cost)::DOUBLE AS spend FROM costs GROUP BY ALL
+),
 attributed AS (
     SELECT *,
         (SELECT count(DISTINCT device_id) FROM app_installs i

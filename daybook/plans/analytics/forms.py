@@ -36,9 +36,9 @@ def dict_text_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """The amount and start date of calculator entries, whose answer is a dictionary as text."""
     is_calculator = F.col("category_id") == CALCULATOR_CATEGORY
     # Any version can be an entry's last, but only calculator answers need to cross the shuffle.
-    versions = Warehouse(spark, data_dir).read("customer_data").select(
-        "id", "last_updated_at", "category_id", F.when(is_calculator, F.col("response")).alias("text")
-    )
+    answer = F.when(is_calculator, F.col("response")).alias("text")
+    entries = Warehouse(spark, data_dir).read("customer_data")
+    versions = entries.select("id", "last_updated_at", "category_id", answer)
     text = F.col("text")
     return (
         current_versions(versions)

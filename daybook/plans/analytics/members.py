@@ -30,7 +30,9 @@ REGISTER_COLUMNS = """
 """.split()
 
 
-def member_extract(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
+def member_extract(
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
+) -> DataFrame:
     """Rebuild the table ``member_register``: all that compliance keeps about each member.
 
     A member has one row for every combination of birth date, mailing address, residency,

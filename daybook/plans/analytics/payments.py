@@ -24,7 +24,7 @@ RENEWAL_DAYS = 85
 
 
 def payment_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Settled payments and refunds with business date, matching key and the payer's renewal date."""
+    """Settled payments and refunds with business date, matching key and renewal date."""
     warehouse = Warehouse(spark, data_dir)
     records = settled(warehouse.read("payment_transactions"))
     renewals = renewal_dates(warehouse.read("customer_master"))
@@ -95,7 +95,9 @@ def renewals_due(spark: SparkSession, data_dir: str, *, run_date: date = RUN_DAT
     last_payments = (
         payments(warehouse.read("payment_transactions"), before(run_date))
         .groupBy("user_code")
-        .agg(F.max("payment_date").alias("last_paid_on"), F.max("current_cycle").alias("last_cycle"))
+        .agg(
+            F.max("payment_date").alias("last_paid_on"), F.max("current_cycle").alias("last_cycle")
+        )
     )
     due_on, last_paid_on = F.col("eligible_date"), F.col("last_paid_on")
     return (

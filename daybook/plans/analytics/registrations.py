@@ -74,7 +74,10 @@ def registration_rates(warehouse: Warehouse, period: Period = ALL_TIME) -> DataF
         return F.coalesce(percent_text(count, "installs"), F.lit("0%"))
 
     return side_by_side([installs, registrations], by).withColumns(
-        {"same_day_rate": of_installs("same_day"), "registration_rate": of_installs("registrations")}
+        {
+            "same_day_rate": of_installs("same_day"),
+            "registration_rate": of_installs("registrations"),
+        }
     )
 
 

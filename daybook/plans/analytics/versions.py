@@ -10,7 +10,7 @@ from daybook.defaults import RUN_DATE
 from daybook.functions.periods import yesterday
 from daybook.functions.ratios import percent
 from daybook.functions.text import total_with_added
-from daybook.functions.versions import version_rank, version_text
+from daybook.functions.versions import version_rank
 from daybook.operators.counting import distinct_counts, side_by_side
 from daybook.operators.frames import literal_frame
 from daybook.operators.joins import lookup_join
@@ -48,9 +48,8 @@ def active_users_by_version(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.when(F.col(order).isNotNull(), total)
 
     per_version = (
-        on_version.withColumns(
-            {"by_text": is_customers_highest("app_version"), "by_rank": is_customers_highest("rank")}
-        )
+        on_version.withColumn("by_text", is_customers_highest("app_version"))
+        .withColumn("by_rank", is_customers_highest("rank"))
         .groupBy("app_version", "rank")
         .agg(
             F.count("*").alias("users"),
@@ -90,7 +89,7 @@ def first_version_cohorts(
     lowest = (
         _ranked_spans(warehouse.read("app_events"))
         .groupBy("device_id")
-        .agg(version_text(F.min("rank")).alias("first_version"))
+        .agg(F.min_by("app_version", "rank").alias("first_version"))
     )
     users = lookup_join(active_users(warehouse), lowest, "device_id", "left")
     cohorts = distinct_counts(

@@ -17,7 +17,9 @@ def master_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     master_rows, tagged_rows = F.col("master_rows"), F.col("tagged_rows")
     keys = _as_rows(
-        customer_id=F.col("customer_id"), device_id=F.col("device_id"), mobile_number=cleaned_mobile()
+        customer_id=F.col("customer_id"),
+        device_id=F.col("device_id"),
+        mobile_number=cleaned_mobile(),
     )
     return (
         Warehouse(spark, data_dir)
@@ -69,7 +71,8 @@ def account_groups(master: DataFrame, finish_at: int = FINISH_AT_EDGES) -> DataF
 
 def _links(rows: DataFrame) -> DataFrame:
     """An edge from each holder of a shared key to its least holder: a star, not all pairs."""
-    keys = _as_rows(device=F.nullif("device_id", F.lit(PLACEHOLDER_DEVICE)), mobile=cleaned_mobile())
+    known_device = F.nullif("device_id", F.lit(PLACEHOLDER_DEVICE))
+    keys = _as_rows(device=known_device, mobile=cleaned_mobile())
     holders = (
         rows.select(F.col("customer_id").alias("a"), keys)
         .where(F.col("key_value") != "")
@@ -85,5 +88,8 @@ def _links(rows: DataFrame) -> DataFrame:
 
 def _as_rows(**keys: Column) -> Column:
     """A generator of one ``key_name`` and ``key_value`` row per given key."""
-    pairs = (F.struct(F.lit(name).alias("key_name"), v.alias("key_value")) for name, v in keys.items())
+    pairs = [
+        F.struct(F.lit(name).alias("key_name"), value.alias("key_value"))
+        for name, value in keys.items()
+    ]
     return F.inline(F.array(*pairs))

@@ -57,7 +57,8 @@ def events_high_water_append(
         events = open_source(spark, data_dir, None).read("app_events")
         copy = run.table("app_events_copy", events.schema)
         started = [(F.to_date("received_at") >= day).cast("int") for day in batch_starts]
-        loads = append_past_mark(copy, events, "event_time", sum(started, F.lit(1)), len(started) + 1)
+        batch_number = sum(started, F.lit(1))
+        loads = append_past_mark(copy, events, "event_time", batch_number, len(started) + 1)
         log = run.table("app_events_append_log")
         return log.read([log.append(loads)])
 
@@ -70,7 +71,7 @@ def append_day(copy: Table, rows: DataFrame, time_column: str, run_date: date) -
     day = yesterday(run_date)
     if not copy.exists():
         history = during(rows, time_column, before(day.first))
-        copy.put(_HISTORY, history, note={"before": str(day.first)})
+        copy.put(_HISTORY, history, before=str(day.first))
     if day.first < date.fromisoformat(copy.loads()[_HISTORY].note["before"]):
         return 0
     copy.put(str(day.first), during(rows, time_column, day))
@@ -116,7 +117,7 @@ def append_past_mark(
 
 
 def high_water_mark(copy: Table, time_column: str) -> datetime | None:
-    """The latest stored time. Each load is later than those before, so the last filled one has it."""
+    """The latest stored time. Loads only move forward, so the last one with rows has it."""
     for name in reversed(list(copy.loads())):
         if mark := copy.read([name]).agg(F.max(time_column)).first()[0]:
             return mark

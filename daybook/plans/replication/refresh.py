@@ -53,7 +53,8 @@ def replicate_full_refresh(
     that could not be copied.
     """
     with job_run(spark, "replicate_full_refresh", output_dir) as run:
-        origin, store = open_source(spark, data_dir, source), open_store(spark, run.tables_dir, target)
+        origin = open_source(spark, data_dir, source)
+        store = open_store(spark, run.tables_dir, target)
 
         def copy(name: str) -> DataFrame:
             store.replace(name, rename_columns(origin.read(name), without_separators))
@@ -78,7 +79,8 @@ def replicate_allowlisted(
     missing has one row with ``loaded`` false.
     """
     with job_run(spark, "replicate_allowlisted", output_dir) as run:
-        origin, store = open_source(spark, data_dir, source), open_store(spark, run.tables_dir, target)
+        origin = open_source(spark, data_dir, source)
+        store = open_store(spark, run.tables_dir, target)
         catalog = origin.table_names()
 
         def copy(name: str) -> DataFrame:
@@ -98,6 +100,7 @@ def serving_store_load(
     *,
     tables: Sequence[str] = SERVED_TABLES,
     batch_rows: int = DEFAULT_BATCH_ROWS,
+    source: Database | None = None,
     target: Database | None = None,
     output_dir: str | None = None,
 ) -> DataFrame:
@@ -108,7 +111,8 @@ def serving_store_load(
     tables' columns with their store types and the counts read back from the store.
     """
     with job_run(spark, "serving_store_load", output_dir) as run:
-        origin, store = open_source(spark, data_dir, None), open_store(spark, run.tables_dir, target)
+        origin = open_source(spark, data_dir, source)
+        store = open_store(spark, run.tables_dir, target)
 
         def copy(name: str) -> DataFrame:
             rows = nested_as_text(origin.read(name))
@@ -176,4 +180,5 @@ def _audit_with_gaps(
         if name not in profiles
     ]
     loaded = _audit(spark, profiles, columns).withColumn("loaded", F.lit(True))
-    return stack([loaded, literal_frame(spark, gaps, "table_name string, ordinal int, loaded boolean")])
+    missing = literal_frame(spark, gaps, "table_name string, ordinal int, loaded boolean")
+    return stack([loaded, missing])

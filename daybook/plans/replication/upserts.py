@@ -41,7 +41,8 @@ def customer_data_upsert(
     An older version never replaces a newer one, so any date can be run again. Returns the copy.
     """
     with job_run(spark, "customer_data_upsert", output_dir) as run:
-        entries, day = open_source(spark, data_dir, source).read("customer_data"), yesterday(run_date)
+        entries = open_source(spark, data_dir, source).read("customer_data")
+        day = yesterday(run_date)
         copy = KeyedTable(run.table("customer_data_text"), ["id"])
         if not copy.table.exists():
             copy.table.replace(all_as_text(_last_versions_in(entries, before(day.first))))
@@ -108,6 +109,7 @@ def replica_drift(
         .when(F.size(changed) > 0, "changed")
         .otherwise("touched")
     )
+    names = F.when(F.col("drift") == "changed", F.array_join(changed, ","))
     return (
         whole_row(current, "source")
         .join(whole_row(copied, "copy"), "id", "left")
@@ -115,7 +117,7 @@ def replica_drift(
         .select(
             "id",
             "drift",
-            F.when(F.col("drift") == "changed", F.array_join(changed, ",")).alias("changed_columns"),
+            names.alias("changed_columns"),
             F.col("copy.last_updated_at").alias("copy_updated_at"),
             F.col("source.last_updated_at").alias("source_updated_at"),
         )

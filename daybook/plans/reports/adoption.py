@@ -163,7 +163,12 @@ def _compact(version: str) -> str:
 
 
 def _adoption_report(
-    run: Run, warehouse: Warehouse, run_date: date, days: Period, so_far: Period, versions: _Versions
+    run: Run,
+    warehouse: Warehouse,
+    run_date: date,
+    days: Period,
+    so_far: Period,
+    versions: _Versions,
 ) -> DataFrame:
     user_columns = [*versions.columns.values(), versions.baseline_column]
     metrics = {

@@ -91,7 +91,8 @@ def meeting_target_report(
             for name, target in targets.items()
         ]
         progress = distinct_counts(customers, "customer_id", held).select(F.inline(F.array(*lines)))
-        figures = store_figures(run, run_date, with_asking_rate(progress, F.lit(run_date), holidays))
+        rates = with_asking_rate(progress, F.lit(run_date), holidays)
+        figures = store_figures(run, run_date, rates)
 
         sections = {row.kind: render(_TARGET_TEXT, **row.asDict()) for row in figures.collect()}
         run.write_report(run_date, f"{run_date}\n" + "".join(sections[name] for name in targets))

@@ -62,7 +62,8 @@ def callback_source_report(
         else:
             listed = _form_list(spark, forms)
         name = F.coalesce("caption", F.replace("request", F.lit(FORM_PREFIX))).alias("display_name")
-        lines = _leads_per_form(warehouse, listed, day).select("request", "sort_order", name, "leads")
+        counts = _leads_per_form(warehouse, listed, day)
+        lines = counts.select("request", "sort_order", name, "leads")
         total = lines.agg(F.lit("Total").alias("display_name"), sum_or_zero("leads"))
         figures = store_figures(run, run_date, stack([lines, total]))
 

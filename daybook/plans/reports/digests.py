@@ -136,14 +136,14 @@ def overall_adoption_report(
     with job_run(spark, "overall_adoption_report", output_dir) as run:
         warehouse, day = Warehouse(spark, data_dir), yesterday(run_date)
         master = warehouse.read("customer_master")
-        release = split_by_release(active_users(warehouse), {newest_version: release_date}, run_date)
-        rates = meeting_rates(master, day).withColumnRenamed("same_day_rate", "same_day_booking_rate")
+        newest = split_by_release(active_users(warehouse), {newest_version: release_date}, run_date)
+        rates = meeting_rates(master, day).drop("registrations")
         parts = [
             *_app_counts(warehouse, day),
             registration_rates(warehouse, day).select("same_day_rate", "registration_rate"),
-            release.select("from_installs", "from_upgrades"),
+            newest.select("from_installs", "from_upgrades"),
             meeting_counts(master, day),
-            rates.drop("registrations"),
+            rates.withColumnRenamed("same_day_rate", "same_day_booking_rate"),
             member_payments(warehouse, day).select("payments"),
             portfolio(master),
         ]

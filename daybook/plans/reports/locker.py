@@ -59,7 +59,8 @@ def document_locker_report(
 
         def clicked() -> DataFrame:
             devices = locker_events(warehouse).select("device_id").distinct()
-            owners = lookup_join(warehouse.read("customer_master"), devices, "device_id", "left_semi")
+            master = warehouse.read("customer_master")
+            owners = lookup_join(master, devices, "device_id", "left_semi")
             return (
                 eligible()
                 .where(F.col("activated") > 0)

@@ -22,6 +22,7 @@ from pyspark.sql.types import StructType
 
 from daybook.files import Folder
 from daybook.session import new_work_folder
+from daybook.sinks.keyed import current_rows
 from daybook.sinks.tables import Table
 
 Result = TypeVar("Result")
@@ -103,6 +104,11 @@ def job_run(spark: SparkSession, job: str, output_dir: str | None) -> Iterator[R
     run.save_journal()
 
 
+def read_table(spark: SparkSession, output_dir: str, name: str) -> DataFrame:
+    """The current rows of a table that some job keeps in an output folder."""
+    return current_rows(Table(spark, f"{output_dir}/tables/{name}"))
+
+
 def read_journal(spark: SparkSession, output_dir: str) -> DataFrame:
     """The entries of all runs that used an output folder."""
     return spark.read.schema(JOURNAL_SCHEMA).json(f"{output_dir}/journal")

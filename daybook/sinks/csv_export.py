@@ -13,14 +13,15 @@ from daybook.operators.columns import (
     binary_and_nested_as_text,
     quoted,
 )
+from daybook.sources.csv_feeds import DOUBLED_QUOTES
 
 # A file with line breaks inside cells cannot be split, so files are kept to a task's size.
 ROWS_PER_FILE = 500_000
 
 _DIALECT = {
     **MICROSECOND_FORMATS,
+    **DOUBLED_QUOTES,
     "header": True,
-    "escape": '"',
     "quoteAll": True,
     "multiLine": True,
     "lineSep": "\n",

@@ -53,12 +53,14 @@ class KeyedTable:
             if len(self.table.loads()) > MAX_PENDING_BATCHES:
                 self.table.replace(self.read())
             if batch_name is None:
-                batch_name = self.table.append(batch)
+                batch_name = self.table.append(batch, key=self.key)
             else:
-                self.table.put(batch_name, batch)
+                self.table.put(batch_name, batch, key=self.key)
         return self.table.read([batch_name])
 
-    def upsert_newer(self, batch: DataFrame, version: str) -> DataFrame:
+    def upsert_newer(
+        self, batch: DataFrame, version: str, batch_name: str | None = None
+    ) -> DataFrame:
         """Upsert the rows whose ``version`` column is later than that of the stored row.
 
         Batches may therefore come in any order and any number of times.
@@ -67,10 +69,16 @@ class KeyedTable:
         stored = self.read().select(*(F.col(name).alias(f"_stored_{name}") for name in names))
         same_key = [F.col(name).eqNullSafe(F.col(f"_stored_{name}")) for name in self.key]
         outdated = F.col(version) <= F.col(f"_stored_{version}")
-        return self.upsert(batch.join(stored, [*same_key, outdated], "left_anti"))
+        return self.upsert(batch.join(stored, [*same_key, outdated], "left_anti"), batch_name)
 
     def add(self, changes: DataFrame, batch_name: str) -> None:
         """Add the measures of ``changes`` to the stored ones, once per batch name."""
         stored = self.read()
         totals = side_by_side([matching(stored, changes, self.key), changes], self.key)
         self.upsert(totals.to(stored.schema), batch_name)
+
+
+def current_rows(table: Table) -> DataFrame:
+    """The rows of any stored table, with its upserts applied if it has had any."""
+    keys = [load.note["key"] for load in table.loads().values() if "key" in load.note]
+    return KeyedTable(table, keys[-1]).read() if keys else table.read()

@@ -13,7 +13,7 @@ Nothing is deleted, so a frame that was read earlier stays valid. A table has on
 import json
 import uuid
 from collections.abc import Iterable, Mapping
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, field
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -33,7 +33,7 @@ class Load:
     """One write: its folder, relative to the table, and whatever its writer noted about it."""
 
     folder: str
-    note: Any = None
+    note: Mapping[str, Any] = field(default_factory=dict)
 
 
 @dataclass(frozen=True)
@@ -88,13 +88,13 @@ class Table:
                 raise RowCountMismatch(f"Expected {expected_rows} rows but wrote {found}.")
         self._publish(version, rows.schema, {"all": Load(folder)})
 
-    def append(self, rows: DataFrame) -> str:
+    def append(self, rows: DataFrame, **note: Any) -> str:
         """Add rows as a new load and return the load's name."""
         name = f"load-{self._current().number + 1}"
-        self.put(name, rows)
+        self.put(name, rows, **note)
         return name
 
-    def put(self, name: str, rows: DataFrame, note: Any = None) -> None:
+    def put(self, name: str, rows: DataFrame, **note: Any) -> None:
         """Add rows under a name. Putting a name again replaces its rows, so reruns add nothing."""
         version = self._current()
         schema = self._extended_schema(version, rows)
@@ -131,11 +131,11 @@ class Table:
         """New columns are added and read as null in older loads; a changed type is refused."""
         if not version.loads:
             return rows.schema
-        stored = {field.name: field.dataType.simpleString() for field in version.schema}
+        stored = {column.name: column.dataType.simpleString() for column in version.schema}
         changed = [name for name, kind in rows.dtypes if stored.get(name, kind) != kind]
         if changed:
             raise TypeError(f"Columns {changed} have another type in {self._folder.path}.")
-        added = [field for field in rows.schema if field.name not in stored]
+        added = [column for column in rows.schema if column.name not in stored]
         return StructType([*version.schema, *added])
 
     def _current(self) -> _Version:

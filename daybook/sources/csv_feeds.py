@@ -9,6 +9,10 @@ from pyspark.sql import functions as F
 
 from daybook.operators.columns import quoted
 
+# Spark's options for quotes that are doubled inside a cell. Without the second, its parser takes a
+# NUL character next to a quote for an escape and drops it.
+DOUBLED_QUOTES = {"escape": '"', "charToEscapeQuoteEscaping": '"'}
+
 
 @dataclass(frozen=True)
 class CsvFeed:
@@ -38,7 +42,7 @@ class CsvFeed:
         Empty and missing cells are null, extra cells are ignored, and nothing is trimmed.
         """
         schema = ", ".join(f"{quoted(name)} string" for name in self.columns)
-        cells = F.from_csv("line", schema, {"escape": '"'})
+        cells = F.from_csv("line", schema, DOUBLED_QUOTES)
         return (
             files.where(F.col("feed") == self.name)
             .select(*keep, F.posexplode(F.split("body", r"\r?\n")).alias("position", "line"))

@@ -40,7 +40,8 @@ AD_ANALYTICS = JsonFeed(
 _AD_FIGURES = """struct<
     date: string, impressions: string, taps: string, installs: string, newDownloads: string,
     redownloads: string, ttr: string, conversionRate: string, localSpend: struct<amount: string>,
-    avgCPA: struct<amount: string>, avgCPT: struct<amount: string>, avgCPM: struct<amount: string>>"""
+    avgCPA: struct<amount: string>, avgCPT: struct<amount: string>,
+    avgCPM: struct<amount: string>>"""
 
 AD_REPORT = JsonFeed(
     "ad_report",

@@ -25,8 +25,8 @@ def stream_form_upsert(
     with job_run(spark, "stream_form_upsert", output_dir) as run:
         copy = KeyedTable(run.table("live_customer_data", TABLE_SCHEMAS["customer_data"]), ["id"])
 
-        def merge(versions: DataFrame, _: str) -> None:
-            copy.upsert_newer(current_versions(versions), "last_updated_at")
+        def merge(versions: DataFrame, batch_name: str) -> None:
+            copy.upsert_newer(current_versions(versions), "last_updated_at", batch_name)
 
         versions = Warehouse(spark, data_dir).stream("customer_data", files_per_batch)
         process(run, versions, merge, poll_interval)

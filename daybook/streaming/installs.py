@@ -9,7 +9,6 @@ from daybook.operators.counting import row_counts
 from daybook.operators.joins import many_to_many_join
 from daybook.plans.definitions.customers import from_website, tagged_devices, with_device
 from daybook.runs import job_run
-from daybook.session import cached
 from daybook.sinks.keyed import KeyedTable
 from daybook.sources.warehouse import Warehouse
 from daybook.streaming.micro_batches import FILES_PER_BATCH, Ledger, process
@@ -38,7 +37,9 @@ def stream_daily_installs(
     Returns the table. A late row counts on its own install date.
     """
     with job_run(spark, "stream_daily_installs", output_dir) as run:
-        counts = KeyedTable(run.table("live_installs", _COUNTS_SCHEMA), ["install_date", "platform"])
+        counts = KeyedTable(
+            run.table("live_installs", _COUNTS_SCHEMA), ["install_date", "platform"]
+        )
         ledger = Ledger(run.table("counted_installs", _COUNTED_SCHEMA), "install_date")
         measures = {"installs": F.lit(True), "website_installs": from_website()}
 
@@ -65,7 +66,7 @@ def stream_quick_uninstalls(
 ) -> DataFrame:
     """Append each install and uninstall of one device within 24 hours to ``quick_uninstalls``.
 
-    A pair is written by the batch that brings the later-arriving of its two rows. Returns the table.
+    A pair is written by the batch that completes it. Returns the table.
     """
     with job_run(spark, "stream_quick_uninstalls", output_dir) as run:
         ledger = Ledger(run.table("install_moves", _MOVES_SCHEMA), "moved_at")
@@ -74,7 +75,8 @@ def stream_quick_uninstalls(
         def pair_up(moves: DataFrame, batch_name: str) -> None:
             new = ledger.admit(moves, batch_name)
             if span := ledger.spans().get(batch_name):
-                old = ledger.around(span[0] - QUICK_UNINSTALL, span[1] + QUICK_UNINSTALL, batch_name)
+                first, last = span
+                old = ledger.around(first - QUICK_UNINSTALL, last + QUICK_UNINSTALL, batch_name)
                 found = quick_pairs(new, new.union(old)).union(quick_pairs(old, new))
                 pairs.put(batch_name, found)
 

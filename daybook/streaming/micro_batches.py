@@ -1,4 +1,4 @@
-"""Running a stream batch by batch, and recognising the rows that a batch brings for the first time."""
+"""Running a stream batch by batch, and recognising the rows that are new in a batch."""
 
 from collections.abc import Callable
 from datetime import datetime
@@ -56,13 +56,13 @@ class Ledger:
             if first is None:
                 return self.table.read([])
             new_rows = not_matching(rows.distinct(), self.around(first, last), rows.columns)
-            self.table.put(batch_name, new_rows, note=[first.isoformat(), last.isoformat()])
+            self.table.put(batch_name, new_rows, span=[first.isoformat(), last.isoformat()])
         return self.table.read([batch_name])
 
     def spans(self) -> dict[str, tuple[datetime, datetime]]:
         """The first and last time of every stored batch."""
-        loads = self.table.loads()
-        return {name: tuple(map(datetime.fromisoformat, loads[name].note)) for name in loads}
+        loads = self.table.loads().items()
+        return {name: tuple(map(datetime.fromisoformat, load.note["span"])) for name, load in loads}
 
     def around(self, first: datetime, last: datetime, without: str | None = None) -> DataFrame:
         """The rows of the stored batches whose spans overlap the given one."""

@@ -36,7 +36,9 @@ class _Dice(random.Random):
         return self.choice(values) if self.random() < chance else None
 
     def key(self, hot, prefix, size):
-        return hot if self.random() < 1 / 3 else self.maybe([f"{prefix}{self.randrange(size)}"], 0.95)
+        if self.random() < 1 / 3:
+            return hot
+        return self.maybe([f"{prefix}{self.randrange(size)}"], 0.95)
 
     def device(self):
         return self.key(self.choice(["d0", PLACEHOLDER_DEVICE]), "d", 150)

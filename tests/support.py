@@ -2,21 +2,26 @@
 
 import json
 import math
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from datetime import date, datetime
 from decimal import Decimal
 from functools import cache
+from itertools import count
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from daybook.jobs import Job, equivalent_sql
+from daybook.operators import joins
+from daybook.operators.frames import literal_frame
+from daybook.sinks.tables import Table
 from daybook.sources.schemas import TABLE_SCHEMAS
 
 SQL_TYPES = {
@@ -65,6 +70,29 @@ def _typed(value: object, kind: pa.DataType) -> object:
     return value
 
 
+def frame(spark: SparkSession, rows: Iterable[Iterable], schema: str) -> DataFrame:
+    names = StructType.fromDDL(schema).names
+    return literal_frame(spark, (dict(zip(names, row)) for row in rows), schema)
+
+
+class Stopped(Exception):
+    """Stands for a job being killed."""
+
+
+def stop_during(write_number: int, action: Callable[[], object]) -> None:
+    """Run the action and stop it when its n-th write has its files but is not yet published."""
+    publish, writes = Table._publish, count(1)
+
+    def publish_or_stop(*arguments: object) -> None:
+        if next(writes) == write_number:
+            raise Stopped("stopped on purpose")
+        publish(*arguments)
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="on purpose"):
+        patch.setattr(Table, "_publish", publish_or_stop)
+        action()
+
+
 @contextmanager
 def settings_of(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Change session settings for the length of a block."""
@@ -78,14 +106,27 @@ def settings_of(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[No
             spark.conf.set(key, value)
 
 
-def connect(data_dir: str | Path) -> duckdb.DuckDBPyConnection:
-    """DuckDB with the warehouse's tables as views."""
-    connection = duckdb.connect()
-    for name in TABLE_SCHEMAS:
-        table = Path(data_dir) / f"{name}.parquet"
-        files = table / "*.parquet" if table.is_dir() else table
-        connection.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{files}')")
-    return connection
+@contextmanager
+def planned_for_large_tables(spark: SparkSession) -> Iterator[None]:
+    """Broadcast nothing, and treat any key with a few rows as hot."""
+    with (
+        pytest.MonkeyPatch.context() as patch,
+        settings_of(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}),
+    ):
+        patch.setattr(joins, "PROBE_FRACTION", 1.0)
+        patch.setattr(joins, "MIN_HOT_ROWS", 3)
+        patch.setattr(joins, "MIN_ROWS_PER_LANE", 0)
+        yield
+
+
+def query(data_dir: str | Path, statement: str) -> list[tuple]:
+    """Run a statement in DuckDB, with the warehouse's tables as views."""
+    with duckdb.connect() as connection:
+        for name in TABLE_SCHEMAS:
+            table = Path(data_dir) / f"{name}.parquet"
+            files = table / "*.parquet" if table.is_dir() else table
+            connection.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{files}')")
+        return connection.execute(statement).fetchall()
 
 
 def in_order(rows: Iterable[Iterable]) -> list[tuple]:
@@ -108,11 +149,11 @@ def only_row(frame: DataFrame) -> dict:
 
 def assert_matches_sql(result: DataFrame, job: Job, data_dir: str | Path) -> None:
     """The result has the columns, types and rows of the job's SQL statement."""
-    statement, connection = equivalent_sql(job), connect(data_dir)
-    columns = [row[:2] for row in connection.execute(f"DESCRIBE {statement}").fetchall()]
+    statement = equivalent_sql(job)
+    columns = [row[:2] for row in query(data_dir, f"DESCRIBE {statement}")]
     assert [(name, SQL_TYPES.get(kind, kind.upper())) for name, kind in result.dtypes] == columns
 
-    actual, expected = rows_of(result), in_order(connection.execute(statement).fetchall())
+    actual, expected = rows_of(result), in_order(query(data_dir, statement))
     assert len(actual) == len(expected)
     for got, wanted in zip(actual, expected):
         assert all(map(_same, got, wanted)), f"{got} != {wanted}"

@@ -5,9 +5,8 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 from daybook.jobs import all_jobs, equivalent_sql
-from daybook.operators import joins
 from tests import messy
-from tests.support import Tables, assert_matches_sql, settings_of
+from tests.support import Tables, assert_matches_sql, planned_for_large_tables
 
 JOBS = {name: job for name, job in all_jobs().items() if equivalent_sql(job)}
 
@@ -36,16 +35,9 @@ def on_empty(request, spark, tmp_path_factory):
 
 @pytest.fixture(scope="module")
 def on_messy(request, spark, tmp_path_factory):
-    """Runs the plans meant for large tables: nothing is broadcast and hot keys are salted."""
     tables = Tables(tmp_path_factory.mktemp("messy"))
     messy.fill(tables, seed=1)
-    with (
-        pytest.MonkeyPatch.context() as patch,
-        settings_of(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}),
-    ):
-        patch.setattr(joins, "PROBE_FRACTION", 1.0)
-        patch.setattr(joins, "MIN_HOT_ROWS", 3)
-        patch.setattr(joins, "MIN_ROWS_PER_LANE", 0)
+    with planned_for_large_tables(spark):
         return compare_all(request, spark, tables.path)
 
 
