@@ -40,16 +40,8 @@ def one_row(parts: Iterable[DataFrame]) -> DataFrame:
     return rows.agg(*(F.max(name).alias(name) for name in rows.columns))
 
 
-def matching(rows: DataFrame, others: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The rows whose key occurs in ``others``. Null equals null."""
-    return _null_safe_join(rows, others, key, "left_semi")
-
-
 def not_matching(rows: DataFrame, others: DataFrame, key: Sequence[str]) -> DataFrame:
     """The rows whose key does not occur in ``others``. Null equals null."""
-    return _null_safe_join(rows, others, key, "left_anti")
-
-
-def _null_safe_join(rows: DataFrame, others: DataFrame, key: Sequence[str], how: str) -> DataFrame:
     keys = others.select(*(F.col(name).alias(f"_other_{name}") for name in key))
-    return rows.join(keys, [F.col(name).eqNullSafe(F.col(f"_other_{name}")) for name in key], how)
+    same_key = [F.col(name).eqNullSafe(F.col(f"_other_{name}")) for name in key]
+    return rows.join(keys, same_key, "left_anti")

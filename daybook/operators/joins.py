@@ -19,14 +19,22 @@ MIN_ROWS_PER_LANE = 10
 PROBE_FRACTION = 0.01
 
 
-def lookup_join(rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner") -> DataFrame:
+def lookup_join(
+    rows: DataFrame,
+    lookup: DataFrame,
+    key: str,
+    how: str = "inner",
+    *,
+    probe: DataFrame | None = None,
+) -> DataFrame:
     """Join rows with any key distribution to a ``lookup`` that has few rows per key.
 
-    ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.
+    ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``. If the rows are costly to
+    compute, name the table they come from as ``probe`` and hot keys are looked for there.
     """
     if fits_broadcast(lookup):
         return rows.join(lookup, key, how)
-    hot = hot_keys(rows, key)
+    hot = hot_keys(rows if probe is None else probe, key)
     if not hot:
         return rows.join(lookup, key, how)
     dealt, copied = _deal(rows, key, hot, "_lane"), _copy(lookup, key, hot, "_lane")
@@ -34,15 +42,24 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner"
 
 
 def many_to_many_join(
-    left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner"
+    left: DataFrame,
+    right: DataFrame,
+    on: Sequence[str],
+    how: str = "inner",
+    *,
+    probe: DataFrame | None = None,
 ) -> DataFrame:
-    """An ``inner`` or ``left`` join in which the first key column may be hot on either side."""
+    """An ``inner`` or ``left`` join in which the first key column may be hot on either side.
+
+    A hot key's matches are laid out as a grid: the left rows are dealt over its rows and the right
+    rows over its columns. ``probe`` stands in for ``left`` as it does in ``lookup_join``.
+    """
     if how != "inner" and (how != "left" or len(on) > 1):
         raise ValueError("Only inner joins, and left joins on one column, are supported.")
     if fits_broadcast(right):
         return left.join(right, list(on), how)
     key = on[0]
-    hot_left = hot_keys(left, key)
+    hot_left = hot_keys(left if probe is None else probe, key)
     hot_right = [value for value in hot_keys(right, key) if value is not None]
     left = _copy(_deal(left, key, hot_left, "_row"), key, hot_right, "_column")
     right = _copy(_deal(right, key, hot_right, "_column"), key, hot_left, "_row")

@@ -21,13 +21,10 @@ def locker_use_by_customer(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy("device_id", "event_name")
         .agg(F.count("*").alias("events"), F.min("event_time").alias("first_used_at"))
     )
-    devices = (
-        live_customer_rows(warehouse.read("customer_master"))
-        .select("customer_id", "device_id")
-        .distinct()
-    )
+    customers = live_customer_rows(warehouse.read("customer_master"))
+    devices = customers.select("customer_id", "device_id").distinct()
     customer_use = (
-        lookup_join(devices, device_use, "device_id", "left")
+        lookup_join(devices, device_use, "device_id", "left", probe=customers)
         .groupBy("customer_id", "event_name")
         .agg(*totals)
         .groupBy("customer_id")

@@ -75,15 +75,17 @@ def welcome_mails(warehouse: Warehouse) -> DataFrame:
 def member_register(warehouse: Warehouse) -> DataFrame:
     """The register's rows. Lists are expanded last, so that the joins move one row per profile."""
     lists = _listed_entries()
-    members = warehouse.read("customer_profile").where(F.col("member_id") != "").withColumns(lists)
+    profiles = warehouse.read("customer_profile").where(F.col("member_id") != "")
+    members = profiles.withColumns(lists)
     lookups = [
         ("mobile_number", warehouse.lookup("test_contact", "mobile_number")),
         ("email", welcome_mails(warehouse)),
         ("user_code", _agreements(warehouse).join(_plan_bookings(warehouse), "user_code", "full")),
     ]
     for key, lookup in lookups:
-        members = lookup_join(members, lookup, key, "left")
-    members = many_to_many_join(members, _invoices(warehouse), ["user_code"], "left")
+        members = lookup_join(members, lookup, key, "left", probe=profiles)
+    invoices = _invoices(warehouse)
+    members = many_to_many_join(members, invoices, ["user_code"], "left", probe=profiles)
     for name in lists:
         members = members.withColumn(name, F.explode_outer(name))
 

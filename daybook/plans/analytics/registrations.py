@@ -18,7 +18,8 @@ FLOW_B_PARAMS = "3"
 
 def registration_rates_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's install rows beside its registrations, with the rates between them."""
-    return registration_rates(Warehouse(spark, data_dir))
+    warehouse = Warehouse(spark, data_dir)
+    return registration_rates(warehouse.read("app_installs"), warehouse.read("customer_master"))
 
 
 def registration_flow_split(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,18 +54,20 @@ def registration_flow_split(spark: SparkSession, data_dir: str) -> DataFrame:
     return row_counts(registrations, conditions, by=["registration_date"])
 
 
-def registration_rates(warehouse: Warehouse, period: Period = ALL_TIME) -> DataFrame:
+def registration_rates(
+    installs: DataFrame, master: DataFrame, period: Period = ALL_TIME
+) -> DataFrame:
     """Installs, registrations and their rates on the period's days that have any."""
     by = ["report_date"]
-    installs = (
-        with_device(during(warehouse.read("app_installs"), "install_time", period))
+    installed = (
+        with_device(during(installs, "install_time", period))
         .groupBy(F.to_date("install_time").alias("report_date"))
         .agg(F.count("*").alias("installs"))
     )
     is_customer = F.col("customer_id").isNotNull()
     same_day = F.col("device_id").isNotNull() & (F.col("install_date") == F.col("report_date"))
     registered = (
-        live_rows(warehouse.read("customer_master"))
+        live_rows(master)
         .withColumnRenamed("registration_date", "report_date")
         .where(period.holds_date("report_date") & (is_customer | same_day))
     )
@@ -73,7 +76,7 @@ def registration_rates(warehouse: Warehouse, period: Period = ALL_TIME) -> DataF
     def of_installs(count: str) -> Column:
         return F.coalesce(percent_text(count, "installs"), F.lit("0%"))
 
-    return side_by_side([installs, registrations], by).withColumns(
+    return side_by_side([installed, registrations], by).withColumns(
         {
             "same_day_rate": of_installs("same_day"),
             "registration_rate": of_installs("registrations"),

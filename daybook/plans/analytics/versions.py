@@ -91,7 +91,8 @@ def first_version_cohorts(
         .groupBy("device_id")
         .agg(F.min_by("app_version", "rank").alias("first_version"))
     )
-    users = lookup_join(active_users(warehouse), lowest, "device_id", "left")
+    devices = with_device(warehouse.read("customer_master"))
+    users = lookup_join(active_users(warehouse), lowest, "device_id", "left", probe=devices)
     cohorts = distinct_counts(
         users.withColumnRenamed("app_version", "current_version"),
         "customer_id",

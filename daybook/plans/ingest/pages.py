@@ -100,7 +100,8 @@ def follower_breakdown_refresh(
 ) -> DataFrame:
     """Replace the five ``followers_by_<dimension>`` tables from each page's last pull.
 
-    Returns the five tables together.
+    A page without a readable pull on the given ``landing_dates`` keeps the rows it has. Returns
+    the five tables together.
     """
     with job_run(spark, "follower_breakdown_refresh", output_dir) as run:
         warehouse = Warehouse(spark, data_dir)
@@ -113,7 +114,10 @@ def follower_breakdown_refresh(
             def refresh(dimension: str) -> DataFrame:
                 name = f"followers_by_{dimension}"
                 table = run.table(name)
-                table.replace(ranked_groups(breakdowns, dimension, warehouse.lookup(dimension)))
+                groups = ranked_groups(breakdowns, dimension, warehouse.lookup(dimension))
+                if landing_dates is not None and table.exists():
+                    groups = groups.union(table.read().join(breakdowns, "account_id", "left_anti"))
+                table.replace(groups)
                 stored = table.read()
                 run.record("replaced", table=name, rows=stored.count(), columns=len(stored.columns))
                 return stored

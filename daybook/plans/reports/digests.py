@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from daybook.defaults import RUN_DATE
 from daybook.functions.periods import Period, yesterday
 from daybook.functions.ratios import percent_text
+from daybook.functions.text import any_of
 from daybook.operators.counting import row_counts
 from daybook.operators.frames import one_row
 from daybook.operators.time_range import during
@@ -21,6 +22,7 @@ from daybook.plans.definitions.customers import PLATFORMS, live_customer_rows, l
 from daybook.plans.reports.adoption import NEWEST_VERSION
 from daybook.plans.reports.publishing import render, store_figures
 from daybook.runs import job_run
+from daybook.session import cached
 from daybook.sources.warehouse import Warehouse
 
 KEY_RESULTS = """
@@ -37,6 +39,15 @@ OVERALL_RESULTS = """
     avg_assets avg_income_lac avg_age
 """.split()
 
+_COUNTED_DATES = """
+    registration_date agreement_signed_date discovery_booking_date discovery_appointment_date
+    plan_appointment_date quarterly_meeting_date latest_quarterly_date
+""".split()
+_COUNTED_BY = """
+    customer_id device_id system_status internal_test_tagging install_date meeting_remark
+    discovery_meeting_status plan_meeting_status quarterly_meeting_status latest_quarterly_status
+""".split()
+
 _KEY_RESULTS_TEXT = """\
 Key results, {day}
 {rule}
@@ -104,18 +115,17 @@ def key_results_report(
     """Report yesterday's installs, registrations, scores, meetings, agreements and uninstalls."""
     with job_run(spark, "key_results_report", output_dir) as run:
         warehouse, day = Warehouse(spark, data_dir), yesterday(run_date)
-        master = warehouse.read("customer_master")
         latest_review = ("latest_quarterly_date", "latest_quarterly_status")
-        review_statuses = (
-            live_rows(master)
-            .where(day.holds_date("latest_quarterly_date"))
-            .select("latest_quarterly_status")
-            .distinct()
-            .agg(F.count("*").alias("quarterly_statuses"))
-        )
-        meetings = meeting_counts(master, day, {**MEETING_COLUMNS, "quarterly": latest_review})
-        row = _combine([*_app_counts(warehouse, day), meetings, review_statuses])
-        figures = store_figures(run, run_date, row.select(*KEY_RESULTS))
+        with cached(_live_rows_dated(warehouse, day)) as recent:
+            review_statuses = (
+                recent.where(day.holds_date("latest_quarterly_date"))
+                .select("latest_quarterly_status")
+                .distinct()
+                .agg(F.count("*").alias("quarterly_statuses"))
+            )
+            meetings = meeting_counts(recent, day, {**MEETING_COLUMNS, "quarterly": latest_review})
+            row = _combine([*_app_counts(warehouse, recent, day), meetings, review_statuses])
+            figures = store_figures(run, run_date, row.select(*KEY_RESULTS))
         run.write_report(run_date, render(_KEY_RESULTS_TEXT, day=day, **figures.first().asDict()))
         return figures
 
@@ -135,30 +145,38 @@ def overall_adoption_report(
     """
     with job_run(spark, "overall_adoption_report", output_dir) as run:
         warehouse, day = Warehouse(spark, data_dir), yesterday(run_date)
-        master = warehouse.read("customer_master")
         newest = split_by_release(active_users(warehouse), {newest_version: release_date}, run_date)
-        rates = meeting_rates(master, day).drop("registrations")
-        parts = [
-            *_app_counts(warehouse, day),
-            registration_rates(warehouse, day).select("same_day_rate", "registration_rate"),
-            newest.select("from_installs", "from_upgrades"),
-            meeting_counts(master, day),
-            rates.withColumnRenamed("same_day_rate", "same_day_booking_rate"),
-            member_payments(warehouse, day).select("payments"),
-            portfolio(master),
-        ]
-        row = (
-            _combine(parts)
-            .fillna("0%", subset=["same_day_rate", "registration_rate"])
-            .withColumn("report_date", F.lit(day.first))
-        )
-        figures = store_figures(run, run_date, row.select(*OVERALL_RESULTS))
+        with cached(_live_rows_dated(warehouse, day)) as recent:
+            install_rates = registration_rates(warehouse.read("app_installs"), recent, day)
+            booking_rates = meeting_rates(recent, day).drop("registrations")
+            parts = [
+                *_app_counts(warehouse, recent, day),
+                install_rates.select("same_day_rate", "registration_rate"),
+                newest.select("from_installs", "from_upgrades"),
+                meeting_counts(recent, day),
+                booking_rates.withColumnRenamed("same_day_rate", "same_day_booking_rate"),
+                member_payments(warehouse, day).select("payments"),
+                portfolio(warehouse.read("customer_master")),
+            ]
+            row = (
+                _combine(parts)
+                .fillna("0%", subset=["same_day_rate", "registration_rate"])
+                .withColumn("report_date", F.lit(day.first))
+            )
+            figures = store_figures(run, run_date, row.select(*OVERALL_RESULTS))
         text = render(_OVERALL_TEXT, version=newest_version, **figures.first().asDict())
         run.write_report(run_date, text)
         return figures
 
 
-def _app_counts(warehouse: Warehouse, day: Period) -> list[DataFrame]:
+def _live_rows_dated(warehouse: Warehouse, day: Period) -> DataFrame:
+    """The live rows in which anything happened on the day, so that one scan serves many figures."""
+    dated = any_of(day.holds_date(column) for column in _COUNTED_DATES)
+    master = warehouse.read("customer_master").select(*_COUNTED_DATES, *_COUNTED_BY)
+    return live_rows(master).where(dated)
+
+
+def _app_counts(warehouse: Warehouse, recent: DataFrame, day: Period) -> list[DataFrame]:
     """The parts that both digests share."""
     install_rows = {
         "all_rows": F.lit(True),
@@ -174,7 +192,7 @@ def _app_counts(warehouse: Warehouse, day: Period) -> list[DataFrame]:
     uninstalls = warehouse.read("app_uninstalls").where(day.holds_date("event_date"))
     return [
         row_counts(installs, install_rows).select("installs", *shares),
-        row_counts(live_customer_rows(warehouse.read("customer_master")), steps),
+        row_counts(live_customer_rows(recent), steps),
         score_matches(warehouse, day).select("scores"),
         uninstalls.agg(F.count("customer_user_id").alias("uninstalls")),
     ]

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from daybook.operators.counting import side_by_side
-from daybook.operators.frames import matching, not_matching, stack
+from daybook.operators.frames import not_matching, stack
 from daybook.operators.latest import latest_per_key
 from daybook.sinks.tables import Table
 
@@ -65,8 +65,9 @@ class KeyedTable:
 
         Batches may therefore come in any order and any number of times.
         """
-        names = [*self.key, version]
-        stored = self.read().select(*(F.col(name).alias(f"_stored_{name}") for name in names))
+        # Superseded rows have earlier versions and so decide nothing; they need no weeding out.
+        renamed = [F.col(name).alias(f"_stored_{name}") for name in (*self.key, version)]
+        stored = self.table.read().select(*renamed)
         same_key = [F.col(name).eqNullSafe(F.col(f"_stored_{name}")) for name in self.key]
         outdated = F.col(version) <= F.col(f"_stored_{version}")
         return self.upsert(batch.join(stored, [*same_key, outdated], "left_anti"), batch_name)
@@ -74,8 +75,8 @@ class KeyedTable:
     def add(self, changes: DataFrame, batch_name: str) -> None:
         """Add the measures of ``changes`` to the stored ones, once per batch name."""
         stored = self.read()
-        totals = side_by_side([matching(stored, changes, self.key), changes], self.key)
-        self.upsert(totals.to(stored.schema), batch_name)
+        totals = side_by_side([stored, changes.withColumn("_changes", F.lit(1))], self.key)
+        self.upsert(totals.where(F.col("_changes") > 0).to(stored.schema), batch_name)
 
 
 def current_rows(table: Table) -> DataFrame:

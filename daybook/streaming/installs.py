@@ -76,7 +76,7 @@ def stream_quick_uninstalls(
             new = ledger.admit(moves, batch_name)
             if span := ledger.spans().get(batch_name):
                 first, last = span
-                old = ledger.around(first - QUICK_UNINSTALL, last + QUICK_UNINSTALL, batch_name)
+                old = ledger.between(first - QUICK_UNINSTALL, last + QUICK_UNINSTALL, batch_name)
                 found = quick_pairs(new, new.union(old)).union(quick_pairs(old, new))
                 pairs.put(batch_name, found)
 

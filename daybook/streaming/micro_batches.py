@@ -6,7 +6,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from daybook.operators.frames import not_matching
+from daybook.functions.periods import timestamp_literal
 from daybook.runs import Run
 from daybook.sinks.tables import Table
 
@@ -22,11 +22,17 @@ def process(
     """Give each micro-batch and its name to ``handle``, and wait until the stream ends.
 
     After a stop the last batch comes again under the same name, so a handler that names its
-    writes after the batch takes effect exactly once.
+    writes after the batch takes effect exactly once. The name includes the id that is saved with
+    the progress, so a stream that lost its progress does not mistake new batches for old ones.
     """
+
+    def handle_by_name(batch: DataFrame, number: int) -> None:
+        stream_id = run.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+        handle(batch, f"{stream_id}-{number}")
+
     trigger = {"processingTime": poll_interval} if poll_interval else {"availableNow": True}
     query = (
-        stream.writeStream.foreachBatch(lambda batch, number: handle(batch, f"batch-{number}"))
+        stream.writeStream.foreachBatch(handle_by_name)
         .option("checkpointLocation", run.output.child(f"progress/{run.job}"))
         .trigger(**trigger)
         .start()
@@ -46,16 +52,23 @@ class Ledger:
 
     def __init__(self, table: Table, time_column: str):
         self.table = table
-        self.time_column = time_column
+        self._time = F.col(time_column).cast("timestamp_ntz")
 
     def admit(self, rows: DataFrame, batch_name: str) -> DataFrame:
         """Store and return the rows that no earlier batch had. A replay returns the same ones."""
         if batch_name not in self.table.loads():
-            time = F.col(self.time_column).cast("timestamp_ntz")
-            first, last = rows.agg(F.min(time), F.max(time)).first()
+            first, last = rows.agg(F.min(self._time), F.max(self._time)).first()
             if first is None:
                 return self.table.read([])
-            new_rows = not_matching(rows.distinct(), self.around(first, last), rows.columns)
+            # One aggregate removes the batch's own copies and those of stored rows.
+            new_rows = (
+                rows.withColumn("_is_new", F.lit(True))
+                .unionByName(self.between(first, last).withColumn("_is_new", F.lit(False)))
+                .groupBy(*rows.columns)
+                .agg(F.bool_and("_is_new").alias("_is_new"))
+                .where("_is_new")
+                .drop("_is_new")
+            )
             self.table.put(batch_name, new_rows, span=[first.isoformat(), last.isoformat()])
         return self.table.read([batch_name])
 
@@ -64,8 +77,9 @@ class Ledger:
         loads = self.table.loads().items()
         return {name: tuple(map(datetime.fromisoformat, load.note["span"])) for name, load in loads}
 
-    def around(self, first: datetime, last: datetime, without: str | None = None) -> DataFrame:
-        """The rows of the stored batches whose spans overlap the given one."""
+    def between(self, first: datetime, last: datetime, without: str | None = None) -> DataFrame:
+        """The stored rows of a time span. Batches that lie outside it are not opened."""
         spans = self.spans().items()
         overlapping = [name for name, (start, end) in spans if start <= last and end >= first]
-        return self.table.read([name for name in overlapping if name != without])
+        rows = self.table.read([name for name in overlapping if name != without])
+        return rows.where(self._time.between(timestamp_literal(first), timestamp_literal(last)))

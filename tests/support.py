@@ -50,10 +50,10 @@ class Tables:
         """Add a file of rows. Columns left out are null; dates and times may be ISO text."""
         schema = arrow_schema(name)
         typed = [{key: _typed(row[key], schema.field(key).type) for key in row} for row in rows]
-        self.add_file(name, pa.Table.from_pylist(typed, schema))
-
-    def add_file(self, name: str, rows: pa.Table) -> None:
-        pq.write_table(rows, self.next_file(name))
+        # A running stream must never see half a file.
+        draft = self.folder / "draft"
+        pq.write_table(pa.Table.from_pylist(typed, schema), draft)
+        draft.rename(self.next_file(name))
 
     def next_file(self, name: str) -> Path:
         folder = self.folder / f"{name}.parquet"

@@ -8,7 +8,11 @@ import pytest
 
 from daybook.plans.ingest.ads import search_ads_ingest, social_campaign_ingest
 from daybook.plans.ingest.manifest import unseen_files
-from daybook.plans.ingest.pages import company_page_loads, follower_gains_ingest
+from daybook.plans.ingest.pages import (
+    company_page_loads,
+    follower_breakdown_refresh,
+    follower_gains_ingest,
+)
 from daybook.plans.ingest.sheets import post_sheet_ingest
 from daybook.plans.ingest.validation import landed_file_validation
 from daybook.runs import read_table
@@ -119,6 +123,28 @@ def test_one_entry_point_runs_all_page_loads(spark, sample_data, output):
     assert sum(replaced.values()) == stored_rows["follower_breakdown_refresh"]
 
 
+def test_a_page_whose_pull_failed_keeps_its_breakdown(spark, tables, output):
+    def pull(followers):
+        entry = {"geo": "north", "followerCounts": {"organicFollowerCount": followers}}
+        return json.dumps({"elements": [{"followerCountsByGeo": [entry]}]})
+
+    def refresh(day):
+        stored = follower_breakdown_refresh(
+            spark, tables.path, landing_dates=[date(2024, 12, day)], output_dir=output
+        )
+        return rows_of(stored, "account_id", "total_followers")
+
+    tables.add(
+        "landed_files",
+        landed(1, "follower_dims", pull(10)),
+        landed(2, "follower_dims", pull(20), account_id=2),
+        landed(3, "follower_dims", pull(11), NEXT_DAY),
+        landed(4, "follower_dims", None, NEXT_DAY, account_id=2),
+    )
+    assert refresh(15) == [(1, 10), (2, 20)]
+    assert refresh(16) == [(1, 11), (2, 20)]
+
+
 @pytest.mark.parametrize("stopped_write", [1, 2])
 def test_a_stopped_sheet_load_is_retried_without_repeats(spark, tables, output, stopped_write):
     def load():

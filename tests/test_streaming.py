@@ -1,5 +1,7 @@
 """A stream's result does not depend on order, batching, stops or restarts."""
 
+import shutil
+import time
 from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
 from decimal import Decimal
@@ -113,15 +115,44 @@ def test_posts_are_stored_once_across_a_restart(spark, tables, output):
     assert rows_of(posts, "file_id", "post_title") == [(1, "a"), (1, "a"), (2, "b")]
 
 
+def test_a_stream_that_lost_its_progress_neither_skips_nor_repeats(spark, tables, tmp_path, output):
+    tables.add("app_events", event("d1"))
+    stream_event_counts(spark, tables.path, output_dir=output)
+    restored = tmp_path / "restored"
+    shutil.copytree(f"{output}/tables", restored / "tables")
+    tables.add("app_events", event("d2"))
+    counts = stream_event_counts(spark, tables.path, output_dir=str(restored))
+    assert rows_of(counts, "events") == [(2,)]
+
+
+def test_a_polling_stream_picks_up_new_files_until_it_is_stopped(spark, tables, output):
+    tables.add("payment_transactions", payment(1, 10))
+    with ThreadPoolExecutor(1) as pool:
+        settings = {"poll_interval": "1 second", "output_dir": output}
+        running = pool.submit(stream_payment_totals, spark, tables.path, **settings)
+        while not spark.streams.active and not running.done():
+            time.sleep(0.1)
+        [stream] = spark.streams.active
+        try:
+            stream.processAllAvailable()
+            tables.add("payment_transactions", payment(2, 20))
+            # The first wait may end with a poll that had listed the folder just before.
+            stream.processAllAvailable()
+            stream.processAllAvailable()
+        finally:
+            stream.stop()
+    assert rows_of(running.result(), "payments", "revenue") == [(2, Decimal(30))]
+
+
 def test_a_ledger_reads_only_the_batches_that_overlap(spark, output):
     schema = "at timestamp_ntz"
     ledger = Ledger(Table(spark, output, schema), "at")
 
     def admit(name, *days):
         rows = frame(spark, [(datetime(2024, 12, day),) for day in days], schema)
-        return [time.day for (time,) in rows_of(ledger.admit(rows, name))]
+        return [at.day for (at,) in rows_of(ledger.admit(rows, name))]
 
     assert admit("first", 1, 2) == [1, 2]
     assert admit("second", 2, 3, 3) == admit("second", 2, 3, 3) == [3]
-    recent = ledger.around(datetime(2024, 12, 3), datetime(2024, 12, 9))
+    recent = ledger.between(datetime(2024, 12, 3), datetime(2024, 12, 9))
     assert recent.inputFiles() == ledger.table.read(["second"]).inputFiles()
