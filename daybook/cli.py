@@ -19,7 +19,15 @@ from daybook.jobs import Job, all_jobs
 from daybook.session import build_session
 
 # Left to their defaults, these would make a scheduled run repeat an old day or lose its output.
-REQUIRED_SETTINGS = ("run_date", "run_dates", "last_day", "predict_from", "output_dir")
+REQUIRED_SETTINGS = (
+    "run_date",
+    "run_dates",
+    "last_day",
+    "batch_starts",
+    "copied_on",
+    "predict_from",
+    "output_dir",
+)
 
 # How JSON states a value whose type the setting leaves open: {"date": "2024-12-15"}.
 _TAGGED_TYPES = {"date": date, "timestamp": datetime}

@@ -34,7 +34,7 @@ def lookup_join(
     """
     if fits_broadcast(lookup):
         return rows.join(lookup, key, how)
-    hot = hot_keys(rows if probe is None else probe, key)
+    hot = hot_keys(rows if probe is None else probe, key, with_null=how in ("left", "left_anti"))
     if not hot:
         return rows.join(lookup, key, how)
     dealt, copied = _deal(rows, key, hot, "_lane"), _copy(lookup, key, hot, "_lane")
@@ -59,8 +59,8 @@ def many_to_many_join(
     if fits_broadcast(right):
         return left.join(right, list(on), how)
     key = on[0]
-    hot_left = hot_keys(left if probe is None else probe, key)
-    hot_right = [value for value in hot_keys(right, key) if value is not None]
+    hot_left = hot_keys(left if probe is None else probe, key, with_null=how == "left")
+    hot_right = hot_keys(right, key, with_null=False)
     left = _copy(_deal(left, key, hot_left, "_row"), key, hot_right, "_column")
     right = _copy(_deal(right, key, hot_right, "_column"), key, hot_left, "_row")
     joined = left.join(right.withColumn("_matched", F.lit(True)), [*on, "_row", "_column"], how)
@@ -76,16 +76,26 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= threshold
 
 
-def hot_keys(rows: DataFrame, key: str) -> list:
-    """The keys, null included, that have enough rows to be worth spreading.
+def hot_keys(rows: DataFrame, key: str, *, with_null: bool) -> list:
+    """The keys that would each fill at least half of an average shuffle partition.
 
-    The probe reads a fraction of one column. It only steers where rows go: a key that it misses
-    is still joined in full.
+    Null matters only ``with_null``, for a join that keeps the rows without a key. The probe reads a
+    fraction of one column and only steers where rows go: a key it misses is still joined in full.
     """
-    least_rows = max(MIN_HOT_ROWS, MIN_ROWS_PER_LANE * _lanes(rows))
-    counts = rows.select(key).sample(PROBE_FRACTION, seed=0).groupBy(key).count()
-    frequent = counts.where(F.col("count") >= least_rows * PROBE_FRACTION)
-    return [row[key] for row in frequent.orderBy(F.desc("count")).take(MAX_HOT_KEYS)]
+    keys = rows.select(key) if with_null else rows.select(key).where(F.col(key).isNotNull())
+    counts = (
+        keys.sample(PROBE_FRACTION, seed=0)
+        .rollup(key)
+        .agg((F.count("*") / PROBE_FRACTION).alias("rows"), F.grouping(key).alias("is_total"))
+        .orderBy(F.desc("is_total"), F.desc("rows"))
+        .take(1 + MAX_HOT_KEYS)
+    )
+    if not counts:
+        return []
+    total, *frequent = counts
+    lanes = _lanes(rows)
+    least_rows = max(total["rows"] / lanes / 2, MIN_HOT_ROWS, MIN_ROWS_PER_LANE * lanes)
+    return [row[key] for row in frequent if row["rows"] >= least_rows]
 
 
 def _lanes(rows: DataFrame) -> int:

@@ -107,8 +107,9 @@ def install_cases(warehouse: Warehouse) -> DataFrame:
     removed_early = (
         lookup_join(uninstalls, firsts, "device_id")
         .where(F.col("event_time").between(installed_at, installed_at + F.lit(EARLY_UNINSTALL)))
-        .select("device_id", F.lit(1).alias("uninstalled"))
+        .select("device_id")
         .distinct()
+        .withColumn("uninstalled", F.lit(1))
     )
     return (
         firsts.join(first_uses, "device_id", "left")

@@ -13,7 +13,7 @@ from daybook.operators.joins import lookup_join
 from daybook.operators.latest import latest_per_key
 from daybook.plans.ingest.pulls import readable_pulls
 from daybook.runs import Run, job_run
-from daybook.session import cached, in_parallel
+from daybook.session import in_parallel, materialised
 from daybook.sources.json_feeds import (
     FOLLOWER_DIMENSIONS,
     FOLLOWER_DIMS,
@@ -106,23 +106,21 @@ def follower_breakdown_refresh(
     with job_run(spark, "follower_breakdown_refresh", output_dir) as run:
         warehouse = Warehouse(spark, data_dir)
         files = deliveries(spark, data_dir, landing_dir, landing_dates)
-        with (
-            readable_pulls(run, files, FOLLOWER_DIMS) as pulls,
-            cached(last_breakdowns(pulls)) as breakdowns,
-        ):
-
-            def refresh(dimension: str) -> DataFrame:
-                name = f"followers_by_{dimension}"
-                table = run.table(name)
-                groups = ranked_groups(breakdowns, dimension, warehouse.lookup(dimension))
-                if landing_dates is not None and table.exists():
-                    groups = groups.union(table.read().join(breakdowns, "account_id", "left_anti"))
-                table.replace(groups)
-                stored = table.read()
-                run.record("replaced", table=name, rows=stored.count(), columns=len(stored.columns))
-                return stored
-
-            return stack(in_parallel(spark, refresh, FOLLOWER_DIMENSIONS))
+        with readable_pulls(run, files, FOLLOWER_DIMS) as pulls:
+            breakdowns = materialised(last_breakdowns(pulls), "breakdowns")
+
+        def refresh(dimension: str) -> DataFrame:
+            name = f"followers_by_{dimension}"
+            table = run.table(name)
+            groups = ranked_groups(breakdowns, dimension, warehouse.lookup(dimension))
+            if landing_dates is not None and table.exists():
+                groups = groups.union(table.read().join(breakdowns, "account_id", "left_anti"))
+            table.replace(groups)
+            stored = table.read()
+            run.record("replaced", table=name, rows=stored.count(), columns=len(stored.columns))
+            return stored
+
+        return stack(in_parallel(spark, refresh, FOLLOWER_DIMENSIONS))
 
 
 def follower_gains(pulls: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from daybook.defaults import RUN_DATE
-from daybook.functions.periods import ONE_DAY, before, timestamp_literal, yesterday
+from daybook.functions.periods import ONE_DAY, Period, before, timestamp_literal, yesterday
 from daybook.operators.counting import row_counts, side_by_side
 from daybook.operators.frames import literal_frame
 from daybook.operators.time_range import during
@@ -46,15 +46,19 @@ def events_high_water_append(
     data_dir: str,
     *,
     batch_starts: Sequence[date] = (RUN_DATE - 2 * ONE_DAY, RUN_DATE - ONE_DAY, RUN_DATE),
+    received_since: date | None = None,
+    source: Database | None = None,
     output_dir: str | None = None,
 ) -> DataFrame:
     """Append batches of events to ``app_events_copy`` past its high-water mark, and log each load.
 
     Events are cut into batches by the day they were received: one before the first of
     ``batch_starts`` and one from each. The log shows how many late rows the mark turned away.
+    ``received_since`` spares a scheduled run from reading days that were loaded long ago.
     """
     with job_run(spark, "events_high_water_append", output_dir) as run:
-        events = open_source(spark, data_dir, None).read("app_events")
+        all_events = open_source(spark, data_dir, source).read("app_events")
+        events = during(all_events, "received_at", Period(received_since))
         copy = run.table("app_events_copy", events.schema)
         started = [(F.to_date("received_at") >= day).cast("int") for day in batch_starts]
         batch_number = sum(started, F.lit(1))

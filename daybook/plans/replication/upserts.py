@@ -16,7 +16,7 @@ from daybook.operators.profiling import differing_fields
 from daybook.operators.time_range import during
 from daybook.plans.definitions.forms import current_versions
 from daybook.runs import job_run
-from daybook.session import cached
+from daybook.session import materialised
 from daybook.sinks.keyed import KeyedTable
 from daybook.sources.catalog import open_source
 from daybook.sources.jdbc import Database
@@ -79,21 +79,26 @@ def upsert_catch_up(
         days = Period(first_day, last_day)
         changes = during(entries, "last_updated_at", days)
         dated = changes.withColumn("batch_date", F.to_date("last_updated_at"))
-        with cached(latest_per_key(dated, ["id", "batch_date"], ["last_updated_at"])) as batches:
-            # A stopped run may have merged one day that it did not get to log.
-            logged_state = copy.read(without=[str(first_day)])
-            for entry in sorted(upsert_effects(logged_state, batches, days).collect()):
-                day = entry.batch_date
-                copy.upsert(batches.where(F.col("batch_date") == day).drop("batch_date"), str(day))
-                log.put(str(day), literal_frame(spark, [entry.asDict()], CATCH_UP_LOG_SCHEMA))
+        last_of_day = latest_per_key(dated, ["id", "batch_date"], ["last_updated_at"])
+        batches = materialised(last_of_day, "missed-days")
+        # A stopped run may have merged one day that it did not get to log.
+        logged_state = copy.read(without=[str(first_day)])
+        for entry in sorted(upsert_effects(logged_state, batches, days).collect()):
+            day = entry.batch_date
+            copy.upsert(batches.where(F.col("batch_date") == day).drop("batch_date"), str(day))
+            log.put(str(day), literal_frame(spark, [entry.asDict()], CATCH_UP_LOG_SCHEMA))
         return log.read()
 
 
 def replica_drift(
-    spark: SparkSession, data_dir: str, *, copied_on: date = date(2024, 12, 14)
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    copied_on: date = date(2024, 12, 14),
+    source: Database | None = None,
 ) -> DataFrame:
     """The form entries in which a copy taken at the start of a day differs from the source now."""
-    entries = open_source(spark, data_dir, None).read("customer_data")
+    entries = open_source(spark, data_dir, source).read("customer_data")
     # Only an entry with a later version can differ, so only those are looked up in the history.
     current = _last_versions_in(entries, Period(first=copied_on))
     history = during(entries, "last_updated_at", before(copied_on))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from daybook.operators.counting import side_by_side
-from daybook.operators.frames import not_matching, stack
+from daybook.operators.frames import matching, not_matching, stack
 from daybook.operators.latest import latest_per_key
 from daybook.sinks.tables import Table
 
@@ -30,15 +30,13 @@ class KeyedTable:
         if len(names) <= 1:
             return self.table.read(names)
         base, *batches = names
-        changed = self.table.read(batches)
-        untouched = not_matching(self.table.read([base]), changed, self.key)
-        if len(batches) > 1:
-            numbered = stack(
-                self.table.read([name]).withColumn("_batch", F.lit(position))
-                for position, name in enumerate(batches)
-            )
-            changed = latest_per_key(numbered, self.key, ["_batch"]).drop("_batch")
-        return untouched.unionByName(changed)
+        untouched = not_matching(self.table.read([base]), self.table.read(batches), self.key)
+        return untouched.unionByName(self._newest(batches))
+
+    def rows_for(self, wanted: DataFrame, without: Collection[str] = ()) -> DataFrame:
+        """The current rows with the keys of ``wanted``. Other rows are dropped before merging."""
+        names = [name for name in self.table.loads() if name not in without]
+        return self._newest(names, wanted.select(*self.key).distinct())
 
     def has_applied(self, batch_name: str) -> bool:
         """Whether the named batch is in the table. The last one applied is always recognised."""
@@ -73,11 +71,25 @@ class KeyedTable:
         return self.upsert(batch.join(stored, [*same_key, outdated], "left_anti"), batch_name)
 
     def add(self, changes: DataFrame, batch_name: str) -> None:
-        """Add the measures of ``changes`` to the stored ones, once per batch name."""
+        """In a table of totals, add the measures of ``changes``, once per batch name."""
         stored = self.read()
         totals = side_by_side([stored, changes.withColumn("_changes", F.lit(1))], self.key)
         self.upsert(totals.where(F.col("_changes") > 0).to(stored.schema), batch_name)
 
+    def _newest(self, names: Sequence[str], keys: DataFrame | None = None) -> DataFrame:
+        """Each key's row from the last of the named loads that has it."""
+        if not names:
+            return self.table.read([])
+        rows = stack(
+            self.table.read([name]).withColumn("_load", F.lit(position))
+            for position, name in enumerate(names)
+        )
+        if keys is not None:
+            rows = matching(rows, keys, self.key)
+        if len(names) > 1:
+            rows = latest_per_key(rows, self.key, ["_load"])
+        return rows.drop("_load")
+
 
 def current_rows(table: Table) -> DataFrame:
     """The rows of any stored table, with its upserts applied if it has had any."""

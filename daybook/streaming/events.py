@@ -75,8 +75,7 @@ def stream_device_versions(
 
         def update(events: DataFrame, batch_name: str) -> None:
             new_spans = version_spans(events)
-            touched = devices.read().join(new_spans, "device_id", "left_semi")
-            known_spans = touched.select("device_id", F.inline("spans"))
+            known_spans = devices.rows_for(events).select("device_id", F.inline("spans"))
             devices.upsert(device_histories(new_spans.unionByName(known_spans)), batch_name)
 
         events = versioned_events(Warehouse(spark, data_dir).stream("app_events", files_per_batch))

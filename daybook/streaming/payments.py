@@ -35,14 +35,11 @@ def stream_payment_totals(
         totals = KeyedTable(run.table("live_payment_totals", _TOTALS_SCHEMA), _GROUP)
 
         def update(records: DataFrame, batch_name: str) -> None:
-            def counted_before(rows: DataFrame) -> DataFrame:
-                touched = rows.select(*counted.key).distinct()
-                return counted.read(without=[batch_name]).join(touched, counted.key, "left_semi")
-
-            rivals = records.unionByName(counted_before(records))
+            rivals = records.unionByName(counted.rows_for(records))
             winners = counted.upsert(first_per_key(rivals, counted.key, ["payment_id"]), batch_name)
+            replaced = counted.rows_for(winners, without=[batch_name])
             signed = winners.withColumn("sign", F.lit(1)).unionByName(
-                counted_before(winners).withColumn("sign", F.lit(-1))
+                replaced.withColumn("sign", F.lit(-1))
             )
             changes = signed.groupBy(*_GROUP).agg(
                 F.sum("sign").alias("payments"), F.sum(F.expr("sign * amount")).alias("revenue")

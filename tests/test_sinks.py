@@ -90,6 +90,8 @@ def test_upserts_behave_like_a_dictionary_across_rewrites(spark, table, monkeypa
         expected |= batch
         assert rows_of(stored.read()) == in_order(expected.items())
         assert len(table.loads()) <= 4
+    wanted = frame(spark, [(None,), (3,), (3,), (99,)], "key int")
+    assert rows_of(stored.rows_for(wanted)) == [(3, expected[3]), (None, expected[None])]
 
 
 def test_an_upsert_writes_only_its_batch(spark, table):
