@@ -12,7 +12,7 @@ class Folder:
         self.path = str(path).rstrip("/")
         self._jvm = spark._jvm
         self._path_class = getattr(self._jvm, "org.apache.hadoop.fs.Path")
-        hadoop_settings = spark.sparkContext._jsc.hadoopConfiguration()
+        hadoop_settings = spark._jsparkSession.sessionState().newHadoopConf()
         self._fs = self._path_class(self.path).getFileSystem(hadoop_settings)
 
     def child(self, name: str) -> str:

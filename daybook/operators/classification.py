@@ -5,9 +5,11 @@ from collections.abc import Sequence
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from daybook.session import materialised
+
 HASHED_FEATURES = 2**12
 
 # The penalty weighs as much as this many cases, so it matters only while history is short.
@@ -24,14 +26,23 @@ def predict_probability(
 ) -> DataFrame:
     """Learn the 0-or-1 ``label`` from ``history`` and add its ``probability`` to ``cases``.
 
-    Categories are hashed, so no list of values is collected and unseen ones are harmless. A
-    missing number counts as the history's mean. A history without both outcomes can teach only
-    its smoothed rate. The labels of ``cases`` are never read.
+    Equal cases are first counted into one weighted row, so the fit iterates over the distinct
+    ones only. Categories are hashed, so no list of values is collected and unseen ones are
+    harmless. A missing number counts as the history's mean. A history without both outcomes can
+    teach only its smoothed rate. The labels of ``cases`` are never read.
     """
+    distinct_cases = history.groupBy(label, *categories, *numbers)
+    history = materialised(distinct_cases.agg(F.count("*").alias("_weight")), "training")
+    weight = F.col("_weight")
+
+    def mean(name: str) -> Column:
+        value = F.col(name)
+        return F.zeroifnull(F.sum(value * weight) / F.sum(F.when(value.isNotNull(), weight)))
+
     known = history.agg(
-        F.count("*").alias("cases"),
-        F.count_if(F.col(label) == 1).alias("positives"),
-        F.array(*(F.zeroifnull(F.avg(name)) for name in numbers)).alias("means"),
+        F.zeroifnull(F.sum(weight)).alias("cases"),
+        F.zeroifnull(F.sum(weight * F.col(label))).alias("positives"),
+        F.array(*map(mean, numbers)).alias("means"),
     ).first()
     if known.positives in (0, known.cases):
         return cases.withColumn("probability", F.lit((known.positives + 1) / (known.cases + 2)))
@@ -44,6 +55,7 @@ def predict_probability(
     model = LogisticRegression(
         featuresCol="_features",
         labelCol=label,
+        weightCol="_weight",
         probabilityCol="_probabilities",
         regParam=PRIOR_CASES / known.cases,
         tol=1e-4,

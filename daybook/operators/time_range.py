@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from daybook.functions.periods import UTC_OFFSET, Period
 
-PARTITION_SUFFIX = "_date"
+PARTITION_SUFFIX = "__day"
 
 
 def during(
@@ -16,7 +16,7 @@ def during(
 
     A database applies the filter itself, but Spark's Parquet reader skips nothing for a filter on
     a zone-less timestamp. A table that is partitioned by the UTC date of the column, as
-    ``<time column>_date``, is therefore also filtered on that, so only the period's folders are
+    ``<time column>__day``, is therefore also filtered on that, so only the period's folders are
     read. The partition column is not part of the result.
     """
     rows = rows.where(period.holds_time(time_column, utc_offset))
@@ -24,3 +24,9 @@ def during(
     if partition not in rows.columns:
         return rows
     return rows.where(period.utc_days(utc_offset).holds_date(partition)).drop(partition)
+
+
+def without_date_partitions(rows: DataFrame) -> DataFrame:
+    """A table's own columns, so that a copy does not depend on how its source is laid out."""
+    times = [name for name, kind in rows.dtypes if kind.startswith("timestamp")]
+    return rows.drop(*(name + PARTITION_SUFFIX for name in times))

@@ -30,8 +30,7 @@ def no_show_model(
 
     The model learns from the earlier appointments whose outcome is known.
     """
-    master = Warehouse(spark, data_dir).read("customer_master")
-    cases = materialised(appointment_cases(master), "appointments")
+    cases = appointment_cases(Warehouse(spark, data_dir).read("customer_master"))
     is_past = F.col("appointment_date") < predict_from
     predicted = predict_probability(
         cases.where(is_past & F.col("no_show").isNotNull()),
@@ -75,7 +74,7 @@ def appointment_cases(master: DataFrame) -> DataFrame:
         "days_ahead": gap("discovery_appointment_date", "discovery_booking_date"),
         "days_to_book": gap("discovery_booking_date", "registration_date"),
         "age": _clamped(F.col("age"), 18, 90),
-        "log_income": F.log1p(finite("income_lac")),
+        "log_income": F.round(F.log1p(finite("income_lac")), 1),
     }
     return (
         real_rows(master)

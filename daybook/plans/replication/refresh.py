@@ -20,7 +20,7 @@ from daybook.runs import Run, job_run
 from daybook.session import in_parallel
 from daybook.sinks.relational import DEFAULT_BATCH_ROWS, store_type, table_definition
 from daybook.sinks.stores import open_store
-from daybook.sources.catalog import open_source
+from daybook.sources.catalog import open_source, whole_table
 from daybook.sources.jdbc import Database, sql_identifier
 
 NIGHTLY_TABLES = (
@@ -57,7 +57,7 @@ def replicate_full_refresh(
         store = open_store(spark, run.tables_dir, target)
 
         def copy(name: str) -> DataFrame:
-            store.replace(name, rename_columns(origin.read(name), without_separators))
+            store.replace(name, rename_columns(whole_table(origin, name), without_separators))
             return column_profile(store.read(name))
 
         profiles = _copy_each(run, tables, copy)
@@ -86,7 +86,8 @@ def replicate_allowlisted(
         def copy(name: str) -> DataFrame:
             if name not in catalog:
                 raise LookupError(f"The source's catalog has no table {name}.")
-            store.replace(name, nested_as_text(rename_columns(origin.read(name), with_underscores)))
+            rows = rename_columns(whole_table(origin, name), with_underscores)
+            store.replace(name, nested_as_text(rows))
             return column_profile(store.read(name), distinct_values=True)
 
         profiles = _copy_each(run, allow_list, copy)
@@ -115,7 +116,7 @@ def serving_store_load(
         store = open_store(spark, run.tables_dir, target)
 
         def copy(name: str) -> DataFrame:
-            rows = nested_as_text(origin.read(name))
+            rows = nested_as_text(whole_table(origin, name))
             definition = table_definition(sql_identifier(name), rows.schema)
             run.output.write_text(f"definitions/{name}.sql", f"{definition};\n")
             store.replace(name, rows, batch_rows=batch_rows)
@@ -143,7 +144,7 @@ def weekly_text_refresh(
     With a ``key``, only each key's last version is copied. Returns the copy.
     """
     with job_run(spark, "weekly_text_refresh", output_dir) as run:
-        rows = open_source(spark, data_dir, source).read(table)
+        rows = whole_table(open_source(spark, data_dir, source), table)
         if key:
             rows = latest_per_key(rows, [key], [version_column])
         store, name = open_store(spark, run.tables_dir, target), f"{table}_weekly"

@@ -9,7 +9,7 @@ from daybook.runs import Run, job_run
 from daybook.session import in_parallel
 from daybook.sinks.csv_export import export_csv
 from daybook.sinks.stores import open_store
-from daybook.sources.catalog import Source, open_source
+from daybook.sources.catalog import Source, open_source, whole_table
 from daybook.sources.jdbc import Database
 
 PERSONAL_COLUMNS = ("mobile_number", "email", "pan_no", "pan_name")
@@ -74,7 +74,7 @@ def _transfer(
     store = open_store(run.spark, run.tables_dir, target)
 
     def transfer(name: str) -> DataFrame:
-        rows = origin.read(name)
+        rows = whole_table(origin, name)
         expected = rows.count()
         carried = carry(name, rows)
         store.create_if_missing(name, carried.schema)

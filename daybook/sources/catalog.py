@@ -4,6 +4,7 @@ from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 
+from daybook.operators.time_range import without_date_partitions
 from daybook.sources.csv_feeds import TABLE_EXPORTS, LandedExports
 from daybook.sources.jdbc import Database, JdbcSource
 from daybook.sources.warehouse import Warehouse
@@ -41,3 +42,8 @@ class FolderSource:
 def open_source(spark: SparkSession, data_dir: str, database: Database | None) -> Source:
     """The database if one is configured, otherwise the data folder."""
     return JdbcSource(spark, database) if database else FolderSource(spark, data_dir)
+
+
+def whole_table(source: Source, name: str) -> DataFrame:
+    """A table as it should be copied: all its rows and its own columns."""
+    return without_date_partitions(source.read(name))

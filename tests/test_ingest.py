@@ -190,6 +190,22 @@ def test_a_folder_is_listed_once_and_never_read(spark, drop_file, output):
     assert "content" not in physical_plan(landing_folder(spark, folder, "any").drop("body"))
 
 
+def test_json_feeds_load_and_validate_from_a_folder(spark, drop_file):
+    drop_file("ad_report/7/first.json", search_report("1"), "2024-12-15 03:00:00")
+    drop_file("ad_report/7/again.json", search_report("2"), "2024-12-15 04:00:00")
+    folder = drop_file("ad_report/7/failed.json", "\n", "2024-12-15 05:00:00")
+    table = search_ads_ingest(spark, "unused", landing_dir=folder)
+    assert rows_of(table, "account_id", "total_spend") == [(7, 2.0)]
+    verdicts = landed_file_validation(spark, "unused", landing_dir=folder)
+    assert rows_of(verdicts, "verdict") == [("empty",), ("ok",), ("ok",)]
+
+
+def test_a_file_of_zero_bytes_is_not_seen_in_a_folder(spark, drop_file):
+    drop_file("followers/7/nothing.json", "")
+    files = landing_folder(spark, drop_file("followers/7/pull.json", "{}"), "any")
+    assert rows_of(files, "filename") == [("followers/7/pull.json",)]
+
+
 def test_bad_files_go_to_quarantine_with_their_bodies(spark, tables, output):
     # Failed API responses, made up for the test.
     bodies = ['{"elements":[1,{}]}', '{"elements":[1,{}]}', " ", "<html>", '{"Elements":[]}']

@@ -3,21 +3,34 @@
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
+from pyspark.sql import functions as F
 
 from daybook.jobs import all_jobs, equivalent_sql
+from daybook.operators.time_range import PARTITION_SUFFIX
+from daybook.sources.warehouse import Warehouse
 from tests import messy
 from tests.support import Tables, assert_matches_sql, planned_for_large_tables
 
 JOBS = {name: job for name, job in all_jobs().items() if equivalent_sql(job)}
 
+PARTITION_TIMES = {
+    "app_events": "received_at",
+    "app_installs": "install_time",
+    "app_uninstalls": "event_time",
+    "customer_data": "last_updated_at",
+    "document_uploads": "created_at",
+    "landed_files": "file_updated",
+    "payment_transactions": "created_at",
+}
 
-def compare_all(request, spark, data_dir):
+
+def compare_all(request, spark, data_dir, sql_dir=None):
     """Compare the selected jobs side by side, as most of their time here goes into planning."""
     tests = [item for item in request.session.items if request.fixturename in item.fixturenames]
     names = [test.callspec.params["name"] for test in tests]
 
     def compare(name):
-        assert_matches_sql(JOBS[name](spark, data_dir), JOBS[name], data_dir)
+        assert_matches_sql(JOBS[name](spark, data_dir), JOBS[name], sql_dir or data_dir)
 
     with ThreadPoolExecutor(4) as pool:
         return {name: pool.submit(compare, name) for name in names}
@@ -41,6 +54,19 @@ def on_messy(request, spark, tmp_path_factory):
         return compare_all(request, spark, tables.path)
 
 
+@pytest.fixture(scope="module")
+def on_partitioned(request, spark, tmp_path_factory):
+    tables, folder = Tables(tmp_path_factory.mktemp("flat")), tmp_path_factory.mktemp("by_day")
+    messy.fill(tables, seed=4)
+    flat = Warehouse(spark, tables.path)
+    for name in flat.table_names():
+        time = PARTITION_TIMES.get(name)
+        days = {time + PARTITION_SUFFIX: F.to_date(time)} if time else {}
+        writer = flat.read(name).withColumns(days).write.partitionBy(*days)
+        writer.parquet(f"{folder}/{name}.parquet")
+    return compare_all(request, spark, str(folder), sql_dir=tables.path)
+
+
 @pytest.mark.parametrize("name", JOBS)
 def test_sample_warehouse(on_sample, name):
     on_sample[name].result()
@@ -54,3 +80,8 @@ def test_empty_warehouse(on_empty, name):
 @pytest.mark.parametrize("name", JOBS)
 def test_messy_warehouse(on_messy, name):
     on_messy[name].result()
+
+
+@pytest.mark.parametrize("name", JOBS)
+def test_warehouse_partitioned_by_day(on_partitioned, name):
+    on_partitioned[name].result()
