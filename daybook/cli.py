@@ -9,6 +9,7 @@ import dataclasses
 import inspect
 import json
 import logging
+import sys
 import typing
 from collections.abc import Mapping, Sequence
 from datetime import date, datetime
@@ -16,6 +17,7 @@ from pathlib import Path
 from types import NoneType, UnionType
 
 from daybook.jobs import Job, all_jobs
+from daybook.runs import log
 from daybook.session import build_session
 
 # Left to their defaults, these would make a scheduled run repeat an old day or lose its output.
@@ -45,12 +47,16 @@ def main(arguments: Sequence[str] | None = None) -> None:
         parser.error(str(error))
 
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
-    logging.getLogger("daybook").setLevel(logging.INFO)
+    log.setLevel(logging.INFO)
+    alerts = _AlertCounter()
+    log.addHandler(alerts)
     result = job(build_session(f"daybook {options.job}"), options.data_dir, **settings)
     if options.save_to:
         result.write.parquet(options.save_to)
     else:
         result.show(truncate=False)
+    if options.fail_on_alert and alerts.count:
+        sys.exit(f"{options.job} finished, but raised {alerts.count} alert(s).")
 
 
 def job_settings(job: Job, options: argparse.Namespace) -> dict[str, object]:
@@ -76,12 +82,30 @@ def build_parser(jobs: Mapping[str, Job]) -> argparse.ArgumentParser:
         command.add_argument("--data-dir", required=True, help="folder of the input tables")
         command.add_argument("--config", help="JSON file of settings")
         command.add_argument("--save-to", help="new folder for the result as Parquet")
+        command.add_argument(
+            "--fail-on-alert", action="store_true", help="exit with an error after any alert"
+        )
         for setting, kind in _setting_types(job).items():
             words = "*" if typing.get_origin(kind) is Sequence else None
-            command.add_argument(_option(setting), nargs=words, default=argparse.SUPPRESS)
+            default = json.dumps(job.__kwdefaults__[setting], default=str).replace("%", "%%")
+            hint = "required" if setting in REQUIRED_SETTINGS else f"default: {default}"
+            command.add_argument(
+                _option(setting), nargs=words, default=argparse.SUPPRESS, help=hint
+            )
     return parser
 
 
+class _AlertCounter(logging.Handler):
+    """Counts a run's alerts, which are logged as warnings."""
+
+    def __init__(self) -> None:
+        super().__init__(logging.WARNING)
+        self.count = 0
+
+    def emit(self, record: logging.LogRecord) -> None:
+        self.count += 1
+
+
 def _option(setting: str) -> str:
     return "--" + setting.replace("_", "-")
 

@@ -16,29 +16,30 @@ _UP_TO_BARE_NUMBER = (
     r"""(?s)\G((?:[^"'0-9-]++|"(?:[^"\\]++|\\.)*+"|'(?:[^'\\]++|\\.)*+')*+)"""
     r"(-?[0-9][0-9.eE+-]*+)"
 )
-_DICT_OPTIONS = {"allowSingleQuotes": "true", "allowNonNumericNumbers": "false"}
+_JSON_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_DICT_OPTIONS = {**_JSON_OPTIONS, "allowSingleQuotes": "true"}
 
 
-def _with_end_marker(text: Column) -> Column:
-    enclosed = F.concat(F.lit("["), text, F.lit(f',"{_END_MARKER}"]'))
-    return F.when(F.ltrim(text, F.lit(_WHITE_SPACE)).startswith("{"), enclosed)
-
+def json_object(text: Column, schema: str) -> Column:
+    """The text as a variant if it is exactly one JSON object, otherwise null.
 
-def json_object(text: Column) -> Column:
-    """The text as a variant if it is exactly one JSON object, otherwise null."""
+    A variant cannot hold a key twice. Such an object is read by ``schema`` instead, which keeps the
+    declared fields and the last value of each.
+    """
 
     def first_if_alone(items: Column) -> Column:
         alone = F.try_variant_get(items, "$[1]", "string") == _END_MARKER
         return F.when(alone, F.try_variant_get(items, "$[0]", "variant"))
 
     # Passing the parsed array as a lambda argument keeps Spark from parsing once per use.
-    return F.transform(F.array(F.try_parse_json(_with_end_marker(text))), first_if_alone)[0]
+    direct = F.transform(F.array(F.try_parse_json(_with_end_marker(text))), first_if_alone)[0]
+    by_schema = F.to_variant_object(F.from_json(text, schema, _JSON_OPTIONS))
+    return F.coalesce(direct, F.when(_is_one_object(text, _JSON_OPTIONS), by_schema))
 
 
 def is_dict_text(text: Column) -> Column:
     """Whether the text is exactly one object whose strings are in single or double quotes."""
-    items = F.from_json(_with_end_marker(text), "array<string>", _DICT_OPTIONS)
-    return F.get(items, 1).eqNullSafe(_END_MARKER)
+    return _is_one_object(text, _DICT_OPTIONS)
 
 
 def dict_fields(text: Column, schema: str) -> Column:
@@ -48,3 +49,13 @@ def dict_fields(text: Column, schema: str) -> Column:
     parser would print them.
     """
     return F.from_json(F.regexp_replace(text, _UP_TO_BARE_NUMBER, '$1"$2"'), schema, _DICT_OPTIONS)
+
+
+def _with_end_marker(text: Column) -> Column:
+    enclosed = F.concat(F.lit("["), text, F.lit(f',"{_END_MARKER}"]'))
+    return F.when(F.ltrim(text, F.lit(_WHITE_SPACE)).startswith("{"), enclosed)
+
+
+def _is_one_object(text: Column, options: dict[str, str]) -> Column:
+    items = F.from_json(_with_end_marker(text), "array<string>", options)
+    return F.get(items, 1).eqNullSafe(_END_MARKER)

@@ -1,15 +1,14 @@
 """A check of every landed API response before anything is loaded from it."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from daybook.functions.json_text import json_object
 from daybook.runs import job_run
 from daybook.session import cached
-from daybook.sources.json_feeds import JSON_FEEDS, OK, verdict
+from daybook.sources.json_feeds import JSON_FEEDS, OK, JsonFeed, verdict
 from daybook.sources.landing import deliveries
 
 
@@ -42,17 +41,18 @@ def check_files(files: DataFrame) -> DataFrame:
     A good file keeps only a ``digest`` of its body, so that bodies need not be shuffled.
     """
     body, document, records = F.col("body"), F.col("document"), F.col("records")
-    lengths = [
-        F.when(
-            F.col("feed") == feed.name,
-            F.array_size(F.try_variant_get(document, feed.records_path, "array<boolean>")),
-        )
-        for feed in JSON_FEEDS
-    ]
+
+    def per_feed(value: Callable[[JsonFeed], Column]) -> Column:
+        return F.coalesce(*(F.when(F.col("feed") == feed.name, value(feed)) for feed in JSON_FEEDS))
+
+    def length(feed: JsonFeed) -> Column:
+        # Only the length matters, so the records are cast to the cheapest type.
+        return F.array_size(F.try_variant_get(document, feed.records_path, "array<boolean>"))
+
     return (
         files.where(F.col("feed").isin([feed.name for feed in JSON_FEEDS]))
-        .withColumn("document", json_object(body))
-        .withColumn("records", F.coalesce(*lengths).cast("bigint"))
+        .withColumn("document", per_feed(lambda feed: feed.document("string")))
+        .withColumn("records", per_feed(length).cast("bigint"))
         .select(
             "file_id",
             "account_id",

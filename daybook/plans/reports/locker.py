@@ -15,6 +15,7 @@ from daybook.plans.analytics.versions import active_users
 from daybook.plans.definitions.locker import locker_events, upload_kinds
 from daybook.plans.reports.publishing import render, store_what_works
 from daybook.runs import job_run
+from daybook.session import materialised
 from daybook.sources.warehouse import Warehouse
 
 LOCKER_VERSIONS = ("2.5.0", "2.5.1", "2.5.2")
@@ -52,7 +53,7 @@ def document_locker_report(
 
         @cache
         def eligible() -> DataFrame:
-            return _eligible_customers(warehouse, eligible_versions)
+            return materialised(_eligible_customers(warehouse, eligible_versions), "eligible")
 
         def users() -> DataFrame:
             return eligible().agg(sum_or_zero("total_users"), sum_or_zero("activated"))

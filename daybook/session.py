@@ -18,8 +18,6 @@ MAX_PARALLEL_ACTIONS = 8
 SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
-    # A key repeated in an API response takes its last value instead of spoiling the file.
-    "spark.sql.variant.allowDuplicateKeys": "true",
     # Recording the Python call site of every column slows the building of wide plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

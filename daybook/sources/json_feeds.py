@@ -23,6 +23,13 @@ class JsonFeed:
     record_schema: str
     records_path: str = "$.elements"
 
+    def document(self, record_type: str) -> Column:
+        """A file's ``body`` as a variant, or null if it is not one JSON object."""
+        schema = f"array<{record_type}>"
+        for key in reversed(self.records_path.split(".")[1:]):
+            schema = f"struct<{key}: {schema}>"
+        return json_object(F.col("body"), schema)
+
 
 AD_CAMPAIGNS = JsonFeed(
     "ad_campaigns",
@@ -125,10 +132,11 @@ def verdict(body: Column, document: Column, records: Column) -> Column:
 def read_pulls(files: DataFrame, feed: JsonFeed) -> DataFrame:
     """The feed's files, their body replaced by a ``verdict`` and, if that is ok, ``records``."""
     body, document = F.col("body"), F.col("document")
-    records = F.try_variant_get(document, feed.records_path, f"array<struct<{feed.record_schema}>>")
+    record_type = f"struct<{feed.record_schema}>"
+    records = F.try_variant_get(document, feed.records_path, f"array<{record_type}>")
     return (
         files.where(F.col("feed") == feed.name)
-        .withColumn("document", json_object(body))
+        .withColumn("document", feed.document(record_type))
         .withColumn("records", records)
         .withColumn("verdict", verdict(body, document, F.col("records")))
         .drop("body", "document")

@@ -33,6 +33,15 @@ def test_a_job_runs_and_saves_its_result(spark, tables, output, monkeypatch):
     assert spark.read.parquet(f"{output}/result").first().plans_sent == 1
 
 
+def test_alerts_fail_the_command_only_on_request(spark, tables, output, monkeypatch):
+    monkeypatch.setattr(cli, "build_session", lambda name: spark)
+    command = ["replicate_full_refresh", "--data-dir", tables.path, "--output-dir", output]
+    cli.main([*command, "--tables", "email_log", "--fail-on-alert"])
+    cli.main([*command, "--tables", "absent"])
+    with pytest.raises(SystemExit, match="2 alert"):
+        cli.main([*command, "--tables", "absent", "--fail-on-alert"])
+
+
 def test_options_take_the_types_of_the_settings():
     assert settings_for(
         "meeting_target_report",

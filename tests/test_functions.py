@@ -1,5 +1,6 @@
 """Column expressions, against plain Python and on the values most likely to break them."""
 
+import json
 import math
 import random
 from datetime import date, datetime, timedelta
@@ -129,16 +130,40 @@ def test_blank_text_and_ascii_case(spark):
 
 
 def test_only_one_complete_json_object_is_accepted(spark):
-    accepted = ["{}", ' \n{"a": [1, {"b": null}]}\r\n']
+    accepted = ["{}", '{"a": 1, "a": 2}', ' \n{"a": [1, {"b": null}]}\r\n']
     refused = ["", "[]", "1", "{", "{} x", "{}{}", "{},{}", "{}]"]
-    refused += ['{"a":1,}', "{'a':1}", '{"a":NaN}']
+    refused += ['{"a":1,"a":2} x', '{"a":tru}', '{"a":"\t"}', '{"a":1,}', "{'a':1}", '{"a":NaN}']
     assert_maps(
         spark,
-        lambda body: json_text.json_object(body).isNotNull(),
+        lambda body: json_text.json_object(body, "a string").isNotNull(),
         {**dict.fromkeys(accepted, True), **dict.fromkeys([*refused, None], False)},
     )
 
 
+def test_damaged_json_is_judged_as_python_judges_it(spark):
+    dice = random.Random(0)
+    sound = '{"a": [1, -2.5e3, {"b": null, "b": true}], "c": "x\\"y", "d": {}}'
+
+    # Each text is the sound one with a piece cut out, put in or replaced on purpose.
+    def damaged():
+        body = dice.choice([sound, sound.replace('"b": null, ', "")])
+        start = dice.randrange(len(body) + 1)
+        end = start + dice.choice([0, 1, 1, 5, 100])
+        return body[:start] + dice.choice(["", *'{}[],:"\\ 0x']) + body[end:]
+
+    def is_object(body):
+        try:
+            return isinstance(json.loads(body), dict)
+        except ValueError:
+            return False
+
+    assert_maps(
+        spark,
+        lambda body: json_text.json_object(body, "a array<string>").isNotNull(),
+        {body: is_object(body) for body in (damaged() for _ in range(6000))},
+    )
+
+
 def test_dictionaries_may_mix_quotes(spark):
     accepted = ["{}", """{'note': "it's 5", "b": 'say "hi"'}""", "{'a': 1, 'a': 2}"]
     refused = ["nan", "{'a': None}", "{'a': 1} x", "{'a': 1},{}", "{a: 1}", "[{}]", "{'a': 01}"]

@@ -1,7 +1,10 @@
 """Loading landed files: reruns, stopped runs, unreadable files and landing folders."""
 
+import csv
+import io
 import json
 import os
+import random
 from datetime import date, datetime, timezone
 
 import pytest
@@ -16,10 +19,11 @@ from daybook.plans.ingest.pages import (
 from daybook.plans.ingest.sheets import post_sheet_ingest
 from daybook.plans.ingest.validation import landed_file_validation
 from daybook.runs import read_table
+from daybook.sources.csv_feeds import CsvFeed
 from daybook.sources.json_feeds import FOLLOWER_DIMENSIONS
 from daybook.sources.landing import landing_folder
 from tests.rows import NOON, landed, search_report, sheet
-from tests.support import physical_plan, recorded, rows_of, stop_during
+from tests.support import frame, in_order, physical_plan, recorded, rows_of, stop_during
 
 NEXT_DAY = "2024-12-16 12:00:00"
 
@@ -100,6 +104,13 @@ def test_a_value_of_the_wrong_kind_spoils_nothing_else(spark, tables):
     assert rows_of(table, *shown) == [("n", None, None, 2, 0.02, None)]
 
 
+def test_a_repeated_key_takes_its_last_value(spark, tables):
+    body = search_report("1").replace('"amount": "1"', '"amount": "1", "amount": "2"')
+    tables.add("landed_files", landed(1, "ad_report", body))
+    assert rows_of(search_ads_ingest(spark, tables.path), "impressions", "total_spend") == [(5, 2)]
+    assert rows_of(landed_file_validation(spark, tables.path), "verdict", "records") == [("ok", 1)]
+
+
 def test_later_pulls_add_only_later_days(spark, tables, output):
     def load():
         table = follower_gains_ingest(spark, tables.path, output_dir=output)
@@ -158,6 +169,19 @@ def test_a_stopped_sheet_load_is_retried_without_repeats(spark, tables, output,
     assert read_table(spark, output, "post_sheet_manifest").count() == 2
 
 
+@pytest.mark.parametrize("quoting", [csv.QUOTE_MINIMAL, csv.QUOTE_ALL])
+def test_cells_are_read_as_python_wrote_them(spark, quoting):
+    dice, body = random.Random(0), io.StringIO()
+    pieces = ["a", ",", '"', "\\", " ", "\t", "#", "'", "\x00", "🙂"]
+    cells = ["".join(dice.choices(pieces, k=dice.randrange(5))) for _ in range(15_000)]
+    rows = list(zip(cells[0::3], cells[1::3], cells[2::3]))
+    csv.writer(body, quoting=quoting).writerows(rows)
+
+    files = frame(spark, [("any", "a,b,c\n" + body.getvalue())], "feed string, body string")
+    read = CsvFeed("any", "a,b,c").rows(files)
+    assert rows_of(read) == in_order([cell or None for cell in row] for row in rows)
+
+
 def test_sheets_load_from_a_folder(spark, drop_file, output):
     def load(folder, day):
         posts = post_sheet_ingest(
