@@ -138,8 +138,17 @@ class Table:
         added = [column for column in rows.schema if column.name not in stored]
         return StructType([*version.schema, *added])
 
+    def _last_number(self) -> int:
+        """Versions count up from 1, so counting them spares reading a long list of names."""
+        count, exists = self._folder.count("versions"), self._folder.exists
+        if count == 0 or (exists(_version_file(count)) and not exists(_version_file(count + 1))):
+            return count
+        # Old version files have been expired, or something else lies among them.
+        stems = (name.removesuffix(".json") for name in self._folder.names("versions"))
+        return max((int(stem) for stem in stems if stem.isdigit()), default=0)
+
     def _current(self) -> _Version:
-        number = self._folder.count("versions")
+        number = self._last_number()
         if number == 0:
             return _Version(0, self._schema, {})
         stored = json.loads(self._folder.read_text(_version_file(number)))

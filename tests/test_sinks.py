@@ -1,6 +1,7 @@
 """Stored tables survive stopped and repeated writes, and exports read back unchanged."""
 
 import random
+import shutil
 from datetime import date, datetime
 from decimal import Decimal
 from pathlib import Path
@@ -73,6 +74,16 @@ def test_loads_may_add_columns_but_not_change_types(spark, table):
         table.append(spark.range(1).withColumn("note", F.lit(1)))
 
 
+@pytest.mark.parametrize("expired", ["*1.json", "*[123].json"])
+def test_old_version_files_may_be_expired(spark, tmp_path, output, table, expired):
+    for number in range(1, 5):
+        table.replace(spark.range(number, number + 1))
+    shutil.copytree(output, tmp_path / "pruned", ignore=shutil.ignore_patterns(expired))
+    pruned = Table(spark, str(tmp_path / "pruned"))
+    pruned.append(spark.range(9, 10))
+    assert rows_of(pruned.read()) == [(4,), (9,)]
+
+
 def test_a_published_file_is_never_replaced(spark, output):
     folder = Folder(spark, output)
     folder.publish_text("versions/1", "first")
