@@ -12,6 +12,7 @@ from daybook.runs import job_run
 from daybook.sources.landing import deliveries
 
 LISTING_COLUMNS = ("filename", "account_id", "feed", "file_size", "file_date")
+MANIFEST_KEY = ("filename", "file_date")
 MANIFEST_SCHEMA = (
     "filename string, account_id bigint, feed string, file_size bigint, file_date date, "
     "recorded_on date"
@@ -40,14 +41,20 @@ def unseen_files(
         manifest = run.table("landing_manifest", MANIFEST_SCHEMA)
         if not manifest.exists():
             earlier = files.where(F.col("file_updated") < timestamp_literal(manifest_start))
-            recorded_on = F.lit(manifest_start.date()).alias("recorded_on")
-            manifest.append(earlier.select(*LISTING_COLUMNS, recorded_on).distinct())
+            started_on = F.lit(manifest_start.date())
+            manifest.append(daily_listing(earlier).withColumn("recorded_on", started_on))
 
         unseen = not_in_manifest(current_listing(files), manifest.read())
         load = manifest.append(unseen.withColumn("recorded_on", F.lit(run_date)))
         return manifest.read([load]).drop("recorded_on")
 
 
+def daily_listing(files: DataFrame) -> DataFrame:
+    """The last delivery of every file name on each date, which is the grain of a manifest."""
+    entries = files.select("file_id", *LISTING_COLUMNS)
+    return latest_per_key(entries, MANIFEST_KEY, ["file_id"]).drop("file_id")
+
+
 def current_listing(files: DataFrame) -> DataFrame:
     """The last delivery of every file name, with the newest of each account and feed marked."""
     listing = latest_per_key(files.select("file_id", *LISTING_COLUMNS), ["filename"], ["file_id"])
@@ -58,5 +65,4 @@ def current_listing(files: DataFrame) -> DataFrame:
 
 def not_in_manifest(files: DataFrame, manifest: DataFrame) -> DataFrame:
     """The files whose name is not recorded for their date: a later delivery is a new file."""
-    key = ["filename", "file_date"]
-    return files.join(manifest, key, "left_anti").select(*files.columns)
+    return files.join(manifest, list(MANIFEST_KEY), "left_anti").select(*files.columns)

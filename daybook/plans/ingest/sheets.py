@@ -10,7 +10,7 @@ from daybook.functions.parsing import month_first_date
 from daybook.functions.text import is_blank
 from daybook.operators.columns import rename_columns, snake_case
 from daybook.operators.latest import first_per_key
-from daybook.plans.ingest.manifest import LISTING_COLUMNS, MANIFEST_SCHEMA, not_in_manifest
+from daybook.plans.ingest.manifest import MANIFEST_SCHEMA, daily_listing, not_in_manifest
 from daybook.runs import job_run
 from daybook.sources.csv_feeds import POST_SHEET
 from daybook.sources.landing import deliveries
@@ -44,7 +44,7 @@ def post_sheet_ingest(
         # Named after the manifest's length, a retry replaces a load that was never recorded.
         posts.put(f"after-{len(manifest.loads())}-listings", _filled(rows))
 
-        listing = not_in_manifest(sheets.select(*LISTING_COLUMNS), seen)
+        listing = not_in_manifest(daily_listing(sheets), seen)
         manifest.append(listing.withColumn("recorded_on", F.col("file_date")))
         return posts.read()
 
