@@ -108,11 +108,9 @@ def settings_of(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[No
 
 @contextmanager
 def planned_for_large_tables(spark: SparkSession) -> Iterator[None]:
-    """Broadcast nothing, and treat any key with a few rows as hot."""
-    with (
-        pytest.MonkeyPatch.context() as patch,
-        settings_of(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}),
-    ):
+    """Broadcast nothing, refuse cartesian products, and treat any key with a few rows as hot."""
+    strict = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.crossJoin.enabled": "false"}
+    with pytest.MonkeyPatch.context() as patch, settings_of(spark, strict):
         patch.setattr(joins, "PROBE_FRACTION", 1.0)
         patch.setattr(joins, "MIN_HOT_ROWS", 3)
         patch.setattr(joins, "MIN_ROWS_PER_LANE", 0)
