@@ -66,5 +66,9 @@ class Folder:
         if self._fs.exists(target) or not self._fs.rename(self._entry(draft), target):
             raise FileExistsError(f"Another writer has just created {self.child(name)}.")
 
+    def remove(self) -> None:
+        """Delete the folder with its content. This is only for folders that the same run made."""
+        self._fs.delete(self._entry(""), True)
+
     def _entry(self, name: str):
         return self._path_class(self.child(name))

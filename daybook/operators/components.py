@@ -1,83 +1,53 @@
-"""Connected components by randomised contraction.
+"""Connected components by alternating large-star and small-star passes.
 
-In each pass every node merges into the neighbour, or itself, with the least hash. A pass removes
-a constant share of the nodes in expectation, whatever the shape of the graph, so even one long
-chain needs only a logarithmic number of passes, each cheaper than the last. See Boegeholz, Brand
-and Todor, "In-database connected component analysis", ICDE 2020.
+Every link points from a node to a smaller one. A pass moves links towards the smallest node in
+reach and never adds to their number, until each component is a star around its smallest member.
+Even one long chain needs only a logarithmic number of passes. See Kiveris et al., "Connected
+components in MapReduce and beyond", SoCC 2014.
 """
 
-from collections.abc import Iterator
-
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from daybook.operators.joins import lookup_join
-from daybook.session import materialised
-
-# A remainder this small is solved by a single task in less time than one more pass would take.
-FINISH_AT_EDGES = 200_000
+from daybook.session import materialised, scratch_tables
 
 
-def connected_components(edges: DataFrame, finish_at: int = FINISH_AT_EDGES) -> DataFrame:
-    """Label each ``node`` of the edges ``(a, b)`` with a ``component``: one of its members.
+def connected_components(edges: DataFrame) -> DataFrame:
+    """Label each ``node`` of the edges ``(a, b)`` with its ``component``: the smallest member.
 
     Nodes that are linked only to themselves do not appear.
     """
-    edges = materialised(_undirected(edges), "edges")
-    merges = []
-    while edges.count() > finish_at:
-        merge = materialised(_merge_into_neighbours(edges, seed=len(merges)), "merges")
-        contracted = _renamed(_renamed(edges, "a", merge), "b", merge)
-        edges = materialised(_undirected(contracted), "edges")
-        merges.append(merge)
-
-    labels = materialised(_solve_remainder(edges), "components")
-    for merge in reversed(merges):
-        labels = materialised(_renamed(merge, "component", labels), "components")
-    return labels
-
-
-def _undirected(edges: DataFrame) -> DataFrame:
     proper = edges.where(F.col("a") != F.col("b"))
-    return proper.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-
+    links = proper.select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("component"))
+    with scratch_tables(edges.sparkSession, "links") as store:
+        links = store(links.distinct())
+        while not _are_stars(links):
+            links = store(_small_star(store(_large_star(links))))
+        centres = links.select(F.col("component").alias("node"), "component").distinct()
+        return materialised(links.unionByName(centres), "components")
 
-def _merge_into_neighbours(edges: DataFrame, seed: int) -> DataFrame:
-    ends = [
-        F.struct(F.xxhash64(F.lit(seed), end).alias("hash"), F.col(end).alias("id"))
-        for end in ("a", "b")
-    ]
-    return (
-        edges.select(F.least(*ends).alias("lesser"), F.explode(F.array("a", "b")).alias("node"))
-        .groupBy("node")
-        .agg(F.min("lesser")["id"].alias("component"))
-    )
 
+def _are_stars(links: DataFrame) -> bool:
+    """Whether every node that points to another has no further link."""
+    ends = links.select(F.posexplode(F.array("node", "component")).alias("side", "end"))
+    degrees = ends.groupBy("end").agg(F.min("side").alias("side"), F.count("*").alias("links"))
+    return degrees.where((F.col("side") == 0) & (F.col("links") > 1)).isEmpty()
 
-def _renamed(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
-    """Replace the nodes in a column by their labels, where they have one."""
-    renames = labels.select(F.col("node").alias(column), F.col("component").alias("_label"))
-    labelled = lookup_join(rows, renames, column, "left")
-    return labelled.withColumn(column, F.coalesce("_label", column)).select(*rows.columns)
 
+def _least_targets(links: DataFrame) -> DataFrame:
+    return links.groupBy("node").agg(F.min("component").alias("least"))
 
-def _solve_remainder(edges: DataFrame) -> DataFrame:
-    def union_find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parent, schema = {}, None
 
-        def root(node):
-            while parent.setdefault(node, node) != node:
-                parent[node] = parent[parent[node]]
-                node = parent[node]
-            return node
+def _large_star(links: DataFrame) -> DataFrame:
+    """Pass each link on from its target to the smallest node that the target points to."""
+    onward = _least_targets(links).withColumnRenamed("node", "component")
+    moved = lookup_join(links, onward, "component", "left")
+    return moved.select("node", F.coalesce("least", "component").alias("component"))
 
-        for batch in batches:
-            schema = batch.schema
-            for a, b in zip(*(column.to_pylist() for column in batch.columns)):
-                parent[root(a)] = root(b)
-        if parent:
-            yield pa.record_batch([list(parent), [root(node) for node in parent]], schema=schema)
 
-    named = edges.toDF("node", "component")
-    return named.coalesce(1).mapInArrow(union_find, named.schema)
+def _small_star(links: DataFrame) -> DataFrame:
+    """Link each node, and all that it points to, with the smallest of them."""
+    known = lookup_join(links, _least_targets(links), "node")
+    member = F.coalesce(F.nullif("component", "least"), "node")
+    return known.select(member.alias("node"), F.col("least").alias("component")).distinct()

@@ -17,6 +17,7 @@ MAX_HOT_KEYS = 1_000
 MIN_HOT_ROWS = 2_000
 MIN_ROWS_PER_LANE = 10
 PROBE_FRACTION = 0.01
+MAX_BROADCAST_ROWS = 500_000
 
 
 def lookup_join(
@@ -76,6 +77,14 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= threshold
 
 
+def broadcast_if_few(stored: DataFrame) -> DataFrame:
+    """Count stored rows of a small fixed width, and have them broadcast if they are few enough.
+
+    Beyond that number the frame comes back unchanged, and a join with it is shuffled.
+    """
+    return F.broadcast(stored) if stored.count() <= MAX_BROADCAST_ROWS else stored
+
+
 def hot_keys(rows: DataFrame, key: str, *, with_null: bool) -> list:
     """The keys that would each fill at least half of an average shuffle partition.
 

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from daybook.operators.components import FINISH_AT_EDGES, connected_components
+from daybook.operators.components import connected_components
 from daybook.operators.joins import lookup_join
 from daybook.plans.definitions.customers import PLACEHOLDER_DEVICE, cleaned_mobile, is_real
 from daybook.sources.warehouse import Warehouse
@@ -46,10 +46,10 @@ def linked_account_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return account_groups(Warehouse(spark, data_dir).read("customer_master"))
 
 
-def account_groups(master: DataFrame, finish_at: int = FINISH_AT_EDGES) -> DataFrame:
+def account_groups(master: DataFrame) -> DataFrame:
     """One row per customer, with their group named after its least customer id."""
     rows = master.where(F.col("customer_id").isNotNull())
-    labels = connected_components(_links(rows), finish_at).withColumnRenamed("node", "customer_id")
+    labels = connected_components(_links(rows)).withColumnRenamed("node", "customer_id")
     customers = rows.groupBy("customer_id").agg(F.bool_or(~is_real()).alias("tagged"))
     groups = (
         labels.join(customers, "customer_id")

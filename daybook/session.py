@@ -1,6 +1,5 @@
 """Spark session set-up, shared working folders and running independent actions side by side."""
 
-import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
@@ -10,10 +9,14 @@ from typing import TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from daybook.files import Folder
+
 Item = TypeVar("Item")
 Result = TypeVar("Result")
+Store = Callable[[DataFrame], DataFrame]
 
 MAX_PARALLEL_ACTIONS = 8
+_RELEASE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -29,13 +32,33 @@ def build_session(name: str = "daybook", settings: Mapping[str, str] | None = No
     return SparkSession.builder.appName(name).config(map=options).getOrCreate()
 
 
+@contextmanager
+def settings_of(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change some of a session's settings for the length of a block."""
+    before = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
 def new_work_folder(spark: SparkSession, purpose: str) -> str:
-    """Name an unused folder under ``spark.checkpoint.dir``, which every executor can reach."""
+    """Name an unused folder that every executor can reach.
+
+    It lies under ``spark.checkpoint.dir`` or, where that is unset, in the session's SQL warehouse.
+    A cluster's warehouse qualifies only if it is not on a local disk.
+    """
     shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not shared:
-        if spark.sparkContext.master.partition("[")[0] != "local":
+        shared = spark.conf.get("spark.sql.warehouse.dir")
+        if shared.startswith("file:") and spark.sparkContext.master.partition("[")[0] != "local":
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
-        shared = tempfile.gettempdir()
     return f"{shared.rstrip('/')}/daybook/{purpose}-{uuid.uuid4().hex}"
 
 
@@ -65,6 +88,28 @@ def materialised(rows: DataFrame, purpose: str) -> DataFrame:
     This cuts a growing lineage in a way that survives the loss of executors, and gives the
     optimizer the true size of the rows.
     """
-    folder = new_work_folder(rows.sparkSession, purpose)
+    return _stored(rows, new_work_folder(rows.sparkSession, purpose))
+
+
+@contextmanager
+def scratch_tables(spark: SparkSession, purpose: str) -> Iterator[Store]:
+    """Give a function like ``materialised`` whose tables last only until the block ends.
+
+    They are written to a new folder of the block's own, which is removed afterwards. The shuffle
+    files that led to a table are released as soon as it is written.
+    """
+    folder = Folder(spark, new_work_folder(spark, purpose))
+
+    def store(rows: DataFrame) -> DataFrame:
+        with settings_of(spark, {_RELEASE_SHUFFLE_FILES: "true"}):
+            return _stored(rows, folder.child(uuid.uuid4().hex))
+
+    try:
+        yield store
+    finally:
+        folder.remove()
+
+
+def _stored(rows: DataFrame, folder: str) -> DataFrame:
     rows.write.parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)

@@ -3,8 +3,8 @@ from pathlib import Path
 
 import pytest
 
-from daybook.session import build_session
-from tests.support import Tables, settings_of
+from daybook.session import build_session, settings_of
+from tests.support import Tables
 
 
 @pytest.fixture(scope="session")

@@ -21,6 +21,7 @@ from pyspark.sql.types import StructType
 from daybook.jobs import Job, equivalent_sql
 from daybook.operators import joins
 from daybook.operators.frames import literal_frame
+from daybook.session import settings_of
 from daybook.sinks.tables import Table
 from daybook.sources.schemas import TABLE_SCHEMAS
 
@@ -93,19 +94,6 @@ def stop_during(write_number: int, action: Callable[[], object]) -> None:
         action()
 
 
-@contextmanager
-def settings_of(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Change session settings for the length of a block."""
-    before = {key: spark.conf.get(key) for key in settings}
-    for key, value in settings.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            spark.conf.set(key, value)
-
-
 @contextmanager
 def planned_for_large_tables(spark: SparkSession) -> Iterator[None]:
     """Broadcast nothing, refuse cartesian products, and treat any key with a few rows as hot."""

@@ -153,7 +153,7 @@ def test_a_chain_of_devices_and_numbers_is_one_group(spark, tables):
     tagged_end = customer("c29", internal_test_tagging="")
     device_like_a_number = customer("alone", "3", mobile_number="Deleted")
     tables.add("customer_master", *chain, tagged_end, device_like_a_number)
-    groups = account_groups(Warehouse(spark, tables.path).read("customer_master"), finish_at=10)
+    groups = account_groups(Warehouse(spark, tables.path).read("customer_master"))
     assert set(rows_of(groups, "group_id", "group_size", "group_tagged")) == {
         ("c00", 30, True),
         ("alone", 1, False),

@@ -4,7 +4,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from daybook.operators.joins import lookup_join, many_to_many_join
-from tests.support import planned_for_large_tables, rows_of, settings_of
+from daybook.session import settings_of
+from tests.support import planned_for_large_tables, rows_of
 
 
 def lose_one_map_output_of_every_shuffle(spark):

@@ -13,7 +13,8 @@ from daybook.plans.analytics.versions import device_upgrades, first_version_coho
 from daybook.plans.ingest.manifest import current_listing
 from daybook.sources.landing import deliveries
 from daybook.sources.warehouse import Warehouse
-from tests.support import physical_plan, settings_of
+from daybook.session import settings_of
+from tests.support import physical_plan
 
 
 @pytest.fixture

@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from daybook.files import Folder
-from daybook.session import new_work_folder
+from daybook.session import new_work_folder, scratch_tables
 from daybook.sinks import keyed
 from daybook.sinks.csv_export import export_csv
 from daybook.sinks.keyed import KeyedTable
@@ -161,8 +161,19 @@ def test_work_folders_lie_in_the_shared_folder_and_never_on_one_machine():
     cluster = MagicMock()
     cluster.sparkContext.master = "yarn"
     cluster.sparkContext.getCheckpointDir.return_value = None
-    cluster.conf.get.return_value = "hdfs:///shared/"
+    cluster.conf = {"spark.checkpoint.dir": "hdfs:///shared/", "spark.sql.warehouse.dir": "s3a://w"}
     assert new_work_folder(cluster, "job").startswith("hdfs:///shared/daybook/job-")
-    cluster.conf.get.return_value = None
+    cluster.conf = {"spark.sql.warehouse.dir": "s3a://w"}
+    assert new_work_folder(cluster, "job").startswith("s3a://w/daybook/job-")
+    cluster.conf = {"spark.sql.warehouse.dir": "file:/home/spark-warehouse"}
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         new_work_folder(cluster, "job")
+
+
+def test_scratch_tables_last_until_their_block_ends(spark):
+    with scratch_tables(spark, "trial") as store:
+        stored = store(spark.range(3))
+        files = [Path(name.removeprefix("file://")) for name in stored.inputFiles()]
+        assert rows_of(stored) == [(0,), (1,), (2,)]
+        assert all(file.exists() for file in files)
+    assert not any(file.exists() for file in files)
