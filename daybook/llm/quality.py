@@ -135,11 +135,12 @@ def _term_counts(texts: pa.Array) -> Iterator[np.ndarray]:
             (length[words.codes], LENGTH_TERMS),
             (_repeats(words, owners), REPEAT_TERMS),
         )
-        counts = [
+        spellings, *others = (
             np.bincount(owners * width + terms, minlength=len(block) * width).reshape(-1, width)
             for terms, width in kinds
-        ]
-        yield np.hstack(counts, dtype=np.float32)
+        )
+        # A word counts once, or texts that repeat different words would look unlike each other.
+        yield np.hstack([spellings > 0, *others], dtype=np.float32)
 
 
 def _shapes(vocabulary: pa.Array) -> np.ndarray:
