@@ -8,7 +8,7 @@ ASCII trigrams only; both can only add candidates.
 
 import operator
 import re
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass
 from functools import reduce
 from itertools import groupby
@@ -125,7 +125,7 @@ def _matching_any(trigrams: Iterable[str]) -> str:
 def _required(items: Iterable[tuple]) -> Query:
     """The query for a sequence: its runs of spelled-out items, and what the others require."""
     parts, run = [], {""}
-    for item in items:
+    for item in _unrolled(items):
         spellings = _spellings([item])
         if spellings and len(run) * len(spellings) <= MAX_SPELLINGS:
             run = {start + end for start in run for end in spellings}
@@ -135,11 +135,22 @@ def _required(items: Iterable[tuple]) -> Query:
     return _all_of([*parts, _containing_any(run)])
 
 
+def _unrolled(items: Iterable[tuple]) -> Iterator[tuple]:
+    """The items with the first repetitions that must occur written out, as ``xx*`` is for ``x+``."""
+    for kind, value in items:
+        if kind in _REPEATS:
+            least, most, body = value
+            written = min(least, 3)
+            yield from _unrolled(list(body) * written)
+            value = least - written, most - written, body
+        yield kind, value
+
+
 def _required_within(item: tuple) -> Query:
     kind, value = item
     if kind is syntax.BRANCH:
         return _any_of(map(_required, value[1]))
-    if kind is syntax.SUBPATTERN or (kind in _REPEATS and value[0] > 0):
+    if kind is syntax.SUBPATTERN:
         return _required(value[-1])
     return EVERYTHING
 
