@@ -6,7 +6,8 @@ are salted explicitly. Where Spark's size estimate lets it broadcast the other s
 shuffle to balance and the join is left as it is.
 """
 
-from collections.abc import Sequence
+import math
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,29 +17,72 @@ MAX_HOT_KEYS = 1_000
 # Spreading a key copies its lookup rows to every lane, which pays only if it has many rows.
 MIN_HOT_ROWS = 2_000
 MIN_ROWS_PER_LANE = 10
+PAIRS_PER_CELL = 100_000
+CELLS_PER_LANE = 4
 PROBE_FRACTION = 0.01
 MAX_BROADCAST_ROWS = 500_000
 
 
+class KeySizes:
+    """Estimates of how many rows a frame has for its most frequent keys.
+
+    A column is probed once, when a join first asks about it. The probe reads a fraction of that
+    column and only steers where rows go: a key that it misses is still joined in full.
+    """
+
+    def __init__(self, rows: DataFrame):
+        self._rows = rows
+        self._probed: dict[str, tuple[float, dict]] = {}
+
+    def frequent(self, key: str) -> dict[object, float]:
+        """The most frequent values of a column, null included, with their estimated rows."""
+        return self._probe(key)[1]
+
+    def hot(self, key: str, *, with_null: bool) -> list:
+        """The keys that would each fill at least half of an average shuffle partition.
+
+        Null matters only ``with_null``, for a join that keeps the rows without a key.
+        """
+        (total, frequent), lanes = self._probe(key), _lanes(self._rows)
+        least_rows = max(total / lanes / 2, MIN_HOT_ROWS, MIN_ROWS_PER_LANE * lanes)
+        hot = [value for value, rows in frequent.items() if rows >= least_rows]
+        return [value for value in hot if with_null or value is not None]
+
+    def _probe(self, key: str) -> tuple[float, dict]:
+        if key not in self._probed:
+            counts = (
+                self._rows.select(key)
+                .sample(PROBE_FRACTION, seed=0)
+                .rollup(key)
+                .agg((F.count("*") / PROBE_FRACTION).alias("rows"), F.grouping(key).alias("total"))
+                .orderBy(F.desc("total"), F.desc("rows"))
+                .take(1 + MAX_HOT_KEYS)
+            )
+            total = counts[0]["rows"] if counts else 0
+            self._probed[key] = total, {row[key]: row["rows"] for row in counts[1:]}
+        return self._probed[key]
+
+
 def lookup_join(
     rows: DataFrame,
     lookup: DataFrame,
     key: str,
     how: str = "inner",
     *,
-    probe: DataFrame | None = None,
+    sizes: KeySizes | None = None,
 ) -> DataFrame:
     """Join rows with any key distribution to a ``lookup`` that has few rows per key.
 
     ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``. If the rows are costly to
-    compute, name the table they come from as ``probe`` and hot keys are looked for there.
+    compute, give the ``sizes`` of the table that they come from.
     """
     if fits_broadcast(lookup):
         return rows.join(lookup, key, how)
-    hot = hot_keys(rows if probe is None else probe, key, with_null=how in ("left", "left_anti"))
+    hot = (sizes or KeySizes(rows)).hot(key, with_null=how in ("left", "left_anti"))
     if not hot:
         return rows.join(lookup, key, how)
-    dealt, copied = _deal(rows, key, hot, "_lane"), _copy(lookup, key, hot, "_lane")
+    lanes = _per_key(key, dict.fromkeys(hot, _lanes(rows)))
+    dealt, copied = _deal(rows, lanes, "_lane"), _copy(lookup.dropna(subset=key), lanes, "_lane")
     return dealt.join(copied, [key, "_lane"], how).drop("_lane")
 
 
@@ -48,26 +92,35 @@ def many_to_many_join(
     on: Sequence[str],
     how: str = "inner",
     *,
-    probe: DataFrame | None = None,
+    left_sizes: KeySizes | None = None,
+    right_sizes: KeySizes | None = None,
 ) -> DataFrame:
     """An ``inner`` or ``left`` join in which the first key column may be hot on either side.
 
-    A hot key's matches are laid out as a grid: the left rows are dealt over its rows and the right
-    rows over its columns. ``probe`` stands in for ``left`` as it does in ``lookup_join``.
+    The matches of a key with a large output are laid out as a grid of evenly filled cells: its left
+    rows are dealt over the grid's rows and its right rows over the columns. Sizes may come from
+    cheaper frames, but ``right_sizes`` must know no key that ``right`` lacks.
     """
     if how != "inner" and (how != "left" or len(on) > 1):
         raise ValueError("Only inner joins, and left joins on one column, are supported.")
-    if fits_broadcast(right):
-        return left.join(right, list(on), how)
     key = on[0]
-    hot_left = hot_keys(left if probe is None else probe, key, with_null=how == "left")
-    hot_right = hot_keys(right, key, with_null=False)
-    left = _copy(_deal(left, key, hot_left, "_row"), key, hot_right, "_column")
-    right = _copy(_deal(right, key, hot_right, "_column"), key, hot_left, "_row")
-    joined = left.join(right.withColumn("_matched", F.lit(True)), [*on, "_row", "_column"], how)
+    right = right.dropna(subset=key)
+    on_right = (right_sizes or KeySizes(right)).frequent(key)
+    if fits_broadcast(right) and max(on_right.values(), default=0) ** 2 <= PAIRS_PER_CELL:
+        return left.join(right, list(on), how)
+    on_left = (left_sizes or KeySizes(left)).frequent(key)
+    heights, widths = _grids(on_left, on_right, CELLS_PER_LANE * _lanes(left))
+    if not heights:
+        return left.join(right, list(on), how)
+
+    height, width, cell = _per_key(key, heights), _per_key(key, widths), [*on, "_row", "_column"]
+    # A fixed number of partitions, since adaptive execution would merge cells with small inputs.
+    left = _copy(_deal(left, height, "_row"), width, "_column").repartition(_lanes(left), *cell)
+    right = _copy(_deal(right, width, "_column"), height, "_row")
+    joined = left.join(right.withColumn("_matched", F.lit(True)), cell, how)
     if how == "left":
-        # A key that is hot on the right has matches, so a copy that met none is only a spare.
-        joined = joined.where(F.col("_matched").isNotNull() | ~_is_among(key, hot_right))
+        # A key with several columns has matches, so a copy that met none is only a spare.
+        joined = joined.where(F.col("_matched").isNotNull() | (width == 1))
     return joined.drop("_row", "_column", "_matched")
 
 
@@ -85,44 +138,38 @@ def broadcast_if_few(stored: DataFrame) -> DataFrame:
     return F.broadcast(stored) if stored.count() <= MAX_BROADCAST_ROWS else stored
 
 
-def hot_keys(rows: DataFrame, key: str, *, with_null: bool) -> list:
-    """The keys that would each fill at least half of an average shuffle partition.
-
-    Null matters only ``with_null``, for a join that keeps the rows without a key. The probe reads a
-    fraction of one column and only steers where rows go: a key it misses is still joined in full.
-    """
-    keys = rows.select(key) if with_null else rows.select(key).where(F.col(key).isNotNull())
-    counts = (
-        keys.sample(PROBE_FRACTION, seed=0)
-        .rollup(key)
-        .agg((F.count("*") / PROBE_FRACTION).alias("rows"), F.grouping(key).alias("is_total"))
-        .orderBy(F.desc("is_total"), F.desc("rows"))
-        .take(1 + MAX_HOT_KEYS)
-    )
-    if not counts:
-        return []
-    total, *frequent = counts
-    lanes = _lanes(rows)
-    least_rows = max(total["rows"] / lanes / 2, MIN_HOT_ROWS, MIN_ROWS_PER_LANE * lanes)
-    return [row[key] for row in frequent if row["rows"] >= least_rows]
-
-
 def _lanes(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def _is_among(key: str, values: Sequence) -> Column:
-    listed = F.col(key).isin([value for value in values if value is not None])
-    return F.when(F.col(key).isNull(), None in values).otherwise(listed)
+def _grids(on_left: Mapping, on_right: Mapping, most_cells: int) -> tuple[dict, dict]:
+    """The height and the width for each key that needs several cells, in the sides' proportion."""
+    heights, widths = {}, {}
+    for value in {**on_left, **on_right}:
+        left, right = on_left.get(value, 1), 1 if value is None else on_right.get(value, 1)
+        cells = min(math.ceil(left * right / PAIRS_PER_CELL), most_cells)
+        if cells > 1:
+            heights[value] = min(math.ceil(math.sqrt(cells * left / right)), cells)
+            widths[value] = math.ceil(cells / heights[value])
+    return heights, widths
+
+
+def _per_key(key: str, numbers: Mapping[object, int]) -> Column:
+    """The number that is given for a row's key, or else 1."""
+    known = {value: number for value, number in numbers.items() if value is not None}
+    chosen = F.when(F.col(key).isNull(), numbers.get(None, 1))
+    if known:
+        table = F.create_map(*(F.lit(part) for entry in known.items() for part in entry))
+        chosen = chosen.when(F.col(key).isin(list(known)), F.element_at(table, F.col(key)))
+    return chosen.otherwise(1)
 
 
-def _deal(rows: DataFrame, key: str, hot: Sequence, lane: str) -> DataFrame:
-    # Salting by input partition also separates identical rows, and a retried task repeats it.
-    salt = F.spark_partition_id() % _lanes(rows)
-    return rows.withColumn(lane, F.when(_is_among(key, hot), salt).otherwise(0))
+def _deal(rows: DataFrame, lanes: Column, lane: str) -> DataFrame:
+    # The content separates rows that are stored together, and the input partition identical rows.
+    # A retried task repeats both.
+    salt = F.pmod(F.hash(F.struct("*"), F.spark_partition_id()), lanes)
+    return rows.withColumn(lane, F.when(lanes > 1, salt).otherwise(0))
 
 
-def _copy(rows: DataFrame, key: str, hot: Sequence, lane: str) -> DataFrame:
-    copied = _is_among(key, [value for value in hot if value is not None])
-    last_lane = F.when(copied, _lanes(rows) - 1).otherwise(0)
-    return rows.withColumn(lane, F.explode(F.sequence(F.lit(0), last_lane)))
+def _copy(rows: DataFrame, lanes: Column, lane: str) -> DataFrame:
+    return rows.withColumn(lane, F.explode(F.sequence(F.lit(0), lanes - 1)))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daybook.operators.counting import row_counts
-from daybook.operators.joins import lookup_join
+from daybook.operators.joins import KeySizes, lookup_join
 from daybook.plans.definitions.customers import live_customer_rows
 from daybook.plans.definitions.locker import locker_events, upload_kinds
 from daybook.sources.warehouse import Warehouse
@@ -24,7 +24,7 @@ def locker_use_by_customer(spark: SparkSession, data_dir: str) -> DataFrame:
     customers = live_customer_rows(warehouse.read("customer_master"))
     devices = customers.select("customer_id", "device_id").distinct()
     customer_use = (
-        lookup_join(devices, device_use, "device_id", "left", probe=customers)
+        lookup_join(devices, device_use, "device_id", "left", sizes=KeySizes(customers))
         .groupBy("customer_id", "event_name")
         .agg(*totals)
         .groupBy("customer_id")

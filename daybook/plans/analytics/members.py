@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daybook.functions.text import contains_any
-from daybook.operators.joins import lookup_join, many_to_many_join
+from daybook.operators.joins import KeySizes, lookup_join, many_to_many_join
 from daybook.operators.latest import latest_per_key
 from daybook.plans.definitions.forms import AGREEMENT_CATEGORIES, MEMBER_ID_CATEGORY
 from daybook.runs import job_run
@@ -36,12 +36,13 @@ def member_extract(
     """Rebuild the table ``member_register``: all that compliance keeps about each member.
 
     A member has one row for every combination of birth date, mailing address, residency,
-    screening and invoice on record. The previous register stays readable until the new one is
-    complete.
+    screening and invoice on record. Each file is in the order of joining. The previous
+    register stays readable until the new one is complete.
     """
     with job_run(spark, "member_extract", output_dir) as run:
         register = run.table("member_register")
-        register.replace(member_register(Warehouse(spark, data_dir)))
+        rows = member_register(Warehouse(spark, data_dir))
+        register.replace(rows.sortWithinPartitions("member_since"))
         return register.read()
 
 
@@ -82,10 +83,17 @@ def member_register(warehouse: Warehouse) -> DataFrame:
         ("email", welcome_mails(warehouse)),
         ("user_code", _agreements(warehouse).join(_plan_bookings(warehouse), "user_code", "full")),
     ]
+    sizes, invoices = KeySizes(profiles), _invoices(warehouse)
     for key, lookup in lookups:
-        members = lookup_join(members, lookup, key, "left", probe=profiles)
-    invoices = _invoices(warehouse)
-    members = many_to_many_join(members, invoices, ["user_code"], "left", probe=profiles)
+        members = lookup_join(members, lookup, key, "left", sizes=sizes)
+    members = many_to_many_join(
+        members,
+        invoices.distinct(),
+        ["user_code"],
+        "left",
+        left_sizes=sizes,
+        right_sizes=KeySizes(invoices),
+    )
     for name in lists:
         members = members.withColumn(name, F.explode_outer(name))
 
@@ -136,7 +144,7 @@ def _plan_bookings(warehouse: Warehouse) -> DataFrame:
 
 def _invoices(warehouse: Warehouse) -> DataFrame:
     active = warehouse.read("payment_transactions").where("is_active")
-    return active.select("user_code", "invoice_doc_link").dropna().distinct()
+    return active.select("user_code", "invoice_doc_link").dropna()
 
 
 def _listed_entries() -> dict[str, Column]:

@@ -13,7 +13,7 @@ from daybook.functions.text import total_with_added
 from daybook.functions.versions import version_rank
 from daybook.operators.counting import distinct_counts, side_by_side
 from daybook.operators.frames import literal_frame
-from daybook.operators.joins import lookup_join
+from daybook.operators.joins import KeySizes, lookup_join
 from daybook.plans.definitions.customers import (
     PLATFORMS,
     active_rows,
@@ -92,7 +92,9 @@ def first_version_cohorts(
         .agg(F.min_by("app_version", "rank").alias("first_version"))
     )
     devices = with_device(warehouse.read("customer_master"))
-    users = lookup_join(active_users(warehouse), lowest, "device_id", "left", probe=devices)
+    users = lookup_join(
+        active_users(warehouse), lowest, "device_id", "left", sizes=KeySizes(devices)
+    )
     cohorts = distinct_counts(
         users.withColumnRenamed("app_version", "current_version"),
         "customer_id",

@@ -102,6 +102,7 @@ def planned_for_large_tables(spark: SparkSession) -> Iterator[None]:
         patch.setattr(joins, "PROBE_FRACTION", 1.0)
         patch.setattr(joins, "MIN_HOT_ROWS", 3)
         patch.setattr(joins, "MIN_ROWS_PER_LANE", 0)
+        patch.setattr(joins, "PAIRS_PER_CELL", 8)
         yield
 
 
@@ -166,5 +167,14 @@ def report_text(output: str, job: Job, edition: object = "2024-12-16") -> str:
     return Path(output, "reports", job.__name__, f"{edition}.txt").read_text()
 
 
+def spoil(folder: str | Path) -> set[Path]:
+    """Damage the Parquet files below a test's folder on purpose, so that opening one fails."""
+    files = set(Path(folder).rglob("*.parquet"))
+    assert files
+    for file in files:
+        file.write_text("not parquet")
+    return files
+
+
 def physical_plan(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString()
