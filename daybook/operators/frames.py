@@ -34,22 +34,15 @@ def stack(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), frames)
 
 
-def one_row(parts: Iterable[DataFrame]) -> DataFrame:
-    """Put frames of at most one row each next to each other, without a join."""
+def one_row(parts: Iterable[DataFrame], by: Sequence[str] = ()) -> DataFrame:
+    """Put frames of at most one row each, or one per key ``by``, side by side without a join."""
     rows = stack(parts)
-    return rows.agg(*(F.max(name).alias(name) for name in rows.columns))
-
-
-def matching(rows: DataFrame, others: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The rows whose key occurs in ``others``. Null equals null."""
-    return _null_safe_join(rows, others, key, "left_semi")
+    values = (F.max(name).alias(name) for name in rows.columns if name not in by)
+    return rows.groupBy(*by).agg(*values)
 
 
 def not_matching(rows: DataFrame, others: DataFrame, key: Sequence[str]) -> DataFrame:
     """The rows whose key does not occur in ``others``. Null equals null."""
-    return _null_safe_join(rows, others, key, "left_anti")
-
-
-def _null_safe_join(rows: DataFrame, others: DataFrame, key: Sequence[str], how: str) -> DataFrame:
     keys = others.select(*(F.col(name).alias(f"_other_{name}") for name in key))
-    return rows.join(keys, [F.col(name).eqNullSafe(F.col(f"_other_{name}")) for name in key], how)
+    same_key = [F.col(name).eqNullSafe(F.col(f"_other_{name}")) for name in key]
+    return rows.join(keys, same_key, "left_anti")

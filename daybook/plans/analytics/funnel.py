@@ -18,7 +18,7 @@ from daybook.plans.definitions.customers import (
     with_device,
 )
 from daybook.runs import job_run
-from daybook.sinks.keyed import KeyedTable
+from daybook.sinks.partitions import upsert
 from daybook.sources.warehouse import Warehouse
 
 
@@ -35,8 +35,11 @@ def adoption_funnel_backfill(
     The days replace their rows in the table ``adoption_funnel``; other days stay as they are.
     """
     with job_run(spark, "adoption_funnel_backfill", output_dir) as run:
-        figures = daily_funnel(Warehouse(spark, data_dir), Period(first_day, last_day))
-        return KeyedTable(run.table("adoption_funnel"), ["report_date"]).upsert(figures)
+        period = Period(first_day, last_day)
+        figures = daily_funnel(Warehouse(spark, data_dir), period)
+        table = run.table("adoption_funnel", figures.schema)
+        upsert(table, figures, ["report_date"], F.year("report_date"))
+        return table.read().where(period.holds_date("report_date"))
 
 
 def daily_funnel(warehouse: Warehouse, period: Period) -> DataFrame:

@@ -10,7 +10,7 @@ from daybook.operators.time_range import during
 from daybook.plans.analytics.portfolio import finite
 from daybook.plans.definitions.customers import live_rows, with_device
 from daybook.runs import job_run
-from daybook.sinks.keyed import KeyedTable
+from daybook.sinks.partitions import upsert
 from daybook.sources.warehouse import Warehouse
 
 # 2**14 registers: at most 16 KB a day, and a standard error of 0.8%.
@@ -43,8 +43,8 @@ def approx_active_devices(
             # The sketch would ignore an empty id, but not its hash.
             .agg(F.hll_sketch_agg(F.xxhash64("device_id"), HLL_PRECISION).alias("sketch"))
         )
-        sketches = KeyedTable(run.table("device_sketches"), ["day"])
-        sketches.upsert(daily)
+        sketches = run.table("device_sketches", daily.schema)
+        upsert(sketches, daily, ["day"], F.trunc("day", "month"))
         return active_device_estimates(sketches.read())
 
 

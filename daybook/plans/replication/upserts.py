@@ -1,27 +1,35 @@
-"""Keeping the warehouse copy of the form entries current, and checking that it is."""
+"""Keeping the warehouse copy of the form entries current, and checking that it is.
 
+The daily upsert and the catch-up after an outage share one copy, ``customer_data_text``, and one
+log of completed days, ``customer_data_upsert_log``.
+"""
+
+import json
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daybook.defaults import LAST_DAY, RUN_DATE
-from daybook.functions.periods import ONE_DAY, Period, before, yesterday
+from daybook.functions.periods import ONE_DAY, Period, before
 from daybook.operators.columns import all_as_text
-from daybook.operators.counting import row_counts, side_by_side
-from daybook.operators.frames import calendar, literal_frame, stack
+from daybook.operators.counting import row_counts
+from daybook.operators.frames import literal_frame, one_row
 from daybook.operators.joins import lookup_join
-from daybook.operators.latest import latest_per_key
 from daybook.operators.profiling import differing_fields
 from daybook.operators.time_range import during
 from daybook.plans.definitions.forms import current_versions
-from daybook.runs import job_run
-from daybook.session import materialised
-from daybook.sinks.keyed import KeyedTable
+from daybook.runs import Run, job_run
+from daybook.session import cached
+from daybook.sinks.partitions import read_partitions, replace_partitions, rows_by_partition, upsert
+from daybook.sinks.tables import Table
 from daybook.sources.catalog import open_source
 from daybook.sources.jdbc import Database
 
-CATCH_UP_LOG_SCHEMA = (
+# Ids rise with time and old entries seldom change, so a day's changes fall into few ranges.
+IDS_PER_RANGE = 250_000
+
+UPSERT_LOG_SCHEMA = (
     "batch_date date, inserted bigint, updated bigint, deactivated bigint, target_rows bigint, "
     "active_rows bigint"
 )
@@ -42,13 +50,10 @@ def customer_data_upsert(
     """
     with job_run(spark, "customer_data_upsert", output_dir) as run:
         entries = open_source(spark, data_dir, source).read("customer_data")
-        day = yesterday(run_date)
-        copy = KeyedTable(run.table("customer_data_text"), ["id"])
-        if not copy.table.exists():
-            copy.table.replace(all_as_text(_last_versions_in(entries, before(day.first))))
-        written = copy.upsert_newer(all_as_text(_last_versions_in(entries, day)), "last_updated_at")
-        run.record("merged", table="customer_data_text", rows=written.count())
-        return copy.read()
+        copy, day = _TextCopy(run), run_date - ONE_DAY
+        copy.fill_if_missing(entries, day)
+        copy.apply(entries, day)
+        return copy.table.read()
 
 
 def upsert_catch_up(
@@ -60,34 +65,25 @@ def upsert_catch_up(
     source: Database | None = None,
     output_dir: str | None = None,
 ) -> DataFrame:
-    """Apply the daily upserts through ``last_day`` to ``customer_data_current``, in order.
+    """Apply to ``customer_data_text``, in order, the days through ``last_day`` that it missed.
 
-    The job resumes after the last day in ``customer_data_upsert_log``, which it returns. Without
-    a copy, it starts from the entries as they stood before ``first_missed_day``.
+    Those are the days after the log's first that it does not have, whether or not the daily job
+    has run again since. Without a copy, the job starts from the entries as they stood before
+    ``first_missed_day``. Returns the log.
     """
     with job_run(spark, "upsert_catch_up", output_dir) as run:
         entries = open_source(spark, data_dir, source).read("customer_data")
-        copy = KeyedTable(run.table("customer_data_current"), ["id"])
-        log = run.table("customer_data_upsert_log", CATCH_UP_LOG_SCHEMA)
-        if not copy.table.exists():
-            copy.table.replace(_last_versions_in(entries, before(first_missed_day)))
-
-        completed = [date.fromisoformat(name) for name in log.loads()]
-        first_day = max(completed) + ONE_DAY if completed else first_missed_day
-        if first_day > last_day:
-            return log.read()
-        days = Period(first_day, last_day)
-        changes = during(entries, "last_updated_at", days)
-        dated = changes.withColumn("batch_date", F.to_date("last_updated_at"))
-        last_of_day = latest_per_key(dated, ["id", "batch_date"], ["last_updated_at"])
-        batches = materialised(last_of_day, "missed-days")
-        # A stopped run may have merged one day that it did not get to log.
-        logged_state = copy.read(without=[str(first_day)])
-        for entry in sorted(upsert_effects(logged_state, batches, days).collect()):
-            day = entry.batch_date
-            copy.upsert(batches.where(F.col("batch_date") == day).drop("batch_date"), str(day))
-            log.put(str(day), literal_frame(spark, [entry.asDict()], CATCH_UP_LOG_SCHEMA))
-        return log.read()
+        copy = _TextCopy(run)
+        copy.fill_if_missing(entries, first_missed_day)
+        completed = set(map(date.fromisoformat, copy.log.loads()))
+        first_day = min(completed, default=first_missed_day)
+        days = (first_day + number * ONE_DAY for number in range((last_day - first_day).days + 1))
+        if missed := [day for day in days if day not in completed]:
+            outage = Period(missed[0], missed[-1])
+            with cached(during(entries, "last_updated_at", outage)) as changes:
+                for day in missed:
+                    copy.apply(changes, day)
+        return copy.log.read()
 
 
 def replica_drift(
@@ -129,40 +125,83 @@ def replica_drift(
     )
 
 
-def upsert_effects(stored: DataFrame, batches: DataFrame, days: Period) -> DataFrame:
-    """What each day's batch does to a stored table, for all days from one look at the table."""
-    states = stack(
-        [
-            stored.join(batches, "id", "left_semi").select("id", "is_active"),
-            batches.select("id", "is_active", "batch_date"),
-        ]
-    ).withColumn("active", F.col("is_active").eqNullSafe(True))
-    # An id has at most one row per day, after its stored row, whose null date sorts first.
-    was_active = F.lag("active").over(Window.partitionBy("id").orderBy("batch_date"))
-    steps = states.withColumn("was_active", was_active).where(F.col("batch_date").isNotNull())
-    is_new, active, before_active = F.isnull("was_active"), F.col("active"), F.col("was_active")
-    effects = {
-        "inserted": is_new,
-        "updated": ~is_new,
-        "deactivated": before_active & ~active,
-        "activated": active & (is_new | ~before_active),
+def merge_entries(copy: Table, entries: DataFrame) -> int:
+    """Upsert the entries that are later than the stored ones of their ids. Returns their number.
+
+    Batches may therefore come in any order and any number of times. Only the id ranges of the
+    entries are read, and only those with a change are written.
+    """
+    with cached(entries):
+        stored = _stored_beside(copy, entries).select(
+            "id", F.col("last_updated_at").alias("_stored")
+        )
+        is_later = F.col("_stored").isNull() | (F.col("last_updated_at") > F.col("_stored"))
+        later = entries.join(stored, "id", "left").where(is_later).drop("_stored")
+        return upsert(copy, later, ["id"], _id_range())
+
+
+class _TextCopy:
+    """The copy of the form entries as text, and its log of completed days."""
+
+    def __init__(self, run: Run):
+        self._run = run
+        self.table = run.table("customer_data_text")
+        self.log = run.table("customer_data_upsert_log", UPSERT_LOG_SCHEMA)
+
+    def fill_if_missing(self, entries: DataFrame, first_day: date) -> None:
+        """Start the copy with the entries as they stood before its first day."""
+        if not self.table.exists():
+            earlier = all_as_text(_last_versions_in(entries, before(first_day)))
+            replace_partitions(self.table, earlier, _id_range())
+
+    def apply(self, entries: DataFrame, day: date) -> None:
+        """Merge a day's changes, and log the day unless it was completed before."""
+        with cached(_last_versions_in(entries, Period(day, day))) as versions:
+            batch = all_as_text(versions)
+            effects = None if str(day) in self.log.loads() else self._effects(batch, day)
+            written = merge_entries(self.table, batch)
+        self._run.record("merged", table="customer_data_text", day=day, rows=written)
+        if effects:
+            entry = {"batch_date": day, **effects}
+            self.log.put(str(day), literal_frame(self._run.spark, [entry], UPSERT_LOG_SCHEMA))
+
+    def _effects(self, batch: DataFrame, day: date) -> dict[str, int]:
+        """What a day's batch does to the copy.
+
+        This is saved before the merge, because a run that stops after it could no longer tell.
+        """
+        output, saved = self._run.output, f"progress/customer_data_upsert/{day}.json"
+        if not output.exists(saved):
+            counts = _upsert_effects(self.table.read(), _stored_beside(self.table, batch), batch)
+            output.publish_text(saved, json.dumps(counts.first().asDict()))
+        return json.loads(output.read_text(saved))
+
+
+def _upsert_effects(copy: DataFrame, nearby: DataFrame, batch: DataFrame) -> DataFrame:
+    """One row of the log. ``nearby`` is a part of the copy that has all the batch's stored ids."""
+    active, was_active = F.col("is_active").eqNullSafe("True"), F.col("was_active")
+    steps = batch.join(nearby.select("id", active.alias("was_active")), "id", "left")
+    changes = {
+        "inserted": was_active.isNull(),
+        "updated": was_active.isNotNull(),
+        "deactivated": was_active & ~active,
+        "activated": active & ~was_active.eqNullSafe(True),
     }
-    at_start = row_counts(stored, {"rows_before": F.lit(True), "active_before": F.col("is_active")})
-    daily = side_by_side(
-        [
-            calendar(stored.sparkSession, days.first, days.last, "batch_date"),
-            row_counts(steps, effects, by=["batch_date"]),
-            at_start.withColumn("batch_date", F.lit(days.first)),
-        ],
-        by=["batch_date"],
-    )
-    so_far = Window.orderBy("batch_date")
-    return daily.select(
-        *("batch_date", "inserted", "updated", "deactivated"),
-        F.sum(F.expr("rows_before + inserted")).over(so_far).alias("target_rows"),
-        F.sum(F.expr("active_before + activated - deactivated")).over(so_far).alias("active_rows"),
+    totals = {"rows_before": F.lit(True), "active_before": active}
+    return one_row([row_counts(steps, changes), row_counts(copy, totals)]).select(
+        *("inserted", "updated", "deactivated"),
+        F.expr("rows_before + inserted").alias("target_rows"),
+        F.expr("active_before + activated - deactivated").alias("active_rows"),
     )
 
 
+def _id_range() -> Column:
+    return F.call_function("div", F.col("id").cast("bigint"), F.lit(IDS_PER_RANGE))
+
+
+def _stored_beside(copy: Table, entries: DataFrame) -> DataFrame:
+    return read_partitions(copy, rows_by_partition(entries, _id_range()))
+
+
 def _last_versions_in(entries: DataFrame, period: Period) -> DataFrame:
     return current_versions(during(entries, "last_updated_at", period))

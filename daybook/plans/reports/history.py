@@ -11,7 +11,7 @@ from daybook.operators.frames import calendar, stack
 from daybook.plans.definitions.customers import is_real
 from daybook.plans.reports.publishing import MISSING, RULE
 from daybook.runs import job_run
-from daybook.sinks.keyed import KeyedTable
+from daybook.sinks.partitions import upsert
 from daybook.sources.warehouse import Warehouse
 
 
@@ -29,8 +29,11 @@ def report_lines_with_gaps(
     to a text file, and every NA is listed in a second file of warnings.
     """
     with job_run(spark, "report_lines_with_gaps", output_dir) as run:
-        lines = report_lines(Warehouse(spark, data_dir), Period(first_day, last_day))
-        stored = KeyedTable(run.table("report_lines"), ["report_date", "line_no"]).upsert(lines)
+        period = Period(first_day, last_day)
+        lines = report_lines(Warehouse(spark, data_dir), period)
+        table = run.table("report_lines", lines.schema)
+        upsert(table, lines, ["report_date", "line_no"], F.year("report_date"))
+        stored = table.read().where(period.holds_date("report_date"))
 
         # Six short lines for each day of the range, whatever the size of the tables.
         in_order = sorted(stored.collect(), key=lambda row: (row.report_date, row.line_no))

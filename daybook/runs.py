@@ -21,8 +21,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from daybook.files import Folder
+from daybook.operators.time_range import PARTITION_SUFFIX
 from daybook.session import new_work_folder
-from daybook.sinks.keyed import current_rows
+from daybook.sinks.daily import DailyTable
 from daybook.sinks.tables import Table
 
 Result = TypeVar("Result")
@@ -51,6 +52,10 @@ class Run:
         """A stored table in the output folder."""
         return Table(self.spark, f"{self.tables_dir}/{name}", schema)
 
+    def daily_table(self, name: str, schema: str | StructType, time_column: str) -> DailyTable:
+        """A table in the output folder that has a folder per day and only grows."""
+        return DailyTable(self.spark, f"{self.tables_dir}/{name}", schema, time_column)
+
     def write_report(self, edition: object, text: str) -> None:
         """Write the text of a report, replacing that of an earlier run for the same edition."""
         self.output.write_text(f"reports/{self.job}/{edition}.txt", text)
@@ -66,12 +71,15 @@ class Run:
         self._note(event, facts, alert=True)
         self.save_journal()
 
-    def attempt(self, step: str, action: Callable[[], Result]) -> Result | None:
-        """Run a step that the job can do without. If it fails, raise an alert and return None."""
+    def attempt(
+        self, step: str, action: Callable[[], Result], *, alert: bool = True
+    ) -> Result | None:
+        """Run a step that the job can do without. If it fails, journal that and return None."""
         try:
             return action()
         except Exception as error:
-            self.alert("step failed", step=step, error=_describe(error))
+            note = self.alert if alert else self.record
+            note("step failed", step=step, error=describe(error))
             return None
 
     def save_journal(self) -> None:
@@ -98,7 +106,7 @@ def job_run(spark: SparkSession, job: str, output_dir: str | None) -> Iterator[R
     try:
         yield run
     except Exception as error:
-        run.alert("job failed", error=_describe(error))
+        run.alert("job failed", error=describe(error))
         raise
     run.record("job succeeded")
     run.save_journal()
@@ -106,7 +114,11 @@ def job_run(spark: SparkSession, job: str, output_dir: str | None) -> Iterator[R
 
 def read_table(spark: SparkSession, output_dir: str, name: str) -> DataFrame:
     """The current rows of a table that some job keeps in an output folder."""
-    return current_rows(Table(spark, f"{output_dir}/tables/{name}"))
+    folder = Folder(spark, f"{output_dir}/tables/{name}")
+    if not any(f"{PARTITION_SUFFIX}=" in entry for entry in folder.names()):
+        return Table(spark, folder.path).read()
+    rows = spark.read.parquet(folder.path)
+    return rows.drop(*(column for column in rows.columns if column.endswith(PARTITION_SUFFIX)))
 
 
 def read_journal(spark: SparkSession, output_dir: str) -> DataFrame:
@@ -114,7 +126,7 @@ def read_journal(spark: SparkSession, output_dir: str) -> DataFrame:
     return spark.read.schema(JOURNAL_SCHEMA).json(f"{output_dir}/journal")
 
 
-def _describe(error: Exception) -> str:
+def describe(error: Exception) -> str:
     """The error's kind and message, without the Java stack trace that follows it."""
     message = str(error).partition("\n\tat ")[0]
     return f"{type(error).__name__}: {message}"

@@ -11,6 +11,8 @@ from daybook.operators.columns import TIMESTAMP_TYPES, nested_as_text
 from daybook.sinks.tables import RowCountMismatch
 from daybook.sources.jdbc import JdbcSource, sql_identifier
 
+_DRIVER_REGISTRY = "org.apache.spark.sql.execution.datasources.jdbc.DriverRegistry"
+
 DEFAULT_BATCH_ROWS = 5_000
 
 # The store's type for each kind of Spark type. Everything else is stored as TEXT.
@@ -108,4 +110,7 @@ class JdbcStore(JdbcSource):
         properties = java.util.Properties()
         for name, value in self.database.connection_options().items():
             properties.setProperty(name, value)
+        if driver := self.database.connection_options().get("driver"):
+            # DriverManager cannot see a driver that came with --jars until Spark registers it.
+            getattr(self.spark._jvm, _DRIVER_REGISTRY).register(driver)
         return java.sql.DriverManager.getConnection(self.database.url, properties)

@@ -100,15 +100,16 @@ class Table:
         schema = self._extended_schema(version, rows)
         self._publish(version, schema, {**version.loads, name: Load(self._write(rows), note)})
 
-    def put_by_date(self, dated_rows: DataFrame, column: str, dates: Iterable) -> None:
-        """Put one load per date with a single write. ``column`` itself is not stored.
+    def put_partitions(self, rows: DataFrame, column: str, partitions: Iterable) -> None:
+        """Put one load per value of ``column``, such as a date, with a single write.
 
-        ``dates`` are the dates being loaded: one that has no rows now loses those it had.
+        The column itself is not stored. ``partitions`` are the values being loaded: one that has
+        no rows now loses those it had.
         """
         version = self._current()
-        schema = self._extended_schema(version, dated_rows.drop(column))
-        folder = self._write(dated_rows.where(F.col(column).isNotNull()), column)
-        reloaded = set(map(str, dates))
+        schema = self._extended_schema(version, rows.drop(column))
+        folder = self._write(rows.where(F.col(column).isNotNull()), column)
+        reloaded = set(map(str, partitions))
         loads = {name: load for name, load in version.loads.items() if name not in reloaded}
         for entry in self._folder.names(folder):
             if entry.startswith(f"{column}="):

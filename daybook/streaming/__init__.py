@@ -3,6 +3,6 @@
 A job works through the files that are available and stops, or, given a ``poll_interval`` such as
 ``30 minutes``, keeps running. Either way it resumes from the progress saved in its output folder.
 
-No job drops a row for being late, so none has a watermark. What a job must remember of single
-rows is therefore kept in Parquet, where old days cost nothing, and not in executor state.
+No job drops a row for being late, so none has a watermark. Tables are partitioned by day or by key,
+and a batch reads and writes only the partitions that it has rows for, however old those are.
 """

@@ -8,12 +8,14 @@ from pyspark.sql import functions as F
 from daybook.operators.counting import row_counts
 from daybook.plans.analytics.versions import version_spans, versioned_events
 from daybook.runs import job_run
-from daybook.sinks.keyed import KeyedTable
+from daybook.session import cached
+from daybook.sinks.partitions import read_partitions, replace_partitions, rows_by_partition
 from daybook.sources.schemas import TABLE_SCHEMAS
 from daybook.sources.warehouse import Warehouse
-from daybook.streaming.micro_batches import FILES_PER_BATCH, Ledger, process
+from daybook.streaming.micro_batches import FILES_PER_BATCH, process
 
 LATE_AFTER = timedelta(hours=48)
+DEVICE_BUCKETS = 64
 
 _COUNTS_SCHEMA = "slot_start timestamp_ntz, event_name string, events bigint, late_events bigint"
 _DEVICES_SCHEMA = """
@@ -38,19 +40,21 @@ def stream_event_counts(
     happened are counted apart and also go to ``late_events``.
     """
     with job_run(spark, "stream_event_counts", output_dir) as run:
-        # Copies share their receipt time too, and that rises even when event times do not.
-        ledger = Ledger(run.table("distinct_events", TABLE_SCHEMAS["app_events"]), "received_at")
-        counts = KeyedTable(
-            run.table("live_event_counts", _COUNTS_SCHEMA), ["slot_start", "event_name"]
+        seen, late = (
+            run.daily_table(name, TABLE_SCHEMAS["app_events"], "event_time")
+            for name in ("distinct_events", "late_events")
         )
+        counts = run.table("live_event_counts", _COUNTS_SCHEMA)
         is_late = F.col("received_at") > F.col("event_time") + F.lit(LATE_AFTER)
+        measures = {"events": ~is_late, "late_events": is_late}
 
-        def count(events: DataFrame, batch_name: str) -> None:
-            new = ledger.admit(events, batch_name)
-            run.table("late_events").put(batch_name, new.where(is_late))
-            slotted = new.withColumn("slot_start", F.window("event_time", "30 minutes")["start"])
-            gains = row_counts(slotted, {"events": ~is_late, "late_events": is_late}, counts.key)
-            counts.add(gains, batch_name)
+        def count(events: DataFrame, _: str) -> None:
+            days = seen.add_distinct(events)
+            late.add_distinct(events.where(is_late))
+            slot = F.window("event_time", "30 minutes")["start"]
+            slotted = seen.read(days).withColumn("slot_start", slot)
+            recounted = row_counts(slotted, measures, by=["slot_start", "event_name"])
+            replace_partitions(counts, recounted, F.to_date("slot_start"))
 
         events = Warehouse(spark, data_dir).stream("app_events", files_per_batch)
         process(run, events, count, poll_interval)
@@ -61,6 +65,7 @@ def stream_device_versions(
     spark: SparkSession,
     data_dir: str,
     *,
+    buckets: int = DEVICE_BUCKETS,
     files_per_batch: int = FILES_PER_BATCH,
     poll_interval: str | None = None,
     output_dir: str | None = None,
@@ -68,15 +73,21 @@ def stream_device_versions(
     """Keep each device's first and current app version in ``live_devices``, and return the table.
 
     A stored row also holds the device's span on each version. That is all it takes to place a
-    late event, so old events are never read again.
+    late event, so old events are never read again. Devices are hashed into ``buckets``, a number
+    that is fixed once the table exists, and a batch rewrites only the buckets of its own devices.
     """
     with job_run(spark, "stream_device_versions", output_dir) as run:
-        devices = KeyedTable(run.table("live_devices", _DEVICES_SCHEMA), ["device_id"])
-
-        def update(events: DataFrame, batch_name: str) -> None:
-            new_spans = version_spans(events)
-            known_spans = devices.rows_for(events).select("device_id", F.inline("spans"))
-            devices.upsert(device_histories(new_spans.unionByName(known_spans)), batch_name)
+        devices = run.table("live_devices", _DEVICES_SCHEMA)
+        suffix = f"-of-{buckets}"
+        if not all(name.endswith(suffix) for name in devices.loads()):
+            raise ValueError(f"live_devices was not written with {buckets} buckets.")
+        bucket = F.concat(F.pmod(F.xxhash64("device_id"), F.lit(buckets)), F.lit(suffix))
+
+        def update(events: DataFrame, _: str) -> None:
+            with cached(version_spans(events)) as new_spans:
+                stored = read_partitions(devices, rows_by_partition(new_spans, bucket))
+                spans = new_spans.unionByName(stored.select("device_id", F.inline("spans")))
+                replace_partitions(devices, device_histories(spans), bucket)
 
         events = versioned_events(Warehouse(spark, data_dir).stream("app_events", files_per_batch))
         process(run, events.select("device_id", "app_version", "event_time"), update, poll_interval)

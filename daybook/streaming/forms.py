@@ -5,12 +5,14 @@ from pyspark.sql import functions as F
 
 from daybook.operators.joins import lookup_join
 from daybook.plans.definitions.forms import CALLBACK_CATEGORY, current_versions, new_leads
+from daybook.plans.replication.upserts import merge_entries
 from daybook.runs import job_run
 from daybook.session import cached
-from daybook.sinks.keyed import KeyedTable
 from daybook.sources.schemas import TABLE_SCHEMAS
 from daybook.sources.warehouse import Warehouse
-from daybook.streaming.micro_batches import FILES_PER_BATCH, Ledger, process
+from daybook.streaming.micro_batches import FILES_PER_BATCH, process
+
+_LEADS_SCHEMA = "lead_date date, request string, mobile string"
 
 
 def stream_form_upsert(
@@ -23,10 +25,10 @@ def stream_form_upsert(
 ) -> DataFrame:
     """Keep the last version of every form entry in ``live_customer_data``, and return the table."""
     with job_run(spark, "stream_form_upsert", output_dir) as run:
-        copy = KeyedTable(run.table("live_customer_data", TABLE_SCHEMAS["customer_data"]), ["id"])
+        copy = run.table("live_customer_data", TABLE_SCHEMAS["customer_data"])
 
-        def merge(versions: DataFrame, batch_name: str) -> None:
-            copy.upsert_newer(current_versions(versions), "last_updated_at", batch_name)
+        def merge(versions: DataFrame, _: str) -> None:
+            merge_entries(copy, current_versions(versions))
 
         versions = Warehouse(spark, data_dir).stream("customer_data", files_per_batch)
         process(run, versions, merge, poll_interval)
@@ -46,9 +48,9 @@ def stream_callback_leads(
     The master and the list of forms are read afresh for every batch.
     """
     with job_run(spark, "stream_callback_leads", output_dir) as run:
-        leads = run.table("live_leads", "lead_date date, request string, mobile string")
+        leads = run.daily_table("live_leads", _LEADS_SCHEMA, "lead_date")
 
-        def add_leads(entries: DataFrame, batch_name: str) -> None:
+        def add_leads(entries: DataFrame, _: str) -> None:
             warehouse = Warehouse(spark, data_dir)
             forms = warehouse.lookup("callback_source", "request")
             listed = lookup_join(entries, forms, "request", "left_semi")
@@ -56,7 +58,7 @@ def stream_callback_leads(
                 F.to_date("created_at").alias("lead_date"), "request", "mobile"
             )
             with cached(found):
-                Ledger(leads, "lead_date").admit(found, batch_name)
+                leads.add_distinct(found)
 
         requests = (
             Warehouse(spark, data_dir)

@@ -5,13 +5,15 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from daybook.functions.periods import ONE_DAY
 from daybook.operators.counting import row_counts
 from daybook.operators.joins import many_to_many_join
 from daybook.plans.definitions.customers import from_website, tagged_devices, with_device
 from daybook.runs import job_run
-from daybook.sinks.keyed import KeyedTable
+from daybook.session import cached
+from daybook.sinks.partitions import replace_partitions
 from daybook.sources.warehouse import Warehouse
-from daybook.streaming.micro_batches import FILES_PER_BATCH, Ledger, process
+from daybook.streaming.micro_batches import FILES_PER_BATCH, process
 
 QUICK_UNINSTALL = timedelta(hours=24)
 
@@ -37,21 +39,21 @@ def stream_daily_installs(
     Returns the table. A late row counts on its own install date.
     """
     with job_run(spark, "stream_daily_installs", output_dir) as run:
-        counts = KeyedTable(
-            run.table("live_installs", _COUNTS_SCHEMA), ["install_date", "platform"]
-        )
-        ledger = Ledger(run.table("counted_installs", _COUNTED_SCHEMA), "install_date")
+        counts = run.table("live_installs", _COUNTS_SCHEMA)
+        counted = run.daily_table("counted_installs", _COUNTED_SCHEMA, "install_date")
+        group = ["install_date", "platform"]
         measures = {"installs": F.lit(True), "website_installs": from_website()}
 
-        def count(devices: DataFrame, batch_name: str) -> None:
+        def count(devices: DataFrame, _: str) -> None:
+            days = counted.add_distinct(devices)
             tagged = tagged_devices(Warehouse(spark, data_dir).read("customer_master"))
-            new = ledger.admit(devices, batch_name).join(tagged, "device_id", "left_anti")
+            real = counted.read(days).join(tagged, "device_id", "left_anti")
             is_measure = {name: F.col("measure") == name for name in measures}
-            counts.add(row_counts(new, is_measure, by=counts.key), batch_name)
+            replace_partitions(counts, row_counts(real, is_measure, group), F.col("install_date"))
 
         applying = F.array_compact(F.array(*(F.when(met, name) for name, met in measures.items())))
         installs = with_device(Warehouse(spark, data_dir).stream("app_installs", files_per_batch))
-        devices = installs.select(*counts.key, "device_id", F.explode(applying).alias("measure"))
+        devices = installs.select(*group, "device_id", F.explode(applying).alias("measure"))
         process(run, devices, count, poll_interval)
         return counts.read()
 
@@ -69,16 +71,16 @@ def stream_quick_uninstalls(
     A pair is written by the batch that completes it. Returns the table.
     """
     with job_run(spark, "stream_quick_uninstalls", output_dir) as run:
-        ledger = Ledger(run.table("install_moves", _MOVES_SCHEMA), "moved_at")
-        pairs = run.table("quick_uninstalls", _PAIRS_SCHEMA)
-
-        def pair_up(moves: DataFrame, batch_name: str) -> None:
-            new = ledger.admit(moves, batch_name)
-            if span := ledger.spans().get(batch_name):
-                first, last = span
-                old = ledger.between(first - QUICK_UNINSTALL, last + QUICK_UNINSTALL, batch_name)
-                found = quick_pairs(new, new.union(old)).union(quick_pairs(old, new))
-                pairs.put(batch_name, found)
+        seen = run.daily_table("install_moves", _MOVES_SCHEMA, "moved_at")
+        pairs = run.daily_table("quick_uninstalls", _PAIRS_SCHEMA, "install_time")
+
+        def pair_up(moves: DataFrame, _: str) -> None:
+            with cached(moves.distinct()) as arrived:
+                days = seen.add_distinct(arrived)
+                nearby = seen.read({day + shift * ONE_DAY for day in days for shift in (-1, 0, 1)})
+                found = quick_pairs(arrived, nearby).union(quick_pairs(nearby, arrived))
+                with cached(found):
+                    pairs.add_distinct(found)
 
         def moves(table: str, time_column: str, is_install: bool) -> DataFrame:
             rows = with_device(Warehouse(spark, data_dir).stream(table, files_per_batch))

@@ -1,14 +1,10 @@
-"""Running a stream batch by batch, and recognising the rows that are new in a batch."""
+"""Running a stream batch by batch."""
 
 from collections.abc import Callable
-from datetime import datetime
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from daybook.functions.periods import timestamp_literal
 from daybook.runs import Run
-from daybook.sinks.tables import Table
 
 FILES_PER_BATCH = 1_000
 
@@ -21,9 +17,10 @@ def process(
 ) -> None:
     """Give each micro-batch and its name to ``handle``, and wait until the stream ends.
 
-    After a stop the last batch comes again under the same name, so a handler that names its
-    writes after the batch takes effect exactly once. The name includes the id that is saved with
-    the progress, so a stream that lost its progress does not mistake new batches for old ones.
+    A stream of aggregates gives the groups that changed. After a stop the last batch comes again
+    under the same name, so a handler takes effect exactly once if its writes can be repeated or are
+    named after the batch. The name includes the id that is saved with the progress, so a stream
+    that lost its progress does not mistake new batches for old ones.
     """
 
     def handle_by_name(batch: DataFrame, number: int) -> None:
@@ -33,6 +30,7 @@ def process(
     trigger = {"processingTime": poll_interval} if poll_interval else {"availableNow": True}
     query = (
         stream.writeStream.foreachBatch(handle_by_name)
+        .outputMode("update")
         .option("checkpointLocation", run.output.child(f"progress/{run.job}"))
         .trigger(**trigger)
         .start()
@@ -41,45 +39,3 @@ def process(
         query.awaitTermination()
     finally:
         query.stop()
-
-
-class Ledger:
-    """The distinct rows of a stream, stored by batch with the span of a time column.
-
-    Copies of a row share its time, so a batch is compared only with the stored batches whose
-    spans overlap its own. For rows that arrive roughly in order, those are the last few.
-    """
-
-    def __init__(self, table: Table, time_column: str):
-        self.table = table
-        self._time = F.col(time_column).cast("timestamp_ntz")
-
-    def admit(self, rows: DataFrame, batch_name: str) -> DataFrame:
-        """Store and return the rows that no earlier batch had. A replay returns the same ones."""
-        if batch_name not in self.table.loads():
-            first, last = rows.agg(F.min(self._time), F.max(self._time)).first()
-            if first is None:
-                return self.table.read([])
-            # One aggregate removes the batch's own copies and those of stored rows.
-            new_rows = (
-                rows.withColumn("_is_new", F.lit(True))
-                .unionByName(self.between(first, last).withColumn("_is_new", F.lit(False)))
-                .groupBy(*rows.columns)
-                .agg(F.bool_and("_is_new").alias("_is_new"))
-                .where("_is_new")
-                .drop("_is_new")
-            )
-            self.table.put(batch_name, new_rows, span=[first.isoformat(), last.isoformat()])
-        return self.table.read([batch_name])
-
-    def spans(self) -> dict[str, tuple[datetime, datetime]]:
-        """The first and last time of every stored batch."""
-        loads = self.table.loads().items()
-        return {name: tuple(map(datetime.fromisoformat, load.note["span"])) for name, load in loads}
-
-    def between(self, first: datetime, last: datetime, without: str | None = None) -> DataFrame:
-        """The stored rows of a time span. Batches that lie outside it are not opened."""
-        spans = self.spans().items()
-        overlapping = [name for name, (start, end) in spans if start <= last and end >= first]
-        rows = self.table.read([name for name in overlapping if name != without])
-        return rows.where(self._time.between(timestamp_literal(first), timestamp_literal(last)))

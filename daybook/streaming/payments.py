@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from daybook.operators.latest import first_per_key
+from daybook.operators.frames import not_matching
 from daybook.plans.definitions.payments import TOTAL_AMOUNT, payments
 from daybook.runs import job_run
-from daybook.sinks.keyed import KeyedTable
+from daybook.session import cached
+from daybook.sinks.partitions import read_partitions, replace_partitions
 from daybook.sources.warehouse import Warehouse
 from daybook.streaming.micro_batches import FILES_PER_BATCH, process
 
@@ -26,27 +27,32 @@ def stream_payment_totals(
 ) -> DataFrame:
     """Keep payments and revenue per business day, band and cycle in ``live_payment_totals``.
 
-    Of a transaction's retried records only the one with the least id counts. ``counted_payments``
-    remembers which that is so far; if a lesser one arrives, it takes the other's place in the
-    totals. Returns the groups that have payments.
+    Of a transaction's retried records only the one with the least id counts. Spark's streaming
+    state knows which that is so far, and on which days the transaction may have been counted
+    before. Only those days of ``counted_payments`` and of the totals are replaced. Returns the
+    totals.
     """
     with job_run(spark, "stream_payment_totals", output_dir) as run:
-        counted = KeyedTable(run.table("counted_payments", _COUNTED_SCHEMA), ["transaction_id"])
-        totals = KeyedTable(run.table("live_payment_totals", _TOTALS_SCHEMA), _GROUP)
-
-        def update(records: DataFrame, batch_name: str) -> None:
-            rivals = records.unionByName(counted.rows_for(records))
-            winners = counted.upsert(first_per_key(rivals, counted.key, ["payment_id"]), batch_name)
-            replaced = counted.rows_for(winners, without=[batch_name])
-            signed = winners.withColumn("sign", F.lit(1)).unionByName(
-                replaced.withColumn("sign", F.lit(-1))
-            )
-            changes = signed.groupBy(*_GROUP).agg(
-                F.sum("sign").alias("payments"), F.sum(F.expr("sign * amount")).alias("revenue")
-            )
-            totals.add(changes, batch_name)
+        counted = run.table("counted_payments", _COUNTED_SCHEMA)
+        totals = run.table("live_payment_totals", _TOTALS_SCHEMA)
+        day = F.col("payment_date")
+
+        def update(changed: DataFrame, _: str) -> None:
+            with cached(changed):
+                days = [row[0] for row in changed.select(F.explode("days")).distinct().collect()]
+                winners = changed.select("transaction_id", "winner.*")
+                others = not_matching(read_partitions(counted, days), winners, ["transaction_id"])
+                replace_partitions(counted, others.unionByName(winners), day, days)
+            sums = F.count("*").alias("payments"), F.sum("amount").cast(
+                TOTAL_AMOUNT
+            ).alias("revenue")
+            summed = read_partitions(counted, days).groupBy(*_GROUP).agg(*sums)
+            replace_partitions(totals, summed, day, days)
 
         paid = payments(Warehouse(spark, data_dir).stream("payment_transactions", files_per_batch))
-        records = paid.select("transaction_id", "payment_id", *_GROUP, "amount")
-        process(run, records, update, poll_interval)
-        return totals.read().where(F.col("payments") > 0)
+        transactions = paid.groupBy("transaction_id").agg(
+            F.min(F.struct("payment_id", *_GROUP, "amount")).alias("winner"),
+            F.collect_set(day).alias("days"),
+        )
+        process(run, transactions, update, poll_interval)
+        return totals.read()

@@ -1,6 +1,6 @@
 """Table copies: failures, reruns, restarts and what ends up in the files."""
 
-from datetime import date, datetime
+from datetime import date
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -19,7 +19,7 @@ from daybook.runs import read_table
 from daybook.sinks.tables import RowCountMismatch
 from daybook.sources.csv_feeds import SCORE_MASTER, TERM_PLANS
 from tests.rows import NOON, event, form, landed, payment
-from tests.support import assert_matches_sql, recorded, rows_of, stop_during
+from tests.support import assert_matches_sql, recorded, rows_of, spoil, stop_during
 
 
 def on(day):
@@ -59,6 +59,22 @@ def test_only_allowed_tables_are_copied(spark, tables, output):
     assert [table.name for table in Path(output, "tables").iterdir()] == ["term_plans"]
 
 
+def test_the_catalog_is_the_feeds_and_headers_come_from_settings(spark, tables, output):
+    tables.add("landed_files", landed(1, "rider_terms", "Rider Id,Name\n7,Care"))
+    audit = replicate_allowlisted(
+        spark,
+        tables.path,
+        allow_list=["rider_terms", "email_log"],
+        headers={"rider_terms": "Rider Id,Name"},
+        output_dir=output,
+    )
+    assert rows_of(audit, "table_name", "column_name", "loaded") == [
+        ("email_log", None, False),
+        ("rider_terms", "Name", True),
+        ("rider_terms", "Rider_Id", True),
+    ]
+
+
 def test_the_serving_store_gets_definitions_and_bounded_batches(spark, tables, output):
     tables.add("payment_transactions", *(payment(n, 5) for n in range(7)))
     names = ["payment_transactions", "absent"]
@@ -140,12 +156,45 @@ def test_a_catch_up_resumes_to_the_same_log_and_copy(spark, tables, output, stop
     stop_during(stopped_write, catch_up)
     catch_up()
     assert_matches_sql(catch_up(), upsert_catch_up, tables.path)
-    copy = read_table(spark, output, "customer_data_current")
+    copy = read_table(spark, output, "customer_data_text")
     assert rows_of(copy, "id", "last_updated_at") == [
-        (n, datetime(2024, 12, 15, 12)) for n in range(5)
+        (str(n), "2024-12-15 12:00:00.000000") for n in range(5)
     ]
 
 
+@pytest.mark.parametrize("daily_job_comes_first", [False, True])
+def test_a_catch_up_repairs_the_daily_copy(spark, tables, tmp_path, daily_job_comes_first):
+    def daily(day, output):
+        run_date = date(2024, 12, day)
+        customer_data_upsert(spark, tables.path, run_date=run_date, output_dir=output)
+
+    days = range(10, 16)
+    tables.add("customer_data", *(form(n, on(day)) for day in days for n in (0, day)))
+    unbroken, repaired = str(tmp_path / "unbroken"), str(tmp_path / "repaired")
+    for day in days:
+        daily(day + 1, unbroken)
+    daily(11, repaired)
+    if daily_job_comes_first:
+        daily(16, repaired)
+    upsert_catch_up(spark, tables.path, last_day=date(2024, 12, 14), output_dir=repaired)
+    daily(16, repaired)
+
+    def both(table, *columns):
+        return [rows_of(read_table(spark, out, table), *columns) for out in (unbroken, repaired)]
+
+    copies, logs = both("customer_data_text"), both("customer_data_upsert_log", "batch_date")
+    assert copies[0] == copies[1] and len(copies[0]) == 7
+    assert logs[0] == logs[1] == [(date(2024, 12, day),) for day in days]
+
+
+def test_a_merge_leaves_other_id_ranges_unopened(spark, tables, output):
+    tables.add("customer_data", form(1, on(10)))
+    before = set(customer_data_upsert(spark, tables.path, output_dir=output).inputFiles())
+    spoil(f"{output}/tables/customer_data_text")
+    tables.add("customer_data", form(1_000_000, on(15)))
+    assert before < set(customer_data_upsert(spark, tables.path, output_dir=output).inputFiles())
+
+
 def test_appending_days_in_any_order_adds_no_duplicates(spark, tables, output):
     def append(*days):
         run_dates = [date(2024, 12, day) for day in days]

@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 
 from daybook.files import Folder
 from daybook.session import new_work_folder, scratch_tables
-from daybook.sinks import keyed
 from daybook.sinks.csv_export import export_csv
-from daybook.sinks.keyed import KeyedTable
+from daybook.sinks.daily import DailyTable
+from daybook.sinks.partitions import upsert
 from daybook.sinks.tables import RowCountMismatch, Table
 from tests.support import frame, in_order, rows_of, stop_during
 
@@ -61,8 +61,8 @@ def test_putting_a_name_again_replaces_only_that_load(spark, table):
 
 def test_a_reloaded_date_without_rows_loses_its_old_ones(spark, table):
     days, schema = [date(2024, 1, day) for day in (1, 2, 3)], "day date, n int"
-    table.put_by_date(frame(spark, zip(days, (1, 2, 3)), schema), "day", days)
-    table.put_by_date(frame(spark, [(days[2], 30)], schema), "day", days[1:])
+    table.put_partitions(frame(spark, zip(days, (1, 2, 3)), schema), "day", days)
+    table.put_partitions(frame(spark, [(days[2], 30)], schema), "day", days[1:])
     assert rows_of(table.read()) == [(1,), (30,)]
 
 
@@ -92,35 +92,26 @@ def test_a_published_file_is_never_replaced(spark, output):
     assert folder.read_text("versions/1") == "first"
 
 
-def test_upserts_behave_like_a_dictionary_across_rewrites(spark, table, monkeypatch):
-    monkeypatch.setattr(keyed, "MAX_PENDING_BATCHES", 3)
-    dice, stored, expected = random.Random(0), KeyedTable(table, ["key"]), {}
-    for size in (4, 0, 1, 6, 3, 5, 2, 4):
-        batch = {key: dice.choice([None, 1, 2, 3]) for key in dice.sample([None, *range(8)], size)}
-        stored.upsert(frame(spark, batch.items(), "key int, value int"))
+def test_upserts_behave_like_a_dictionary(spark, output):
+    schema, partition = "key int, value int", F.zeroifnull(F.floor(F.col("key") / 3))
+    dice, stored, expected = random.Random(0), Table(spark, output, schema), {}
+    for size in (4, 0, 1, 6, 3, 5):
+        batch = {key: dice.choice([None, 1, 2]) for key in dice.sample([None, *range(-2, 8)], size)}
+        assert upsert(stored, frame(spark, batch.items(), schema), ["key"], partition) == size
         expected |= batch
         assert rows_of(stored.read()) == in_order(expected.items())
-        assert len(table.loads()) <= 4
-    wanted = frame(spark, [(None,), (3,), (3,), (99,)], "key int")
-    assert rows_of(stored.rows_for(wanted)) == [(3, expected[3]), (None, expected[None])]
-
-
-def test_an_upsert_writes_only_its_batch(spark, table):
-    stored = KeyedTable(table, ["id"])
-    stored.upsert(spark.range(1000))
-    base_files = set(table.read().inputFiles())
-    assert stored.upsert(spark.range(998, 1001)).count() == 3
-    assert base_files < set(table.read().inputFiles())
-    assert stored.read().count() == 1001
-
-
-def test_a_replayed_batch_is_added_once(spark, output, monkeypatch):
-    monkeypatch.setattr(keyed, "MAX_PENDING_BATCHES", 1)
-    schema = "key string, n bigint"
-    totals = KeyedTable(Table(spark, output, schema), ["key"])
-    for name in ("a", "a", "b", "b", "c", "c"):
-        totals.add(frame(spark, [(None, 1), (name, 5)], schema), name)
-    assert rows_of(totals.read()) == [("a", 5), ("b", 5), ("c", 5), (None, 3)]
+
+
+def test_a_daily_table_adds_only_what_it_lacks(spark, output):
+    schema, (one, two) = "day date, n int", (date(2024, 3, 1), date(2024, 12, 1))
+    table = DailyTable(spark, output, schema, "day")
+    assert table.add_distinct(frame(spark, [], schema)) == [] and table.read().isEmpty()
+    assert table.add_distinct(frame(spark, [(one, None), (one, None)], schema)) == [one]
+    assert table.add_distinct(frame(spark, [(one, None), (two, 2)], schema)) == [one, two]
+    assert rows_of(table.read()) == [(one, None), (two, 2)]
+    assert [
+        Path(file).parent.name for file in table.read([two]).inputFiles()
+    ] == [f"day__day={two}"]
 
 
 def test_any_text_survives_a_csv_export(spark, output):

@@ -3,24 +3,25 @@
 import shutil
 import time
 from concurrent.futures import ThreadPoolExecutor
-from datetime import datetime
+from datetime import date, datetime
 from decimal import Decimal
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from daybook.jobs import all_jobs
 from daybook.runs import read_table
-from daybook.sinks import keyed
+from daybook.sinks.daily import DailyTable
 from daybook.sinks.tables import Table
-from daybook.streaming.events import stream_event_counts
-from daybook.streaming.installs import stream_quick_uninstalls
-from daybook.streaming.micro_batches import Ledger
+from daybook.streaming.events import stream_device_versions, stream_event_counts
+from daybook.streaming.forms import stream_callback_leads, stream_form_upsert
+from daybook.streaming.installs import stream_daily_installs, stream_quick_uninstalls
 from daybook.streaming.payments import stream_payment_totals
 from daybook.streaming.sheets import stream_sheet_ingest
 from tests import messy
-from tests.rows import event, install, landed, payment, sheet, uninstall
-from tests.support import Stopped, Tables, assert_matches_sql, frame, rows_of, stop_during
+from tests.rows import customer, event, form, install, landed, payment, sheet, uninstall
+from tests.support import Stopped, Tables, assert_matches_sql, rows_of, spoil, stop_during
 
 STREAMS = {name: job for name, job in all_jobs().items() if name.startswith("stream_")}
 MOST_STOPS = 20
@@ -28,17 +29,20 @@ MOST_STOPS = 20
 
 @pytest.fixture(scope="module")
 def stopped_after_every_write(request, spark, tmp_path_factory):
-    """Runs the streams file by file over shuffled rows, stopping after each new load is stored."""
+    """Runs the streams file by file over shuffled rows, stopping after each write of a batch."""
     tables = Tables(tmp_path_factory.mktemp("messy"))
     messy.fill(tables, seed=2)
-    publish, seen = Table._publish, set()
+    seen = set()
 
-    def publish_then_stop(table, previous, schema, loads):
-        publish(table, previous, schema, loads)
-        write = (table._folder.path, tuple(loads))
-        if write not in seen:
-            seen.add(write)
-            raise Stopped
+    def then_stop(write):
+        def write_then_stop(table, *arguments):
+            write(table, *arguments)
+            batch = spark.sparkContext.getLocalProperty("streaming.sql.batchId")
+            if (table._folder.path, batch) not in seen:
+                seen.add((table._folder.path, batch))
+                raise Stopped
+
+        return write_then_stop
 
     def run_to_the_end(name):
         output = str(tmp_path_factory.mktemp(name))
@@ -50,12 +54,12 @@ def stopped_after_every_write(request, spark, tmp_path_factory):
             else:
                 assert_matches_sql(result, STREAMS[name], tables.path)
                 return stops
-        raise AssertionError("Replaying a batch keeps writing new loads.")
+        raise AssertionError("The stream does not get past its stops.")
 
     tests = [item for item in request.session.items if request.fixturename in item.fixturenames]
     with pytest.MonkeyPatch.context() as patch, ThreadPoolExecutor(4) as pool:
-        patch.setattr(Table, "_publish", publish_then_stop)
-        patch.setattr(keyed, "MAX_PENDING_BATCHES", 2)
+        patch.setattr(Table, "_publish", then_stop(Table._publish))
+        patch.setattr(DailyTable, "append", then_stop(DailyTable.append))
         names = [test.callspec.params["name"] for test in tests]
         return {name: pool.submit(run_to_the_end, name) for name in names}
 
@@ -144,15 +148,99 @@ def test_a_polling_stream_picks_up_new_files_until_it_is_stopped(spark, tables,
     assert rows_of(running.result(), "payments", "revenue") == [(2, Decimal(30))]
 
 
-def test_a_ledger_reads_only_the_batches_that_overlap(spark, output):
-    schema = "at timestamp_ntz"
-    ledger = Ledger(Table(spark, output, schema), "at")
+def lead(number, at):
+    return form(number, at, category_id=151, request="home", response=f"{number},Asha")
+
+
+ROWS_OF_DAILY_STREAMS = {
+    stream_event_counts: ("app_events", lambda n, at: event(f"d{n}", at=at)),
+    stream_daily_installs: ("app_installs", lambda n, at: install(f"d{n}", at)),
+    stream_quick_uninstalls: ("app_installs", lambda n, at: install(f"d{n}", at)),
+    stream_callback_leads: ("customer_data", lead),
+    stream_payment_totals: ("payment_transactions", lambda n, at: payment(n, 5, created_at=at)),
+}
+
+
+@pytest.mark.parametrize("stream", ROWS_OF_DAILY_STREAMS)
+def test_a_very_late_row_opens_no_day_in_between(spark, tables, output, stream):
+    table, row = ROWS_OF_DAILY_STREAMS[stream]
+    tables.add("lookups", {"list_name": "callback_source", "code": "home", "sort_order": 1})
+    tables.add(table, row(1, "2024-03-04 12:00:00"), row(2, "2024-12-13 12:00:00"))
+    stream(spark, tables.path, output_dir=output)
+    earlier = spoil(f"{output}/tables")
+    tables.add(table, row(3, "2024-03-02 12:00:00"), row(4, "2024-12-15 12:00:00"))
+    stream(spark, tables.path, output_dir=output)
+    added = set(Path(output, "tables").rglob("*.parquet")) - earlier
+    assert {file.parent.name[-10:] for file in added} == {"2024-03-02", "2024-12-15"}
+
+
+@pytest.mark.parametrize(
+    "stream, table, stored, new",
+    [
+        (stream_form_upsert, "customer_data", [form(1), form(1_000_000)], form(2_000_000)),
+        (stream_device_versions, "app_events", [event("d1"), event("d2")], event("d3")),
+    ],
+)
+def test_a_one_row_batch_neither_reads_nor_rewrites_other_partitions(
+    spark, tables, output, stream, table, stored, new
+):
+    tables.add(table, *stored)
+    before = set(stream(spark, tables.path, output_dir=output).inputFiles())
+    spoil(f"{output}/tables")
+    tables.add(table, new)
+    after = set(stream(spark, tables.path, output_dir=output).inputFiles())
+    assert len(before) == 2 and before < after and len(after) == 3
+
+
+def test_a_late_event_moves_a_device_s_first_version_back(spark, tables):
+    def at(day):
+        return datetime(2024, 12, day)
+
+    def on(version, day, device="d1"):
+        return event(device, version, str(at(day)))
+
+    tables.add("app_events", on("2.10.0", 9), on("2.5.2", 9), on(None, 1), on("1.0", 1, None))
+    tables.add("app_events", on("2.5.2", 4), on("", 2), on("2.4.0", 2), on("2.5.2", 9))
+    devices = stream_device_versions(spark, tables.path, files_per_batch=1)
+    assert rows_of(devices) == [("d1", at(2), "", at(9), "2.5.2", at(4), 4)]
+
+
+def test_an_older_version_of_a_form_never_replaces_a_newer_one(spark, tables):
+    tables.add("customer_data", form(1, params="new"), form(2, "2024-12-01 00:00:00", params="old"))
+    tables.add("customer_data", form(1, "2024-12-01 00:00:00"), *[form(2, is_active=False)] * 2)
+    copy = stream_form_upsert(spark, tables.path, files_per_batch=1)
+    assert rows_of(copy, "id", "params", "is_active") == [(1, "new", True), (2, None, False)]
+
+
+def test_installs_count_each_untagged_device_once_per_day_and_platform(spark, tables):
+    tester = customer("c2", "tagged", internal_test_tagging="")
+    tables.add("customer_master", customer("c1", "tagged"), tester)
+    tables.add("app_installs", install("d1"), install("tagged", platform="web"), install(None))
+    tables.add(
+        "app_installs",
+        install("d1", media_source="Website"),
+        install("d2", media_source="website"),
+        install("d1", "2024-03-01 23:59:59", platform="ios"),
+    )
+    assert rows_of(stream_daily_installs(spark, tables.path, files_per_batch=1)) == [
+        (date(2024, 3, 1), "ios", 1, 0),
+        (date(2024, 12, 15), None, 2, 1),
+    ]
 
-    def admit(name, *days):
-        rows = frame(spark, [(datetime(2024, 12, day),) for day in days], schema)
-        return [at.day for (at,) in rows_of(ledger.admit(rows, name))]
 
-    assert admit("first", 1, 2) == [1, 2]
-    assert admit("second", 2, 3, 3) == admit("second", 2, 3, 3) == [3]
-    recent = ledger.between(datetime(2024, 12, 3), datetime(2024, 12, 9))
-    assert recent.inputFiles() == ledger.table.read(["second"]).inputFiles()
+def test_leads_leave_out_known_customers_tests_and_repeats(spark, tables):
+    def request(response, **fields):
+        return form(1, **{"category_id": 151, "request": "home", "response": response, **fields})
+
+    tables.add("lookups", {"list_name": "callback_source", "code": "home", "sort_order": 1})
+    tables.add("customer_master", customer("known", customer_name="Asha"), customer("nameless"))
+    tables.add("customer_data", request("1,a"), request(",a"), request("2"), request("3,a Test"))
+    tables.add(
+        "customer_data",
+        request("1,b,c"),
+        request("4,a", customer_code="known"),
+        request("5,a", customer_code="nameless", is_active=False),
+        request("6,a", request="unlisted"),
+    )
+    leads = stream_callback_leads(spark, tables.path, files_per_batch=1)
+    assert rows_of(leads) == [(date(2024, 12, 15), "home", mobile) for mobile in ("", "1", "5")]
