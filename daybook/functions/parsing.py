@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from daybook.functions.periods import timestamp_literal
 
-# Holds the long fractions that ad networks send and leaves room to scale an amount exactly.
+# Holds the long fractions that ad networks send and leaves room to scale an amount exactly. An
+# amount that is too large for it must be carried as a double, as ``amount_parts`` does.
 MONEY = "decimal(28,15)"
 
 _DECIMAL = r"[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)"
@@ -35,6 +36,18 @@ def number(text: Column, data_type: str = "double") -> Column:
     return _cast_if(text, f"{_DECIMAL}(?:[eE][+-]?[0-9]{{1,3}})?", data_type)
 
 
+def integral_number(text: Column) -> Column:
+    """A whole number in any decimal notation, such as ``7.0`` or ``1e3``, as a bigint."""
+    value = number(text, "decimal(38,19)")
+    return F.coalesce(whole_number(text), F.when(value % 1 == 0, value.try_cast("bigint")))
+
+
+def amount_parts(text: Column) -> tuple[Column, Column]:
+    """A number as two summands: ``MONEY`` and 0, or if it is too large, 0 and a double."""
+    exact = number(text, MONEY)
+    return F.zeroifnull(exact), F.when(exact.isNotNull(), 0.0).otherwise(number(text))
+
+
 def first_digits(text: Column) -> Column:
     """The first run of ASCII digits, such as the id in ``urn:net:campaign:42``."""
     return F.regexp_substr(text, F.lit("[0-9]+"))

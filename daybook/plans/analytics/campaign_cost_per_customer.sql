@@ -41,6 +41,8 @@ reported AS (
 costs AS (
     SELECT * FROM reported
     WHERE campaign IS NOT NULL AND report_date IS NOT NULL AND cost IS NOT NULL
+    QUALIFY file_date
+        = max(file_date) OVER (PARTITION BY network, campaign, report_date, account_id)
 ),
 spent AS (
     SELECT network, campaign, report_date, sum(cost)::DOUBLE AS spend FROM costs GROUP BY ALL

@@ -3,13 +3,20 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from daybook.functions.parsing import MONEY, date_from_parts, iso_date, number
+from daybook.functions.parsing import amount_parts, date_from_parts, iso_date, number
 from daybook.operators.counting import distinct_counts, side_by_side
 from daybook.operators.frames import literal_frame, stack
+from daybook.operators.latest import latest_per_key
 from daybook.plans.definitions.customers import live_rows, real_rows
 from daybook.plans.definitions.meetings import COMPLETED
-from daybook.plans.ingest.ads import named_social_records, running_search_days
-from daybook.sources.json_feeds import AD_ANALYTICS, AD_CAMPAIGNS, AD_REPORT, read_pulls
+from daybook.plans.ingest.ads import (
+    listed_campaigns,
+    named_social_records,
+    running_search_days,
+    social_figures,
+)
+from daybook.plans.ingest.pulls import stored_pulls
+from daybook.sources.json_feeds import AD_ANALYTICS, AD_CAMPAIGNS, AD_REPORT
 from daybook.sources.landing import deliveries
 from daybook.sources.warehouse import Warehouse
 
@@ -52,7 +59,7 @@ def campaign_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
 def campaign_cost_per_customer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each paid campaign's daily spend against the installs and registrations attributed to it.
 
-    Spend stays in its network's currency and includes every pull that reported the day.
+    Spend stays in its network's currency. Of each account, only the last pull with the day counts.
     """
     warehouse, by = Warehouse(spark, data_dir), ["campaign", "report_date"]
 
@@ -63,10 +70,21 @@ def campaign_cost_per_customer(spark: SparkSession, data_dir: str) -> DataFrame:
     installs = attributed(warehouse.read("app_installs"), "install_date", "device_id", "installs")
     customers = real_rows(warehouse.read("customer_master"))
     registrations = attributed(customers, "registration_date", "customer_id", "registrations")
+    files, of_account = deliveries(spark, data_dir), ["network", *by, "account_id"]
+    social = named_social_records(
+        stored_pulls(files, AD_ANALYTICS), stored_pulls(files, AD_CAMPAIGNS)
+    )
+    exact, excess = amount_parts(F.col("cost"))
+    pulled = (
+        reported_costs(running_search_days(stored_pulls(files, AD_REPORT)), social)
+        .where(F.col("campaign").isNotNull())
+        .groupBy(*of_account, "file_date")
+        .agg(F.sum(exact).alias("exact"), F.sum(excess).alias("excess"))
+    )
     return (
-        reported_costs(deliveries(spark, data_dir))
+        latest_per_key(pulled, of_account, ["file_date"])
         .groupBy("network", *by)
-        .agg(F.sum("cost").cast("double").alias("spend"))
+        .agg((F.sum("exact") + F.sum("excess")).alias("spend"))
         .join(installs, by, "left")
         .join(registrations, by, "left")
         .fillna(0, subset=["installs", "registrations"])
@@ -85,42 +103,58 @@ def campaign_cost_per_customer(spark: SparkSession, data_dir: str) -> DataFrame:
 def settled_ad_spend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each campaign's daily spend as last reported, and how far the network restated it.
 
-    Pulls overlap, so a day is reported several times. This is the figure to book.
+    Pulls overlap, so a day is reported several times. This is the figure to book. A campaign's day
+    counts once in a pull, with its greatest cost. A social campaign has the name from the last
+    readable list that has it, or none.
     """
-    key = ["network", "account_id", "campaign", "report_date"]
-    first, last = F.min_by("cost", "file_date"), F.max_by("cost", "file_date")
+    files, campaign = deliveries(spark, data_dir), ["account_id", "campaign_id"]
+    lists = listed_campaigns(stored_pulls(files, AD_CAMPAIGNS)).where("campaign.name IS NOT NULL")
+    names = latest_per_key(lists, campaign, ["file_date", "campaign.name"]).drop("file_date")
+    social = social_figures(stored_pulls(files, AD_ANALYTICS)).join(names, campaign, "left")
+
+    key = ["network", *campaign, "report_date"]
+    record = F.struct("file_date", number(F.col("cost")).alias("amount"), "campaign", "cost")
+    (exact, excess), (first_exact, first_excess) = (
+        amount_parts(F.col(f"{pull}.cost")) for pull in ("last", "first")
+    )
     return (
-        reported_costs(deliveries(spark, data_dir))
+        reported_costs(running_search_days(stored_pulls(files, AD_REPORT)), social)
+        .where(F.col("campaign_id").isNotNull())
         .groupBy(*key, "file_date")
-        .agg(F.sum("cost").cast(MONEY).alias("cost"))
+        .agg(F.max(record).alias("record"))
         .groupBy(*key)
         .agg(
-            last.cast("double").alias("spend"),
-            (last - first).cast("double").alias("restated_by"),
+            F.min("record").alias("first"),
+            F.max("record").alias("last"),
             F.count("*").alias("pulls"),
-            F.max("file_date").alias("last_pulled_on"),
+        )
+        .select(
+            *key,
+            "last.campaign",
+            (exact + excess).alias("spend"),
+            ((exact - first_exact) + (excess - first_excess)).alias("restated_by"),
+            "pulls",
+            F.col("last.file_date").alias("last_pulled_on"),
         )
     )
 
 
-def reported_costs(files: DataFrame) -> DataFrame:
-    """Every ``cost`` that a daily pull of either ad network gives for a named campaign and day."""
-    search = running_search_days(read_pulls(files, AD_REPORT)).select(
+def reported_costs(search_days: DataFrame, social_records: DataFrame) -> DataFrame:
+    """Every numeric ``cost``, as it was written, that either ad network gives for a real day."""
+    search = search_days.select(
         F.lit("search").alias("network"),
-        "account_id",
-        "file_date",
+        *("account_id", "file_date"),
+        F.col("metadata.campaignId").alias("campaign_id"),
         F.col("metadata.campaignName").alias("campaign"),
         iso_date(F.col("day.date")).alias("report_date"),
-        number(F.col("day.localSpend.amount"), MONEY).alias("cost"),
+        F.col("day.localSpend.amount").alias("cost"),
     )
-    social = named_social_records(
-        read_pulls(files, AD_ANALYTICS), read_pulls(files, AD_CAMPAIGNS)
-    ).select(
+    social = social_records.select(
         F.lit("social").alias("network"),
-        "account_id",
-        "file_date",
+        *("account_id", "file_date", "campaign_id"),
         F.col("campaign.name").alias("campaign"),
         date_from_parts(F.col("figures.dateRange.start")).alias("report_date"),
-        number(F.col("figures.costInLocalCurrency"), MONEY).alias("cost"),
+        F.col("figures.costInLocalCurrency").alias("cost"),
     )
-    return search.unionByName(social).dropna()
+    usable = F.col("report_date").isNotNull() & number(F.col("cost")).isNotNull()
+    return search.unionByName(social).where(usable)

@@ -12,15 +12,20 @@ last_pulls AS (
 records AS (
     SELECT account_id, feed, file_date, unnest(json_extract(items, '$[*]')) AS r FROM last_pulls
 ),
+names AS (
+    SELECT account_id, r ->> '$.id' AS campaign_id,
+        last(r ->> '$.name' ORDER BY file_date, r ->> '$.name') AS campaign
+    FROM records WHERE feed = 'ad_campaigns' AND (r ->> '$.name') IS NOT NULL
+    GROUP BY 1, 2
+),
 social AS (
-    SELECT a.account_id, a.file_date, a.r AS figures, c.r AS campaign,
+    SELECT account_id, file_date, r AS figures,
+        nullif(regexp_extract(r ->> '$.pivotValues[0]', '[0-9]+'), '') AS campaign_id,
         try(make_date(
-            (a.r ->> '$.dateRange.start.year')::INT, (a.r ->> '$.dateRange.start.month')::INT,
-            (a.r ->> '$.dateRange.start.day')::INT
+            (r ->> '$.dateRange.start.year')::INT, (r ->> '$.dateRange.start.month')::INT,
+            (r ->> '$.dateRange.start.day')::INT
         )) AS report_date
-    FROM records a JOIN records c USING (account_id, file_date)
-    WHERE a.feed = 'ad_analytics' AND c.feed = 'ad_campaigns'
-      AND (c.r ->> '$.id') = nullif(regexp_extract(a.r ->> '$.pivotValues[0]', '[0-9]+'), '')
+    FROM records WHERE feed = 'ad_analytics'
 ),
 search_days AS (
     SELECT account_id, file_date, r, unnest(json_extract(r, '$.granularity[*]')) AS entry
@@ -29,21 +34,25 @@ search_days AS (
 ),
 reported AS (
     SELECT 'search' AS network, account_id, file_date,
-        r ->> '$.metadata.campaignName' AS campaign,
+        r ->> '$.metadata.campaignId' AS campaign_id, r ->> '$.metadata.campaignName' AS campaign,
         try_strptime(entry ->> '$.date', '%Y-%m-%d')::DATE AS report_date,
-        TRY_CAST(entry ->> '$.localSpend.amount' AS DECIMAL(28, 15)) AS cost
+        TRY_CAST(entry ->> '$.localSpend.amount' AS DECIMAL(36, 15)) AS cost
     FROM search_days
     UNION ALL
-    SELECT 'social', account_id, file_date, campaign ->> '$.name', report_date,
-        TRY_CAST(figures ->> '$.costInLocalCurrency' AS DECIMAL(28, 15))
-    FROM social
+    SELECT 'social', account_id, file_date, campaign_id, campaign, report_date,
+        TRY_CAST(figures ->> '$.costInLocalCurrency' AS DECIMAL(36, 15))
+    FROM social LEFT JOIN names USING (account_id, campaign_id)
 ),
-costs AS (
+per_pull AS (
     SELECT * FROM reported
-    WHERE campaign IS NOT NULL AND report_date IS NOT NULL AND cost IS NOT NULL
-),
-per_pull AS (SELECT * EXCLUDE (cost), sum(cost) AS pulled FROM costs GROUP BY ALL)
-SELECT network, account_id, campaign, report_date, last(pulled ORDER BY file_date)::DOUBLE AS spend,
-    (last(pulled ORDER BY file_date) - first(pulled ORDER BY file_date))::DOUBLE AS restated_by,
+    WHERE campaign_id IS NOT NULL AND report_date IS NOT NULL AND cost IS NOT NULL
+    QUALIFY row_number() OVER (
+        PARTITION BY network, account_id, campaign_id, report_date, file_date
+        ORDER BY cost DESC, campaign DESC NULLS LAST
+    ) = 1
+)
+SELECT network, account_id, campaign_id, report_date, last(campaign ORDER BY file_date) AS campaign,
+    last(cost ORDER BY file_date)::DOUBLE AS spend,
+    (last(cost ORDER BY file_date) - first(cost ORDER BY file_date))::DOUBLE AS restated_by,
     count(*) AS pulls, max(file_date) AS last_pulled_on
-FROM per_pull GROUP BY network, account_id, campaign, report_date
+FROM per_pull GROUP BY network, account_id, campaign_id, report_date

@@ -6,7 +6,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from daybook.functions.parsing import MONEY, date_from_parts, first_digits, number, whole_number
+from daybook.functions.parsing import MONEY, date_from_parts, first_digits, integral_number, number
 from daybook.functions.ratios import two_decimal_quotient
 from daybook.plans.ingest.pulls import readable_pulls
 from daybook.runs import job_run
@@ -35,7 +35,8 @@ def social_campaign_ingest(
             readable_pulls(run, files, AD_CAMPAIGNS) as campaigns,
         ):
             rows = social_metrics(named_social_records(analytics, campaigns))
-            table.put_by_date(rows, "file_date", landing_dates or ())
+            rows = rows.sortWithinPartitions("file_date", "report_date")
+            table.put_partitions(rows, "file_date", landing_dates or ())
         return table.read()
 
 
@@ -57,28 +58,44 @@ def search_ads_ingest(
         table = run.table("search_ads")
         with readable_pulls(run, files, AD_REPORT) as reports:
             rows = search_metrics(running_search_days(reports))
-            table.put_by_date(rows, "file_date", landing_dates or ())
+            table.put_partitions(rows, "file_date", landing_dates or ())
         return table.read()
 
 
 def named_social_records(analytics: DataFrame, campaigns: DataFrame) -> DataFrame:
     """Each record of ``figures`` with its ``campaign`` from the same account's list of that day."""
+    key = ["account_id", "file_date", "campaign_id"]
+    return social_figures(analytics).join(listed_campaigns(campaigns), key)
+
+
+def social_figures(analytics: DataFrame) -> DataFrame:
+    """Each record of ``figures`` in the daily pulls, with its ``campaign_id``."""
     figures = daily_records(analytics).withColumnRenamed("record", "figures")
+    return figures.withColumn("campaign_id", first_digits(F.get("figures.pivotValues", 0)))
+
+
+def listed_campaigns(campaigns: DataFrame) -> DataFrame:
+    """Each ``campaign`` in the daily lists, with its ``campaign_id``."""
     listed = daily_records(campaigns).withColumnRenamed("record", "campaign")
-    return figures.withColumn("campaign_id", first_digits(F.get("figures.pivotValues", 0))).join(
-        listed.withColumn("campaign_id", F.col("campaign.id")),
-        ["account_id", "file_date", "campaign_id"],
-    )
+    return listed.withColumn("campaign_id", F.col("campaign.id"))
 
 
 def social_metrics(records: DataFrame) -> DataFrame:
     """The typed columns and the cost ratios of named social records."""
     impressions, clicks, cost = F.col("impressions"), F.col("clicks"), F.col("cost")
+
+    def ratio(exact: Column, rough: Column, count: Column) -> Column:
+        # An amount too large for exact arithmetic has no hundredths left to get wrong.
+        return F.coalesce(
+            two_decimal_quotient(exact, count), F.bround(F.try_divide(rough, count), 2)
+        )
+
     typed = records.withColumns(
         {
-            "impressions": whole_number(F.col("figures.impressions")),
-            "clicks": whole_number(F.col("figures.clicks")),
+            "impressions": integral_number(F.col("figures.impressions")),
+            "clicks": integral_number(F.col("figures.clicks")),
             "cost": number(F.col("figures.costInLocalCurrency"), MONEY),
+            "total_cost": number(F.col("figures.costInLocalCurrency")),
         }
     )
     return typed.select(
@@ -93,12 +110,12 @@ def social_metrics(records: DataFrame) -> DataFrame:
         first_digits(F.get("figures.pivotValues", 1)).alias("company_id"),
         impressions,
         clicks,
-        whole_number(F.col("figures.companyPageClicks")).alias("company_page_clicks"),
-        number(F.col("figures.costInLocalCurrency")).alias("total_cost"),
+        integral_number(F.col("figures.companyPageClicks")).alias("company_page_clicks"),
+        "total_cost",
         number(F.col("figures.conversionValueInLocalCurrency")).alias("conversion_value"),
-        two_decimal_quotient(clicks.try_cast(MONEY) * 100, impressions).alias("ctr"),
-        two_decimal_quotient(cost, clicks).alias("cpc"),
-        two_decimal_quotient(cost * 1000, impressions).alias("cpm"),
+        ratio(clicks.try_cast(MONEY) * 100, clicks * 100.0, impressions).alias("ctr"),
+        ratio(cost, F.col("total_cost"), clicks).alias("cpc"),
+        ratio(cost * 1000, F.col("total_cost") * 1000, impressions).alias("cpm"),
     )
 
 
@@ -120,7 +137,7 @@ def search_metrics(days: DataFrame) -> DataFrame:
         return F.coalesce(path, F.lit("N/A"))
 
     def count(name: str) -> Column:
-        return F.zeroifnull(whole_number(F.col(f"figures.{name}")))
+        return F.zeroifnull(integral_number(F.col(f"figures.{name}")))
 
     def measure(path: str) -> Column:
         return F.zeroifnull(number(F.col(f"figures.{path}")))

@@ -6,7 +6,7 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from daybook.functions.parsing import from_epoch_millis, whole_number
+from daybook.functions.parsing import from_epoch_millis, integral_number
 from daybook.operators.frames import stack
 from daybook.operators.high_water import past_the_mark
 from daybook.operators.joins import lookup_join
@@ -169,7 +169,9 @@ def ranked_groups(breakdowns: DataFrame, dimension: str, captions: DataFrame) ->
     groups = breakdowns.withColumn("entry", F.explode(f"breakdown.{array}")).select(
         "account_id",
         F.col(f"entry.{code}").alias("code"),
-        whole_number(F.col("entry.followerCounts.organicFollowerCount")).alias("total_followers"),
+        integral_number(
+            F.col("entry.followerCounts.organicFollowerCount")
+        ).alias("total_followers"),
     )
     # A page's groups all come from one file, which bounds the window.
     largest_first = Window.partitionBy("account_id").orderBy(
@@ -211,10 +213,10 @@ def _reported_days(pulls: DataFrame) -> DataFrame:
     """Each ``record`` that ``ends_at`` a time within its pull's look-back."""
     return (
         pulls.withColumn("record", F.explode("records"))
-        .withColumn("ends_at", from_epoch_millis(whole_number(F.col("record.timeRange.end"))))
+        .withColumn("ends_at", from_epoch_millis(integral_number(F.col("record.timeRange.end"))))
         .where(F.col("ends_at") >= F.col("file_updated") - F.lit(LOOK_BACK))
     )
 
 
 def _count(text: Column) -> Column:
-    return F.zeroifnull(whole_number(text))
+    return F.zeroifnull(integral_number(text))

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from daybook.runs import Run
-from daybook.session import cached
+from daybook.session import cached, materialised
 from daybook.sources.json_feeds import OK, JsonFeed, read_pulls
 
 
@@ -25,3 +25,11 @@ def readable_pulls(run: Run, files: DataFrame, feed: JsonFeed) -> Iterator[DataF
         if count := pulls.where(~is_ok).count():
             run.alert("unreadable files", feed=feed.name, files=count)
         yield pulls.where(is_ok)
+
+
+def stored_pulls(files: DataFrame, feed: JsonFeed) -> DataFrame:
+    """The feed's readable files, parsed once into the shared folder."""
+    pulls = read_pulls(files, feed).select(
+        "account_id", "file_date", "file_id", "verdict", "records"
+    )
+    return materialised(pulls, feed.name).where(F.col("verdict") == OK)

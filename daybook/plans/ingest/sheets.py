@@ -39,7 +39,8 @@ def post_sheet_ingest(
         posts, manifest = run.table("posts"), run.table("post_sheet_manifest", MANIFEST_SCHEMA)
         seen = manifest.read()
 
-        due = not_in_manifest(sheet_of_the_day(sheets), seen)
+        unseen = not_in_manifest(sheet_of_the_day(sheets), seen)
+        due = sheets.join(unseen, ["filename", "file_id"], "left_semi")
         rows = sheet_rows(due, keep=["account_id", "file_date"])
         # Named after the manifest's length, a retry replaces a load that was never recorded.
         posts.put(f"after-{len(manifest.loads())}-listings", _filled(rows))
@@ -50,9 +51,9 @@ def post_sheet_ingest(
 
 
 def sheet_of_the_day(sheets: DataFrame) -> DataFrame:
-    """Of an account's sheets of one day, the last delivery of the first file by name."""
-    needed = sheets.select("account_id", "file_date", "filename", "file_id", "feed", "body")
-    return first_per_key(needed, ["account_id", "file_date"], ["filename", -F.col("file_id")])
+    """Of an account's sheets of one day, the listing of the first file by name, as last sent."""
+    entries = sheets.select("account_id", "file_date", "filename", "file_id")
+    return first_per_key(entries, ["account_id", "file_date"], ["filename", -F.col("file_id")])
 
 
 def sheet_rows(sheets: DataFrame, keep: Sequence[str]) -> DataFrame:

@@ -10,7 +10,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from daybook.functions.json_text import json_object
-from daybook.operators.latest import latest_per_key
 
 OK = "ok"
 
@@ -144,10 +143,12 @@ def read_pulls(files: DataFrame, feed: JsonFeed) -> DataFrame:
 
 
 def daily_records(pulls: DataFrame) -> DataFrame:
-    """Each ``record`` of every account's last readable pull of each day."""
-    last_readable = latest_per_key(
-        pulls.select("account_id", "file_date", "file_id", "records"),
-        key=["account_id", "file_date"],
-        order=[F.when(F.col("records").isNotNull(), F.col("file_id"))],
-    )
-    return last_readable.select("account_id", "file_date", F.explode("records").alias("record"))
+    """Each ``record`` of every account's last pull of each day.
+
+    ``pulls`` are the readable ones, cached or stored. The last are chosen on their ids alone, so
+    the records are never sorted to find them.
+    """
+    day = ["account_id", "file_date"]
+    last = pulls.groupBy(*day).agg(F.max("file_id").alias("file_id"))
+    chosen = pulls.join(last, [*day, "file_id"], "left_semi")
+    return chosen.select(*day, F.explode("records").alias("record"))

@@ -1,5 +1,6 @@
 """Analyses on hand-made rows whose answers can be worked out by eye."""
 
+import json
 from datetime import date
 from decimal import Decimal
 
@@ -10,6 +11,7 @@ from daybook.plans.analytics.meetings import asking_rate_history
 from daybook.plans.analytics.members import member_extract
 from daybook.plans.analytics.payments import refund_reconciliation, renewals_due
 from daybook.plans.analytics.versions import active_users_by_version, device_upgrades
+from daybook.plans.ingest.ads import social_campaign_ingest
 from daybook.plans.quality.master import account_groups
 from daybook.plans.reports.adoption import adoption_report_daily
 from daybook.runs import read_table
@@ -118,7 +120,7 @@ def test_retention_ignores_devices_too_young_to_tell(spark, tables):
     assert rows_of(cohorts) == [(date(2024, 12, 2), 3, 100.0, 50.0, None)]
 
 
-def test_settled_spend_takes_the_last_pull_where_the_cost_report_adds_them(spark, tables):
+def test_spend_is_that_of_the_last_pull(spark, tables):
     tables.add(
         "landed_files",
         landed(1, "ad_report", search_report(spend="10.00"), "2024-12-15 03:00:00"),
@@ -126,7 +128,36 @@ def test_settled_spend_takes_the_last_pull_where_the_cost_report_adds_them(spark
     )
     settled = settled_ad_spend(spark, tables.path)
     assert rows_of(settled, "spend", "restated_by", "pulls") == [(12.5, 2.5, 2)]
-    assert rows_of(campaign_cost_per_customer(spark, tables.path), "spend") == [(22.5,)]
+    assert rows_of(campaign_cost_per_customer(spark, tables.path), "spend") == [(12.5,)]
+
+
+def social_pull(file_id, day, *costs):
+    start = {"year": 2024, "month": 12, "day": 14}
+    record = {"pivotValues": ["urn:net:campaign:7"], "dateRange": {"start": start}, "clicks": 4}
+    elements = [{**record, "costInLocalCurrency": cost} for cost in costs]
+    return landed(file_id, "ad_analytics", json.dumps({"elements": elements}), f"{day} 03:00:00")
+
+
+CAMPAIGN_LIST = landed(0, "ad_campaigns", '{"elements": [{"id": 7, "name": "spring"}]}')
+
+
+def test_settled_spend_survives_a_repeated_record_and_a_failed_campaign_list(spark, tables):
+    tables.add(
+        "landed_files",
+        CAMPAIGN_LIST,
+        social_pull(1, "2024-12-15", "10"),
+        social_pull(2, "2024-12-16", "15", "15"),
+        landed(3, "ad_campaigns", "", "2024-12-16 03:00:00"),
+    )
+    settled = settled_ad_spend(spark, tables.path)
+    assert rows_of(settled, "campaign", "spend", "restated_by") == [("spring", 15.0, 5.0)]
+
+
+def test_no_cost_is_too_large(spark, tables):
+    tables.add("landed_files", CAMPAIGN_LIST, social_pull(1, "2024-12-15", "10000000000000", "0.5"))
+    assert rows_of(campaign_cost_per_customer(spark, tables.path), "spend") == [(1e13 + 0.5,)]
+    assert rows_of(settled_ad_spend(spark, tables.path), "spend") == [(1e13,)]
+    assert rows_of(social_campaign_ingest(spark, tables.path), "cpc") == [(0.12,), (2.5e12,)]
 
 
 def test_a_stopped_extract_leaves_the_previous_register(spark, tables, output):
