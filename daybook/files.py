@@ -1,6 +1,7 @@
 """Small files and folder listings, on any file system that Spark itself can reach."""
 
 import uuid
+from collections.abc import Iterator
 
 from pyspark.sql import SparkSession
 
@@ -42,6 +43,21 @@ class Folder:
         """The number of entries in a subfolder, without bringing the listing into Python."""
         return len(self._fs.listStatus(self._entry(subfolder))) if self.exists(subfolder) else 0
 
+    def walk(self) -> Iterator[tuple[str, int, int]]:
+        """Every file below the folder, one by one: its relative name, size and epoch millis."""
+        prefix = self.qualified_path() + "/"
+        files = self._fs.listFiles(self._entry(""), True)
+        while files.hasNext():
+            file = files.next()
+            name = file.getPath().toString().removeprefix(prefix)
+            yield name, file.getLen(), file.getModificationTime()
+
+    def copy(self, name: str, target: "Folder", new_name: str) -> None:
+        """Copy a file into another folder, which may be on another file system."""
+        copy_file = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").copy
+        source = self._fs, self._entry(name)
+        copy_file(*source, target._fs, target._entry(new_name), False, self._fs.getConf())
+
     def read_text(self, name: str) -> str:
         """The content of a small UTF-8 file."""
         stream = self._fs.open(self._entry(name))
@@ -59,7 +75,11 @@ class Folder:
             stream.close()
 
     def publish_text(self, name: str, text: str) -> None:
-        """Make a new file appear whole or not at all. An existing one is never replaced."""
+        """Make a new file appear whole or not at all. An existing one is never replaced.
+
+        An object store checks and renames in two steps, so there it cannot tell two writers apart
+        that come at the same moment.
+        """
         draft, target = f".draft-{uuid.uuid4().hex}", self._entry(name)
         self.write_text(draft, text)
         self._fs.mkdirs(target.getParent())

@@ -1,8 +1,8 @@
 """Strict reading of JSON text.
 
 Spark's JSON functions stop after the first value and ignore whatever follows it. To insist on
-one complete value, the text is parsed as the first item of an array whose second item is a
-marker: the marker lands in second place only if nothing stands between the two.
+one complete value, the text is parsed as the first item of an array that ends with a
+marker: the marker is the second and last item only if nothing stands between the two.
 """
 
 from pyspark.sql import Column
@@ -28,7 +28,8 @@ def json_object(text: Column, schema: str) -> Column:
     """
 
     def first_if_alone(items: Column) -> Column:
-        alone = F.try_variant_get(items, "$[1]", "string") == _END_MARKER
+        marked = F.try_variant_get(items, "$[1]", "string") == _END_MARKER
+        alone = marked & F.try_variant_get(items, "$[2]", "variant").isNull()
         return F.when(alone, F.try_variant_get(items, "$[0]", "variant"))
 
     # Passing the parsed array as a lambda argument keeps Spark from parsing once per use.
@@ -58,4 +59,4 @@ def _with_end_marker(text: Column) -> Column:
 
 def _is_one_object(text: Column, options: dict[str, str]) -> Column:
     items = F.from_json(_with_end_marker(text), "array<string>", options)
-    return F.get(items, 1).eqNullSafe(_END_MARKER)
+    return F.slice(items, 2, 2).eqNullSafe(F.lit([_END_MARKER]))

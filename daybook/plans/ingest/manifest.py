@@ -37,7 +37,7 @@ def unseen_files(
     begins with the files from before ``manifest_start``. No file's content is read.
     """
     with job_run(spark, "unseen_files", output_dir) as run:
-        files = deliveries(spark, data_dir, landing_dir)
+        files = deliveries(spark, data_dir, landing_dir, bodies=False)
         manifest = run.table("landing_manifest", MANIFEST_SCHEMA)
         if not manifest.exists():
             earlier = files.where(F.col("file_updated") < timestamp_literal(manifest_start))

@@ -8,9 +8,12 @@ from pyspark.sql import functions as F
 
 from daybook.runs import job_run
 from daybook.session import cached
+from daybook.sinks.partitions import replace_partitions
 from daybook.sources.json_feeds import JSON_FEEDS, OK, JsonFeed, verdict
 from daybook.sources.landing import deliveries
 
+_DELIVERY = ["feed", "filename", "digest"]
+
 
 def landed_file_validation(
     spark: SparkSession,
@@ -22,17 +25,23 @@ def landed_file_validation(
 ) -> DataFrame:
     """Give every JSON file a verdict and a record count, and spot files delivered twice.
 
-    The verdicts replace the table ``file_verdicts``. Files that are not ok replace the table
-    ``quarantine``, with their bodies.
+    Each landing date, by default all, replaces its own part of three tables: ``file_verdicts``,
+    which is returned, ``quarantine`` with the bodies of the files that are not ok, and
+    ``file_digests``, by which a later run recognises a file that comes again.
     """
     with job_run(spark, "landed_file_validation", output_dir) as run:
+
+        def store(name: str, rows: DataFrame) -> DataFrame:
+            table = run.table(name)
+            replace_partitions(table, rows, F.col("file_date"), landing_dates or ())
+            return table.read().drop("file_date")
+
         files = deliveries(spark, data_dir, landing_dir, landing_dates)
-        verdicts = run.table("file_verdicts")
+        is_ok = F.col("verdict") == OK
         with cached(check_files(files)) as checked:
-            rejected = checked.where(F.col("verdict") != OK).drop("records", "digest")
-            run.table("quarantine").replace(rejected)
-            verdicts.replace(mark_redeliveries(checked))
-        return verdicts.read()
+            store("quarantine", checked.where(~is_ok).drop("records", "digest"))
+            good = checked.where(is_ok).select("file_date", "file_id", *_DELIVERY)
+            return store("file_verdicts", mark_redeliveries(checked, store("file_digests", good)))
 
 
 def check_files(files: DataFrame) -> DataFrame:
@@ -59,6 +68,7 @@ def check_files(files: DataFrame) -> DataFrame:
             "feed",
             "filename",
             "file_updated",
+            "file_date",
             verdict(body, document, records).alias("verdict"),
             records,
             F.when(records.isNotNull(), F.sha2(body, 256)).alias("digest"),
@@ -67,16 +77,10 @@ def check_files(files: DataFrame) -> DataFrame:
     )
 
 
-def mark_redeliveries(checked: DataFrame) -> DataFrame:
-    """Flag each good file that repeats an earlier one of the same feed, name and body."""
-    is_ok = F.col("verdict") == OK
-    originals = (
-        checked.where(is_ok)
-        .groupBy("feed", "filename", "digest")
-        .agg(F.min("file_id").alias("file_id"))
-        .select("filename", "file_id", F.lit(True).alias("is_original"))
-    )
-    redelivery = is_ok & F.col("is_original").isNull()
-    return checked.join(originals, ["filename", "file_id"], "left").select(
-        "file_id", "feed", "verdict", "records", redelivery.alias("redelivery")
+def mark_redeliveries(checked: DataFrame, digests: DataFrame) -> DataFrame:
+    """Flag each good file that repeats an earlier one among the digests in feed, name and body."""
+    originals = digests.groupBy(*_DELIVERY).agg(F.min("file_id").alias("original"))
+    redelivery = F.coalesce(F.col("original") < F.col("file_id"), F.lit(False))
+    return checked.join(originals, _DELIVERY, "left").select(
+        "file_date", "file_id", "feed", "verdict", "records", redelivery.alias("redelivery")
     )

@@ -19,6 +19,7 @@ from daybook.plans.ingest.pages import (
 from daybook.plans.ingest.sheets import post_sheet_ingest
 from daybook.plans.ingest.validation import landed_file_validation
 from daybook.runs import read_table
+from daybook.sources import landing
 from daybook.sources.csv_feeds import CsvFeed
 from daybook.sources.json_feeds import FOLLOWER_DIMENSIONS
 from daybook.sources.landing import landing_folder
@@ -224,10 +225,52 @@ def test_json_feeds_load_and_validate_from_a_folder(spark, drop_file):
     assert rows_of(verdicts, "verdict") == [("empty",), ("ok",), ("ok",)]
 
 
-def test_a_file_of_zero_bytes_is_not_seen_in_a_folder(spark, drop_file):
-    drop_file("followers/7/nothing.json", "")
-    files = landing_folder(spark, drop_file("followers/7/pull.json", "{}"), "any")
-    assert rows_of(files, "filename") == [("followers/7/pull.json",)]
+def test_empty_files_and_hidden_names_are_seen_in_a_folder(spark, drop_file, monkeypatch):
+    monkeypatch.setattr(landing, "ENTRIES_PER_PAGE", 2)
+    bodies = {"ok.json": "[]", "_retry.json": "[1]", ".old/a b.json": "[1,2]"}
+    for name, elements in bodies.items():
+        drop_file(f"followers/7/{name}", f'{{"elements":{elements}}}')
+    folder = drop_file("followers/7/zero.json", "")
+    verdicts = landed_file_validation(spark, "unused", landing_dir=folder)
+    assert rows_of(verdicts, "verdict", "records") == [
+        ("empty", None), *(("ok", n) for n in range(3))
+    ]
+    unseen = unseen_files(spark, "unused", landing_dir=folder, manifest_start=datetime(2000, 1, 1))
+    assert rows_of(unseen, "filename") == sorted(
+        (f"followers/7/{n}",) for n in [*bodies, "zero.json"]
+    )
+
+
+def test_validating_day_by_day_equals_one_full_run(spark, tables, tmp_path):
+    days = [date(2024, 12, day) for day in (14, 15)]
+    bodies = [(day, body) for day in days for body in ('{"elements":[]}', "")]
+    files = [
+        landed(n, "followers", body, f"{day} 03:00:00", filename="f")
+        for n, (day, body) in enumerate(bodies)
+    ]
+    tables.add("landed_files", *files)
+    whole, daily = str(tmp_path / "whole"), str(tmp_path / "daily")
+    landed_file_validation(spark, tables.path, output_dir=whole)
+    for day in [*days, days[0]]:
+        verdicts = landed_file_validation(spark, tables.path, landing_dates=[day], output_dir=daily)
+    assert rows_of(verdicts.where("redelivery"), "file_id") == [(2,)]
+    for table, size in (("file_verdicts", 4), ("quarantine", 2)):
+        stored = rows_of(read_table(spark, daily, table))
+        assert stored == rows_of(read_table(spark, whole, table)) and len(stored) == size
+
+
+def test_text_after_the_object_is_malformed_whatever_it_says(spark, tables):
+    tables.add("landed_files", landed(1, "followers", '{"elements":[]},"daybook:end-of-document"'))
+    assert rows_of(landed_file_validation(spark, tables.path), "verdict") == [("malformed",)]
+
+
+def test_whole_figures_load_in_any_notation(spark, tables):
+    figures = '"impressions": 1e3, "installs": "7.0", "taps": 2.5'
+    tables.add(
+        "landed_files", landed(1, "ad_report", search_report().replace('"impressions": 5', figures))
+    )
+    table = search_ads_ingest(spark, tables.path)
+    assert rows_of(table, "impressions", "installs", "clicks") == [(1000, 7, 0)]
 
 
 def test_bad_files_go_to_quarantine_with_their_bodies(spark, tables, output):
