@@ -21,7 +21,9 @@ from daybook.session import in_parallel
 from daybook.sinks.relational import DEFAULT_BATCH_ROWS, store_type, table_definition
 from daybook.sinks.stores import open_store
 from daybook.sources.catalog import open_source, whole_table
-from daybook.sources.jdbc import Database, sql_identifier
+from daybook.sources.csv_feeds import EXPORT_HEADERS, LandedExports
+from daybook.sources.jdbc import Database, JdbcSource, sql_identifier
+from daybook.sources.landing import deliveries
 
 NIGHTLY_TABLES = (
     "calendar_bookings",
@@ -69,17 +71,22 @@ def replicate_allowlisted(
     data_dir: str,
     *,
     allow_list: Sequence[str] = INSURANCE_TABLES,
+    headers: Mapping[str, str] = EXPORT_HEADERS,
     source: Database | None = None,
     target: Database | None = None,
     output_dir: str | None = None,
 ) -> DataFrame:
     """Copy the allowed tables that the source's catalog has, with underscores for spaces in names.
 
-    Returns an audit of the copies, with distinct values per column; an allowed table that is
-    missing has one row with ``loaded`` false.
+    The catalog is that of the ``source`` database or else the feeds that have landed, whose CSV
+    header lines ``headers`` adds to or corrects. Returns an audit of the copies, with distinct
+    values per column; an allowed table that is missing has one row with ``loaded`` false.
     """
     with job_run(spark, "replicate_allowlisted", output_dir) as run:
-        origin = open_source(spark, data_dir, source)
+        if source:
+            origin = JdbcSource(spark, source)
+        else:
+            origin = LandedExports(deliveries(spark, data_dir), {**EXPORT_HEADERS, **headers})
         store = open_store(spark, run.tables_dir, target)
         catalog = origin.table_names()
 

@@ -5,7 +5,7 @@ from typing import Protocol
 from pyspark.sql import DataFrame, SparkSession
 
 from daybook.operators.time_range import without_date_partitions
-from daybook.sources.csv_feeds import TABLE_EXPORTS, LandedExports
+from daybook.sources.csv_feeds import EXPORT_HEADERS, LandedExports
 from daybook.sources.jdbc import Database, JdbcSource
 from daybook.sources.warehouse import Warehouse
 
@@ -13,9 +13,6 @@ from daybook.sources.warehouse import Warehouse
 class Source(Protocol):
     """Anything that tables can be copied from."""
 
-    def table_names(self) -> list[str]:
-        """The tables that exist right now."""
-
     def read(self, name: str) -> DataFrame:
         """One table; raises if it cannot be read."""
 
@@ -26,17 +23,11 @@ class FolderSource:
     def __init__(self, spark: SparkSession, data_dir: str):
         self._warehouse = Warehouse(spark, data_dir)
 
-    def table_names(self) -> list[str]:
-        """The Parquet tables and the exports that have landed."""
-        names = self._warehouse.table_names()
-        return names + self._exports().table_names() if "landed_files" in names else names
-
     def read(self, name: str) -> DataFrame:
         """One table or export."""
-        return self._exports().read(name) if name in TABLE_EXPORTS else self._warehouse.read(name)
-
-    def _exports(self) -> LandedExports:
-        return LandedExports(self._warehouse.read("landed_files"))
+        if name in EXPORT_HEADERS:
+            return LandedExports(self._warehouse.read("landed_files")).read(name)
+        return self._warehouse.read(name)
 
 
 def open_source(spark: SparkSession, data_dir: str, database: Database | None) -> Source:

@@ -1,7 +1,7 @@
 """Landed CSV files: sheets uploaded by hand and table exports that arrive in shards."""
 
 import csv
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -65,23 +65,25 @@ POLICY_EVALUATION = CsvFeed(
 )
 TERM_PLANS = CsvFeed("term_plans", "Plan Id,Plan Name,Max Entry Age")
 
-TABLE_EXPORTS = {feed.name: feed for feed in (SCORE_MASTER, POLICY_EVALUATION, TERM_PLANS)}
+EXPORT_HEADERS = {feed.name: feed.header for feed in (SCORE_MASTER, POLICY_EVALUATION, TERM_PLANS)}
 
 
 class LandedExports:
-    """The tables that other systems export to the landing bucket, as a source to copy from."""
+    """The feeds of the landing bucket, as a source of the tables whose ``headers`` are known."""
 
-    def __init__(self, files: DataFrame):
+    def __init__(self, files: DataFrame, headers: Mapping[str, str] = EXPORT_HEADERS):
         self._files = files
+        self._headers = headers
 
     def table_names(self) -> list[str]:
-        """The documented exports of which some file has landed. Bodies are not read."""
-        feeds = self._files.select("feed").where(F.col("feed").isin(*TABLE_EXPORTS)).distinct()
-        return sorted(row.feed for row in feeds.collect())
+        """The feeds of which some file has landed. Bodies are not read."""
+        return sorted(row.feed for row in self._files.select("feed").distinct().collect())
 
     def read(self, name: str) -> DataFrame:
         """The rows of all the export's shards."""
-        feed = TABLE_EXPORTS[name]
+        if name not in self._headers:
+            raise LookupError(f"No header is documented for {name}.")
+        feed = CsvFeed(name, self._headers[name])
         if self._files.where((F.col("feed") == name) & feed.has_header()).isEmpty():
             raise FileNotFoundError(f"No file of {name} has the documented header.")
         return feed.rows(self._files)

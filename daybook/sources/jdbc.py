@@ -1,5 +1,6 @@
 """A relational database as a source, read over many connections at once."""
 
+import logging
 import os
 from collections.abc import Mapping
 from dataclasses import dataclass, field
@@ -57,6 +58,7 @@ class JdbcSource:
 
     def _split_options(self, name: str, table: str) -> dict[str, object]:
         if name not in self.database.split_by:
+            logging.getLogger("daybook").warning("%s has no split_by, so one task reads it.", name)
             return {}
         column = sql_identifier(self.database.split_by[name])
         bounds = f"SELECT MIN({column}) AS low, MAX({column}) AS high FROM {table}"
