@@ -1,5 +1,7 @@
 """Numeric order of app versions. As text, 2.10.0 sorts below 2.5.2; as a release it is later."""
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -15,3 +17,21 @@ def version_rank(version: Column) -> Column:
         F.split_part(version, F.lit("."), F.lit(part)).try_cast("bigint") for part in (1, 2, 3)
     )
     return F.when(version.rlike(_WELL_FORMED), (major * _BASE + minor) * _BASE + patch)
+
+
+@dataclass(frozen=True)
+class VersionOrder:
+    """Compares a row's ``app_version`` as text, or ``numeric``: then malformed ones never fit."""
+
+    numeric: bool
+
+    def at_least(self, version: str) -> Column:
+        """Whether the row is on this version or a higher one."""
+        return self._key(F.col("app_version")) >= self._key(F.lit(version))
+
+    def at_most(self, version: str) -> Column:
+        """Whether the row is on this version or a lower one."""
+        return self._key(F.col("app_version")) <= self._key(F.lit(version))
+
+    def _key(self, version: Column) -> Column:
+        return version_rank(version) if self.numeric else version

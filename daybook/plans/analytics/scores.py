@@ -8,6 +8,7 @@ from daybook.functions.periods import ALL_TIME, Period
 from daybook.operators.counting import side_by_side
 from daybook.operators.joins import lookup_join
 from daybook.plans.definitions.customers import cleaned_mobile, live_customer_rows
+from daybook.session import materialised
 from daybook.sources.csv_feeds import SCORE_MASTER
 from daybook.sources.warehouse import Warehouse
 
@@ -24,12 +25,15 @@ def score_matches(warehouse: Warehouse, period: Period = ALL_TIME) -> DataFrame:
 
     Pairs are counted as products of per-number counts and never listed.
     """
-    rows_per_mobile = _customer_mobiles(warehouse).groupBy("mobile").agg(F.count("*").alias("rows"))
+    daily_lines, customers = _daily_lines(warehouse), _customer_mobiles(warehouse)
+    if period != ALL_TIME:
+        # A few days have few numbers, and only the customers with those need to be counted.
+        daily_lines = materialised(daily_lines.where(period.holds_date("score_date")), "scores")
+        customers = lookup_join(customers, daily_lines.select("mobile"), "mobile", "left_semi")
+    rows_per_mobile = customers.groupBy("mobile").agg(F.count("*").alias("rows"))
     lines, rows = F.col("lines"), F.coalesce("rows", F.lit(0))
     return (
-        _daily_lines(warehouse)
-        .where(period.holds_date("score_date"))
-        .join(rows_per_mobile, "mobile", "left")
+        daily_lines.join(rows_per_mobile, "mobile", "left")
         .groupBy("score_date")
         .agg(
             F.sum(lines).alias("score_lines"),

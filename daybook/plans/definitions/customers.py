@@ -66,7 +66,5 @@ def tagged_devices(master: DataFrame) -> DataFrame:
 
 def tagged_device_sharing(master: DataFrame) -> DataFrame:
     """The tagged devices, and whether each is ``shared_with_real`` accounts."""
-    per_device = with_device(master).groupBy("device_id").agg(
-        F.bool_or(~is_real()).alias("tagged"), F.bool_or(is_real()).alias("shared_with_real")
-    )
-    return per_device.where("tagged").drop("tagged")
+    on_tagged = lookup_join(with_device(master), tagged_devices(master), "device_id", "left_semi")
+    return on_tagged.groupBy("device_id").agg(F.bool_or(is_real()).alias("shared_with_real"))

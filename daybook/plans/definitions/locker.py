@@ -4,15 +4,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from daybook.functions.text import contains_ignoring_case
-from daybook.operators.joins import lookup_join
 from daybook.plans.definitions.customers import with_device
 from daybook.sources.warehouse import Warehouse
 
 
 def locker_events(warehouse: Warehouse) -> DataFrame:
     """The events of known devices whose name is on the locker's list."""
-    names = warehouse.lookup("locker_event", "event_name")
-    return lookup_join(with_device(warehouse.read("app_events")), names, "event_name", "left_semi")
+    return with_device(warehouse.read("app_events")).where(is_locker_event(warehouse))
+
+
+def is_locker_event(warehouse: Warehouse) -> Column:
+    """Whether an event's name is on the locker's list."""
+    return F.col("event_name").isin(warehouse.codes("locker_event"))
 
 
 def upload_kinds(total_name: str) -> dict[str, Column]:

@@ -3,15 +3,17 @@
 import re
 from collections.abc import Sequence
 from datetime import date
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daybook.defaults import RUN_DATE
 from daybook.functions.periods import Period, last_days, whole_month, yesterday
 from daybook.functions.ratios import whole_percent
+from daybook.functions.versions import VersionOrder
 from daybook.operators.counting import distinct_counts, row_counts
-from daybook.operators.frames import stack
+from daybook.operators.frames import empty_frame, stack
 from daybook.operators.joins import lookup_join
 from daybook.plans.analytics.funnel import install_counts, uninstall_counts
 from daybook.plans.analytics.versions import active_users
@@ -29,6 +31,9 @@ NEWEST_VERSION = "2.5.2"
 EARLIER_VERSIONS = ("2.4.1", "2.5.0", "2.5.1")
 BASELINE_VERSION = "2.5.0"
 
+_FRESH = ("fresh", "fresh_added")
+_UPGRADES = ("upgraded", "upgraded_added", "upgraded_so_far")
+
 _ADOPTION_TEXT = """\
 {days}
 {rule}
@@ -68,12 +73,17 @@ def adoption_report_daily(
     newest_version: str = NEWEST_VERSION,
     earlier_versions: Sequence[str] = EARLIER_VERSIONS,
     baseline_version: str = BASELINE_VERSION,
+    numeric_versions: bool = False,
     output_dir: str | None = None,
 ) -> DataFrame:
-    """Report yesterday's funnel, the users per app version and the newest version's growth."""
+    """Report yesterday's funnel, the users per app version and the newest version's growth.
+
+    Versions compare as text, or with ``numeric_versions`` as releases, so that 2.10.0 follows
+    2.5.2.
+    """
     with job_run(spark, "adoption_report_daily", output_dir) as run:
         day = yesterday(run_date)
-        versions = _Versions(newest_version, earlier_versions, baseline_version)
+        versions = _Versions(newest_version, earlier_versions, baseline_version, numeric_versions)
         return _adoption_report(run, Warehouse(spark, data_dir), run_date, day, day, versions)
 
 
@@ -85,18 +95,19 @@ def adoption_report_three_day(
     newest_version: str = NEWEST_VERSION,
     earlier_versions: Sequence[str] = EARLIER_VERSIONS,
     baseline_version: str = BASELINE_VERSION,
+    numeric_versions: bool = False,
     count_run_date: bool = True,
     output_dir: str | None = None,
 ) -> DataFrame:
     """Report adoption over the last three days, for the Monday after a weekend.
 
     With ``count_run_date``, ``same_day`` and the upgrades in ``added`` also include what has
-    happened since those days ended.
+    happened since those days ended. ``numeric_versions`` is as in the daily report.
     """
     with job_run(spark, "adoption_report_three_day", output_dir) as run:
         days = last_days(run_date, 3)
         so_far = Period(days.first) if count_run_date else days
-        versions = _Versions(newest_version, earlier_versions, baseline_version)
+        versions = _Versions(newest_version, earlier_versions, baseline_version, numeric_versions)
         return _adoption_report(run, Warehouse(spark, data_dir), run_date, days, so_far, versions)
 
 
@@ -150,7 +161,8 @@ def monthly_install_report(
 class _Versions:
     """The versions that a report shows, and their columns, such as ``users_252``."""
 
-    def __init__(self, newest: str, earlier: Sequence[str], baseline: str):
+    def __init__(self, newest: str, earlier: Sequence[str], baseline: str, numeric: bool):
+        self.order = VersionOrder(numeric)
         self.newest = newest
         self.earlier = [version for version in earlier if version != newest]
         self.baseline = baseline
@@ -171,20 +183,32 @@ def _adoption_report(
     versions: _Versions,
 ) -> DataFrame:
     user_columns = [*versions.columns.values(), versions.baseline_column]
+    steps = _funnel_steps(days, so_far)
+
+    def reached(*names: str) -> DataFrame:
+        customers = real_rows(warehouse.read("customer_master"))
+        return distinct_counts(customers, "customer_id", {name: steps[name] for name in names})
+
+    def growth(uninstalls: DataFrame) -> DataFrame:
+        return _growth(warehouse, uninstalls, versions, days, so_far)
+
+    def upgrades() -> DataFrame:
+        return growth(empty_frame(run.spark, "device_id string")).select(*_UPGRADES)
+
     metrics = {
         "installs bigint, ios bigint, android bigint": lambda: install_counts(
             warehouse.read("app_installs"), warehouse.read("customer_master"), days
         ),
-        "registrations bigint, same_day bigint, scores bigint, agreements bigint": lambda: (
-            _funnel_steps(warehouse.read("customer_master"), days, so_far)
-        ),
+        _counts(*steps): partial(reached, *steps),
         "uninstalls bigint": lambda: uninstall_counts(
             warehouse.read("app_uninstalls"), warehouse.read("customer_master"), days
         ),
-        ", ".join(f"{name} bigint" for name in user_columns): lambda: (
-            _version_users(active_users(warehouse), versions)
-        ),
-        _GROWTH_SCHEMA: lambda: _growth(warehouse, versions.newest, days, so_far),
+        _counts(*user_columns): lambda: _version_users(active_users(warehouse), versions),
+        _counts(*_FRESH, *_UPGRADES): lambda: growth(warehouse.read("app_uninstalls")),
+    }
+    fallbacks = {
+        _counts(*steps): {_counts(name): partial(reached, name) for name in steps},
+        _counts(*_FRESH, *_UPGRADES): {_counts(*_UPGRADES): upgrades},
     }
 
     def finish(row: DataFrame) -> DataFrame:
@@ -199,50 +223,49 @@ def _adoption_report(
             (F.col("fresh_added") + F.col("upgraded_so_far")).alias("added"),
         )
 
-    figures = store_what_works(run, run_date, metrics, finish)
+    figures = store_what_works(run, run_date, metrics, finish, fallbacks)
     run.write_report(run_date, _adoption_text(figures.first().asDict(), days, versions))
     return figures
 
 
-def _funnel_steps(master: DataFrame, days: Period, so_far: Period) -> DataFrame:
-    steps = {
+def _counts(*names: str) -> str:
+    return ", ".join(f"{name} bigint" for name in names)
+
+
+def _funnel_steps(days: Period, so_far: Period) -> dict[str, Column]:
+    return {
         "registrations": days.holds_date("registration_date"),
         "same_day": so_far.holds_date("registration_date") & so_far.holds_date("install_date"),
         "scores": days.holds_time("score_completed_at"),
         "agreements": days.holds_date("agreement_signed_date"),
     }
-    return distinct_counts(real_rows(master), "customer_id", steps)
 
 
 def _version_users(active: DataFrame, versions: _Versions) -> DataFrame:
     version = F.col("app_version")
     conditions = {column: version == name for name, column in versions.columns.items()}
-    conditions[versions.baseline_column] = version >= versions.baseline
+    conditions[versions.baseline_column] = versions.order.at_least(versions.baseline)
     return distinct_counts(active, "customer_id", conditions)
 
 
-_GROWTH_SCHEMA = (
-    "fresh bigint, fresh_added bigint, upgraded bigint, upgraded_added bigint, "
-    "upgraded_so_far bigint"
-)
-
-
-def _growth(warehouse: Warehouse, newest: str, days: Period, so_far: Period) -> DataFrame:
+def _growth(
+    warehouse: Warehouse, uninstalls: DataFrame, versions: _Versions, days: Period, so_far: Period
+) -> DataFrame:
     """Customers who began on the newest version, and devices that came to it from a lesser one.
 
-    Versions compare as text. Events and uninstalls are reduced to one row per device together,
-    so the largest table is scanned and shuffled once.
+    Events and uninstalls are reduced to one row per device together, so the largest table is
+    scanned and shuffled once.
     """
-    version = F.col("app_version")
-    events = warehouse.read("app_events").where(version <= newest)
+    version, newest = F.col("app_version"), versions.newest
+    events = warehouse.read("app_events").where(versions.order.at_most(newest))
     signals = [
         events.select(
             "device_id",
-            (version < newest).alias("was_on_lesser"),
+            (version != newest).alias("was_on_lesser"),
             F.when(version == newest, F.col("event_time")).alias("on_newest_at"),
             F.lit(False).alias("uninstalled"),
         ),
-        warehouse.read("app_uninstalls").select("device_id", F.lit(True).alias("uninstalled")),
+        uninstalls.select("device_id", F.lit(True).alias("uninstalled")),
     ]
     devices = (
         with_device(stack(signals))

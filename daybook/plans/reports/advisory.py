@@ -75,9 +75,11 @@ def meeting_target_report(
     """Report progress towards the month's meeting targets and the daily rate still needed.
 
     With ``count_future_meetings``, a meeting marked as held counts even if it is dated on or
-    after the run date.
+    after the run date. A year without ``holidays`` raises an alert, as the list is likely stale.
     """
     with job_run(spark, "meeting_target_report", output_dir) as run:
+        if all(day.year != run_date.year for day in holidays):
+            run.alert("no holidays are listed for the year", year=run_date.year)
         period = Period(month_start(run_date)) if count_future_meetings else month_to_date(run_date)
         kinds = {name: TARGETED_MEETINGS[name] for name in targets}
         held = {name: k.was_held() & period.holds_date(k.date_column) for name, k in kinds.items()}

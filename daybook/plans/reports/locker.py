@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from daybook.defaults import RUN_DATE
 from daybook.functions.ratios import whole_percent
+from daybook.functions.text import any_of
+from daybook.functions.versions import VersionOrder
 from daybook.operators.counting import row_counts, sum_or_zero
 from daybook.operators.joins import lookup_join
 from daybook.plans.analytics.versions import active_users
@@ -40,12 +42,14 @@ def document_locker_report(
     *,
     run_date: date = RUN_DATE,
     eligible_versions: Sequence[str] = LOCKER_VERSIONS,
+    numeric_versions: bool = False,
     output_dir: str | None = None,
 ) -> DataFrame:
     """Report who could use the locker, who unlocked it by booking a meeting, and who used it.
 
     ``total_users`` adds up the active users of each listed version. Any version that is at least
-    the lowest listed one, as text, makes a customer eligible. The figures cover all time.
+    the lowest listed one, as text or with ``numeric_versions`` as a release, makes a customer
+    eligible. The figures cover all time.
     """
     with job_run(spark, "document_locker_report", output_dir) as run:
         warehouse = Warehouse(spark, data_dir)
@@ -53,7 +57,10 @@ def document_locker_report(
 
         @cache
         def eligible() -> DataFrame:
-            return materialised(_eligible_customers(warehouse, eligible_versions), "eligible")
+            order = VersionOrder(numeric_versions)
+            return materialised(
+                _eligible_customers(warehouse, eligible_versions, order), "eligible"
+            )
 
         def users() -> DataFrame:
             return eligible().agg(sum_or_zero("total_users"), sum_or_zero("activated"))
@@ -87,13 +94,15 @@ def document_locker_report(
         return figures
 
 
-def _eligible_customers(warehouse: Warehouse, versions: Sequence[str]) -> DataFrame:
+def _eligible_customers(
+    warehouse: Warehouse, versions: Sequence[str], order: VersionOrder
+) -> DataFrame:
     """What each eligible customer adds to ``total_users`` (versions) and ``activated`` (dates)."""
     version = F.col("app_version")
     on_listed = sum(F.bool_or(version == name).cast("bigint") for name in dict.fromkeys(versions))
     customers = (
         active_users(warehouse)
-        .where(version >= min(versions))
+        .where(any_of(map(order.at_least, versions)))
         .groupBy("customer_id")
         .agg(on_listed.alias("total_users"))
     )

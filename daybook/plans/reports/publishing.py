@@ -1,13 +1,16 @@
 """Computing a report's figures in one Spark plan, storing them and turning them into text."""
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from datetime import date
 from string import Formatter
 
 from pyspark.sql import DataFrame
 
 from daybook.operators.frames import empty_frame, one_row
-from daybook.runs import Run
+from daybook.runs import Run, describe
+from daybook.session import materialised
+
+Metrics = Mapping[str, Callable[[], DataFrame]]
 
 RULE = "-" * 30
 MISSING = "NA"
@@ -23,29 +26,40 @@ def store_figures(run: Run, run_date: date, figures: DataFrame) -> DataFrame:
 def store_what_works(
     run: Run,
     run_date: date,
-    metrics: Mapping[str, Callable[[], DataFrame]],
+    metrics: Metrics,
     finish: Callable[[DataFrame], DataFrame],
+    fallbacks: Mapping[str, Metrics] | None = None,
+    by: str | None = None,
 ) -> DataFrame:
     """Store a one-row report in which a metric that fails is null and raises an alert.
 
     ``metrics`` maps the columns of each part, as a schema, to a function that plans it, and
     ``finish`` derives the report from their combined row. All parts run as one plan, which shares
-    their common work. Only if that fails is each run alone, to find the ones to leave out.
+    their common work. Only if that fails is each run alone, to find the ones to leave out. Where a
+    part that fails has ``fallbacks``, those smaller parts are tried in its place. With ``by``, a
+    text column of every part, the report has a row for each of its values.
     """
-    blank = empty_frame(run.spark, ", ".join(metrics))
+    keys = [by] if by else []
+    blank = empty_frame(run.spark, ", ".join([*(f"{key} string" for key in keys), *metrics]))
 
     def store(parts: Iterable[DataFrame]) -> DataFrame:
-        return store_figures(run, run_date, finish(one_row([blank, *parts])))
+        return store_figures(run, run_date, finish(one_row([blank, *parts], keys)))
+
+    def computed_alone(parts: Metrics, alert: bool = True) -> Iterator[DataFrame]:
+        for schema, plan in parts.items():
+            names = ", ".join(column.split()[0] for column in schema.split(","))
+            part = run.attempt(names, lambda: materialised(plan(), "metric"), alert=alert)
+            if part is None:
+                # The alert for the whole part already names its smaller parts' metrics.
+                yield from computed_alone((fallbacks or {}).get(schema, {}), alert=False)
+            else:
+                yield part
 
-    planned = {}
-    for schema, plan in metrics.items():
-        names = ", ".join(column.split()[0] for column in schema.split(","))
-        if (part := run.attempt(names, plan)) is not None:
-            planned[names] = part
     try:
-        return store(planned.values())
-    except Exception:
-        return store([part for names, part in planned.items() if run.attempt(names, part.collect)])
+        return store(plan() for plan in metrics.values())
+    except Exception as error:
+        run.record("computing the metrics one by one", error=describe(error))
+    return store(computed_alone(metrics))
 
 
 def render(template: str, **values: object) -> str:

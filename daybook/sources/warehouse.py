@@ -38,6 +38,10 @@ class Warehouse:
         entries = self.read("lookups").where(F.col("list_name") == list_name)
         return entries.select(F.col("code").alias(code_as), "caption", "sort_order")
 
+    def codes(self, list_name: str) -> list[str]:
+        """A configuration list's codes, for a filter that Spark can push into a scan."""
+        return sorted(entry.code for entry in self.lookup(list_name).select("code").collect())
+
     def stream(self, name: str, files_per_batch: int) -> DataFrame:
         """A table as a stream of its files, with its declared schema."""
         entry = name + _SUFFIX

@@ -6,14 +6,18 @@ import pytest
 
 from daybook.defaults import RUN_DATE
 from daybook.functions.periods import yesterday
-from daybook.plans.analytics.campaigns import reported_costs
+from daybook.operators.joins import KeySizes
 from daybook.plans.analytics.funnel import install_counts
+from daybook.plans.analytics.members import member_register
 from daybook.plans.analytics.scores import score_matches
 from daybook.plans.analytics.versions import device_upgrades, first_version_cohorts
+from daybook.plans.definitions.locker import locker_events
 from daybook.plans.ingest.manifest import current_listing
+from daybook.plans.ingest.pulls import stored_pulls
+from daybook.session import settings_of
+from daybook.sources.json_feeds import AD_REPORT, daily_records, read_pulls
 from daybook.sources.landing import deliveries
 from daybook.sources.warehouse import Warehouse
-from daybook.session import settings_of
 from tests.support import physical_plan
 
 
@@ -32,12 +36,35 @@ def test_the_day_and_the_columns_reach_the_scan(spark, data_dir):
     assert "ReadSchema: struct<device_id:string,internal_test_tagging:string>" in plan
 
 
+def test_the_locker_s_event_names_reach_the_scan(spark, data_dir):
+    plan = physical_plan(locker_events(Warehouse(spark, data_dir)))
+    assert re.search(r"PushedFilters: \[[^\]]*In\(event_name", plan)
+
+
+def test_a_day_s_last_pull_is_chosen_without_its_records(spark, data_dir):
+    plan = physical_plan(daily_records(stored_pulls(deliveries(spark, data_dir), AD_REPORT)))
+    assert "max(file_id" in plan and not re.search("Aggregate.*records", plan)
+
+
+def test_the_member_register_probes_each_key_once(spark, data_dir, no_broadcast, monkeypatch):
+    probe, probed = KeySizes._probe, []
+
+    def noting(sizes, key):
+        if key not in sizes._probed:
+            probed.append((*sizes._rows.inputFiles(), key))
+        return probe(sizes, key)
+
+    monkeypatch.setattr(KeySizes, "_probe", noting)
+    member_register(Warehouse(spark, data_dir))
+    assert len(probed) == len(set(probed)) > 2
+
+
 def test_a_listing_reads_no_bodies(spark, data_dir):
     assert "body" not in physical_plan(current_listing(deliveries(spark, data_dir)))
 
 
 def test_each_feed_is_parsed_once(spark, data_dir):
-    assert physical_plan(reported_costs(deliveries(spark, data_dir))).count("parseJson") == 3
+    assert physical_plan(read_pulls(deliveries(spark, data_dir), AD_REPORT)).count("parseJson") == 1
     assert physical_plan(score_matches(Warehouse(spark, data_dir))).count("from_csv") == 1
 
 

@@ -21,7 +21,7 @@ from daybook.plans.reports.publishing import RULE
 from daybook.plans.reports.website import website_funnel_report, website_variant_report
 from daybook.runs import read_journal, read_table
 from tests.rows import customer, event, form, install, payment
-from tests.support import only_row, recorded, report_text, rows_of
+from tests.support import only_row, recorded, report_text, rows_of, spoil
 
 DAY = "2024-12-15"
 
@@ -226,3 +226,30 @@ def test_a_sql_parameter_is_only_a_value(spark, tables):
         spark, tables.path, statement=statement, parameters=parameters
     )
     assert rows_of(result) == [("d1",)]
+
+
+def test_upgrades_survive_the_loss_of_the_uninstalls(spark, tables, output):
+    tables.add("customer_master", customer("c1", "d1", app_version="2.5.2"))
+    tables.add("app_events", event("d1", "2.5.1"), event("d1", "2.5.2"))
+    spoil(f"{tables.path}/app_uninstalls.parquet")
+    report = adoption_report_daily(spark, tables.path, output_dir=output)
+    assert rows_of(report, "upgraded", "upgraded_added", "fresh") == [(1, 1, None)]
+    assert len(recorded(output, "computing the metrics one by one")) == 1
+
+
+@pytest.mark.parametrize("numeric, expected", [(False, 0), (True, 1)])
+def test_only_in_numeric_order_is_2_10_0_the_higher_version(spark, tables, numeric, expected):
+    user = customer("c1", "d1", app_version="2.10.0", discovery_booking_date=DAY)
+    tables.add("customer_master", user)
+    tables.add("app_events", event("d1", "2.5.2"), event("d1", "2.10.0"))
+    report = adoption_report_daily(
+        spark, tables.path, newest_version="2.10.0", numeric_versions=numeric
+    )
+    assert rows_of(report, "upgraded", "users_from_250") == [(expected, expected)]
+    locker = document_locker_report(spark, tables.path, numeric_versions=numeric)
+    assert rows_of(locker, "activated") == [(expected,)]
+
+
+def test_a_year_without_holidays_raises_an_alert(spark, tables, output):
+    meeting_target_report(spark, tables.path, run_date=date(2025, 1, 2), output_dir=output)
+    assert recorded(output, "no holidays are listed for the year") == [{"year": 2025}]
