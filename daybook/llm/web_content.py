@@ -3,16 +3,19 @@
 import html
 import re
 import zlib
+from contextlib import suppress
 
 _HEAD_END = re.compile(rb"\r?\n\r?\n")
 _STATUS = re.compile(r"HTTP/[0-9.]+ +([0-9]{3})")
-_CHUNK = re.compile(rb"(?:\r?\n)?([0-9A-Fa-f]{1,15})[^\n]*\n")
+_CHUNK = re.compile(rb"(?:\r?\n)?([0-9A-Fa-f]{1,15})[ \t]*(?:;[^\n]*)?\r?\n")
 _CHARSET = re.compile(r"""charset\s*=\s*["']?([\w-]+)""", re.I)
 # The HTML standard has a page declare its character set within so many bytes.
 _DECLARATION_BYTES = 1024
 
 _ATTRIBUTES = r"""(?:[^<>"']++|"[^"<]*+"|'[^'<]*+'|["'])*+"""
-_UNSEEN = re.compile(r"<(?:!--.*?(?:-->|\Z)|(script|style|template)\b.*?(?:</\1\s*>|\Z))", re.I | re.S)
+_UNSEEN = re.compile(
+    r"<(?:!--.*?(?:-->|\Z)|(script|style|template)\b.*?(?:</\1\s*>|\Z))", re.I | re.S
+)
 _TITLE = re.compile(r"<title\b[^<>]*+>([^<]*)", re.I)
 _ANCHOR = re.compile(rf"<a\s({_ATTRIBUTES})>([^<]*)", re.I)
 _HREF = re.compile(r"""(?<![\w-])href\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S+))""", re.I)
@@ -71,7 +74,9 @@ def page_content(markup: str) -> tuple[str | None, list[tuple[str, str]], str]:
     """A page's title, its links as target and caption, and its visible text, a line per block."""
     markup = _UNSEEN.sub("", markup)
     title = _TITLE.search(markup)
-    targets = ((_HREF.search(attributes), caption) for attributes, caption in _ANCHOR.findall(markup))
+    targets = (
+        (_HREF.search(attributes), caption) for attributes, caption in _ANCHOR.findall(markup)
+    )
     links = [(_plain(href[href.lastindex]), _plain(caption)) for href, caption in targets if href]
     pieces = _TAG.split(markup.replace("\n", " "))
     pieces[1::2] = ["\n" if name.lower() in _BLOCKS else "" for name in pieces[1::2]]
@@ -80,4 +85,7 @@ def page_content(markup: str) -> tuple[str | None, list[tuple[str, str]], str]:
 
 
 def _plain(text: str) -> str:
-    return " ".join(html.unescape(text).split())
+    # A character reference of thousands of digits is refused, and stays as it was written.
+    with suppress(ValueError):
+        text = html.unescape(text)
+    return " ".join(text.split())

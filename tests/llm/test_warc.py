@@ -117,9 +117,13 @@ def test_codings_and_character_sets_are_undone(spark):
     codings = "Transfer-Encoding: chunked", "Content-Encoding: gzip"
     block = http(chunks, "content-type: Text/Plain; charset=ISO-8859-1", *codings)
     assert derived(spark, record(block))[1][0][1].decode() == "Grüße"
-    assert unchunked(b"<p>already joined") == b"<p>already joined"
+    assert unchunked(b"already\njoined") == b"already\njoined"
     assert decoded(b'<meta charset="latin-1">\xe9', "text/html").endswith("é")
-    assert decoded("é".encode(), "charset=unheard-of") == decoded("é".encode(), "charset=hex") == "é"
+    assert {decoded("é".encode(), f"charset={name}") for name in ("unheard-of", "hex")} == {"é"}
+
+
+def test_impossible_character_references_do_no_harm():
+    assert page_content("&#x110000;<p>&#" + "9" * 5000)[2] == "\ufffd\n&#" + "9" * 5000
 
 
 def test_odd_responses(spark):
