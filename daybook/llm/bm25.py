@@ -4,9 +4,9 @@ A text's score is its BM25 score for the query as a share of its score for itsel
 suits all lengths. Posting lists are cut into blocks by text number, and each piece knows its
 greatest weight. For a whole batch of queries, sums of these maxima rule out nearly all blocks at
 once, and WAND cursors walk only the blocks that stay live. No text above the threshold is lost. See
-Ding and Suel, "Faster top-k document retrieval using block-max indexes", SIGIR 2011, and Dimopoulos,
-Nepomnyachiy and Suel, "A candidate filtering mechanism for fast top-k query processing on modern
-CPUs", SIGIR 2013.
+Ding and Suel, "Faster top-k document retrieval using block-max indexes", SIGIR 2011, and
+Dimopoulos, Nepomnyachiy and Suel, "A candidate filtering mechanism for fast top-k query processing
+on modern CPUs", SIGIR 2013.
 """
 
 from collections.abc import Iterator
@@ -86,7 +86,8 @@ class Bm25Index:
         bound = np.bincount(visit, self._maximum[active])
 
         hopeful = np.flatnonzero(bound + self._passive_bound[block] >= bar)
-        owner, place = spread(self._passive_of[block[hopeful]], self._passive_of[block[hopeful] + 1])
+        proposed = block[hopeful]
+        owner, place = spread(self._passive_of[proposed], self._passive_of[proposed + 1])
         owner, passive = hopeful[owner], self._passive[place]
         wanted = query[owner] * self._term_count + self._term[passive]
         present = asked.take(np.searchsorted(asked, wanted), mode="clip") == wanted

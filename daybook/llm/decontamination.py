@@ -62,9 +62,10 @@ def find_leaks(
 ) -> DataFrame:
     """One row for each document and each item, of ``item_id``, ``question`` and ``answer``, in it.
 
-    Returns ``doc_id``, ``text_hash``, ``item_id``, the best ``bm25`` share, ``question_overlap`` and
-    ``answer_overlap``. Letter case and punctuation are ignored. The items are hashed into shards of
-    about ``shard_characters``, which bounds each broadcast index; every shard scans the corpus once.
+    Returns ``doc_id``, ``text_hash``, ``item_id``, the best ``bm25`` share, ``question_overlap``
+    and ``answer_overlap``. Letter case and punctuation are ignored. The items are hashed into
+    shards of about ``shard_characters``, which bounds each broadcast index; every shard scans the
+    corpus once.
 
     A null or empty text has no leaks. A null question or answer is empty: it has a null overlap,
     and the other part decides. Repeated items count once, and repeated documents each get their
@@ -110,7 +111,9 @@ def flag_contaminated(documents: DataFrame, leaks: DataFrame) -> DataFrame:
 
 def drop_contaminated(documents: DataFrame, leaks: DataFrame) -> DataFrame:
     """The documents, with all their columns, that have none of the ``leaks``."""
-    keys = materialised(leaks.select(F.struct("doc_id", "text_hash").alias("key")).distinct(), "leaks")
+    keys = materialised(
+        leaks.select(F.struct("doc_id", "text_hash").alias("key")).distinct(), "leaks"
+    )
     rows = documents.select(_key().alias("key"), F.struct("*").alias("row"))
     return rows.join(broadcast_if_few(keys), "key", "left_anti").select("row.*")
 
@@ -135,7 +138,9 @@ class _Benchmark:
         segments = -(-sizes // rules.segment_words)
         self._item_of, number = spread(np.zeros_like(segments), segments)
         start, size, count = (values[self._item_of] for values in (starts, sizes, segments))
-        segment, place = spread(start + number * size // count, start + (number + 1) * size // count)
+        segment, place = spread(
+            start + number * size // count, start + (number + 1) * size // count
+        )
         self._index = Bm25Index(segment, self._words.codes[place], rules.min_bm25)
 
     def leaks(self, batch: pa.RecordBatch) -> pa.RecordBatch:

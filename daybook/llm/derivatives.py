@@ -40,7 +40,9 @@ def derive_records(records: DataFrame) -> DataFrame:
     that is not text, or that cannot be decompressed, gets only metadata. A repeated response gives
     the same records again.
     """
-    responses = records.where(F.col("error").isNull() & (F.lower(header("WARC-Type")) == "response"))
+    responses = records.where(
+        F.col("error").isNull() & (F.lower(header("WARC-Type")) == "response")
+    )
     stated = responses.select(
         "head", "block", header("WARC-Block-Digest"), header("WARC-Payload-Digest")
     ).toDF("head", "block", "block_digest", "payload_digest")
@@ -71,7 +73,9 @@ def _metadata() -> Column:
     warc = F.struct("head", "block_digest_ok", "payload_digest_ok")
     http = F.struct("status", F.col("http_headers").alias("headers"))
     payload = F.struct(
-        "media_type", F.col("payload_length").alias("length"), F.col("payload_digest").alias("digest")
+        "media_type", F.col(
+            "payload_length"
+        ).alias("length"), F.col("payload_digest").alias("digest")
     )
     parts = {"warc": warc, "http": http, "payload": payload, "page": F.struct("title", "links")}
     return F.to_json(F.struct(*(part.alias(name) for name, part in parts.items())))

@@ -12,7 +12,7 @@ def in_fold(fold: int, folds: int) -> Column:
 
 
 def labelled_sample(documents: DataFrame, labels: DataFrame, per_label: int) -> DataFrame:
-    """``doc_id``, ``text`` and ``label`` of at most ``per_label`` ids with each of the labels 0 and 1.
+    """``doc_id``, ``text`` and ``label`` of at most ``per_label`` ids for each label, 0 and 1.
 
     ``labels`` has ``doc_id`` and ``label``. Other label values are ignored, and so is an id that is
     null, is labelled both ways or has no document. The ids are chosen by hash, so the choice does

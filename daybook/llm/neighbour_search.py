@@ -9,7 +9,7 @@ import math
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from daybook.llm.batches import flattened
@@ -98,7 +98,8 @@ def _score_block(requests: pa.Table, points: pa.Table) -> pa.Table:
     points = points.sort_by("node")
     nodes, vectors = points["node"].to_numpy(), unit_vectors(points["embedding"])
     lengths, wanted = flattened(requests["nodes"])
-    askers, asked = np.repeat(np.arange(len(requests)), lengths), unit_vectors(requests["embedding"])
+    askers = np.repeat(np.arange(len(requests)), lengths)
+    asked = unit_vectors(requests["embedding"])
     places = np.searchsorted(nodes, wanted).clip(max=len(nodes) - 1)
     scores = np.empty(len(wanted))
     step = math.ceil(_COMPONENTS_AT_ONCE / vectors.shape[1])
@@ -130,6 +131,6 @@ def _rows_of(best: DataFrame, graph: NeighbourGraph, k: int, exclude_self: bool)
     return nearest.select("query_id", "rank", "vec_id", "score")
 
 
-def _first(rows: DataFrame, limit: int, key: str, *order: object) -> DataFrame:
+def _first(rows: DataFrame, limit: int, key: str, *order: Column | str) -> DataFrame:
     rank = F.row_number().over(Window.partitionBy(key).orderBy(*order))
     return rows.withColumn("rank", rank).where(F.col("rank") <= limit)

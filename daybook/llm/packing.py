@@ -74,7 +74,7 @@ def pack(
 
 
 def sequences(pieces: DataFrame, placement: DataFrame) -> DataFrame:
-    """The training sequences: ``sequence_id``, ``length``, the joined ``ids`` and piece ``offsets``.
+    """Training sequences: ``sequence_id``, ``length``, the joined ``ids`` and piece ``offsets``.
 
     ``pieces`` come from ``token_pieces``; ``doc_id`` and ``piece`` must tell different ones apart.
     """

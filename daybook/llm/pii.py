@@ -1,10 +1,10 @@
 """Finding personal data by weak supervision.
 
 No span is labelled by hand. Regex, gazetteer and context labelers vote on every candidate in the
-corpus. Expectation-maximisation estimates from their agreement how reliable each one is, which turns
-the votes into soft labels, and a span classifier is trained on those. See Dawid and Skene, "Maximum
-likelihood estimation of observer error-rates using the EM algorithm", 1979, and Ratner et al.,
-"Data programming", NeurIPS 2016.
+corpus. Expectation-maximisation estimates from their agreement how reliable each one is, which
+turns the votes into soft labels, and a span classifier is trained on those. See Dawid and Skene,
+"Maximum likelihood estimation of observer error-rates using the EM algorithm", 1979, and Ratner et
+al., "Data programming", NeurIPS 2016.
 """
 
 import numpy as np
@@ -32,9 +32,9 @@ def find_personal_data(
 
     Valid e-mail addresses, IP addresses, card numbers and international phone numbers always count,
     and are marked ``certain``. The classifier adds every other candidate whose ``probability``
-    reaches ``threshold``; one that only resembles those four has a kind such as ``card_like``. Spans
-    are ordered by start and then by kind. Reliabilities come from the votes of the whole corpus,
-    and the classifier is fitted on about ``training_spans`` of its candidates at most.
+    reaches ``threshold``; one that only resembles those four has a kind such as ``card_like``.
+    Spans are ordered by start and then by kind. Reliabilities come from the votes of the whole
+    corpus, and the classifier is fitted on about ``training_spans`` of its candidates at most.
 
     A null or empty text has no spans, repeated rows and rows without an id each get their own
     result, and no documents give no rows.
@@ -74,7 +74,8 @@ def estimate_reliabilities(votes: np.ndarray, counts: np.ndarray) -> np.ndarray:
     for _ in range(_EM_STEPS):
         personal = soft_labels(votes, reliabilities)[:, None]
         right = counts @ ((votes == 1) * personal + (votes == -1) * (1 - personal))
-        reliabilities = ((right + PRIOR_RIGHT) / (counts @ (votes != 0) + PRIOR_VOTES)).clip(min=0.5)
+        cast = counts @ (votes != 0)
+        reliabilities = ((right + PRIOR_RIGHT) / (cast + PRIOR_VOTES)).clip(min=0.5)
     return reliabilities
 
 
@@ -84,7 +85,7 @@ def soft_labels(votes: np.ndarray, reliabilities: np.ndarray) -> np.ndarray:
 
 
 def _classified(voted: DataFrame, training_spans: int, store: Store) -> DataFrame:
-    """The candidates with the ``probability`` that a classifier trained on soft labels gives them."""
+    """The candidates with the ``probability`` from a classifier trained on soft labels."""
     # There are at most 3 ** labelers patterns of votes, however large the corpus is.
     cast = voted.where(F.exists("votes", lambda vote: vote != 0))
     patterns = sorted(cast.groupBy("votes").count().collect())
@@ -132,13 +133,17 @@ def _traits() -> Column:
         "previous": F.regexp_extract(F.lower("before"), last_word, 1),
         "following": F.regexp_extract(F.lower("after"), first_word, 1),
     }
-    return F.struct(*(F.concat_ws(" ", "kind", trait).alias(name) for name, trait in traits.items()))
+    return F.struct(
+        *(F.concat_ws(" ", "kind", trait).alias(name) for name, trait in traits.items())
+    )
 
 
 def _with_features(rows: DataFrame) -> DataFrame:
     inputs = {f"trait_{name}": F.col("traits")[name] for name in rows.select("traits.*").columns}
     inputs |= {name: F.col("votes")[number] for number, name in enumerate(labelers())}
-    hasher = FeatureHasher(inputCols=list(inputs), outputCol="features", numFeatures=HASHED_FEATURES)
+    hasher = FeatureHasher(
+        inputCols=list(inputs), outputCol="features", numFeatures=HASHED_FEATURES
+    )
     return hasher.transform(rows.withColumns(inputs))
 
 

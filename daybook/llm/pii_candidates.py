@@ -32,13 +32,16 @@ _PATTERNS = {
     ),
     "spelled_email": (
         r"[\[(]at[\])]",
-        re.compile(r"(?<![\w.-])[\w.-]++ ?[\[(]at[\])] ?[\w-]++(?:(?:\.| ?[\[(]dot[\])] ?)[\w-]++)+"),
+        re.compile(
+            r"(?<![\w.-])[\w.-]++ ?[\[(]at[\])] ?[\w-]++(?:(?:\.| ?[\[(]dot[\])] ?)[\w-]++)+"
+        ),
     ),
     "address": (r"\d \pL", re.compile(rf"(?<![\w.-])\d{{1,5}}(?: {_CAPITALISED}){{2,4}}\b")),
     "name": (
         r"\p{Lu}\p{Ll}+ \p{Lu}",
         re.compile(
-            rf"(?=[A-ZÀ-Þ])\b(?!(?:Dear|Hello|Mrs?|Ms|Dr) ){_CAPITALISED}(?: {_CAPITALISED}){{1,2}}\b"
+            r"(?=[A-ZÀ-Þ])\b(?!(?:Dear|Hello|Mrs?|Ms|Dr) )"
+            rf"{_CAPITALISED}(?: {_CAPITALISED}){{1,2}}\b"
         ),
     ),
 }
@@ -49,7 +52,8 @@ _CANDIDATE = pa.struct(
     [("start", pa.int32()), ("end", pa.int32())] + [(name, pa.string()) for name in _TEXT_FIELDS]
 )
 _CANDIDATES = (
-    "array<struct<start: int, end: int, kind: string, value: string, before: string, after: string>>"
+    "array<struct<start: int, end: int, "
+    "kind: string, value: string, before: string, after: string>>"
 )
 
 # The usual way of writing each kind.
@@ -122,27 +126,30 @@ def is_valid() -> Column:
 def labelers() -> dict[str, Column]:
     """Each labeler's vote on a candidate: 1 for personal data, -1 against, 0 for no opinion."""
     kind, value = F.col("kind"), F.col("value")
+    never = F.lit(False)
     usual = _matches(value, _LAYOUTS)
     known = _matches(value, _KNOWN_PARTS)
     cued = _matches(F.col("before"), {name: _shortly_before(cues) for name, cues in _CUES.items()})
     return {
         "regex_layout": _vote(usual, ~usual & kind.isin(*STRICT_KINDS, "national_id")),
         "regex_checksum": _vote((kind == "card") & _is_card_number(), kind == "card"),
-        "regex_monotony": _vote(None, value.rlike(r"^(\d)(?:\W?\1)++$|(?U)\b(\pL++) \2\b")),
+        "regex_monotony": _vote(never, value.rlike(r"^(\d)(?:\W?\1)++$|(?U)\b(\pL++) \2\b")),
         "gazetteer_known": _vote(known, ~known & ~cued & kind.isin("name", "address")),
-        "gazetteer_impersonal": _vote(None, _matches(value, _IMPERSONAL)),
+        "gazetteer_impersonal": _vote(never, _matches(value, _IMPERSONAL)),
         "context_cue": _vote(cued, kind == "birth_date"),
-        "context_counter_cue": _vote(None, F.col("before").rlike(_shortly_before(_COUNTER_CUES))),
+        "context_counter_cue": _vote(never, F.col("before").rlike(_shortly_before(_COUNTER_CUES))),
     }
 
 
-def _vote(in_favour: Column | None, against: Column) -> Column:
-    return F.when(F.lit(False) if in_favour is None else in_favour, 1).when(against, -1).otherwise(0)
+def _vote(in_favour: Column, against: Column) -> Column:
+    return F.when(in_favour, 1).when(against, -1).otherwise(0)
 
 
 def _matches(text: Column, patterns: Mapping[str, str]) -> Column:
     """Whether the text matches the pattern of the candidate's kind; false if the kind has none."""
-    tests = (F.when(F.col("kind") == kind, text.rlike(pattern)) for kind, pattern in patterns.items())
+    tests = (
+        F.when(F.col("kind") == kind, text.rlike(pattern)) for kind, pattern in patterns.items()
+    )
     return F.coalesce(*tests, F.lit(False))
 
 
@@ -178,12 +185,14 @@ def _candidates(text: str, kinds: list[str]) -> Iterator[tuple]:
             if kind in STRICT_KINDS or taken.find(1, start, end) < 0:
                 taken[start:end] = b"\x01" * (end - start)
                 before = text[max(start - CONTEXT_CHARACTERS, 0) : start]
-                yield start, end, kind, text[start:end], before, text[end : end + CONTEXT_CHARACTERS]
+                yield start, end, kind, text[start:end], before, text[
+                    end : end + CONTEXT_CHARACTERS
+                ]
 
 
 def _bounds(text: str, kind: str) -> Iterator[tuple[int, int]]:
-    pattern, position = _PATTERNS[kind][1], 0
+    pattern, at = _PATTERNS[kind][1], 0
     # An address may begin right where another ends, though that is inside a run of its characters.
-    while match := (kind == "email" and _EMAIL.match(text, position)) or pattern.search(text, position):
+    while match := (kind == "email" and _EMAIL.match(text, at)) or pattern.search(text, at):
         yield match.span()
-        position = match.end()
+        at = match.end()

@@ -70,7 +70,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For every document, whether it holds benchmark items, and the one that it holds most fully."""
+    """For every document, whether it holds benchmark items, and which one most fully."""
     warehouse = Warehouse(spark, data_dir)
     documents = warehouse.read("documents")
     return flag_contaminated(documents, find_leaks(documents, benchmark_items(warehouse)))
@@ -100,7 +100,8 @@ def pack_documents(documents: DataFrame, tokenizer_dir: str | None = None) -> Da
     """
     tokenizer = Path(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
     pieces = token_pieces(documents, str(tokenizer), capacity=SEQUENCE_TOKENS)
-    return pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), capacity=SEQUENCE_TOKENS)
+    summed = pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
+    return pack(summed, capacity=SEQUENCE_TOKENS)
 
 
 def labels_of(warehouse: Warehouse, name: str) -> DataFrame:
@@ -119,7 +120,9 @@ def benchmark_items(warehouse: Warehouse) -> DataFrame:
     )
 
 
-def _held_out_scores(warehouse: Warehouse, fit: Callable, label: str, held_out: Column) -> DataFrame:
+def _held_out_scores(
+    warehouse: Warehouse, fit: Callable, label: str, held_out: Column
+) -> DataFrame:
     documents = warehouse.read("documents")
     model = fit(documents, labels_of(warehouse, label).where(~held_out))
     scored = documents.select("doc_id", held_out.alias("held_out"), model.score().alias("score"))

@@ -76,7 +76,7 @@ def find_secrets(
 def redact_secrets(
     documents: DataFrame, rules: Sequence[SecretRule] = RULES, index: DataFrame | None = None
 ) -> DataFrame:
-    """The documents with a marker in place of each secret. Nothing else changes; null stays null."""
+    """The documents with a marker in place of each secret. All else stays, nulls included."""
     scanned = _scanned(documents, rules, index)
     has_secrets = F.size("spans") > 0
     text = F.when(has_secrets, redacted(F.col("text"), F.col("spans"))).otherwise(F.col("row.text"))

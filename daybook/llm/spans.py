@@ -1,7 +1,7 @@
 """Spans of a text as column expressions: finding, listing and redacting them.
 
-A span is a struct with at least ``kind``, ``start`` and ``end``. Positions count code points from 0,
-and the end is exclusive.
+A span is a struct with at least ``kind``, ``start`` and ``end``. Positions count code points from
+0, and the end is exclusive.
 """
 
 from collections.abc import Callable

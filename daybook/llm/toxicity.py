@@ -52,7 +52,7 @@ class ToxicityModel:
     factors: np.ndarray
 
     def score(self, text: Column | str = "text") -> Column:
-        """The probability that a whole text is toxic. A null text, or one without words, scores 0."""
+        """The probability that a whole text is toxic. Without words, or if null, it scores 0."""
         shared = broadcast(self)
         return map_column(whole_text(text), lambda texts: shared.value.scores(texts), "double")
 
@@ -81,10 +81,11 @@ def fit_toxicity(
 ) -> ToxicityModel:
     """Learn from ``labels``, rows of ``doc_id`` and ``label``, in which 1 marks a toxic document.
 
-    At most ``examples_per_label`` documents of each label are used, and only their ``telling_terms``
-    and ``frequent_terms`` are collected. ``labelled_sample`` says which labels count. A repeated
-    id counts once, and so do examples with the same label and terms. Terms that tie are chosen by
-    hash. Without examples, every text with words scores 0.5. With no ``factors`` the model is linear.
+    At most ``examples_per_label`` documents of each label are used, and only their
+    ``telling_terms`` and ``frequent_terms`` are collected. ``labelled_sample`` says which labels
+    count. A repeated id counts once, and so do examples with the same label and terms. Terms that
+    tie are chosen by hash. Without examples, every text with words scores 0.5. With no ``factors``
+    the model is linear.
     """
     hashed = labelled_sample(documents, labels, examples_per_label).select(
         "doc_id", "label", map_column(F.col("text"), _hashed_terms, "array<int>").alias("terms")

@@ -2,8 +2,8 @@
 
 Every match of most patterns must contain certain three-character strings. ``trigram_query`` states
 which as a Boolean query, and ``candidates`` evaluates it on the index's posting lists. See Cox,
-"Regular expression matching with a trigram index", 2012. The index is blind to letter case and holds
-ASCII trigrams only; both can only add candidates.
+"Regular expression matching with a trigram index", 2012. The index is blind to letter case and
+holds ASCII trigrams only; both can only add candidates.
 """
 
 import operator
@@ -47,7 +47,7 @@ EVERYTHING = AllOf(frozenset())
 
 
 def trigram_query(pattern: str) -> Query:
-    """What every text that the Java pattern matches satisfies; ``EVERYTHING`` if nothing is sure."""
+    """What all texts that the Java pattern matches satisfy; ``EVERYTHING`` if nothing is sure."""
     if _JAVA_ONLY.search(pattern):
         return EVERYTHING
     try:
@@ -105,7 +105,9 @@ def candidates(index: DataFrame, queries: Mapping[str, Query]) -> DataFrame:
         return reduce(lambda left, right: left.bitwiseOR(right), parts)
 
     blocks = index.where(F.col("trigram").isin(trigrams)).groupBy("block").agg(*postings)
-    answers = blocks.select("block", *(bitmap(query).alias(name) for name, query in queries.items()))
+    answers = blocks.select(
+        "block", *(bitmap(query).alias(name) for name, query in queries.items())
+    )
     return answers.where(reduce(operator.or_, (F.col(name) != 0 for name in queries)))
 
 
@@ -136,7 +138,7 @@ def _required(items: Iterable[tuple]) -> Query:
 
 
 def _unrolled(items: Iterable[tuple]) -> Iterator[tuple]:
-    """The items with the first repetitions that must occur written out, as ``xx*`` is for ``x+``."""
+    """The items with their first required repetitions written out, as ``xx*`` is for ``x+``."""
     for kind, value in items:
         if kind in _REPEATS:
             least, most, body = value

@@ -38,7 +38,7 @@ class ListedRule:
 
 
 def apply_list(pages: DataFrame, listed: Sequence[ListedRule]) -> DataFrame:
-    """Each row's ``page_id``, ``url``, ``host``, ``path``, longest fitting ``rule`` and ``verdict``.
+    """Each ``page_id`` and ``url`` with its ``host``, ``path``, longest ``rule`` and ``verdict``.
 
     The host follows the first ``://`` and has A-Z in lower case. A URL that is null or has no
     ``://`` has an empty host and path. Of equally long rules the first listed wins. Where none

@@ -74,7 +74,7 @@ def header(name: str, head: Column | str = "head") -> Column:
 
 
 def new_head(headers: Mapping[str, Column], block: Column) -> Column:
-    """The head of a new record: the headers that are not null, the block's digest and its length."""
+    """A new record's head: the headers that are not null, and the block's digest and length."""
     described = {
         **headers,
         "WARC-Block-Digest": F.concat(F.lit("sha256:"), F.sha2(block, 256)),

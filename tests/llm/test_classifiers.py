@@ -92,7 +92,9 @@ def test_the_sample_is_bounded_for_each_label(spark):
 
 
 @pytest.mark.parametrize(
-    "query, label, fold, folds", [(quality_scores, "quality", 2, 4), (toxicity_scores, "toxic", 1, 3)]
+    "query, label, fold, folds", [
+        (quality_scores, "quality", 2, 4), (toxicity_scores, "toxic", 1, 3)
+    ]
 )
 def test_held_out_labels_are_predicted_and_never_used(
     spark, sample_data, tmp_path, query, label, fold, folds

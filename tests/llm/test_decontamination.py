@@ -80,7 +80,9 @@ def test_what_is_a_leak_and_what_is_not(spark, shard_characters):
     }
     rows = [(n, f"{prose(n, 90)} {text} {prose(-n, 90)}") for n, text in enumerate(texts.values())]
     items = [*ITEMS, ITEMS[0], short, long, (52, "yes", "it is"), (None, None, None)]
-    leaks = find_leaks(documents(spark, rows), frame(spark, items, ITEM), shard_characters=shard_characters)
+    leaks = find_leaks(
+        documents(spark, rows), frame(spark, items, ITEM), shard_characters=shard_characters
+    )
     assert rows_of(leaks, "doc_id", "item_id") == [(0, 0), (1, 0), (2, 0), (3, 50), (4, 51)]
 
 
@@ -109,4 +111,6 @@ def test_the_sample_documents_that_quote_an_item_are_flagged(spark, sample_data)
     items = [plain(text) for (text,) in sample_rows(data_dir, "benchmark", "text")]
     texts = {n: plain(text) for n, text in sample_rows(data_dir, "documents", "doc_id", "text")}
     expected = [(n, any(item in text for item in items)) for n, text in sorted(texts.items())]
-    assert rows_of(benchmark_contamination(spark, str(data_dir)), "doc_id", "contaminated") == expected
+    assert rows_of(
+        benchmark_contamination(spark, str(data_dir)), "doc_id", "contaminated"
+    ) == expected

@@ -57,7 +57,9 @@ def test_descent_turns_a_random_graph_into_a_near_exact_one(spark, monkeypatch):
 
 
 def test_copies_ties_and_unusable_vectors(spark):
-    unusable = [None, [], [0.0, 0.0], [1.0, None], [math.nan, 1.0], [math.inf, 1.0], [1.0, 0.0, 0.0]]
+    unusable = [
+        None, [], [0.0, 0.0], [1.0, None], [math.nan, 1.0], [math.inf, 1.0], [1.0, 0.0, 0.0]
+    ]
     rows = [
         *enumerate(unusable),
         (None, [1.0, 0.0]),

@@ -57,7 +57,9 @@ def test_ids_are_those_of_the_tokenizer_file(file):
     ours = Tokenizer((TOKENIZERS / file).read_text())
     theirs = tokenizers.Tokenizer.from_file(str(TOKENIZERS / file))
     dice = random.Random(0)
-    parts = ["a", "The", " ", "  ", "\n", "\u00a0", "'s", "12", "é", "🙂", "<|endoftext|>", "!", "\x1f"]
+    parts = [
+        "a", "The", " ", "  ", "\n", "\u00a0", "'s", "12", "é", "🙂", "<|endoftext|>", "!", "\x1f"
+    ]
     texts = ["".join(dice.choices(parts, k=dice.randrange(12))) for _ in range(2000)]
     for text in [*texts, "\n" * 1_100_000 + "x"]:
         assert ours.encode(text).tolist() == theirs.encode(text, add_special_tokens=False).ids
@@ -70,9 +72,9 @@ def test_pieces_of_odd_texts_and_of_those_at_the_limit(spark):
 
 
 @settings(deadline=None, database=None)
-@given(st.integers(1, 30).flatmap(lambda c: st.tuples(st.just(c), st.lists(st.integers(1, c), max_size=7))))
-def test_the_optimum_lies_between_the_bound_and_best_fit(case):
-    capacity, lengths = case
+@given(st.integers(1, 30), st.data())
+def test_the_optimum_lies_between_the_bound_and_best_fit(capacity, data):
+    lengths = data.draw(st.lists(st.integers(1, capacity), max_size=7))
     array = np.array(lengths, np.int64)
     used = len(set(best_fit_decreasing(array, capacity)[0]))
     assert lower_bound(array, capacity) <= fewest_bins(lengths, capacity) <= used
@@ -108,9 +110,8 @@ def test_exchanges_save_sequences_and_certificates_are_true(spark):
 def test_unusable_lengths_repeats_and_clashing_columns(spark):
     rows = [(length, "kept", "replaced") for length in (None, 0, 11, 5, 5)]
     placed = pack(frame(spark, rows, "length int, number string, offset string"), capacity=10)
-    assert rows_of(placed, "length", "number", "offset") == in_order(
-        [(None, "kept", None), (0, "kept", None), (11, "kept", None), (5, "kept", 0), (5, "kept", 5)]
-    )
+    expected = [(0, None), (5, 0), (5, 5), (11, None), (None, None)]
+    assert rows_of(placed, "length", "offset", "number") == [(*row, "kept") for row in expected]
 
 
 def test_no_documents_give_no_sequences(spark):

@@ -26,7 +26,9 @@ def data_dir(spark, tmp_path_factory):
     folder = tmp_path_factory.mktemp("corpus")
     marks = [(n, 1) for n, _ in CLEAN[:25]] + [(n, 0) for n, _ in JUNK[:8]]
     tables = {
-        "documents": frame(spark, CLEAN + JUNK + PLANTED, DOCUMENT).withColumn("n_chars", F.length("text")),
+        "documents": frame(
+            spark, CLEAN + JUNK + PLANTED, DOCUMENT
+        ).withColumn("n_chars", F.length("text")),
         "labels": frame(spark, marks, "doc_id long, quality int"),
         "benchmark": frame(spark, [(1, TEST_ITEM), (2, None)], "item_id long, text string"),
     }
@@ -73,6 +75,8 @@ def test_task_code_gets_batches_of_bounded_size(spark):
     def batch_bytes(texts):
         return pa.array([texts.nbytes] * len(texts))
 
-    texts = spark.range(300, numPartitions=1).select(F.repeat(F.col("id").cast("string"), 40_000).alias("text"))
+    texts = spark.range(300, numPartitions=1).select(
+        F.repeat(F.col("id").cast("string"), 40_000).alias("text")
+    )
     sizes = rows_of(texts.select(map_column(F.col("text"), batch_bytes, "long")))
     assert max(sizes)[0] < 1.1 * BATCH_BYTES

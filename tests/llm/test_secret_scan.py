@@ -36,7 +36,9 @@ def expected_spans(text):
 
 
 def spans_of(found):
-    return in_order((row.doc_id, [(s.kind, s.start, s.end) for s in row.spans]) for row in found.collect())
+    return in_order(
+        (row.doc_id, [(s.kind, s.start, s.end) for s in row.spans]) for row in found.collect()
+    )
 
 
 def holds(query, text):
@@ -53,7 +55,9 @@ def test_queries_of_literals_alternatives_and_loose_patterns():
     assert {trigram_query(pattern) for pattern in loose} == {EVERYTHING}
 
 
-@pytest.mark.parametrize("pattern", [RULES[0].pattern, "ab(c|de){1,3}f?(gh|ijk.)+", "(?i)x[yz]{2}_?w"])
+@pytest.mark.parametrize(
+    "pattern", [RULES[0].pattern, "ab(c|de){1,3}f?(gh|ijk.)+", "(?i)x[yz]{2}_?w"]
+)
 @settings(deadline=None, database=None, max_examples=50)
 @given(data=st.data())
 def test_every_matching_text_satisfies_the_query(pattern, data):
@@ -74,7 +78,9 @@ def test_random_and_odd_texts_match_a_full_scan(spark, no_broadcast):
     parts = "token|PassWord|api_key|ſecret|=|: |\"| |\n|AKIA|ABCDEFG1|0123abcd|f|🙂|/x.".split("|")
     dice = random.Random(0)
     rows = [(n // 2, "".join(dice.choices(parts, k=dice.randrange(60)))) for n in range(600)]
-    rows += [*ODD_ROWS, (None, "token=token: abcdefghijklmnop"), (7000, "é 0123456789abcdef" * 20_000)]
+    rows += [
+        *ODD_ROWS, (None, "token=token: abcdefghijklmnop"), (7000, "é 0123456789abcdef" * 20_000)
+    ]
     docs = documents(spark, rows)
     expected = in_order((doc_id, expected_spans(text)) for doc_id, text in rows)
     assert {kind for _, spans in expected for kind, *_ in spans} == set(PLAINLY)

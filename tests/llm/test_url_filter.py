@@ -21,7 +21,7 @@ def pages(spark, rows):
 
 @pytest.fixture(scope="module")
 def labelled(spark):
-    """Made-up URLs, of which those are blocked that have `free` in the host and `pills` in the path."""
+    """Made-up URLs. Those are blocked that have `free` in the host and `pills` in the path."""
     dice, rows = random.Random(0), []
     for number in range(400):
         host, path = dice.choice(["free", "news", "shop"]), dice.choice(["pills", "books"])
@@ -37,7 +37,9 @@ def learned(labelled):
 
 def test_the_longest_listed_rule_wins(spark):
     cases = {
-        "https://WWW.Example.NET/en/a?x#y": ("www.example.net", "/en/a", "example.net/en/", "allow"),
+        "https://WWW.Example.NET/en/a?x#y": (
+            "www.example.net", "/en/a", "example.net/en/", "allow"
+        ),
         "http://myexample.net/en/": ("myexample.net", "/en/", "net/", "block"),
         "http://example.net/EN/": ("example.net", "/EN/", "net/", "block"),
         "http://example.net?to=/en/": ("example.net", "", None, None),
@@ -75,7 +77,9 @@ def test_mined_rules_equal_a_count_of_all_combinations(labelled, learned):
         )
     ]
     assert rows_of(learned, "antecedent", "verdict", "support", "confidence") == in_order(expected)
-    assert rows_of(learned.where("verdict = 'block'"), "antecedent") == [(["host:free", "path:pills"],)]
+    assert rows_of(
+        learned.where("verdict = 'block'"), "antecedent"
+    ) == [(["host:free", "path:pills"],)]
 
 
 def test_the_list_comes_first_and_unknown_urls_are_allowed(spark, learned):
@@ -101,20 +105,28 @@ def test_the_list_comes_first_and_unknown_urls_are_allowed(spark, learned):
 def test_a_family_of_long_urls_does_not_explode(spark):
     path = "/".join(f"w{number}" for number in range(60))
     rows = [(f"http://spam.test/{path}/{number}", "block") for number in range(20)]
-    assert {len(rule.antecedent) for rule in mine_rules(frame(spark, rows, LABELLED)).collect()} == {1}
+    assert {
+        len(rule.antecedent) for rule in mine_rules(frame(spark, rows, LABELLED)).collect()
+    } == {1}
 
 
 def test_without_labels_or_pages(spark, learned):
     no_rules = mine_rules(frame(spark, [], LABELLED))
-    assert rows_of(judge_urls(pages(spark, [(1, "a://b")]), [], no_rules), "verdict") == [("allow",)]
+    assert rows_of(
+        judge_urls(pages(spark, [(1, "a://b")]), [], no_rules), "verdict"
+    ) == [("allow",)]
     assert judge_urls(pages(spark, []), URL_LIST, learned).isEmpty()
 
 
 def test_every_sample_page_gets_its_listed_verdict(spark, sample_data):
-    judged = {row.page_id: row for row in url_verdicts(spark, str(sample_data / "sf0.01")).collect()}
+    judged = {
+        row.page_id: row for row in url_verdicts(spark, str(sample_data / "sf0.01")).collect()
+    }
     for page_id, url in sample_rows(sample_data / "sf0.01", "pages", "page_id", "url"):
         host, path = re.search("://([^/?#]*)([^?#]*)", url).groups()
-        fitting = [r for r in URL_LIST if f".{host}".endswith(f".{r.host}") and path.startswith(r.path)]
+        fitting = [
+            r for r in URL_LIST if f".{host}".endswith(f".{r.host}") and path.startswith(r.path)
+        ]
         rule, row = max(fitting, key=lambda r: len(r.name), default=None), judged.pop(page_id)
         assert (row.host, row.path, row.rule) == (host, path, rule and rule.name)
         assert row.verdict in ([rule.verdict] if rule else ["allow", "block"])
