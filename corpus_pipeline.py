@@ -40,7 +40,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def remove_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each secret with a marker and recount ``n_chars``. Every row stays, and null is null."""
+    """Replace each secret with a marker and recount ``n_chars``. All rows stay, nulls too."""
     redacted = redact_secrets(docs)
     if "n_chars" not in docs.columns:
         return redacted
