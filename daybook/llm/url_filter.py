@@ -15,13 +15,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from daybook.llm.batches import whole_text
-from daybook.operators.joins import broadcast_if_few
+from daybook.operators.joins import broadcast_if_few, lookup_join
 from daybook.session import materialised, scratch_tables
 
 ALLOW, BLOCK = "allow", "block"
 
 _PARTS = r"://([^/?#]*)([^?#]*)(?:\?([^#]*))?"
-_RUN = 4096
 
 
 @dataclass(frozen=True)
@@ -44,7 +43,18 @@ def apply_list(pages: DataFrame, listed: Sequence[ListedRule]) -> DataFrame:
     ``://`` has an empty host and path. Of equally long rules the first listed wins. Where none
     fits, rule and verdict are null.
     """
-    return _with_listed(pages.select("page_id", "url"), listed)
+    host, path = F.concat(F.lit("."), "host"), F.col("path")
+    fitting = [
+        F.when(
+            host.endswith(f".{rule.host}") & path.startswith(rule.path),
+            F.array(F.lit(rule.name), F.lit(rule.verdict)),
+        )
+        for rule in sorted(listed, key=lambda rule: -len(rule.name))
+    ]
+    longest = F.coalesce(*fitting, F.lit(None).cast("array<string>"))
+    parts = {"host": F.translate(_part(1), ascii_uppercase, ascii_lowercase), "path": _part(2)}
+    parsed = pages.select("page_id", "url").withColumns(parts)
+    return parsed.withColumns({"rule": longest[0], "verdict": longest[1]})
 
 
 def url_tokens() -> Column:
@@ -84,11 +94,13 @@ def mine_rules(
     """
     urls = labelled.select("url", "verdict").where(F.col("verdict").isin(ALLOW, BLOCK)).distinct()
     with scratch_tables(labelled.sparkSession, "url-rules") as store:
-        kinds = store(urls.groupBy(url_tokens().alias("tokens"), "verdict").count())
+        urls = store(urls.select(url_tokens().alias("tokens"), "verdict"))
+        kinds = store(urls.groupBy("tokens", "verdict").count())
         total = kinds.agg(F.sum("count")).first()[0] or 0
         least = max(min_support * total, min_urls)
         frequent = store(_token_counts(kinds).where(F.col("urls") >= least))
-        baskets = store(_baskets(kinds, frequent, tokens_per_url))
+        telling = _by_tokens(urls, store(_telling_tokens(kinds, frequent, tokens_per_url)), "inner")
+        baskets = store(telling.select(F.array_append("telling", F.col("verdict")).alias("items")))
         growth = FPGrowth(minSupport=min((least - 0.5) / max(baskets.count(), 1), 1.0))
         proposed = store(_proposals(growth.fit(baskets).freqItemsets, frequent, max_length))
 
@@ -111,8 +123,8 @@ def judge_urls(pages: DataFrame, listed: Sequence[ListedRule], learned: DataFram
     shorter rule, then alphabetically. A URL that satisfies no rule, null included, is allowed.
     Every row gets a result, repeated ones too, and no rows give none.
     """
-    distinct = pages.groupBy("page_id", "url").agg(F.count("*").alias("copies"))
-    matched = _with_satisfied(distinct.withColumn("tokens", url_tokens()), learned)
+    urls = apply_list(pages, listed).withColumn("tokens", url_tokens())
+    matched = _with_satisfied(urls.select("tokens").distinct(), learned)
     ranked = F.transform(
         "satisfied",
         lambda rule: F.struct(
@@ -123,9 +135,9 @@ def judge_urls(pages: DataFrame, listed: Sequence[ListedRule], learned: DataFram
             rule["verdict"].alias("verdict"),
         ),
     )
-    best = matched.groupBy("page_id", "url", "copies").agg(F.min(F.array_min(ranked)).alias("best"))
+    best = matched.groupBy("tokens").agg(F.min(F.array_min(ranked)).alias("best")).dropna()
     choice = F.when(F.col("rule").isNull(), F.col("best"))
-    return _repeated(_with_listed(best, listed), F.col("copies")).select(
+    return _by_tokens(urls, materialised(best, "url-verdicts"), "left").select(
         *("page_id", "url", "host", "path", "rule"),
         F.coalesce("verdict", choice["verdict"], F.lit(ALLOW)).alias("verdict"),
         choice["name"].alias("learned_rule"),
@@ -137,25 +149,10 @@ def _part(number: int) -> Column:
     return F.regexp_extract(whole_text("url"), _PARTS, number)
 
 
-def _with_listed(rows: DataFrame, listed: Sequence[ListedRule]) -> DataFrame:
-    host, path = F.concat(F.lit("."), "host"), F.col("path")
-    fitting = [
-        F.when(
-            host.endswith(f".{rule.host}") & path.startswith(rule.path),
-            F.array(F.lit(rule.name), F.lit(rule.verdict)),
-        )
-        for rule in sorted(listed, key=lambda rule: -len(rule.name))
-    ]
-    longest = F.coalesce(*fitting, F.lit(None).cast("array<string>"))
-    parts = {"host": F.translate(_part(1), ascii_uppercase, ascii_lowercase), "path": _part(2)}
-    return rows.withColumns(parts).withColumns({"rule": longest[0], "verdict": longest[1]})
-
-
-def _repeated(rows: DataFrame, times: Column) -> DataFrame:
-    """Each row so many times, counted off in runs so that no array grows with the number."""
-    runs = rows.withColumn("done", F.explode(F.sequence(F.lit(0), times - 1, F.lit(_RUN))))
-    copies = F.sequence(F.lit(1), F.least(times - F.col("done"), F.lit(_RUN)))
-    return runs.withColumn("copy", F.explode(copies)).drop("done", "copy")
+def _by_tokens(urls: DataFrame, lookup: DataFrame, how: str) -> DataFrame:
+    """Join URLs to what is known of their set of ``tokens``, which very many of them may share."""
+    keyed = (rows.withColumn("tokens", F.array_join("tokens", " ")) for rows in (urls, lookup))
+    return lookup_join(*keyed, "tokens", how)
 
 
 def _token_counts(kinds: DataFrame) -> DataFrame:
@@ -166,13 +163,12 @@ def _token_counts(kinds: DataFrame) -> DataFrame:
     return tokens.groupBy("token").agg(F.sum("count").alias("urls"), purity.alias("purity"))
 
 
-def _baskets(kinds: DataFrame, frequent: DataFrame, size: int) -> DataFrame:
-    """One basket of ``items`` per URL: its most one-sided frequent tokens, and its verdict."""
-    tokens = kinds.withColumn("token", F.explode("tokens"))
+def _telling_tokens(kinds: DataFrame, frequent: DataFrame, size: int) -> DataFrame:
+    """For each set of ``tokens``, the most one-sided of its frequent ones as ``telling``."""
+    tokens = kinds.select("tokens").distinct().withColumn("token", F.explode("tokens"))
     ranked = F.sort_array(F.collect_list(F.struct("purity", "urls", "token")), asc=False)
-    items = F.array_append(F.slice(ranked["token"], 1, size), F.col("verdict"))
-    baskets = tokens.join(broadcast_if_few(frequent), "token").groupBy("tokens", "verdict", "count")
-    return _repeated(baskets.agg(items.alias("items")), F.col("count")).select("items")
+    by_set = tokens.join(broadcast_if_few(frequent), "token").groupBy("tokens")
+    return by_set.agg(F.slice(ranked["token"], 1, size).alias("telling"))
 
 
 def _proposals(itemsets: DataFrame, frequent: DataFrame, max_length: int) -> DataFrame:
