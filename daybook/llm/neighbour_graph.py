@@ -5,8 +5,9 @@ joins it with its own reverse, compares the nodes that share a neighbour, and le
 the best that it has seen. See Dong, Charikar and Li, "Efficient k-nearest neighbor graph
 construction for generic similarity measures", WWW 2011.
 
-Equal vectors are one node. Nodes are hashed into blocks of bounded size, and a vector is sent once
-to each block that needs it, at half precision.
+Equal vectors are one node, and nodes are hashed into blocks of bounded size. A pass sends one
+vector, at half precision, along each link in either direction, so its cost per node is the same at
+any size. What a block finds goes back as one message to each block that it concerns.
 """
 
 import math
@@ -18,6 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from daybook.llm.batches import as_lists, flattened, map_column, run_starts, spread
+from daybook.operators.frames import empty_frame
 from daybook.session import materialised, scratch_tables
 
 BLOCK_NODES = 4096
@@ -25,11 +27,12 @@ BLOCK_COMPONENTS = 2**19
 STARTING_GROUP = 512
 _COMPARISONS_AT_ONCE = 2**20
 _LISTS = "node long, neighbours array<long>, scores array<float>, fresh array<boolean>"
+_OFFERS = "block long, nodes array<long>, neighbours array<long>, scores array<float>"
 
 
 @dataclass(frozen=True)
 class NeighbourGraph:
-    """Stored tables: each ``node``'s ``embedding``, its ``neighbours``, and its rows' ``vec_id``."""
+    """Stored tables: each ``node``'s ``embedding``, ``neighbours`` and rows' ``vec_id``."""
 
     nodes: DataFrame
     links: DataFrame
@@ -66,14 +69,14 @@ def build_graph(
         coarse = map_column(F.col("embedding"), _half_precision, "binary").alias("coarse")
         points = store(nodes.select("node", coarse))
         unranked = points.withColumn("floor", F.lit(-math.inf))
-        proposals = _compared(_random_groups(points, count), unranked, blocks, degree)
-        graph = store(_merged(proposals, blocks, degree))
+        groups = _random_groups(unranked, count)
+        graph = store(_improved(empty_frame(spark, _LISTS), groups, blocks, degree))
         for _ in range(max_passes):
             last = F.coalesce(F.get("scores", degree - 1), F.lit(-math.inf))
-            ranked = points.join(graph.select("node", last.alias("floor")), "node")
-            proposals = _compared(store(_neighbourhoods(graph, degree)), ranked, blocks, degree)
-            known = graph.withColumn("fresh", F.array_repeat(F.lit(False), F.size("scores")))
-            graph = store(_merged(known.unionByName(proposals), blocks, degree))
+            # Stored, so that Spark can split the join for a node that very many have chosen.
+            ranked = store(points.join(graph.select("node", last.alias("floor")), "node"))
+            groups = _neighbourhoods(graph, degree).join(ranked, "node")
+            graph = store(_improved(graph, groups, blocks, degree))
             if _changed_share(graph) < settled:
                 break
         links = materialised(_both_ways(graph, degree), "graph-links")
@@ -110,8 +113,8 @@ def _half_precision(embeddings: pa.Array) -> pa.Array:
 def _random_groups(points: DataFrame, count: int) -> DataFrame:
     """Every node in two random groups, as if all members of a group had a ``hub`` in common."""
     groups = max(math.ceil(count / STARTING_GROUP), 1)
-    hubs = [F.pmod(F.xxhash64("node", F.lit(deal)), F.lit(groups)) + deal * groups for deal in (0, 1)]
-    return points.select(F.explode(F.array(*hubs)).alias("hub"), "node", F.lit(True).alias("fresh"))
+    hubs = [F.pmod(F.xxhash64("node", F.lit(n)), F.lit(groups)) + n * groups for n in (0, 1)]
+    return points.select(F.explode(F.array(*hubs)).alias("hub"), "*", F.lit(True).alias("fresh"))
 
 
 def _edges(graph: DataFrame) -> DataFrame:
@@ -129,20 +132,17 @@ def _neighbourhoods(graph: DataFrame, degree: int) -> DataFrame:
     """For each ``hub``, its neighbours and as many of the nodes that chose it, new links first."""
     outgoing = _edges(graph).select("node", "neighbour", "fresh")
     incoming = _incoming(graph, degree, F.desc("fresh"), F.desc("score"))
-    return outgoing.union(incoming.select("neighbour", "node", "fresh")).toDF("hub", "node", "fresh")
+    both = outgoing.union(incoming.select("neighbour", "node", "fresh"))
+    return both.toDF("hub", "node", "fresh")
 
 
-def _compared(groups: DataFrame, points: DataFrame, blocks: int, degree: int) -> DataFrame:
-    """Lists of the better neighbours that nodes find among those with whom they share a hub."""
-    groups = groups.select(block_of("hub", blocks), "*")
-    needed = groups.select("block", "node").distinct().join(points, "node")
-    together = groups.groupBy("block").cogroup(needed.toDF(*needed.columns).groupBy("block"))
-    return together.applyInArrow(lambda left, right: _local_joins(left, right, degree), _LISTS)
-
-
-def _merged(lists: DataFrame, blocks: int, degree: int) -> DataFrame:
-    by_block = lists.select("*", block_of("node", blocks)).groupBy("block")
-    return by_block.applyInArrow(lambda block: _merge_lists(block, degree), _LISTS)
+def _improved(graph: DataFrame, groups: DataFrame, blocks: int, degree: int) -> DataFrame:
+    """The graph with the better neighbours that nodes find among those around the same hub."""
+    by_hub = groups.select(block_of("hub", blocks), "*").groupBy("block")
+    offers = by_hub.applyInArrow(lambda members: _local_joins(members, blocks, degree), _OFFERS)
+    by_node = graph.select(block_of("node", blocks), "*").drop("fresh").groupBy("block")
+    together = by_node.cogroup(offers.groupBy("block"))
+    return together.applyInArrow(lambda known, offered: _merge(known, offered, degree), _LISTS)
 
 
 def _changed_share(graph: DataFrame) -> float:
@@ -157,15 +157,15 @@ def _both_ways(graph: DataFrame, degree: int) -> DataFrame:
     return graph.join(choosers, "node", "left").select("node", neighbours.alias("neighbours"))
 
 
-def _local_joins(groups: pa.Table, points: pa.Table, degree: int) -> pa.Table:
+def _local_joins(groups: pa.Table, blocks: int, degree: int) -> pa.Table:
     """Compare the nodes around each hub of a block, unless both were there in the last pass too."""
-    points = points.sort_by("node")
-    nodes, floors = points["node"].to_numpy(), points["floor"].to_numpy().astype(np.float32)
-    halves = np.frombuffer(b"".join(points["coarse"].to_pylist()), np.float16)
+    nodes, firsts, places = np.unique(groups["node"], return_index=True, return_inverse=True)
+    floors = groups["floor"].to_numpy()[firsts].astype(np.float32)
+    halves = np.frombuffer(b"".join(groups["coarse"].take(firsts).to_pylist()), np.float16)
     vectors = halves.reshape(len(nodes), -1).astype(np.float32)
     vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
 
-    around, taken, fresh = _by_hub(groups, nodes)
+    around, taken, fresh = _by_hub(groups, places)
     width = around.shape[1]
     step, cut = max(_COMPARISONS_AT_ONCE // width**2, 1), max(width - (degree + 1) // 2, 0)
     found = []
@@ -180,52 +180,56 @@ def _local_joins(groups: pa.Table, points: pa.Table, degree: int) -> pa.Table:
         hub, one, other = np.unravel_index(better, cosines.shape)
         found.append((members[hub, one], members[hub, other], cosines.ravel()[better]))
     owners, others, scores = map(np.concatenate, zip(*found))
-    return _best_lists(nodes, owners, others, scores, np.ones(len(scores), bool), degree)
+    best = _best(owners, others, scores, np.ones(len(scores), bool), degree)
+    best = best[np.argsort(nodes[owners[best]] % blocks, kind="stable")]
+    addressed, lengths = np.unique(nodes[owners[best]] % blocks, return_counts=True)
+    return pa.table(
+        {
+            "block": addressed,
+            "nodes": as_lists(lengths, nodes[owners[best]]),
+            "neighbours": as_lists(lengths, nodes[others[best]]),
+            "scores": as_lists(lengths, scores[best]),
+        }
+    )
 
 
-def _by_hub(groups: pa.Table, nodes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """A row per hub: its members' places in ``nodes``, which cells are taken, and which fresh."""
-    hubs = np.unique(groups["hub"].to_numpy(), return_inverse=True)[1]
-    cells = hubs * len(nodes) + np.searchsorted(nodes, groups["node"].to_numpy())
-    cells, entries = np.unique(cells, return_inverse=True)
-    sizes = np.bincount(cells // len(nodes))
+def _by_hub(groups: pa.Table, places: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """A row per hub: its distinct members' ``places``, which cells are taken, and which fresh."""
+    hubs = np.unique(groups["hub"], return_inverse=True)[1]
+    cells, entries = np.unique(hubs * len(groups) + places, return_inverse=True)
+    sizes = np.bincount(cells // len(groups))
     taken = np.arange(sizes.max()) < sizes[:, None]
     around, fresh = np.zeros(taken.shape, np.int32), np.zeros(taken.shape, bool)
-    around[taken] = cells % len(nodes)
+    around[taken] = cells % len(groups)
     fresh[taken] = np.bincount(entries, groups["fresh"].to_numpy()) > 0
     return around, taken, fresh
 
 
-def _merge_lists(lists: pa.Table, degree: int) -> pa.Table:
-    lengths, neighbours = flattened(lists["neighbours"])
-    nodes, places = np.unique(np.append(lists["node"].to_numpy(), neighbours), return_inverse=True)
-    owners, others = np.repeat(places[: len(lists)], lengths), places[len(lists) :]
-    scores, fresh = flattened(lists["scores"])[1], flattened(lists["fresh"])[1]
-    return _best_lists(nodes, owners, others, scores, fresh, degree)
-
-
-def _best_lists(
-    nodes: np.ndarray,
-    owners: np.ndarray,
-    others: np.ndarray,
-    scores: np.ndarray,
-    fresh: np.ndarray,
-    degree: int,
-) -> pa.Table:
-    """Each owner's best distinct links. A link that was known before does not count as fresh."""
-    pairs = owners.astype(np.int64) * len(nodes) + others
+def _merge(known: pa.Table, offered: pa.Table, degree: int) -> pa.Table:
+    """The new lists of a block's nodes. A link is fresh if it was not known before."""
+    lengths = flattened(known["neighbours"])[0]
+    owners = np.append(np.repeat(known["node"].to_numpy(), lengths), flattened(offered["nodes"])[1])
+    others, scores = (
+        np.append(flattened(known[name])[1], flattened(offered[name])[1])
+        for name in ("neighbours", "scores")
+    )
+    fresh = np.arange(len(owners)) >= lengths.sum()
+    numbered = (np.unique(ends, return_inverse=True)[1] for ends in (owners, others))
+    best = _best(*numbered, scores, fresh, degree)
+    nodes, lengths = np.unique(owners[best], return_counts=True)
+    lists = (as_lists(lengths, values[best]) for values in (others, scores, fresh))
+    return pa.table([nodes, *lists], ["node", "neighbours", "scores", "fresh"])
+
+
+def _best(
+    owners: np.ndarray, others: np.ndarray, scores: np.ndarray, fresh: np.ndarray, degree: int
+) -> np.ndarray:
+    """Where each owner's best distinct links are, given their ends as small numbers."""
+    pairs = owners.astype(np.int64) << 31 | others
     order = np.argsort(2 * pairs + fresh)
     order = order[run_starts(pairs[order])]
     # Cosines span less than 4, so one key sorts by owner and then by falling score.
     order = order[np.argsort(4.0 * owners[order] - scores[order], kind="stable")]
     starts = np.flatnonzero(run_starts(owners[order]))
     lengths = np.diff(starts, append=len(order)).clip(max=degree)
-    best = order[spread(starts, starts + lengths)[1]]
-    return pa.table(
-        {
-            "node": nodes[owners[order[starts]]],
-            "neighbours": as_lists(lengths, nodes[others[best]]),
-            "scores": as_lists(lengths, scores[best]),
-            "fresh": as_lists(lengths, fresh[best]),
-        }
-    )
+    return order[spread(starts, starts + lengths)[1]]
