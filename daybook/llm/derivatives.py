@@ -73,9 +73,9 @@ def _metadata() -> Column:
     warc = F.struct("head", "block_digest_ok", "payload_digest_ok")
     http = F.struct("status", F.col("http_headers").alias("headers"))
     payload = F.struct(
-        "media_type", F.col(
-            "payload_length"
-        ).alias("length"), F.col("payload_digest").alias("digest")
+        "media_type",
+        F.col("payload_length").alias("length"),
+        F.col("payload_digest").alias("digest"),
     )
     parts = {"warc": warc, "http": http, "payload": payload, "page": F.struct("title", "links")}
     return F.to_json(F.struct(*(part.alias(name) for name, part in parts.items())))

@@ -185,9 +185,8 @@ def _candidates(text: str, kinds: list[str]) -> Iterator[tuple]:
             if kind in STRICT_KINDS or taken.find(1, start, end) < 0:
                 taken[start:end] = b"\x01" * (end - start)
                 before = text[max(start - CONTEXT_CHARACTERS, 0) : start]
-                yield start, end, kind, text[start:end], before, text[
-                    end : end + CONTEXT_CHARACTERS
-                ]
+                after = text[end : end + CONTEXT_CHARACTERS]
+                yield start, end, kind, text[start:end], before, after
 
 
 def _bounds(text: str, kind: str) -> Iterator[tuple[int, int]]:

@@ -111,6 +111,5 @@ def test_the_sample_documents_that_quote_an_item_are_flagged(spark, sample_data)
     items = [plain(text) for (text,) in sample_rows(data_dir, "benchmark", "text")]
     texts = {n: plain(text) for n, text in sample_rows(data_dir, "documents", "doc_id", "text")}
     expected = [(n, any(item in text for item in items)) for n, text in sorted(texts.items())]
-    assert rows_of(
-        benchmark_contamination(spark, str(data_dir)), "doc_id", "contaminated"
-    ) == expected
+    found = rows_of(benchmark_contamination(spark, str(data_dir)), "doc_id", "contaminated")
+    assert found == expected

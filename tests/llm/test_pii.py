@@ -95,9 +95,8 @@ def test_context_and_gazetteers_decide_what_patterns_cannot(spark):
 
 def test_without_documents_or_candidates(spark):
     assert find_personal_data(documents(spark, [])).isEmpty()
-    assert rows_of(
-        find_personal_data(documents(spark, ODD_ROWS)), "spans"
-    ) == [([],)] * len(ODD_ROWS)
+    found = rows_of(find_personal_data(documents(spark, ODD_ROWS)), "spans")
+    assert found == [([],)] * len(ODD_ROWS)
 
 
 def test_the_sample_keeps_its_certain_spans_and_its_clean_documents(spark, sample_data):

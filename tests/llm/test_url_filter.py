@@ -77,9 +77,8 @@ def test_mined_rules_equal_a_count_of_all_combinations(labelled, learned):
         )
     ]
     assert rows_of(learned, "antecedent", "verdict", "support", "confidence") == in_order(expected)
-    assert rows_of(
-        learned.where("verdict = 'block'"), "antecedent"
-    ) == [(["host:free", "path:pills"],)]
+    found = rows_of(learned.where("verdict = 'block'"), "antecedent")
+    assert found == [(["host:free", "path:pills"],)]
 
 
 def test_the_list_comes_first_and_unknown_urls_are_allowed(spark, learned):
@@ -105,16 +104,14 @@ def test_the_list_comes_first_and_unknown_urls_are_allowed(spark, learned):
 def test_a_family_of_long_urls_does_not_explode(spark):
     path = "/".join(f"w{number}" for number in range(60))
     rows = [(f"http://spam.test/{path}/{number}", "block") for number in range(20)]
-    assert {
-        len(rule.antecedent) for rule in mine_rules(frame(spark, rows, LABELLED)).collect()
-    } == {1}
+    found = {len(rule.antecedent) for rule in mine_rules(frame(spark, rows, LABELLED)).collect()}
+    assert found == {1}
 
 
 def test_without_labels_or_pages(spark, learned):
     no_rules = mine_rules(frame(spark, [], LABELLED))
-    assert rows_of(
-        judge_urls(pages(spark, [(1, "a://b")]), [], no_rules), "verdict"
-    ) == [("allow",)]
+    found = rows_of(judge_urls(pages(spark, [(1, "a://b")]), [], no_rules), "verdict")
+    assert found == [("allow",)]
     assert judge_urls(pages(spark, []), URL_LIST, learned).isEmpty()
 
 
