@@ -5,6 +5,7 @@ log of completed days, ``customer_data_upsert_log``.
 """
 
 import json
+from contextlib import suppress
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,7 +15,7 @@ from daybook.defaults import LAST_DAY, RUN_DATE
 from daybook.functions.periods import ONE_DAY, Period, before
 from daybook.operators.columns import all_as_text
 from daybook.operators.counting import row_counts
-from daybook.operators.frames import literal_frame, one_row
+from daybook.operators.frames import literal_frame
 from daybook.operators.joins import lookup_join
 from daybook.operators.profiling import differing_fields
 from daybook.operators.time_range import during
@@ -33,6 +34,7 @@ UPSERT_LOG_SCHEMA = (
     "batch_date date, inserted bigint, updated bigint, deactivated bigint, target_rows bigint, "
     "active_rows bigint"
 )
+_PROGRESS = "progress/customer_data_upsert"
 
 
 def customer_data_upsert(
@@ -162,7 +164,7 @@ class _TextCopy:
             written = merge_entries(self.table, batch)
         self._run.record("merged", table="customer_data_text", day=day, rows=written)
         if effects:
-            entry = {"batch_date": day, **effects}
+            entry = {"batch_date": day, **effects, **self._totals()}
             self.log.put(str(day), literal_frame(self._run.spark, [entry], UPSERT_LOG_SCHEMA))
 
     def _effects(self, batch: DataFrame, day: date) -> dict[str, int]:
@@ -170,29 +172,41 @@ class _TextCopy:
 
         This is saved before the merge, because a run that stops after it could no longer tell.
         """
-        output, saved = self._run.output, f"progress/customer_data_upsert/{day}.json"
+        output, saved = self._run.output, f"{_PROGRESS}/{day}.json"
         if not output.exists(saved):
-            counts = _upsert_effects(self.table.read(), _stored_beside(self.table, batch), batch)
+            counts = _upsert_effects(_stored_beside(self.table, batch), batch)
             output.publish_text(saved, json.dumps(counts.first().asDict()))
         return json.loads(output.read_text(saved))
 
-
-def _upsert_effects(copy: DataFrame, nearby: DataFrame, batch: DataFrame) -> DataFrame:
-    """One row of the log. ``nearby`` is a part of the copy that has all the batch's stored ids."""
-    active, was_active = F.col("is_active").eqNullSafe("True"), F.col("was_active")
-    steps = batch.join(nearby.select("id", active.alias("was_active")), "id", "left")
+    def _totals(self) -> dict[str, int]:
+        """The copy's rows and active rows. Only ranges rewritten since last time are counted."""
+        output, saved, by_folder = self._run.output, f"{_PROGRESS}/range-sizes.json", {}
+        if output.exists(saved):
+            with suppress(json.JSONDecodeError):
+                by_folder = json.loads(output.read_text(saved))
+        folders = {name: load.folder for name, load in self.table.loads().items()}
+        rewritten = self.table.read(name for name in folders if folders[name] not in by_folder)
+        measures = {"target_rows": F.lit(True), "active_rows": _is_active()}
+        counts = row_counts(rewritten.withColumn("range", _id_range()), measures, ["range"])
+        by_folder |= {folders[str(row.range)]: row.asDict() for row in counts.collect()}
+        sizes = {folder: by_folder[folder] for folder in folders.values()}
+        output.write_text(saved, json.dumps(sizes))
+        return {name: sum(size[name] for size in sizes.values()) for name in measures}
+
+
+def _upsert_effects(stored: DataFrame, batch: DataFrame) -> DataFrame:
+    was_active = F.col("was_active")
+    steps = batch.join(stored.select("id", _is_active().alias("was_active")), "id", "left")
     changes = {
         "inserted": was_active.isNull(),
         "updated": was_active.isNotNull(),
-        "deactivated": was_active & ~active,
-        "activated": active & ~was_active.eqNullSafe(True),
+        "deactivated": was_active & ~_is_active(),
     }
-    totals = {"rows_before": F.lit(True), "active_before": active}
-    return one_row([row_counts(steps, changes), row_counts(copy, totals)]).select(
-        *("inserted", "updated", "deactivated"),
-        F.expr("rows_before + inserted").alias("target_rows"),
-        F.expr("active_before + activated - deactivated").alias("active_rows"),
-    )
+    return row_counts(steps, changes)
+
+
+def _is_active() -> Column:
+    return F.col("is_active").eqNullSafe("True")
 
 
 def _id_range() -> Column:

@@ -44,9 +44,8 @@ def release_rollout_report(
     with job_run(spark, "release_rollout_report", output_dir) as run:
         warehouse, day, releases = Warehouse(spark, data_dir), yesterday(run_date), {}
         for table in ("app_events", "customer_master"):
-            releases |= run.attempt(
-                f"versions in {table}", partial(_releases, warehouse, table)
-            ) or {}
+            found = run.attempt(f"versions in {table}", partial(_releases, warehouse, table))
+            releases |= found or {}
         listed = literal_frame(
             spark, ({"app_version": name} for name in releases), "app_version string"
         )

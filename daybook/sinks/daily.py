@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from daybook.files import Folder
+from daybook.functions.periods import timestamp_literal
 from daybook.operators.frames import empty_frame
 from daybook.operators.time_range import PARTITION_SUFFIX
 
@@ -52,14 +53,21 @@ class DailyTable:
         writer = dated.hint("rebalance", self._partition).write.options(**_COMMIT_BY_TASK)
         writer.parquet(self._folder.path, mode="append", partitionBy=self._partition)
 
-    def add_distinct(self, rows: DataFrame) -> list[date]:
-        """Add, once each, the rows that the table lacks. Returns the days of all the given rows."""
-        days = self.days_of(rows)
-        if days:
-            # One aggregate removes the batch's own copies and those of stored rows.
-            both = rows.withColumn("_is_new", F.lit(True)).unionByName(
-                self.read(days).withColumn("_is_new", F.lit(False))
-            )
-            distinct = both.groupBy(*rows.columns).agg(F.bool_and("_is_new").alias("_is_new"))
-            self.append(distinct.where("_is_new"))
+    def add_distinct(self, rows: DataFrame, arrival: str | None = None) -> list[date]:
+        """Add, once each, the rows that the table lacks. Returns the days of all the given rows.
+
+        Copies also share their ``arrival`` time, if they have one. Of the days' stored rows, only
+        those that arrived within the same span are then compared.
+        """
+        if not (days := self.days_of(rows)):
+            return []
+        stored = self.read(days)
+        if arrival:
+            span = rows.agg(F.min(arrival), F.max(arrival)).first()
+            stored = stored.where(F.col(arrival).between(*map(timestamp_literal, span)))
+        # One aggregate removes the batch's own copies and those of stored rows.
+        both = rows.withColumn("_new", F.lit(True)).unionByName(
+            stored.withColumn("_new", F.lit(False))
+        )
+        self.append(both.groupBy(*rows.columns).agg(F.bool_and("_new").alias("_new")).where("_new"))
         return days

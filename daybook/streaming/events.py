@@ -49,7 +49,7 @@ def stream_event_counts(
         measures = {"events": ~is_late, "late_events": is_late}
 
         def count(events: DataFrame, _: str) -> None:
-            days = seen.add_distinct(events)
+            days = seen.add_distinct(events, arrival="received_at")
             late.add_distinct(events.where(is_late))
             slot = F.window("event_time", "30 minutes")["start"]
             slotted = seen.read(days).withColumn("slot_start", slot)

@@ -187,12 +187,17 @@ def test_a_catch_up_repairs_the_daily_copy(spark, tables, tmp_path, daily_job_co
     assert logs[0] == logs[1] == [(date(2024, 12, day),) for day in days]
 
 
-def test_a_merge_leaves_other_id_ranges_unopened(spark, tables, output):
-    tables.add("customer_data", form(1, on(10)))
-    before = set(customer_data_upsert(spark, tables.path, output_dir=output).inputFiles())
+def test_a_day_s_merge_and_log_entry_leave_other_id_ranges_unopened(spark, tables, output):
+    def files_after(day):
+        settings = {"run_date": date(2024, 12, day), "output_dir": output}
+        return set(customer_data_upsert(spark, tables.path, **settings).inputFiles())
+
+    tables.add("customer_data", form(1, on(10)), form(1_000_000, on(15)))
+    before = files_after(15)
     spoil(f"{output}/tables/customer_data_text")
-    tables.add("customer_data", form(1_000_000, on(15)))
-    assert before < set(customer_data_upsert(spark, tables.path, output_dir=output).inputFiles())
+    assert before < files_after(16)
+    log = read_table(spark, output, "customer_data_upsert_log")
+    assert rows_of(log, "inserted", "target_rows") == [(0, 1), (1, 2)]
 
 
 def test_appending_days_in_any_order_adds_no_duplicates(spark, tables, output):

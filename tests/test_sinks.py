@@ -109,9 +109,8 @@ def test_a_daily_table_adds_only_what_it_lacks(spark, output):
     assert table.add_distinct(frame(spark, [(one, None), (one, None)], schema)) == [one]
     assert table.add_distinct(frame(spark, [(one, None), (two, 2)], schema)) == [one, two]
     assert rows_of(table.read()) == [(one, None), (two, 2)]
-    assert [
-        Path(file).parent.name for file in table.read([two]).inputFiles()
-    ] == [f"day__day={two}"]
+    found = [Path(file).parent.name for file in table.read([two]).inputFiles()]
+    assert found == [f"day__day={two}"]
 
 
 def test_any_text_survives_a_csv_export(spark, output):
