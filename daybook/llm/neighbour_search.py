@@ -2,17 +2,20 @@
 
 Each query keeps a beam of the best nodes that it has seen. A hop joins the beam's unvisited nodes
 to their links, scores those in the blocks that hold their vectors, and cuts the beam again. The
-graph is never gathered in one place.
+graph is never gathered in one place, and neither are the queries: equal ones are searched once,
+different ones enter at different nodes, and a task holds one block while requests stream past it.
 """
 
 import math
+from collections.abc import Iterator
+from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from daybook.llm.batches import flattened
+from daybook.llm.batches import flattened, map_partitions, run_starts
 from daybook.llm.neighbour_graph import (
     NeighbourGraph,
     block_of,
@@ -20,11 +23,11 @@ from daybook.llm.neighbour_graph import (
     node_of_embedding,
     unit_vectors,
 )
+from daybook.operators.joins import lookup_join
 from daybook.session import materialised, scratch_tables
 
 ENTRY_NODES = 8
 _COMPONENTS_AT_ONCE = 2**20
-_SCORED = pa.schema([("query_id", pa.int64()), ("node", pa.int64()), ("score", pa.float64())])
 
 
 def nearest_neighbours(
@@ -34,14 +37,17 @@ def nearest_neighbours(
     *,
     beam: int = 160,
     patience: int = 40,
+    entry_choices: int = 128,
     exclude_self: bool = False,
 ) -> DataFrame:
     """The ``k`` nearest rows found for each row of ``query_id`` and ``embedding``.
 
     Returns ``query_id``, ``rank``, ``vec_id`` and ``score``: the cosine of the original vectors in
     double precision. Ties go to the smaller ``vec_id``, and ``exclude_self`` skips the row that has
-    the query's id. A query starts from a few fixed nodes and, if its vector is indexed, from that.
-    It ends when the best ``patience`` nodes of its ``beam`` have all been visited.
+    the query's id. A query starts from the nearest few of about ``entry_choices`` random nodes,
+    which include its own vector if that is indexed. For other vectors there should be several times
+    as many choices as the graph has separate clusters. A query ends when the best ``patience``
+    nodes of its ``beam`` have all been visited.
 
     A query that the graph would not index gets no rows, and one that finds fewer than ``k`` gets
     those. A repeated query id counts once, with its least vector, and a repeated ``vec_id`` with
@@ -50,28 +56,40 @@ def nearest_neighbours(
     patience = max(patience, k + 1)
     beam = max(beam, patience)
     usable = has_direction() & (F.size("embedding") == graph.dimensions)
-    asked = queries.select(F.col("query_id").cast("long"), "embedding").where(usable).dropna()
-    entries = graph.nodes.select("node").orderBy("node").take(ENTRY_NODES)
-    starts = F.array(node_of_embedding(), *(F.lit(entry["node"]) for entry in entries))
+    askers = queries.select(F.col("query_id").cast("long"), "embedding").where(usable).dropna()
+    askers = askers.groupBy("query_id").agg(F.min("embedding").alias("embedding"))
     with scratch_tables(queries.sparkSession, "search") as store:
-        asked = store(asked.groupBy("query_id").agg(F.min("embedding").alias("embedding")))
-        reached = asked.select("query_id", F.explode(starts).alias("node"))
+        askers = store(askers.withColumn("query", node_of_embedding()))
+        asked = store(askers.select("query", "embedding").dropDuplicates(["query"]))
+        reached = _entrances(asked, graph, entry_choices)
         scored = _scored(reached, asked.withColumn("floor", F.lit(-math.inf)), graph)
-        best = store(_ranked(scored, beam))
+        best = store(_ranked(scored, ENTRY_NODES))
         while not (searching := store(_unfinished(best, beam, patience))).isEmpty():
-            frontier = searching.select("query_id", F.explode("frontier").alias("node"))
-            links = frontier.join(graph.links, "node").repartition("query_id")
-            reached = links.select("query_id", F.explode("neighbours").alias("node"))
-            scored = _scored(reached, asked.join(searching.drop("frontier"), "query_id"), graph)
-            visited = best.select("query_id", "node", "score", F.lit(True).alias("visited"))
+            frontier = searching.select("query", F.explode("frontier").alias("node"))
+            links = frontier.join(graph.links, "node").repartition("query")
+            reached = links.select("query", F.explode("neighbours").alias("node"))
+            scored = _scored(reached, asked.join(searching.drop("frontier"), "query"), graph)
+            visited = best.select("query", "node", "score", F.lit(True).alias("visited"))
             best = store(_ranked(visited.unionByName(scored), beam))
-        return materialised(_rows_of(best, graph, k, exclude_self), "neighbours")
+        # One row is spare, for the query that has its id.
+        found = store(_nearest_rows(best, graph, k + 1))
+        answered = lookup_join(askers.select("query_id", "query"), found, "query")
+        return materialised(_answers(answered, k, exclude_self), "neighbours")
+
+
+def _entrances(queries: DataFrame, graph: NeighbourGraph, size: int) -> DataFrame:
+    """Each ``query`` with about ``size`` nodes: those whose hash leaves the same remainder."""
+    doors = max(graph.nodes.count() // size, 1)
+    # With a multiple of the blocks, all of a query's nodes are scored by one request.
+    doors = doors - doors % graph.blocks or doors
+    nodes = graph.nodes.select("node", F.pmod("node", F.lit(doors)).alias("door"))
+    return queries.select("query", F.pmod("query", F.lit(doors)).alias("door")).join(nodes, "door")
 
 
 def _unfinished(best: DataFrame, beam: int, patience: int) -> DataFrame:
     """The queries that go on: their unvisited ``frontier`` and the ``floor`` to beat."""
     waiting, rank = ~F.col("visited"), F.col("rank")
-    state = best.groupBy("query_id").agg(
+    state = best.groupBy("query").agg(
         F.collect_list(F.when(waiting, F.col("node"))).alias("frontier"),
         F.max(F.when(rank == beam, F.col("score")).otherwise(-math.inf)).alias("floor"),
         F.bool_or(waiting & (rank <= patience)).alias("improving"),
@@ -82,53 +100,75 @@ def _unfinished(best: DataFrame, beam: int, patience: int) -> DataFrame:
 def _scored(reached: DataFrame, queries: DataFrame, graph: NeighbourGraph) -> DataFrame:
     """Send each query once to every block in which it reached nodes, and score them there."""
     requests = (
-        reached.groupBy("query_id", block_of("node", graph.blocks))
+        reached.groupBy("query", block_of("node", graph.blocks))
         .agg(F.collect_set("node").alias("nodes"))
-        .join(queries, "query_id")
+        .join(queries, "query")
     )
     points = graph.nodes.select(block_of("node", graph.blocks), "node", "embedding")
-    together = requests.groupBy("block").cogroup(points.groupBy("block"))
-    scored = together.applyInArrow(_score_block, "query_id long, node long, score double")
+    both = points.unionByName(requests, allowMissingColumns=True).repartition("block")
+    turn = 2 * F.col("block") + F.col("query").isNotNull().cast("long")
+    in_turn = both.withColumn("turn", turn).sortWithinPartitions("turn")
+    scored = map_partitions(in_turn, _score_blocks, "query long, node long, score double")
     return scored.withColumn("visited", F.lit(False))
 
 
-def _score_block(requests: pa.Table, points: pa.Table) -> pa.Table:
-    if not len(requests) or not len(points):
-        return _SCORED.empty_table()
-    points = points.sort_by("node")
-    nodes, vectors = points["node"].to_numpy(), unit_vectors(points["embedding"])
+def _score_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Hold the nodes of each even ``turn``, and answer the next turn's requests batch by batch."""
+    parts = (
+        batch[start:end]
+        for batch in batches
+        for start, end in pairwise([*np.flatnonzero(run_starts(batch["turn"].to_numpy())), None])
+    )
+    held = None
+    for turn, rows in groupby(parts, lambda part: part["turn"][0].as_py()):
+        if turn % 2 == 0:
+            points = pa.Table.from_batches(rows).sort_by("node")
+            held, nodes = turn, points["node"].to_numpy()
+            vectors = unit_vectors(points["embedding"])
+        elif turn - 1 == held:
+            yield from (_score(requests, nodes, vectors) for requests in rows)
+
+
+def _score(requests: pa.RecordBatch, nodes: np.ndarray, vectors: np.ndarray) -> pa.RecordBatch:
     lengths, wanted = flattened(requests["nodes"])
     askers = np.repeat(np.arange(len(requests)), lengths)
     asked = unit_vectors(requests["embedding"])
-    places = np.searchsorted(nodes, wanted).clip(max=len(nodes) - 1)
+    places = np.searchsorted(nodes, wanted)
     scores = np.empty(len(wanted))
     step = math.ceil(_COMPONENTS_AT_ONCE / vectors.shape[1])
     for first in range(0, len(wanted), step):
         part = slice(first, first + step)
         scores[part] = np.einsum("ij,ij->i", asked[askers[part]], vectors[places[part]])
-    good = (nodes[places] == wanted) & (scores > requests["floor"].to_numpy()[askers])
-    query_ids = requests["query_id"].to_numpy()[askers[good]]
-    return pa.table([query_ids, wanted[good], scores[good]], schema=_SCORED)
+    good = scores > requests["floor"].to_numpy()[askers]
+    queries = requests["query"].to_numpy()[askers[good]]
+    return pa.record_batch({"query": queries, "node": wanted[good], "score": scores[good]})
 
 
 def _ranked(seen: DataFrame, beam: int) -> DataFrame:
     distinct = (
-        seen.repartition("query_id")
-        .groupBy("query_id", "node")
+        seen.repartition("query")
+        .groupBy("query", "node")
         .agg(F.max("score").alias("score"), F.bool_or("visited").alias("visited"))
     )
-    return _first(distinct, beam, "query_id", F.desc("score"), "node")
+    return _first(distinct, beam, "query", F.desc("score"), "node")
+
+
+def _nearest_rows(best: DataFrame, graph: NeighbourGraph, limit: int) -> DataFrame:
+    """Each query's ``nearest`` rows in order. Of a node's equal rows, only the first can rank."""
+    members = _first(graph.members, limit, "node", "vec_id").drop("rank")
+    rows = best.select("query", "node", "score").join(members, "node")
+    distinct = rows.groupBy("query", "vec_id").agg(F.max("score").alias("score"))
+    ranked = _first(distinct, limit, "query", F.desc("score"), "vec_id")
+    nearest = F.sort_array(F.collect_list(F.struct("rank", "vec_id", "score")))
+    return ranked.groupBy("query").agg(nearest.alias("nearest"))
 
 
-def _rows_of(best: DataFrame, graph: NeighbourGraph, k: int, exclude_self: bool) -> DataFrame:
-    """Turn nodes into rows. Of a node's many equal rows, only the smallest ids can rank."""
-    members = _first(graph.members, k + 1, "node", "vec_id").drop("rank")
-    rows = best.select("query_id", "node", "score").join(members, "node")
+def _answers(answered: DataFrame, k: int, exclude_self: bool) -> DataFrame:
+    nearest = F.col("nearest")
     if exclude_self:
-        rows = rows.where(F.col("vec_id") != F.col("query_id"))
-    distinct = rows.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
-    nearest = _first(distinct, k, "query_id", F.desc("score"), "vec_id")
-    return nearest.select("query_id", "rank", "vec_id", "score")
+        nearest = F.filter(nearest, lambda row: row["vec_id"] != F.col("query_id"))
+    rows = answered.select("query_id", F.posexplode(F.slice(nearest, 1, k)).alias("place", "row"))
+    return rows.select("query_id", (F.col("place") + 1).alias("rank"), "row.vec_id", "row.score")
 
 
 def _first(rows: DataFrame, limit: int, key: str, *order: Column | str) -> DataFrame:

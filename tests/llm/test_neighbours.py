@@ -9,6 +9,7 @@ from daybook.llm import neighbour_graph
 from daybook.llm.neighbour_graph import build_graph
 from daybook.llm.neighbour_search import nearest_neighbours
 from daybook.llm.queries import similar_embeddings
+from daybook.session import settings_of
 from tests.llm.corpus import sample_rows, with_clashing_columns
 from tests.support import frame, rows_of
 
@@ -56,6 +57,24 @@ def test_descent_turns_a_random_graph_into_a_near_exact_one(spark, monkeypatch):
     assert linked_to_nearest() > 0.97
 
 
+def test_new_vectors_find_their_cluster_when_blocks_span_many_batches(spark):
+    dice = np.random.default_rng(0)
+    centres = dice.normal(size=(20, 16))
+    matrix = np.repeat(centres, 100, axis=0) + dice.normal(scale=0.05, size=(2000, 16))
+    rows = list(enumerate(matrix.tolist()))
+    graph = build_graph(vectors(spark, [row for row in rows if row[0] % 100]), degree=10)
+    with settings_of(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
+        found = rows_of(nearest_neighbours(graph, vectors(spark, rows[::100], "query_id"), 5))
+    assert recall(found, rows, range(0, 2000, 100), 5) >= 0.95
+
+
+def test_equal_queries_each_skip_their_own_row(spark):
+    rows = [(vec_id, [1.0, 0.0]) for vec_id in range(4)]
+    graph, asked = build_graph(vectors(spark, rows)), vectors(spark, rows, "query_id")
+    found = rows_of(nearest_neighbours(graph, asked, 2, exclude_self=True), "query_id", "vec_id")
+    assert found == [(0, 1), (0, 2), (1, 0), (1, 2), (2, 0), (2, 1), (3, 0), (3, 1)]
+
+
 def test_copies_ties_and_unusable_vectors(spark):
     unusable = [
         None, [], [0.0, 0.0], [1.0, None], [math.nan, 1.0], [math.inf, 1.0], [1.0, 0.0, 0.0]
