@@ -24,7 +24,6 @@ from daybook.llm.batches import (
     flattened,
     map_column,
     offsets_of,
-    sorted_set,
     spread,
     whole_text,
 )
@@ -32,13 +31,16 @@ from daybook.llm.examples import labelled_sample
 from daybook.llm.words import hashes_of, plain_words
 from daybook.session import scratch_tables
 
-STEM_LETTERS = 5
+STEM_LETTERS = (3, 5, 7)
+# A term recurs in a text if it is there twice, and in this share of the words at least.
+RECURRING_SHARE = 0.02
 HASH_BITS = 31
 # The G statistic that chance exceeds for one term in a thousand.
 MIN_EVIDENCE = 10.83
 
-_STEPS, _ROWS_PER_STEP, _LEARNING_RATE = 1200, 128, 0.15
-_WEIGHT_DECAY, _FACTOR_DECAY = 1e-4, 2e-3
+_STEPS, _ROWS_PER_LABEL, _LEARNING_RATE = 1200, 64, 0.15
+# Penalties are shared among the examples, so few examples are not learned by heart.
+_WEIGHT_PENALTY, _FACTOR_PENALTY, _MOST_SHARERS = 0.5, 30, 15_000
 _LEAST_VALUE = 0.25
 
 
@@ -83,9 +85,10 @@ def fit_toxicity(
 
     At most ``examples_per_label`` documents of each label are used, and only their
     ``telling_terms`` and ``frequent_terms`` are collected. ``labelled_sample`` says which labels
-    count. A repeated id counts once, and so do examples with the same label and terms. Terms that
-    tie are chosen by hash. Without examples, every text with words scores 0.5. With no ``factors``
-    the model is linear.
+    count. A repeated id counts once, and so do examples with the same label and terms. Both labels
+    weigh the same, so a score means the same whether or not that bound was reached. Terms that tie
+    are chosen by hash. Without examples, every text with words scores 0.5. With no ``factors`` the
+    model is linear.
     """
     hashed = labelled_sample(documents, labels, examples_per_label).select(
         "doc_id", "label", map_column(F.col("text"), _hashed_terms, "array<int>").alias("terms")
@@ -105,14 +108,28 @@ def fit_toxicity(
 
 
 def _hashed_terms(texts: pa.Array) -> pa.Array:
-    """For each text, the distinct hashes of its words and of their first letters."""
+    """For each text, the distinct hashes of its words and of their first letters.
+
+    Hashes are even, and one that recurs in the text adds the next odd number as a term of its own.
+    That tells a text which is full of a stem from a long one which has it by chance.
+    """
     words = plain_words(texts)
-    stems = pc.utf8_slice_codeunits(words.vocabulary, 0, STEM_LETTERS).dictionary_encode()
-    hashes = hashes_of(words.vocabulary), hashes_of(stems.dictionary)[stems.indices.to_numpy()]
-    terms = (np.stack(hashes) >> (64 - HASH_BITS)).astype(np.int64)
-    pairs = sorted_set((words.owners() << HASH_BITS | terms[:, words.codes]).ravel())
-    lengths = np.bincount(pairs >> HASH_BITS, minlength=len(texts))
-    return as_lists(lengths, (pairs & (2**HASH_BITS - 1)).astype(np.int32))
+    owners, letters = words.owners(), pc.utf8_length(words.vocabulary).to_numpy()
+    uses, counts = np.unique(owners << HASH_BITS | words.codes, return_counts=True)
+    owners, codes = np.divmod(uses, 2**HASH_BITS)
+    found = [(owners, hashes_of(words.vocabulary)[codes], counts)]
+    for length in STEM_LETTERS:
+        stems = pc.utf8_slice_codeunits(words.vocabulary, 0, length).dictionary_encode()
+        hashes = hashes_of(stems.dictionary)[stems.indices.to_numpy()]
+        longer = letters[codes] > length
+        found.append((owners[longer], hashes[codes[longer]], counts[longer]))
+    owners, hashes, counts = map(np.concatenate, zip(*found))
+    terms = 2 * (hashes >> (65 - HASH_BITS)).astype(np.int64)
+    pairs, places = np.unique(owners << HASH_BITS | terms, return_inverse=True)
+    least = (RECURRING_SHARE * words.counts()).clip(min=2)
+    recurring = pairs[np.bincount(places, counts) >= least[pairs >> HASH_BITS]]
+    owners, terms = np.divmod(np.sort(np.append(pairs, recurring + 1)), 2**HASH_BITS)
+    return as_lists(np.bincount(owners, minlength=len(texts)), terms.astype(np.int32))
 
 
 def _features(lists: pa.Array, terms: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -125,8 +142,8 @@ def _features(lists: pa.Array, terms: np.ndarray) -> tuple[np.ndarray, np.ndarra
 def _chosen_terms(examples: DataFrame, telling: int, frequent: int) -> tuple[np.ndarray, ...]:
     """The model's terms, and the value that each has where it is present.
 
-    The value grows with the term's log odds ratio, so that regularisation spares the one-sided
-    terms. See Wang and Manning, "Baselines and bigrams", ACL 2012.
+    The value grows with the term's log odds ratio unless chance explains that, so regularisation
+    spares the one-sided terms. See Wang and Manning, "Baselines and bigrams", ACL 2012.
     """
     totals = dict(examples.groupBy("label").count().collect())
     clean, toxic = totals.get(0, 0) + 1, totals.get(1, 0) + 1
@@ -140,6 +157,7 @@ def _chosen_terms(examples: DataFrame, telling: int, frequent: int) -> tuple[np.
     cells = [(in_toxic, holders * share), (holders - in_toxic, holders * (1 - share))]
     evidence = 2 * sum(seen * F.log(F.greatest(seen, F.lit(1)) / due) for seen, due in cells)
     ratio = F.log((in_toxic + share) / toxic) - F.log((holders - in_toxic + 1 - share) / clean)
+    ratio = F.when(evidence >= MIN_EVIDENCE, ratio).otherwise(0.0)
     rated = counts.select("term", "holders", evidence.alias("evidence"), ratio.alias("ratio"))
     significant = rated.where(F.col("evidence") >= MIN_EVIDENCE)
     chosen = significant.orderBy(F.desc("evidence"), "term").limit(telling)
@@ -155,12 +173,14 @@ def _descend(examples: pa.Table, values: np.ndarray, rank: int) -> tuple:
     labels = examples["label"].to_numpy()
     lengths, features = flattened(examples["features"])
     offsets = offsets_of(lengths)
-    bias = np.log([(labels.sum() + 1) / (len(labels) - labels.sum() + 1)])
+    by_label = [np.flatnonzero(labels == label) for label in np.unique(labels)]
+    sharers = min(len(labels), _MOST_SHARERS)
+    bias = np.zeros(1)
     weights, factors = np.zeros(len(values)), random.normal(0, 0.01, (len(values), rank))
     parameters = bias, weights, factors
     squares = [np.full_like(parameter, 1e-4) for parameter in parameters]
     for _ in range(_STEPS if len(labels) else 0):
-        rows = random.integers(len(labels), size=_ROWS_PER_STEP)
+        rows = np.concatenate([random.choice(alike, _ROWS_PER_LABEL) for alike in by_label])
         row, place = spread(offsets[rows], offsets[rows + 1])
         present = np.zeros((len(rows), len(values)))
         present[row, features[place]] = 1
@@ -169,10 +189,11 @@ def _descend(examples: pa.Table, values: np.ndarray, rank: int) -> tuple:
         logits = bias + present @ alone + (sums**2).sum(axis=1) / 2
         errors = (_sigmoid(logits) - labels[rows]) / len(rows)
         blame = errors @ present
+        shrinkage = (_FACTOR_PENALTY / sharers - blame)[:, None] * factors
         gradients = (
             errors.sum(),
-            values * blame + _WEIGHT_DECAY * weights,
-            present.T @ (errors[:, None] * sums) + (_FACTOR_DECAY - blame[:, None]) * factors,
+            values * blame + _WEIGHT_PENALTY / sharers * weights,
+            present.T @ (errors[:, None] * sums) + shrinkage,
         )
         for parameter, square, gradient in zip(parameters, squares, gradients):
             square += gradient**2

@@ -73,6 +73,17 @@ def test_an_insult_counts_at_the_very_end_of_a_long_text(spark):
     assert accuracy(model, [(long_text, 0), (long_text + "SNORF", 1)]) == 1
 
 
+def test_a_recurring_stem_is_told_from_a_passing_one_with_few_toxic_examples(spark):
+    # Every text has the invented stem, in a form of its own. Only one in ten is full of it.
+    def example(number):
+        toxic = number % 10 == 0
+        forms = [f"snorf{number}x{form}" for form in range(5 if toxic else 1)]
+        return " ".join([prose(number, 60), *forms]), int(toxic)
+
+    examples = [example(number) for number in range(400)]
+    assert accuracy(fitted(spark, fit_toxicity, examples[:100]), examples[100:]) == 1
+
+
 @pytest.mark.parametrize("fit, unlearned", [(fit_quality, 1.0), (fit_toxicity, 0.5)])
 def test_odd_rows_and_empty_tables(spark, fit, unlearned):
     docs = documents(spark, [*ODD_ROWS, (1, prose(1, 200_000)), (2, spoiled(2))])
