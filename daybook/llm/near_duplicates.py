@@ -4,11 +4,13 @@ A document's sketch is the k smallest hashes of its word shingles, under one has
 "On the resemblance and containment of documents", 1997).
 
 1. Documents with equal shingle sets are linked at once, and one of them stands for all.
-2. Sketch values are put into inverted lists. Two similar sketches share so many values that each
+2. In a large corpus almost every shingle recurs, but a run of neighbouring sketch values recurs
+   only among similar texts. A sketch with too few recurring runs has no link and is set aside.
+3. Sketch values are put into inverted lists. Two similar sketches share so many values that each
    can leave out its most common ones and the two still meet, so stock phrases make no lists.
-3. Short lists count the overlaps of pairs, and the sketch of a pair's union estimates its
+4. Short lists count the overlaps of pairs, and the sketch of a pair's union estimates its
    similarity. A long list is never expanded into pairs: it becomes a group as it is.
-4. Groups are cut into tiles of bounded size, in which links are confirmed on the full shingle sets.
+5. Groups are cut into tiles of bounded size, in which links are confirmed on the full shingle sets.
    Documents that are already connected are not compared, so a huge group of near copies costs
    about as much as its members.
 """
@@ -30,6 +32,7 @@ from daybook.operators.components import connected_components
 from daybook.operators.joins import broadcast_if_few, lookup_join
 from daybook.session import Store, materialised, scratch_tables
 
+LONGEST_RUN = 4
 SHORT_LIST = 32
 TILE_CHARACTERS = 4_000_000
 TILE_DOCUMENTS = 500
@@ -61,14 +64,41 @@ class Resemblance:
             math.comb(sketch_size, shared) * ratio**shared * (1 - ratio) ** (sketch_size - shared)
             for shared in range(sketch_size)
         )
-        # How many values of a full sketch of its union a linked pair is all but sure to share.
-        self.least_shared = max(sum(chance <= miss_probability for chance in chances), 1)
+        # How many values, and how many runs of them, a linked pair is all but sure to share in a
+        # full sketch of its union. Each of the two tests takes half of the risk.
+        risk = miss_probability / 2
+        self.least_shared = max(sum(chance <= risk for chance in chances), 1)
+        lengths = (n for n in range(1, LONGEST_RUN + 1) if n * (1 - ratio) < 1)
+        self.run_length = max(lengths, default=1)
+        run_chances = _shared_run_chances(sketch_size, self.run_length, float(ratio))
+        self.least_runs = int(np.count_nonzero(run_chances.cumsum() <= risk))
 
     def required(self, sketch: Column) -> Column:
         """How many of a sketch's values a linked pair must share."""
         exact = F.ceil(F.size(sketch) * self.ratio.numerator / self.ratio.denominator)
         return F.least(exact, F.lit(self.least_shared)).cast("int")
 
+    def required_runs(self, size: Column) -> Column:
+        """How many runs of a sketch of that size a linked pair must share.
+
+        Read as a ring, a union has a run at each value, and a value that only one of the two sets
+        has breaks ``run_length`` of them at most.
+        """
+        whole = 1 - self.run_length * (1 - self.ratio)
+        return F.least(F.ceil(size * whole.numerator / whole.denominator), F.lit(self.least_runs))
+
+
+def _shared_run_chances(values: int, length: int, share: float) -> np.ndarray:
+    """The chance of each number of wholly shared runs, if each value is shared by that chance."""
+    # Rows count the shared values at the end so far, up to a run's length less one.
+    chances = np.zeros((length, values + 1))
+    chances[0, 0] = 1
+    for _ in range(values):
+        after = np.vstack([(1 - share) * chances.sum(axis=0), share * chances[:-1]])
+        after[-1, 1:] += share * chances[-1, :-1]
+        chances = after
+    return chances.sum(axis=0)
+
 
 def near_duplicates(documents: DataFrame, resemblance: Resemblance = Resemblance()) -> DataFrame:
     """Group documents that are linked, over any number of steps, by their Jaccard similarity.
@@ -88,7 +118,8 @@ def near_duplicates(documents: DataFrame, resemblance: Resemblance = Resemblance
         usable = sketched.where((F.col("n_shingles") > 0) & F.col("doc_id").isNotNull())
         copies = store(_copies(usable))
         distinct = usable.join(broadcast_if_few(copies.select("row")), "row", "left_anti")
-        members = _candidate_groups(distinct, resemblance, store)
+        linkable = _with_recurring_runs(distinct, resemblance, store)
+        members = _candidate_groups(linkable, resemblance, store)
         components = _verified(members, texts, copies.select("a", "b"), resemblance, store)
         component = F.coalesce("component", "doc_id")
         labelled = sketched.join(components, "doc_id", "left").select(
@@ -160,6 +191,25 @@ def _copies(sketched: DataFrame) -> DataFrame:
     return others.select("row", F.col("doc_id").alias("a"), F.col("first.doc_id").alias("b"))
 
 
+def _with_recurring_runs(sketched: DataFrame, resemblance: Resemblance, store: Store) -> DataFrame:
+    """The sketches that share with all others together as many runs as a single link takes.
+
+    Runs are only counted, never listed or joined, so one that very many sketches have costs no more
+    than any other.
+    """
+    sketch = F.col("sketch")
+    values = (sketch[(F.col("at") + n) % F.size(sketch)] for n in range(resemblance.run_length))
+    starts = sketched.select("row", "sketch", F.posexplode(sketch).alias("at", "value"))
+    runs = starts.groupBy(F.xxhash64(*values)).agg(
+        F.count("*").alias("holders"), F.min("row").alias("row")
+    )
+    unshared = runs.where(F.col("holders") == 1).groupBy("row").count()
+    size = F.least("n_shingles", F.lit(resemblance.sketch_size))
+    enough = size - F.zeroifnull("count") >= resemblance.required_runs(size)
+    rows = store(sketched.join(unshared, "row", "left").where(enough).select("row"))
+    return store(sketched.join(broadcast_if_few(rows), "row", "left_semi"))
+
+
 def _candidate_groups(sketched: DataFrame, resemblance: Resemblance, store: Store) -> DataFrame:
     """Rows of ``group``, ``doc_id`` and ``weight`` in which every plausible pair shares a group.
 

@@ -1,7 +1,8 @@
 """Near-duplicate groups against a comparison of all pairs."""
 
 import random
-from itertools import combinations
+from fractions import Fraction
+from itertools import combinations, product
 
 import duckdb
 import pytest
@@ -58,6 +59,45 @@ def test_groups_that_fill_many_tiles_lose_no_link(spark, corpus, monkeypatch):
     assert rows_of(found) == expected_groups(corpus, 2)
 
 
+def test_texts_that_only_share_common_shingles_are_never_compared(spark, monkeypatch):
+    dice = random.Random(0)
+    texts = [" ".join(f"w{dice.randrange(150)}" for _ in range(300)) for _ in range(4000)]
+    rows, compared, verified = [*enumerate(texts), (-1, texts[7] + " more")], [], module._verified
+
+    def noting_members(members, *others):
+        compared.extend(rows_of(members, "doc_id"))
+        return verified(members, *others)
+
+    monkeypatch.setattr(module, "_verified", noting_members)
+    found = near_duplicates(documents(spark, rows), Resemblance(shingle_words=2))
+    assert rows_of(found.where("NOT kept"), "doc_id", "component_id") == [(7, -1)]
+    assert compared == [(-1,), (7,)]
+
+
+@pytest.mark.parametrize("threshold", ["1/2", "4/5", "9/10"])
+def test_pairs_just_on_the_threshold_are_linked_at_every_size(spark, threshold):
+    above, below = Fraction(threshold).as_integer_ratio()
+    rows = []
+    for pair, scale in enumerate([*range(1, 70), 300] * 6):
+        words = [f"{pair}-{n}" for n in range(below * scale)]
+        first = random.Random(pair).randint(0, (below - above) * scale)
+        rows += [
+            (2 * pair, " ".join(words[: first + above * scale])),
+            (2 * pair + 1, " ".join(words[first:])),
+        ]
+    found = near_duplicates(documents(spark, rows), Resemblance(1, above / below))
+    assert rows_of(found, "doc_id", "component_id") == in_order((n, n - n % 2) for n, _ in rows)
+
+
+@pytest.mark.parametrize("length", [1, 2, 4])
+def test_the_chances_of_shared_runs_equal_an_enumeration(length):
+    expected = [0.0] * 11
+    for shared in product([False, True], repeat=10):
+        runs = sum(all(shared[at : at + length]) for at in range(11 - length))
+        expected[runs] += 0.8 ** sum(shared) * 0.2 ** (10 - sum(shared))
+    assert module._shared_run_chances(10, length, 0.8) == pytest.approx(expected)
+
+
 def test_the_threshold_letter_case_and_odd_rows(spark):
     texts = ["a b c d e f", "A\tB\nc  d\x0be", "a b c d", "É x", "é x", "é\u00a0x", "WORD"]
     found = near_duplicates(documents(spark, [*enumerate(texts), *ODD_ROWS]), Resemblance(2))
