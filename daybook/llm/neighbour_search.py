@@ -4,8 +4,12 @@ Each query keeps a beam of the best nodes that it has seen. A hop joins the beam
 to their links, scores those in the blocks that hold their vectors, and cuts the beam again. The
 graph is never gathered in one place, and neither are the queries: equal ones are searched once,
 different ones enter at different nodes, and a task holds one block while requests stream past it.
+
+A beam of fixed width finds less as the graph grows. So a few queries are also answered by a scan of
+all vectors, and every query's beam is widened until their recall is high enough.
 """
 
+import logging
 import math
 from collections.abc import Iterator
 from itertools import groupby, pairwise
@@ -15,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from daybook.llm.batches import flattened, map_partitions, run_starts
+from daybook.llm.batches import broadcast, flattened, map_partitions, run_starts
 from daybook.llm.neighbour_graph import (
     NeighbourGraph,
     block_of,
@@ -24,10 +28,13 @@ from daybook.llm.neighbour_graph import (
     unit_vectors,
 )
 from daybook.operators.joins import lookup_join
-from daybook.session import materialised, scratch_tables
+from daybook.session import Store, materialised, scratch_tables
 
 ENTRY_NODES = 8
 _COMPONENTS_AT_ONCE = 2**20
+_ROUNDING = 1e-12
+
+log = logging.getLogger("daybook")
 
 
 def nearest_neighbours(
@@ -39,6 +46,8 @@ def nearest_neighbours(
     patience: int = 40,
     entry_choices: int = 128,
     exclude_self: bool = False,
+    target_recall: float = 0.95,
+    recall_queries: int = 256,
 ) -> DataFrame:
     """The ``k`` nearest rows found for each row of ``query_id`` and ``embedding``.
 
@@ -49,6 +58,10 @@ def nearest_neighbours(
     as many choices as the graph has separate clusters. A query ends when the best ``patience``
     nodes of its ``beam`` have all been visited.
 
+    Recall is measured against an exhaustive search for ``recall_queries`` of the queries, and is
+    logged. While it is under ``target_recall``, all queries go on with twice the beam and patience.
+    If that gains nothing, as in a graph that has fallen apart, the search ends with a warning.
+
     A query that the graph would not index gets no rows, and one that finds fewer than ``k`` gets
     those. A repeated query id counts once, with its least vector, and a repeated ``vec_id`` with
     its nearest.
@@ -64,13 +77,16 @@ def nearest_neighbours(
         reached = _entrances(asked, graph, entry_choices)
         scored = _scored(reached, asked.withColumn("floor", F.lit(-math.inf)), graph)
         best = store(_ranked(scored, ENTRY_NODES))
-        while not (searching := store(_unfinished(best, beam, patience))).isEmpty():
-            frontier = searching.select("query", F.explode("frontier").alias("node"))
-            links = frontier.join(graph.links, "node").repartition("query")
-            reached = links.select("query", F.explode("neighbours").alias("node"))
-            scored = _scored(reached, asked.join(searching.drop("frontier"), "query"), graph)
-            visited = best.select("query", "node", "score", F.lit(True).alias("visited"))
-            best = store(_ranked(visited.unionByName(scored), beam))
+        exact, before = store(_exhaustive(asked, graph, k, recall_queries)), -1.0
+        while True:
+            best = _walked(best, asked, graph, beam, patience, store)
+            recall = _recall(best, exact)
+            if not before < recall < target_recall:
+                break
+            best = best.withColumn("visited", F.lit(False))
+            before, beam, patience = recall, 2 * beam, 2 * patience
+        level = logging.INFO if recall >= target_recall else logging.WARNING
+        log.log(level, "Neighbour recall is %.3f with a beam of %d.", recall, beam)
         # One row is spare, for the query that has its id.
         found = store(_nearest_rows(best, graph, k + 1))
         answered = lookup_join(askers.select("query_id", "query"), found, "query")
@@ -86,6 +102,53 @@ def _entrances(queries: DataFrame, graph: NeighbourGraph, size: int) -> DataFram
     return queries.select("query", F.pmod("query", F.lit(doors)).alias("door")).join(nodes, "door")
 
 
+def _walked(
+    best: DataFrame, asked: DataFrame, graph: NeighbourGraph, beam: int, patience: int, store: Store
+) -> DataFrame:
+    """The queries' ``best`` nodes after as many hops as it takes for all of them to end."""
+    while not (searching := store(_unfinished(best, beam, patience))).isEmpty():
+        frontier = searching.select("query", F.explode("frontier").alias("node"))
+        links = frontier.join(graph.links, "node").repartition("query")
+        reached = links.select("query", F.explode("neighbours").alias("node"))
+        scored = _scored(reached, asked.join(searching.drop("frontier"), "query"), graph)
+        visited = best.select("query", "node", "score", F.lit(True).alias("visited"))
+        best = store(_ranked(visited.unionByName(scored), beam))
+    return best
+
+
+def _exhaustive(queries: DataFrame, graph: NeighbourGraph, k: int, size: int) -> DataFrame:
+    """For ``size`` queries, how many other nodes are ``due`` and the ``least`` score of those.
+
+    A query is named by a hash, so the first few are a random choice.
+    """
+    chosen = broadcast(queries.orderBy("query").limit(size).toArrow())
+
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if not len(chosen.value):
+            return
+        names, asked = chosen.value["query"].to_numpy(), unit_vectors(chosen.value["embedding"])
+        nearest = np.full((len(names), k), -np.inf)
+        for batch in batches:
+            cosines = asked @ unit_vectors(batch["embedding"]).T
+            cosines[names[:, None] == batch["node"].to_numpy()] = -np.inf
+            nearest = np.partition(np.hstack([nearest, cosines]), -k, axis=1)[:, -k:]
+        found = np.isfinite(nearest)
+        yield pa.record_batch({"query": names[found.nonzero()[0]], "score": nearest[found]})
+
+    scores = map_partitions(graph.nodes, scan, "query long, score double")
+    by_query = _first(scores, k, "query", F.desc("score")).groupBy("query")
+    return by_query.agg(F.count("*").alias("due"), F.min("score").alias("least"))
+
+
+def _recall(best: DataFrame, exact: DataFrame) -> float:
+    """The share of the due nodes that were found, or others just as near; 1 if none is due."""
+    near = (F.col("node") != F.col("query")) & (F.col("score") >= F.col("least") - _ROUNDING)
+    by_query = best.join(F.broadcast(exact), "query").groupBy("query", "due")
+    hits = by_query.agg(F.count_if(near).alias("hits"))
+    found, due = hits.agg(F.sum(F.least("hits", "due")), F.sum("due")).first()
+    return found / due if due else 1.0
+
+
 def _unfinished(best: DataFrame, beam: int, patience: int) -> DataFrame:
     """The queries that go on: their unvisited ``frontier`` and the ``floor`` to beat."""
     waiting, rank = ~F.col("visited"), F.col("rank")

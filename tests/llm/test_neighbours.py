@@ -1,6 +1,8 @@
 """Graph search against exhaustive search."""
 
+import logging
 import math
+from dataclasses import replace
 
 import numpy as np
 import pytest
@@ -68,6 +70,25 @@ def test_new_vectors_find_their_cluster_when_blocks_span_many_batches(spark):
     assert recall(found, rows, range(0, 2000, 100), 5) >= 0.95
 
 
+def test_a_narrow_beam_widens_until_recall_is_met_or_nothing_is_gained(spark, caplog):
+    rows = list(enumerate(np.random.default_rng(0).normal(size=(1500, 16)).tolist()))
+    graph = build_graph(vectors(spark, rows), degree=5, max_passes=0)
+    asked = vectors(spark, rows[::30], "query_id")
+
+    def search(graph):
+        settings = {"beam": 6, "patience": 6, "target_recall": 0.9, "exclude_self": True}
+        with caplog.at_level(logging.INFO, "daybook"):
+            found = rows_of(nearest_neighbours(graph, asked, 5, **settings))
+        report = [entry for entry in caplog.records if entry.name == "daybook"][-1]
+        assert report.args[0] == pytest.approx(recall(found, rows, range(0, 1500, 30), 5))
+        return report.levelname, *report.args
+
+    level, measured, beam = search(graph)
+    assert level == "INFO" and measured >= 0.9 and beam > 6
+    level, measured, beam = search(replace(graph, links=graph.links.limit(0)))
+    assert level == "WARNING" and measured < 0.5 and beam == 12
+
+
 def test_equal_queries_each_skip_their_own_row(spark):
     rows = [(vec_id, [1.0, 0.0]) for vec_id in range(4)]
     graph, asked = build_graph(vectors(spark, rows)), vectors(spark, rows, "query_id")
