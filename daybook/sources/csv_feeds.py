@@ -39,13 +39,14 @@ class CsvFeed:
     def lines(self, files: DataFrame, keep: Sequence[str] = (), skip: int = 0) -> DataFrame:
         """The non-empty lines of the feed's files as text cells, after the ``keep`` columns.
 
-        Empty and missing cells are null, extra cells are ignored, and nothing is trimmed.
+        Empty and missing cells are null, extra cells are ignored, and nothing is trimmed. Beside
+        the files' own columns, ``keep`` may name a line's ``position`` in its file, from 0.
         """
         schema = ", ".join(f"{quoted(name)} string" for name in self.columns)
         cells = F.from_csv("line", schema, DOUBLED_QUOTES)
         return (
             files.where(F.col("feed") == self.name)
-            .select(*keep, F.posexplode(F.split("body", r"\r?\n")).alias("position", "line"))
+            .select("*", F.posexplode(F.split("body", r"\r?\n")).alias("position", "line"))
             .where((F.col("position") >= skip) & (F.col("line") != ""))
             # Later filters stop at a generator, so they do not each parse the line again.
             .select(*keep, F.inline(F.array(cells)))

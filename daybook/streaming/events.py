@@ -48,7 +48,7 @@ def stream_event_counts(
         is_late = F.col("received_at") > F.col("event_time") + F.lit(LATE_AFTER)
         measures = {"events": ~is_late, "late_events": is_late}
 
-        def count(events: DataFrame, _: str) -> None:
+        def count(events: DataFrame) -> None:
             days = seen.add_distinct(events, arrival="received_at")
             late.add_distinct(events.where(is_late))
             slot = F.window("event_time", "30 minutes")["start"]
@@ -83,7 +83,7 @@ def stream_device_versions(
             raise ValueError(f"live_devices was not written with {buckets} buckets.")
         bucket = F.concat(F.pmod(F.xxhash64("device_id"), F.lit(buckets)), F.lit(suffix))
 
-        def update(events: DataFrame, _: str) -> None:
+        def update(events: DataFrame) -> None:
             with cached(version_spans(events)) as new_spans:
                 stored = read_partitions(devices, rows_by_partition(new_spans, bucket))
                 spans = new_spans.unionByName(stored.select("device_id", F.inline("spans")))

@@ -27,7 +27,7 @@ def stream_form_upsert(
     with job_run(spark, "stream_form_upsert", output_dir) as run:
         copy = run.table("live_customer_data", TABLE_SCHEMAS["customer_data"])
 
-        def merge(versions: DataFrame, _: str) -> None:
+        def merge(versions: DataFrame) -> None:
             merge_entries(copy, current_versions(versions))
 
         versions = Warehouse(spark, data_dir).stream("customer_data", files_per_batch)
@@ -50,7 +50,7 @@ def stream_callback_leads(
     with job_run(spark, "stream_callback_leads", output_dir) as run:
         leads = run.daily_table("live_leads", _LEADS_SCHEMA, "lead_date")
 
-        def add_leads(entries: DataFrame, _: str) -> None:
+        def add_leads(entries: DataFrame) -> None:
             warehouse = Warehouse(spark, data_dir)
             forms = warehouse.lookup("callback_source", "request")
             listed = lookup_join(entries, forms, "request", "left_semi")

@@ -44,7 +44,7 @@ def stream_daily_installs(
         group = ["install_date", "platform"]
         measures = {"installs": F.lit(True), "website_installs": from_website()}
 
-        def count(devices: DataFrame, _: str) -> None:
+        def count(devices: DataFrame) -> None:
             days = counted.add_distinct(devices)
             tagged = tagged_devices(Warehouse(spark, data_dir).read("customer_master"))
             real = counted.read(days).join(tagged, "device_id", "left_anti")
@@ -74,7 +74,7 @@ def stream_quick_uninstalls(
         seen = run.daily_table("install_moves", _MOVES_SCHEMA, "moved_at")
         pairs = run.daily_table("quick_uninstalls", _PAIRS_SCHEMA, "install_time")
 
-        def pair_up(moves: DataFrame, _: str) -> None:
+        def pair_up(moves: DataFrame) -> None:
             with cached(moves.distinct()) as arrived:
                 days = seen.add_distinct(arrived)
                 nearby = seen.read({day + shift * ONE_DAY for day in days for shift in (-1, 0, 1)})

@@ -12,24 +12,17 @@ FILES_PER_BATCH = 1_000
 def process(
     run: Run,
     stream: DataFrame,
-    handle: Callable[[DataFrame, str], None],
+    handle: Callable[[DataFrame], None],
     poll_interval: str | None,
 ) -> None:
-    """Give each micro-batch and its name to ``handle``, and wait until the stream ends.
+    """Give each micro-batch to ``handle``, and wait until the stream ends.
 
-    A stream of aggregates gives the groups that changed. After a stop the last batch comes again
-    under the same name, so a handler takes effect exactly once if its writes can be repeated or are
-    named after the batch. The name includes the id that is saved with the progress, so a stream
-    that lost its progress does not mistake new batches for old ones.
+    A stream of aggregates gives the groups that changed. After a stop the last batch comes again,
+    so a handler takes effect exactly once if its writes can be repeated.
     """
-
-    def handle_by_name(batch: DataFrame, number: int) -> None:
-        stream_id = run.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
-        handle(batch, f"{stream_id}-{number}")
-
     trigger = {"processingTime": poll_interval} if poll_interval else {"availableNow": True}
     query = (
-        stream.writeStream.foreachBatch(handle_by_name)
+        stream.writeStream.foreachBatch(lambda batch, _: handle(batch))
         .outputMode("update")
         .option("checkpointLocation", run.output.child(f"progress/{run.job}"))
         .trigger(**trigger)

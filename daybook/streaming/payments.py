@@ -37,7 +37,7 @@ def stream_payment_totals(
         totals = run.table("live_payment_totals", _TOTALS_SCHEMA)
         day = F.col("payment_date")
 
-        def update(changed: DataFrame, _: str) -> None:
+        def update(changed: DataFrame) -> None:
             with cached(changed):
                 days = [row[0] for row in changed.select(F.explode("days")).distinct().collect()]
                 winners = changed.select("transaction_id", "winner.*")

@@ -7,14 +7,16 @@ from daybook.functions.parsing import month_first_date, whole_number
 from daybook.functions.text import is_blank
 from daybook.plans.ingest.sheets import sheet_rows
 from daybook.runs import job_run
+from daybook.session import cached
 from daybook.sources.csv_feeds import POST_SHEET
 from daybook.sources.warehouse import Warehouse
 from daybook.streaming.micro_batches import FILES_PER_BATCH, process
 
 SHEET_SUMMARY_SCHEMA = (
     "file_id bigint, account_id bigint, accepted boolean, posts bigint, untitled bigint, "
-    "impressions bigint, first_post_date date"
+    "impressions bigint, first_post_date date, file_updated timestamp_ntz"
 )
+_FILE = ["file_id", "account_id", "file_updated"]
 
 
 def stream_sheet_ingest(
@@ -27,18 +29,22 @@ def stream_sheet_ingest(
 ) -> DataFrame:
     """Append every landed sheet's posts to ``live_posts`` once; saved progress is the manifest.
 
-    Returns ``live_sheets``, which has a summary of every file, accepted or not.
+    Returns ``live_sheets``, which has a summary of every file, accepted or not. Both tables are
+    stored by the day a file landed. A post keeps its ``position`` in the file, which tells a line
+    that the sheet repeats from one that a restarted batch brings again.
     """
     with job_run(spark, "stream_sheet_ingest", output_dir) as run:
-        posts, summaries = run.table("live_posts"), run.table("live_sheets", SHEET_SUMMARY_SCHEMA)
+        files = Warehouse(spark, data_dir).stream("landed_files", files_per_batch)
+        posts = run.daily_table("live_posts", _posts_of(files).schema, "file_updated")
+        summaries = run.daily_table("live_sheets", SHEET_SUMMARY_SCHEMA, "file_updated")
 
-        def load(sheets: DataFrame, batch_name: str) -> None:
-            posts.put(batch_name, sheet_rows(sheets, keep=["file_id", "account_id"]))
-            summaries.put(batch_name, sheet_summaries(sheets, posts.read([batch_name])))
+        def load(sheets: DataFrame) -> None:
+            with cached(_posts_of(sheets)) as rows, cached(sheet_summaries(sheets, rows)) as totals:
+                posts.add_distinct(rows, arrival="file_updated")
+                summaries.add_distinct(totals, arrival="file_updated")
 
-        files = Warehouse(spark, data_dir).stream("landed_files", files_per_batch)
         process(run, files.where(F.col("feed") == POST_SHEET.name), load, poll_interval)
-        return summaries.read()
+        return summaries.read().drop("file_updated")
 
 
 def sheet_summaries(sheets: DataFrame, posts: DataFrame) -> DataFrame:
@@ -49,5 +55,9 @@ def sheet_summaries(sheets: DataFrame, posts: DataFrame) -> DataFrame:
         F.try_sum(whole_number(F.col("impressions"))).alias("impressions"),
         F.min(month_first_date(F.col("created_date"))).alias("first_post_date"),
     )
-    files = sheets.select("file_id", "account_id", POST_SHEET.has_header().alias("accepted"))
+    files = sheets.select(*_FILE, POST_SHEET.has_header().alias("accepted"))
     return files.join(totals, "file_id", "left").fillna(0)
+
+
+def _posts_of(sheets: DataFrame) -> DataFrame:
+    return sheet_rows(sheets, keep=[*_FILE, "position"])

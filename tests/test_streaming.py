@@ -21,7 +21,7 @@ from daybook.streaming.payments import stream_payment_totals
 from daybook.streaming.sheets import stream_sheet_ingest
 from tests import messy
 from tests.rows import customer, event, form, install, landed, payment, sheet, uninstall
-from tests.support import Stopped, Tables, assert_matches_sql, rows_of, spoil, stop_during
+from tests.support import Stopped, Tables, assert_matches_sql, rows_of, spoil
 
 STREAMS = {name: job for name, job in all_jobs().items() if name.startswith("stream_")}
 MOST_STOPS = 20
@@ -107,16 +107,27 @@ def test_late_events_go_to_the_side_table_once(spark, tables, output):
     assert rows_of(read_table(spark, output, "late_events"), "device_id") == [(None,)]
 
 
-def test_posts_are_stored_once_across_a_restart(spark, tables, output):
-    def ingest():
-        stream_sheet_ingest(spark, tables.path, output_dir=output)
+def test_posts_are_stored_once_across_a_restart_and_lost_progress(spark, tables, tmp_path, output):
+    append = DailyTable.append
+
+    def append_then_stop(*arguments):
+        append(*arguments)
+        raise Stopped
+
+    def ingest(folder):
+        sheets = stream_sheet_ingest(spark, tables.path, output_dir=folder)
+        posts = read_table(spark, folder, "live_posts")
+        return rows_of(sheets, "file_id", "posts"), rows_of(posts, "file_id", "post_title")
 
     tables.add("landed_files", landed(1, "post_sheet", sheet("a", "a")))
-    stop_during(2, ingest)
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match=Stopped.__name__):
+        patch.setattr(DailyTable, "append", append_then_stop)
+        ingest(output)
     tables.add("landed_files", landed(2, "post_sheet", sheet("b")))
-    ingest()
-    posts = read_table(spark, output, "live_posts")
-    assert rows_of(posts, "file_id", "post_title") == [(1, "a"), (1, "a"), (2, "b")]
+    expected = [(1, 2), (2, 1)], [(1, "a"), (1, "a"), (2, "b")]
+    assert ingest(output) == expected
+    shutil.copytree(f"{output}/tables", tmp_path / "restored" / "tables")
+    assert ingest(str(tmp_path / "restored")) == expected
 
 
 def test_a_stream_that_lost_its_progress_neither_skips_nor_repeats(spark, tables, tmp_path, output):
@@ -158,6 +169,7 @@ ROWS_OF_DAILY_STREAMS = {
     stream_quick_uninstalls: ("app_installs", lambda n, at: install(f"d{n}", at)),
     stream_callback_leads: ("customer_data", lead),
     stream_payment_totals: ("payment_transactions", lambda n, at: payment(n, 5, created_at=at)),
+    stream_sheet_ingest: ("landed_files", lambda n, at: landed(n, "post_sheet", sheet("a"), at)),
 }
 
 
