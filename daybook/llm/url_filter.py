@@ -1,9 +1,9 @@
 """Judging URLs by a curated list, and by association rules that are learned from labelled URLs.
 
-FP-growth proposes combinations of URL tokens that often come with a verdict. They are counted on
-all labelled URLs and pruned by support, by confidence, and where a shorter rule does as well. The
-most confident rule that a URL satisfies decides. See Liu, Hsu and Ma, "Integrating classification
-and association rule mining", KDD 1998.
+Every combination of a few URL tokens that often comes with a verdict is counted: by FP-growth, or
+level by level where URLs are too long for that. They are pruned by confidence, and where a shorter
+rule does as well. The most confident rule that a URL satisfies decides. See Liu, Hsu and Ma,
+"Integrating classification and association rule mining", KDD 1998.
 """
 
 from collections.abc import Sequence
@@ -15,10 +15,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from daybook.llm.batches import whole_text
+from daybook.operators.frames import stack
 from daybook.operators.joins import broadcast_if_few, lookup_join
-from daybook.session import materialised, scratch_tables
+from daybook.session import Store, materialised, scratch_tables
 
 ALLOW, BLOCK = "allow", "block"
+# FP-growth lists sets of every length, which are up to 2 ** n for a URL with n frequent tokens.
+FP_GROWTH_TOKENS = 8
 
 _PARTS = r"://([^/?#]*)([^?#]*)(?:\?([^#]*))?"
 
@@ -78,7 +81,6 @@ def mine_rules(
     min_confidence: float = 0.95,
     min_urls: int = 5,
     max_length: int = 3,
-    tokens_per_url: int = 8,
 ) -> DataFrame:
     """Learn rules from rows of ``url`` and ``verdict``, which is ``allow`` or ``block``.
 
@@ -86,9 +88,9 @@ def mine_rules(
     and a ``verdict``, ``support`` and ``confidence``. It must hold for ``min_support`` of the
     labelled URLs, and for ``min_urls`` at least.
 
-    A family of long URLs has exponentially many frequent token sets, so FP-growth proposes rules
-    from each URL's ``tokens_per_url`` most one-sided tokens. That bounds the rules by
-    ``2 ** tokens_per_url / min_support``. Support and confidence are counted on all tokens.
+    All tokens of every URL take part. A family of long URLs has exponentially many frequent token
+    sets, so if a URL has over ``FP_GROWTH_TOKENS`` frequent tokens, the sets are counted level by
+    level up to ``max_length`` instead of by FP-growth. Both ways give the same rules.
 
     A repeated URL counts once, rows with another verdict are ignored, and no rows give no rules.
     """
@@ -99,21 +101,14 @@ def mine_rules(
         total = kinds.agg(F.sum("count")).first()[0] or 0
         least = max(min_support * total, min_urls)
         frequent = store(_token_counts(kinds).where(F.col("urls") >= least))
-        telling = _by_tokens(urls, store(_telling_tokens(kinds, frequent, tokens_per_url)), "inner")
-        baskets = store(telling.select(F.array_append("telling", F.col("verdict")).alias("items")))
-        growth = FPGrowth(minSupport=min((least - 0.5) / max(baskets.count(), 1), 1.0))
-        proposed = store(_proposals(growth.fit(baskets).freqItemsets, frequent, max_length))
-
-        agreeing = F.when(F.col("verdict") == F.col("rule.verdict"), F.col("count")).otherwise(0)
-        counted = (
-            _with_satisfied(kinds, proposed)
-            .select("verdict", "count", F.explode("satisfied").alias("rule"))
-            .groupBy("rule")
-            .agg(F.sum(agreeing).alias("support"), F.sum("count").alias("matched"))
-            .select("rule.*", "support", (F.col("support") / F.col("matched")).alias("confidence"))
-        )
-        strong = (F.col("support") >= least) & (F.col("confidence") >= min_confidence)
-        return materialised(_most_general(store(counted.where(strong))), "url-rules")
+        baskets = store(_baskets(kinds, frequent))
+        if baskets.where(F.size("basket") > FP_GROWTH_TOKENS).isEmpty():
+            counted = _by_fp_growth(_by_tokens(urls, baskets, "inner"), least, max_length, store)
+        else:
+            counted = _by_levels(kinds.join(baskets, "tokens"), least, max_length, store)
+        rules = counted.withColumn("confidence", F.col("support") / F.col("matched"))
+        strong = rules.where(F.col("confidence") >= min_confidence)
+        return materialised(_most_general(store(_anchored(strong, frequent))), "url-rules")
 
 
 def judge_urls(pages: DataFrame, listed: Sequence[ListedRule], learned: DataFrame) -> DataFrame:
@@ -156,32 +151,73 @@ def _by_tokens(urls: DataFrame, lookup: DataFrame, how: str) -> DataFrame:
 
 
 def _token_counts(kinds: DataFrame) -> DataFrame:
-    """Each token's number of ``urls`` and its ``purity``: the share of its commoner verdict."""
-    tokens = kinds.select(F.explode("tokens").alias("token"), "verdict", "count")
-    blocked = F.sum(F.when(F.col("verdict") == BLOCK, F.col("count")).otherwise(0))
-    purity = F.greatest(blocked, F.sum("count") - blocked) / F.sum("count")
-    return tokens.groupBy("token").agg(F.sum("count").alias("urls"), purity.alias("purity"))
+    """Each ``token``'s number of ``urls``."""
+    tokens = kinds.select(F.explode("tokens").alias("token"), "count")
+    return tokens.groupBy("token").agg(F.sum("count").alias("urls"))
 
 
-def _telling_tokens(kinds: DataFrame, frequent: DataFrame, size: int) -> DataFrame:
-    """For each set of ``tokens``, the most one-sided of its frequent ones as ``telling``."""
+def _baskets(kinds: DataFrame, frequent: DataFrame) -> DataFrame:
+    """For each set of ``tokens``, all its frequent ones in order as ``basket``."""
     tokens = kinds.select("tokens").distinct().withColumn("token", F.explode("tokens"))
-    ranked = F.sort_array(F.collect_list(F.struct("purity", "urls", "token")), asc=False)
     by_set = tokens.join(broadcast_if_few(frequent), "token").groupBy("tokens")
-    return by_set.agg(F.slice(ranked["token"], 1, size).alias("telling"))
+    return by_set.agg(F.sort_array(F.collect_list("token")).alias("basket"))
 
 
-def _proposals(itemsets: DataFrame, frequent: DataFrame, max_length: int) -> DataFrame:
-    """The frequent sets of a few tokens and a verdict, each anchored at its rarest token."""
+def _by_fp_growth(urls: DataFrame, least: float, max_length: int, store: Store) -> DataFrame:
+    """Each frequent ``antecedent`` and ``verdict``, its ``support`` and the URLs ``matched``."""
+    baskets = store(urls.select(F.array_append("basket", F.col("verdict")).alias("items")))
+    growth = FPGrowth(minSupport=min((least - 0.5) / max(baskets.count(), 1), 1.0))
     verdicts = F.lit([ALLOW, BLOCK])
-    rules = itemsets.select(
+    sets = growth.fit(baskets).freqItemsets.select(
         F.sort_array(F.array_except("items", verdicts)).alias("antecedent"),
-        F.explode(F.array_intersect("items", verdicts)).alias("verdict"),
-    ).where(F.size("antecedent") <= max_length)
+        F.get(F.array_intersect("items", verdicts), 0).alias("verdict"),
+        F.col("freq").alias("support"),
+    )
+    sets = store(sets.where(F.size("antecedent").between(1, max_length)))
+    alone = sets.where(F.isnull("verdict")).select("antecedent", F.col("support").alias("matched"))
+    return sets.dropna(subset="verdict").join(alone, "antecedent")
+
+
+def _by_levels(kinds: DataFrame, least: float, max_length: int, store: Store) -> DataFrame:
+    """Like ``_by_fp_growth``, by extending each set with every later token of its baskets.
+
+    A set is not extended if it is rare, if its URLs all share a verdict, or if its last token ruled
+    out no URL. Each longer rule would then be rare too, or no better than a part of itself.
+    """
+    baskets = kinds.groupBy("basket", "verdict").agg(F.sum("count").alias("count"))
+    # Small rows give much work here, so their size must not decide the number of tasks.
+    tasks = kinds.sparkSession.sparkContext.defaultParallelism
+    branches = store(baskets.repartition(tasks, "basket")).withColumns(
+        {"antecedent": F.array().cast("array<string>"), "before": F.lit(None).cast("long")}
+    )
+    supports = [
+        F.sum(F.when(F.col("verdict") == verdict, F.col("count")).otherwise(0)).alias(verdict)
+        for verdict in (ALLOW, BLOCK)
+    ]
+    undecided = (F.least(ALLOW, BLOCK) > 0) & ~F.equal_null("matched", "before")
+    levels = []
+    for _ in range(max_length):
+        longer = branches.select("*", F.posexplode("basket").alias("place", "token")).select(
+            F.array_append("antecedent", F.col("token")).alias("antecedent"),
+            F.slice("basket", F.col("place") + 2, F.size("basket")).alias("basket"),
+            *("verdict", "count", "before"),
+        )
+        sets = longer.groupBy("antecedent", "before").agg(
+            F.sum("count").alias("matched"), *supports
+        )
+        levels.append(store(sets.where(F.greatest(ALLOW, BLOCK) >= least)))
+        stems = levels[-1].where(undecided).select("antecedent", F.col("matched").alias("before"))
+        branches = longer.drop("before").join(broadcast_if_few(stems), "antecedent")
+    counted = stack(levels).unpivot(["antecedent", "matched"], [ALLOW, BLOCK], "verdict", "support")
+    return counted.where(F.col("support") >= least)
+
+
+def _anchored(rules: DataFrame, frequent: DataFrame) -> DataFrame:
+    """The rules, each with its rarest token as ``anchor``."""
     tokens = rules.withColumn("token", F.explode("antecedent"))
     rarest = F.min(F.struct("urls", "token"))["token"].alias("anchor")
-    counted = tokens.join(broadcast_if_few(frequent), "token")
-    return counted.groupBy("antecedent", "verdict").agg(rarest)
+    anchored = tokens.join(broadcast_if_few(frequent), "token").groupBy(*rules.columns).agg(rarest)
+    return anchored.select("antecedent", "verdict", "anchor", "support", "confidence")
 
 
 def _with_satisfied(rows: DataFrame, rules: DataFrame) -> DataFrame:

@@ -13,6 +13,7 @@ from tests.llm.corpus import sample_rows, with_clashing_columns
 from tests.support import frame, in_order, rows_of
 
 LABELLED = "url string, verdict string"
+RULE = "antecedent", "verdict", "support", "confidence"
 
 
 def pages(spark, rows):
@@ -54,7 +55,7 @@ def test_the_longest_listed_rule_wins(spark):
     assert {row.url: row[2:] for row in judged.collect()} == cases
 
 
-def test_mined_rules_equal_a_count_of_all_combinations(labelled, learned):
+def exhaustive_rules(labelled):
     urls = labelled.dropna(subset="verdict").distinct().select(url_tokens(), "verdict").collect()
     counts = Counter(
         (combination, verdict)
@@ -76,11 +77,38 @@ def test_mined_rules_equal_a_count_of_all_combinations(labelled, learned):
             if confidence[other] >= confidence[rule]
         )
     ]
-    assert rows_of(learned, "antecedent", "verdict", "support", "confidence") == in_order(expected)
+    return in_order(expected)
+
+
+def test_mined_rules_equal_a_count_of_all_combinations(labelled, learned):
+    assert rows_of(learned, *RULE) == exhaustive_rules(labelled)
     found = rows_of(learned.where("verdict = 'block'"), "antecedent")
     assert found == [(["host:free", "path:pills"],)]
 
 
+def test_neutral_tokens_do_not_crowd_out_a_telling_pair(spark, labelled):
+    tracking = "?utm_source=feed&utm_medium=email&campaign=spring&lang=en"
+    rows = [(url and url + tracking, verdict) for url, verdict in labelled.collect()]
+    tracked = frame(spark, rows, LABELLED)
+    learned = mine_rules(tracked, min_support=0.05)
+    assert rows_of(learned, *RULE) == exhaustive_rules(tracked)
+    judged = judge_urls(pages(spark, [(1, f"http://free.test/pills{tracking}")]), [], learned)
+    assert rows_of(judged, "verdict", "learned_rule") == [("block", "host:free & path:pills")]
+
+
+def test_rules_of_three_tokens_are_found_in_long_urls(spark):
+    # Made-up URLs with 14 frequent tokens each.
+    dice, rows = random.Random(0), []
+    for number in range(400):
+        words = dice.sample("abcdefghijklmnopqrst", 12)
+        verdict = "block" if {"b", "k", "t"} <= set(words) else "allow"
+        rows.append((f"http://shop.example/{'/'.join(words)}/{number}", verdict))
+    labelled = frame(spark, rows, LABELLED)
+    found = rows_of(mine_rules(labelled, min_support=0.05), *RULE)
+    assert found == exhaustive_rules(labelled)
+    assert (["path:b", "path:k", "path:t"], "block") in [rule[:2] for rule in found]
+
+
 def test_the_list_comes_first_and_unknown_urls_are_allowed(spark, learned):
     rows = [
         (1, "http://free.test/" + "long/" * 50_000 + "pills"),
