@@ -65,6 +65,16 @@ class Bm25Index:
                 for text, score in self._wand(pieces):
                     yield query, text, score
 
+    def best_score(self, texts: range, terms: np.ndarray) -> float:
+        """The highest score of some texts for one query's terms, even if under the threshold."""
+        blocks = texts[0] // BLOCK_TEXTS, texts[-1] // BLOCK_TEXTS + 1
+        pieces = np.arange(*np.searchsorted(self._block, blocks))
+        pieces = pieces[np.isin(self._term[pieces], terms)]
+        postings = spread(self._postings_of[pieces], self._postings_of[pieces + 1])[1]
+        number = self._texts[postings] - texts.start
+        own = (number >= 0) & (number < len(texts))
+        return min(float(np.bincount(number[own], self._weights[postings[own]], 1).max()), 1.0)
+
     def _passive_pieces(self) -> np.ndarray:
         order = np.lexsort((-np.bincount(self._term)[self._term], self._block))
         totals = np.concatenate([[0], np.cumsum(self._maximum[order])])

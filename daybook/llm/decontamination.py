@@ -2,8 +2,10 @@
 
 The items are cut into segments and put into a BM25 index. Every document is cut into overlapping
 passages of twice that length, so that a copied segment lies wholly within one, and each passage is
-a query. Around a passage that retrieves an item, the document's words are then compared with the
-item's question and answer. The corpus is only scanned, never shuffled.
+a query. A partial quote can score low in every segment, so passages also query an index of the
+items' runs of three words, which misses none that could be a leak. Around the passages that
+retrieve an item, the document's words are then compared with the item's question and answer. The
+corpus is only scanned, never shuffled.
 """
 
 import math
@@ -19,13 +21,12 @@ from pyspark.sql import functions as F
 
 from daybook.llm.batches import broadcast, id_and_text, map_batches, spread, whole_text
 from daybook.llm.bm25 import Bm25Index
+from daybook.llm.word_runs import RUN_WORDS, RunIndex
 from daybook.llm.words import plain_words
 from daybook.operators.frames import stack
 from daybook.operators.joins import broadcast_if_few
 from daybook.session import materialised
 
-RUN_WORDS = 3
-
 _LEAK = pa.schema(
     [(name, pa.int64()) for name in ("doc_id", "text_hash", "item_id")]
     + [(name, pa.float64()) for name in ("bm25", "question_overlap", "answer_overlap")]
@@ -40,10 +41,13 @@ _LEAK_SCHEMA = (
 class LeakRules:
     """What counts as a leak.
 
-    A passage retrieves the segments for which it reaches ``min_bm25`` of their own score. A word of
-    an item is matched if it lies in a run of three words that the document has nearby. The item has
-    leaked if ``min_overlap`` of both its question and its answer is matched, or that much of one of
-    them comes to ``telling_words``. An item of under ``min_item_words`` is no evidence of copying.
+    A word of an item is matched if it lies in a run of three words that the document has near a
+    passage. The item has leaked if ``min_overlap`` of both its question and its answer is matched,
+    if that much of one of them comes to ``telling_words``, or if ``telling_words`` of it are quoted
+    in a row. An item of under ``min_item_words`` is no evidence of copying.
+
+    Every passage that makes a leak by itself is found, whatever its score. Passages that reach
+    ``min_bm25`` of a segment's own score also count together, however far apart they are.
     """
 
     segment_words: int = 32
@@ -125,7 +129,7 @@ def _key() -> Column:
 
 
 class _Benchmark:
-    """One shard of items: their words, and the index of their segments."""
+    """One shard of items: their words, and the indexes of their segments and runs."""
 
     def __init__(self, items: pa.Table, rules: LeakRules):
         self._rules = rules
@@ -142,6 +146,8 @@ class _Benchmark:
             start + number * size // count, start + (number + 1) * size // count
         )
         self._index = Bm25Index(segment, self._words.codes[place], rules.min_bm25)
+        least = np.minimum(np.floor(rules.min_overlap * sizes), rules.telling_words)
+        self._run_index = RunIndex(self._words.codes, starts, starts + sizes, least)
 
     def leaks(self, batch: pa.RecordBatch) -> pa.RecordBatch:
         """The leaks in a batch of documents."""
@@ -159,6 +165,13 @@ class _Benchmark:
         hits = defaultdict(list)
         for query, segment, score in self._index.search(passage, terms[indexed[place]]):
             hits[row_of[query], self._item_of[segment]].append((score, starts[query]))
+        for query, item in self._run_index.search(terms, row_of, starts, 2 * stride):
+            row, start = row_of[query], starts[query]
+            first, last = words.offsets[row : row + 2]
+            if self._overlaps(item, terms[first:last], [start - first]):
+                segments = range(*np.searchsorted(self._item_of, [item, item + 1]))
+                score = self._index.best_score(segments, terms[start : ends[query]])
+                hits[row, item].append((score, start))
 
         found = []
         for (row, item), scored in hits.items():
@@ -174,22 +187,30 @@ class _Benchmark:
         """The question's and the answer's overlap around the passages, if they make a leak."""
         rules = self._rules
         start, middle, end = self._words.offsets[2 * item : 2 * item + 3]
-        nearby, done = set(), 0
+        wanted = self._words.codes[start:end]
+        spans = []
         for passage in sorted(set(passages)):
-            first = max(passage - (end - start), done - RUN_WORDS, 0)
-            done = passage + 2 * rules.segment_words + (end - start)
-            nearby.update(_runs(text[first:done]))
-        matched = np.zeros(end - start, bool)
-        for at, run in enumerate(_runs(self._words.codes[start:end])):
-            if run in nearby:
+            first = max(passage - len(wanted), 0)
+            if spans and first <= spans[-1].stop:
+                first = spans.pop().start
+            spans.append(slice(first, passage + 2 * rules.segment_words + len(wanted)))
+
+        def nearby(length: int) -> set[tuple]:
+            return set().union(*(_runs(text[span], length) for span in spans))
+
+        matched, known = np.zeros(len(wanted), bool), nearby(RUN_WORDS)
+        for at, run in enumerate(_runs(wanted, RUN_WORDS)):
+            if run in known:
                 matched[at : at + RUN_WORDS] = True
         parts = matched[: middle - start], matched[middle - start :]
         enough = [part.sum() for part in parts if part.sum() >= rules.min_overlap * len(part)]
-        if len(enough) < len(parts) and max(enough, default=0) < rules.telling_words:
-            return None
+        telling = rules.telling_words
+        if len(enough) < len(parts) and max(enough, default=0) < telling:
+            if matched.sum() < telling or nearby(telling).isdisjoint(_runs(wanted, telling)):
+                return None
         return [part.mean() if len(part) else None for part in parts]
 
 
-def _runs(terms: np.ndarray) -> zip:
+def _runs(terms: np.ndarray, length: int) -> zip:
     listed = terms.tolist()
-    return zip(*(listed[skip:] for skip in range(RUN_WORDS)))
+    return zip(*(listed[skip:] for skip in range(length)))

@@ -6,9 +6,10 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from daybook.llm import bm25
+from daybook.llm import bm25, decontamination, word_runs
 from daybook.llm.bm25 import Bm25Index
 from daybook.llm.decontamination import drop_contaminated, find_leaks, flag_contaminated
 from daybook.llm.queries import benchmark_contamination
@@ -60,6 +61,81 @@ def test_an_item_is_found_at_every_position(spark):
     assert found == [(n, 3, 1.0, 1.0) for n in range(141)]
 
 
+def test_a_partial_quote_is_found_at_every_offset(spark):
+    words = prose(60, 96).split()
+    items = [*ITEMS, (60, " ".join(words[:72]), " ".join(words[72:]))]
+    quotes = [words[at : at + size] for size in (12, 13, 44) for at in range(97 - size)]
+    rows = [
+        (n, f"{prose(n + 100, n)} quote {' '.join(quote)} unquote {prose(n + 500, 70)}")
+        for n, quote in enumerate(quotes)
+    ]
+    leaks = find_leaks(documents(spark, rows), frame(spark, items, ITEM))
+    found = rows_of(leaks.where("bm25 > 0"), "doc_id", "item_id")
+    assert set(found) >= {(n, 60) for n, quote in enumerate(quotes) if len(quote) >= 13}
+    parts = words[:72], words[72:]
+    expected = [(n, 60) for n, text in rows if leaks_somewhere(text.split(), *parts)]
+    assert found == expected and len(found) < len(rows)
+
+
+def leaks_somewhere(text, question, answer):
+    """The leak rule applied around every passage, without retrieval."""
+
+    def runs(words, length):
+        return [tuple(words[at : at + length]) for at in range(len(words) - length + 1)]
+
+    item = question + answer
+    for start in range(0, max(len(text) - 32, 1), 32):
+        near = text[max(start - len(item), 0) : start + 64 + len(item)]
+        known = set(runs(near, 3))
+        found = {at + n for at, run in enumerate(runs(item, 3)) if run in known for n in range(3)}
+        asked = sum(at < len(question) for at in found)
+        parts = (asked, question), (len(found) - asked, answer)
+        enough = [n for n, part in parts if n >= 0.6 * len(part)]
+        in_a_row = set(runs(near, 13)) & set(runs(item, 13))
+        if len(enough) == 2 or max(enough, default=0) >= 13 or in_a_row:
+            return True
+    return False
+
+
+@pytest.mark.parametrize("matches_at_once", [7, 100_000])
+def test_retrieval_loses_no_leak_that_is_quoted_in_pieces(matches_at_once, monkeypatch):
+    monkeypatch.setattr(word_runs, "_MATCHES_AT_ONCE", matches_at_once)
+    sizes = [(4, 1), (9, 3), (20, 0), (27, 8), (45, 15), (90, 30)]
+    items = [(prose(n, q).split(), prose(n + 50, a).split()) for n, (q, a) in enumerate(sizes)]
+    # Made-up texts that hold scattered scraps of an item.
+    dice, texts = random.Random(0), [[]]
+    for n in range(400):
+        words, text = sum(dice.choice(items), []), prose(n + 100, dice.randrange(150)).split()
+        for _ in range(dice.randint(1, 6)):
+            at = dice.randrange(len(words))
+            text += words[at : at + dice.randint(3, 14)] + ["gap"] * dice.randrange(40)
+        texts.append(text)
+    questions, answers = ([" ".join(item[part]) for item in items] for part in (0, 1))
+    table = pa.table({"item_id": range(len(items)), "question": questions, "answer": answers})
+    ids = list(range(len(texts)))
+    batch = pa.record_batch({"doc_id": ids, "text_hash": ids, "text": list(map(" ".join, texts))})
+
+    def found(**rules):
+        leaks = decontamination._Benchmark(table, decontamination.LeakRules(**rules)).leaks(batch)
+        return {(leak["doc_id"], leak["item_id"]) for leak in leaks.to_pylist()}
+
+    pairs = ((n, item) for n in ids for item in range(len(items)))
+    expected = {(n, item) for n, item in pairs if leaks_somewhere(texts[n], *items[item])}
+    assert 100 < len(expected) < 300
+    assert found() >= expected
+    assert found(min_bm25=2.0) == expected
+
+
+def test_a_score_under_the_threshold_can_be_looked_up():
+    dice = random.Random(0)
+    texts, query = [dice.choices(range(40), k=9) for _ in range(11)], [-1, *range(10), 99]
+    shares = [share for _, share in exhaustive_shares(texts, [query])]
+    index = Bm25Index(*entries(texts), 0.9)
+    for first in range(9):
+        best = index.best_score(range(first, first + 3), np.array(query))
+        assert best == pytest.approx(max(shares[first : first + 3]))
+
+
 @pytest.mark.parametrize("shard_characters", [4_000, 1_000_000])
 def test_what_is_a_leak_and_what_is_not(spark, shard_characters):
     _, question, answer = ITEMS[0]
