@@ -225,6 +225,27 @@ def test_json_feeds_load_and_validate_from_a_folder(spark, drop_file):
     assert rows_of(verdicts, "verdict") == [("empty",), ("ok",), ("ok",)]
 
 
+def test_only_hidden_names_of_the_wanted_days_are_copied(spark, drop_file, monkeypatch):
+    copied, copy = [], landing.Folder.copy
+
+    def recorded_copy(folder, name, *target):
+        copied.append(name)
+        copy(folder, name, *target)
+
+    monkeypatch.setattr(landing.Folder, "copy", recorded_copy)
+    folders = "feed/7", "_feed/7", "_feed/.old", "_feed/_a=b", ".x [1]{2}*%20/7", "up._COPYING_"
+    names = [*(f"{name}/a.json" for name in folders), "_feed/7/_retry.json"]
+    for name in names:
+        drop_file(name, name, "2024-12-15 00:00:00")
+    drop_file("_feed/7/zero.json", "", "2024-12-15 23:59:59")
+    drop_file("_feed/7/early.json", "early", "2024-12-14 23:59:59")
+    folder = drop_file("_feed/7/_late.json", "late", "2024-12-16 00:00:00")
+    files = landing.deliveries(spark, "unused", folder, [date(2024, 12, 15)])
+    expected = sorted([*zip(names, names), ("_feed/7/zero.json", "")])
+    assert rows_of(files, "filename", "body") == expected
+    assert copied == ["_feed/7/_retry.json"]
+
+
 def test_empty_files_and_hidden_names_are_seen_in_a_folder(spark, drop_file, monkeypatch):
     monkeypatch.setattr(landing, "ENTRIES_PER_PAGE", 2)
     bodies = {"ok.json": "[]", "_retry.json": "[1]", ".old/a b.json": "[1,2]"}
