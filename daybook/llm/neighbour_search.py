@@ -6,12 +6,14 @@ graph is never gathered in one place, and neither are the queries: equal ones ar
 different ones enter at different nodes, and a task holds one block while requests stream past it.
 
 A beam of fixed width finds less as the graph grows. So a few queries are also answered by a scan of
-all vectors, and every query's beam is widened until their recall is high enough.
+all vectors, and every query's beam is widened until their recall is high enough. If widening stops
+helping before that, every query is compared with every block, which is exact.
 """
 
 import logging
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import partial
 from itertools import groupby, pairwise
 
 import numpy as np
@@ -60,7 +62,8 @@ def nearest_neighbours(
 
     Recall is measured against an exhaustive search for ``recall_queries`` of the queries, and is
     logged. While it is under ``target_recall``, all queries go on with twice the beam and patience.
-    If that gains nothing, as in a graph that has fallen apart, the search ends with a warning.
+    If that gains nothing, as in a graph that has fallen apart, a warning is logged and all queries
+    are answered by an exact scan, whose work grows as the queries times the vectors.
 
     A query that the graph would not index gets no rows, and one that finds fewer than ``k`` gets
     those. A repeated query id counts once, with its least vector, and a repeated ``vec_id`` with
@@ -85,10 +88,17 @@ def nearest_neighbours(
                 break
             best = best.withColumn("visited", F.lit(False))
             before, beam, patience = recall, 2 * beam, 2 * patience
-        level = logging.INFO if recall >= target_recall else logging.WARNING
-        log.log(level, "Neighbour recall is %.3f with a beam of %d.", recall, beam)
         # One row is spare, for the query that has its id.
-        found = store(_nearest_rows(best, graph, k + 1))
+        limit = k + 1
+        # Of a node's equal rows, only the first can rank.
+        members = _first(graph.members, limit, "node", "vec_id").drop("rank")
+        if recall >= target_recall:
+            log.info("Neighbour recall is %.3f with a beam of %d.", recall, beam)
+            rows = best.select("query", "node", "score").join(members, "node")
+        else:
+            log.warning("Recall stalls at %.3f with a beam of %d; scanning instead.", recall, beam)
+            rows = _scanned(asked, graph, members, limit)
+        found = store(_nearest_rows(rows, limit))
         answered = lookup_join(askers.select("query_id", "query"), found, "query")
         return materialised(_answers(answered, k, exclude_self), "neighbours")
 
@@ -168,14 +178,29 @@ def _scored(reached: DataFrame, queries: DataFrame, graph: NeighbourGraph) -> Da
         .join(queries, "query")
     )
     points = graph.nodes.select(block_of("node", graph.blocks), "node", "embedding")
+    return _in_blocks(points, requests, _score).withColumn("visited", F.lit(False))
+
+
+def _scanned(asked: DataFrame, graph: NeighbourGraph, members: DataFrame, limit: int) -> DataFrame:
+    """Each ``query`` with the ``vec_id`` and ``score`` of the nearest members of every block."""
+    points = members.join(graph.nodes, "node").select(
+        block_of("vec_id", graph.blocks), F.col("vec_id").alias("node"), "embedding"
+    )
+    requests = asked.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(graph.blocks - 1))))
+    scored = _in_blocks(points, requests, partial(_scan, limit=limit))
+    return scored.withColumnRenamed("node", "vec_id")
+
+
+def _in_blocks(points: DataFrame, requests: DataFrame, answer: Callable) -> DataFrame:
+    """The scores that ``answer`` gives for requests, from the points of their ``block``."""
     both = points.unionByName(requests, allowMissingColumns=True).repartition("block")
     turn = 2 * F.col("block") + F.col("query").isNotNull().cast("long")
     in_turn = both.withColumn("turn", turn).sortWithinPartitions("turn")
-    scored = map_partitions(in_turn, _score_blocks, "query long, node long, score double")
-    return scored.withColumn("visited", F.lit(False))
+    answers = partial(_score_blocks, answer=answer)
+    return map_partitions(in_turn, answers, "query long, node long, score double")
 
 
-def _score_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _score_blocks(batches: Iterator[pa.RecordBatch], answer: Callable) -> Iterator[pa.RecordBatch]:
     """Hold the nodes of each even ``turn``, and answer the next turn's requests batch by batch."""
     parts = (
         batch[start:end]
@@ -189,22 +214,49 @@ def _score_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             held, nodes = turn, points["node"].to_numpy()
             vectors = unit_vectors(points["embedding"])
         elif turn - 1 == held:
-            yield from (_score(requests, nodes, vectors) for requests in rows)
+            for requests in rows:
+                yield from answer(requests, nodes, vectors)
 
 
-def _score(requests: pa.RecordBatch, nodes: np.ndarray, vectors: np.ndarray) -> pa.RecordBatch:
+def _score(
+    requests: pa.RecordBatch, nodes: np.ndarray, vectors: np.ndarray
+) -> Iterator[pa.RecordBatch]:
     lengths, wanted = flattened(requests["nodes"])
     askers = np.repeat(np.arange(len(requests)), lengths)
     asked = unit_vectors(requests["embedding"])
-    places = np.searchsorted(nodes, wanted)
-    scores = np.empty(len(wanted))
+    scores = _cosines(asked, askers, vectors, np.searchsorted(nodes, wanted))
+    good = scores > requests["floor"].to_numpy()[askers]
+    queries = requests["query"].to_numpy()[askers[good]]
+    yield pa.record_batch({"query": queries, "node": wanted[good], "score": scores[good]})
+
+
+def _scan(
+    requests: pa.RecordBatch, ids: np.ndarray, vectors: np.ndarray, limit: int
+) -> Iterator[pa.RecordBatch]:
+    """For each request, the ``limit`` nearest of the sorted ``ids`` and all that tie with them."""
+    firsts = np.flatnonzero(run_starts(ids))
+    step, cut = math.ceil(_COMPONENTS_AT_ONCE / len(ids)), max(len(firsts) - limit, 0)
+    for first in range(0, len(requests), step):
+        part = requests[first : first + step]
+        asked = unit_vectors(part["embedding"])
+        cosines = asked @ vectors.T
+        least = np.partition(np.maximum.reduceat(cosines, firsts, axis=1), cut, axis=1)[:, [cut]]
+        askers, places = np.nonzero(cosines >= least - _ROUNDING)
+        # A matrix product rounds by position, which would break the ties of equal vectors.
+        scores = _cosines(asked, askers, vectors, places)
+        queries = part["query"].to_numpy()[askers]
+        yield pa.record_batch({"query": queries, "node": ids[places], "score": scores})
+
+
+def _cosines(
+    asked: np.ndarray, askers: np.ndarray, vectors: np.ndarray, places: np.ndarray
+) -> np.ndarray:
+    scores = np.empty(len(places))
     step = math.ceil(_COMPONENTS_AT_ONCE / vectors.shape[1])
-    for first in range(0, len(wanted), step):
+    for first in range(0, len(places), step):
         part = slice(first, first + step)
         scores[part] = np.einsum("ij,ij->i", asked[askers[part]], vectors[places[part]])
-    good = scores > requests["floor"].to_numpy()[askers]
-    queries = requests["query"].to_numpy()[askers[good]]
-    return pa.record_batch({"query": queries, "node": wanted[good], "score": scores[good]})
+    return scores
 
 
 def _ranked(seen: DataFrame, beam: int) -> DataFrame:
@@ -216,10 +268,8 @@ def _ranked(seen: DataFrame, beam: int) -> DataFrame:
     return _first(distinct, beam, "query", F.desc("score"), "node")
 
 
-def _nearest_rows(best: DataFrame, graph: NeighbourGraph, limit: int) -> DataFrame:
-    """Each query's ``nearest`` rows in order. Of a node's equal rows, only the first can rank."""
-    members = _first(graph.members, limit, "node", "vec_id").drop("rank")
-    rows = best.select("query", "node", "score").join(members, "node")
+def _nearest_rows(rows: DataFrame, limit: int) -> DataFrame:
+    """Each query's ``nearest`` rows in order."""
     distinct = rows.groupBy("query", "vec_id").agg(F.max("score").alias("score"))
     ranked = _first(distinct, limit, "query", F.desc("score"), "vec_id")
     nearest = F.sort_array(F.collect_list(F.struct("rank", "vec_id", "score")))

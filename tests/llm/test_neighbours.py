@@ -80,13 +80,32 @@ def test_a_narrow_beam_widens_until_recall_is_met_or_nothing_is_gained(spark, ca
         with caplog.at_level(logging.INFO, "daybook"):
             found = rows_of(nearest_neighbours(graph, asked, 5, **settings))
         report = [entry for entry in caplog.records if entry.name == "daybook"][-1]
-        assert report.args[0] == pytest.approx(recall(found, rows, range(0, 1500, 30), 5))
-        return report.levelname, *report.args
+        return report.levelname, *report.args, recall(found, rows, range(0, 1500, 30), 5)
 
-    level, measured, beam = search(graph)
+    level, measured, beam, returned = search(graph)
     assert level == "INFO" and measured >= 0.9 and beam > 6
-    level, measured, beam = search(replace(graph, links=graph.links.limit(0)))
+    assert returned == pytest.approx(measured)
+    level, measured, beam, returned = search(replace(graph, links=graph.links.limit(0)))
     assert level == "WARNING" and measured < 0.5 and beam == 12
+    assert returned == 1.0
+
+
+def test_a_graph_without_links_gives_exact_answers_with_copies_and_repeated_ids(spark):
+    dice = np.random.default_rng(0)
+    matrix = dice.normal(size=(200, 8)).astype(np.float32).astype(float)
+    units = matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
+    held = [(n % 300, int(dice.integers(200))) for n in range(450)]
+    graph = build_graph(vectors(spark, [(n, matrix[at].tolist()) for n, at in held]), max_passes=0)
+    expected = []
+    for query_id in range(40):
+        cosines = units @ units[query_id]
+        ordered = dict.fromkeys(n for _, n in sorted((-cosines[at], n) for n, at in held))
+        del ordered[query_id]
+        expected += [(query_id, rank, n) for rank, n in zip(range(1, 6), ordered)]
+    asked = vectors(spark, enumerate(matrix[:40].tolist()), "query_id")
+    settings = {"entry_choices": 10, "recall_queries": 8, "exclude_self": True}
+    found = nearest_neighbours(replace(graph, links=graph.links.limit(0)), asked, 5, **settings)
+    assert rows_of(found, "query_id", "rank", "vec_id") == expected
 
 
 def test_equal_queries_each_skip_their_own_row(spark):
