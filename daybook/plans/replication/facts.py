facts_by_day_load: plan all loads from one scan

Symptom: Each load scanned its whole source twice and compared its rows with stored days that could not hold them.
Evidence: On 0.07 GB of input the job read 51,448,082 rows in 31 scans and shuffled 532 MB through 41 exchanges, for 54 CPU seconds and at most 101 MB in a task.
Fix: One scan per table finds every load's days and files (DailyTable.days_of now takes several conditions). A load reads only that span of files, and is compared only with days that an earlier run stored. The loads are still written one by one, in order.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 922 -> 510 s, shuffle 5.68 -> 2.18 GB, spill 0.00 -> 0.00 GB, read 7.33 -> 3.48 GB, longest task 15 -> 7 s, peak JVM execution memory of a task 705 -> 470 MB; at 6 GB of input CPU 4020 -> 1829 s, shuffle 33.95 -> 13.04 GB, spill 6.03 -> 0.00 GB, read 44.39 -> 22.59 GB, longest task 25 -> 15 s, peak JVM execution memory of a task 1007 -> 906 MB; with hot keys, at 1 GB of input CPU 1051 -> 607 s, shuffle 5.51 -> 2.18 GB, spill 0.00 -> 0.00 GB, read 7.15 -> 3.74 GB, longest task 15 -> 10 s, peak JVM execution memory of a task 705 -> 470 MB.

@@ -51,10 +51,18 @@ def facts_by_day_load(
             arrived = during(warehouse.read(name), arrival, Period(first_arrival, last_arrival))
             arrived = without_date_partitions(arrived)
             stored = DailyTable(spark, f"{target}/{name}.parquet", arrived.schema, time)
-            for load in loads:
-                rows = during(arrived, arrival, load)
-                if days := stored.days_of(rows):
-                    stored.append(rows.exceptAll(during(stored.read(days), arrival, load)))
+            # Spark skips nothing by a zone-less arrival time, but it skips files by when they were
+            # written. The scan that finds each load's days also finds the span of its files' times.
+            written = F.unix_micros(arrived.metadataColumn("_metadata")["file_modification_time"])
+            extents = stored.days_of(arrived, [load.holds_time(arrival) for load in loads], written)
+            # Loads share no rows, so only the days of an earlier run can hold some already.
+            begun = stored.existing(day for extent in extents for day in extent.days)
+            for load, (days, span) in zip(loads, extents):
+                if days:
+                    rows = during(arrived, arrival, load).where(written.between(*span))
+                    if revisited := begun.intersection(days):
+                        rows = rows.exceptAll(during(stored.read(revisited), arrival, load))
+                    stored.append(rows)
                     run.record("loaded", table=name, arrived_from=load.first, days=len(days))
             audit = _audit(stored.read(), time, arrival, owner, starts)
             return audit.select(F.lit(name).alias("table_name"), "*")

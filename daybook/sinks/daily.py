@@ -1,9 +1,10 @@
 """Plain Parquet tables with a folder per day, to which rows are only ever added."""
 
-from collections.abc import Collection
+from collections.abc import Collection, Iterable, Sequence
 from datetime import date
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -17,6 +18,13 @@ from daybook.operators.time_range import PARTITION_SUFFIX
 _COMMIT_BY_TASK = {"mapreduce.fileoutputcommitter.algorithm.version": "2"}
 
 
+class Extent(NamedTuple):
+    """Where some rows lie: their days in order, and their least and greatest value in a column."""
+
+    days: list[date]
+    span: tuple
+
+
 class DailyTable:
     """Rows stored under the date of a time column that is never null, as ``<column>__day=<date>``.
 
@@ -31,9 +39,22 @@ class DailyTable:
         self._day = F.to_date(time_column)
         self._partition = time_column + PARTITION_SUFFIX
 
-    def days_of(self, rows: DataFrame) -> list[date]:
-        """The days that some rows belong to."""
-        return sorted(day for (day,) in rows.select(self._day).distinct().collect())
+    def days_of(
+        self, rows: DataFrame, conditions: Sequence[Column], span_of: Column | str | None = None
+    ) -> list[Extent]:
+        """For each condition, the days and the span of the rows that meet it, all in one scan."""
+        value = F.lit(None) if span_of is None else span_of
+        groups = (
+            rows.groupBy(*conditions, self._day.alias("day"))
+            .agg(F.min(value).alias("least"), F.max(value).alias("greatest"))
+            .collect()
+        )
+        return [_extent([group for group in groups if group[n]]) for n in range(len(conditions))]
+
+    def existing(self, days: Iterable[date]) -> set[date]:
+        """Those of the days that have a folder already."""
+        names = set(self._folder.names())
+        return {day for day in days if f"{self._partition}={day}" in names}
 
     def read(self, days: Collection[date] | None = None) -> DataFrame:
         """The rows of the whole table, or of some days without listing the files of any other."""
@@ -59,7 +80,7 @@ class DailyTable:
         Copies also share their ``arrival`` time, if they have one. Of the days' stored rows, only
         those that arrived within the same span are then compared.
         """
-        if not (days := self.days_of(rows)):
+        if not (days := self.days_of(rows, [F.lit(True)])[0].days):
             return []
         stored = self.read(days)
         if arrival:
@@ -71,3 +92,9 @@ class DailyTable:
         )
         self.append(both.groupBy(*rows.columns).agg(F.bool_and("_new").alias("_new")).where("_new"))
         return days
+
+
+def _extent(groups: list[Row]) -> Extent:
+    ends = [end for group in groups for end in (group.least, group.greatest) if end is not None]
+    span = min(ends, default=None), max(ends, default=None)
+    return Extent(sorted({group.day for group in groups}), span)

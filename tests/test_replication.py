@@ -1,13 +1,16 @@
 """Table copies: failures, reruns, restarts and what ends up in the files."""
 
+import os
 from datetime import date
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from daybook.plans.replication import transfers
 from daybook.plans.replication.appends import events_high_water_append, uploads_daily_append
+from daybook.plans.replication.facts import FACT_TABLES, facts_by_day_load
 from daybook.plans.replication.refresh import (
     replicate_allowlisted,
     replicate_full_refresh,
@@ -16,10 +19,20 @@ from daybook.plans.replication.refresh import (
 )
 from daybook.plans.replication.upserts import customer_data_upsert, upsert_catch_up
 from daybook.runs import read_table
+from daybook.sinks.daily import DailyTable
 from daybook.sinks.tables import RowCountMismatch
 from daybook.sources.csv_feeds import SCORE_MASTER, TERM_PLANS
+from daybook.sources.warehouse import Warehouse
 from tests.rows import NOON, event, form, landed, payment
-from tests.support import assert_matches_sql, recorded, rows_of, spoil, stop_during
+from tests.support import (
+    Stopped,
+    assert_matches_sql,
+    physical_plan,
+    recorded,
+    rows_of,
+    spoil,
+    stop_during,
+)
 
 
 def on(day):
@@ -224,3 +237,69 @@ def test_the_high_water_mark_is_read_from_the_stored_copy(spark, tables, output)
     assert load() == [(2, 2, 0, 1)]
     tables.add("app_events", event("late", at=on(14)), event("new", at=on(15)))
     assert load() == [(4, 3, 1, 2)]
+
+
+def test_the_days_of_all_loads_are_found_in_one_scan_per_table(spark, tables, monkeypatch):
+    days_of, scanned = DailyTable.days_of, []
+
+    def noting(table, *arguments):
+        scanned.append(table)
+        return days_of(table, *arguments)
+
+    monkeypatch.setattr(DailyTable, "days_of", noting)
+    tables.add("app_events", event("d1", at=on(13)), event("d1", at=on(16)))
+    assert_matches_sql(facts_by_day_load(spark, tables.path), facts_by_day_load, tables.path)
+    assert len(scanned) == len(FACT_TABLES)
+
+
+def test_a_load_reads_neither_the_files_nor_the_copies_of_those_before(spark, tables, monkeypatch):
+    append, files = DailyTable.append, []
+    for day in (13, 14, 15, 16):
+        files.append(tables.next_file("app_events"))
+        tables.add("app_events", event("d1", at=on(13), received_at=on(day)))
+        os.utime(files[-1], (day, day))
+
+    def append_then_damage_the_source(table, rows):
+        assert "Exchange" not in physical_plan(rows)
+        append(table, rows)
+        # Damaged on purpose, with text made up for the test, so that opening the file fails.
+        files.pop(0).write_text("not parquet")
+
+    monkeypatch.setattr(DailyTable, "append", append_then_damage_the_source)
+    audit = facts_by_day_load(spark, tables.path)
+    assert rows_of(audit, "row_count", "late_rows", "last_load") == [(4, 3, 4)]
+
+
+@pytest.mark.parametrize("file_times", [(3, 1, 2), (1, 1, 1)])
+def test_a_restarted_copy_has_odd_rows_as_often_as_the_source(spark, tables, output, file_times):
+    append = DailyTable.append
+
+    def append_one_row_then_stop(table, rows):
+        append(table, rows.where("device_id IS NULL").limit(1))
+        raise Stopped
+
+    blank, late = event(None, None, on(12)), event("", "", on(12), received_at=on(16))
+    files = [[blank, blank, late], [event("d1", at=on(15)), blank], [late, event(" ", at=on(13))]]
+    for rows, written in zip(files, file_times):
+        file = tables.next_file("app_events")
+        tables.add("app_events", *rows, event("never arrived", received_at=None))
+        os.utime(file, (written, written))
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Stopped):
+        patch.setattr(DailyTable, "append", append_one_row_then_stop)
+        facts_by_day_load(spark, tables.path, output_dir=output)
+    facts_by_day_load(spark, tables.path, output_dir=output)
+
+    source = Warehouse(spark, tables.path).read("app_events").dropna(subset="received_at")
+    copy = Warehouse(spark, f"{output}/warehouse").read("app_events")
+    assert rows_of(copy, *source.columns) == rows_of(source)
+    loads = [(facts["arrived_from"], facts["days"]) for facts in recorded(output, "loaded")]
+    assert loads == [(None, 2), ("2024-12-15", 1), ("2024-12-16", 1)]
+
+
+def test_a_source_s_own_metadata_column_is_copied_like_any_other(spark, tables, output):
+    tables.add("app_events", event("d1"))
+    source = Warehouse(spark, tables.path).read("app_events").withColumn("_metadata", F.lit("own"))
+    source.write.parquet(f"{tables.path}/tagged.parquet")
+    tagged = {"tagged": FACT_TABLES["app_events"]}
+    facts_by_day_load(spark, tables.path, tables=tagged, target_dir=output)
+    assert rows_of(Warehouse(spark, output).read("tagged"), *source.columns) == rows_of(source)

@@ -113,6 +113,18 @@ def test_a_daily_table_adds_only_what_it_lacks(spark, output):
     assert found == [f"day__day={two}"]
 
 
+def test_each_condition_gets_the_days_and_the_span_of_its_own_rows(spark, output):
+    schema, (one, two) = "day date, n int", (date(2024, 3, 1), date(2024, 12, 1))
+    rows, n = frame(spark, [(two, 0), (two, 7), (one, 3), (one, None)], schema), F.col("n")
+    conditions = [F.lit(True), n > 5, n.isNull(), n > 9]
+    assert DailyTable(spark, output, schema, "day").days_of(rows, conditions, "n") == [
+        ([one, two], (0, 7)),
+        ([two], (7, 7)),
+        ([one], (None, None)),
+        ([], (None, None)),
+    ]
+
+
 def test_any_text_survives_a_csv_export(spark, output):
     dice = random.Random(0)
     pieces = ["a", ",", '"', "\\", "\n", "\r", "\t", " ", "#", "\x00", "﻿", "🙂", "NULL", "\\N"]
