@@ -49,8 +49,9 @@ def stream_event_counts(
         measures = {"events": ~is_late, "late_events": is_late}
 
         def count(events: DataFrame) -> None:
-            days = seen.add_distinct(events, arrival="received_at")
-            late.add_distinct(events.where(is_late))
+            of_all, of_late = seen.days_of(events, [F.lit(True), is_late], "received_at")
+            days = seen.add_distinct(events, arrival="received_at", extent=of_all)
+            late.add_distinct(events.where(is_late), arrival="received_at", extent=of_late)
             slot = F.window("event_time", "30 minutes")["start"]
             slotted = seen.read(days).withColumn("slot_start", slot)
             recounted = row_counts(slotted, measures, by=["slot_start", "event_name"])

@@ -9,6 +9,7 @@ from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql.streaming import StreamingQuery
 
 from daybook.jobs import all_jobs
 from daybook.runs import read_table
@@ -107,6 +108,37 @@ def test_late_events_go_to_the_side_table_once(spark, tables, output):
     assert rows_of(read_table(spark, output, "late_events"), "device_id") == [(None,)]
 
 
+@pytest.mark.parametrize("received_at, scans", [("2024-12-01", 2), ("2024-12-09", 3)])
+def test_events_are_scanned_once_for_their_days_and_once_per_table_they_go_to(
+    spark, tables, monkeypatch, received_at, scans
+):
+    stop, rows_read = StreamingQuery.stop, []
+
+    def noting(query):
+        rows_read.extend(progress.numInputRows for progress in query.recentProgress)
+        stop(query)
+
+    monkeypatch.setattr(StreamingQuery, "stop", noting)
+    events = [event("d1"), event("d2", at="2024-12-01", received_at=received_at)]
+    tables.add("app_events", *events)
+    stream_event_counts(spark, tables.path)
+    assert sum(rows_read) == scans * len(events)
+
+
+def test_odd_events_count_once_across_batches_in_any_order(spark, tables, output):
+    blank = event(None, None, "2024-12-01 10:00:00", event_name="")
+    late, later = ({**blank, "received_at": f"2024-12-{day} 00:00:00"} for day in (10, 20))
+    for rows in ([later, blank, blank], [], [late, late], [blank], [later, late, event("d1")]):
+        tables.add("app_events", *rows)
+    counts = stream_event_counts(spark, tables.path, files_per_batch=1, output_dir=output)
+    assert rows_of(counts) == [
+        (datetime(2024, 12, 1, 10), "", 1, 2),
+        (datetime(2024, 12, 15, 12), "open", 1, 0),
+    ]
+    arrivals = rows_of(read_table(spark, output, "late_events"), "received_at")
+    assert arrivals == [(datetime(2024, 12, 10),), (datetime(2024, 12, 20),)]
+
+
 def test_posts_are_stored_once_across_a_restart_and_lost_progress(spark, tables, tmp_path, output):
     append = DailyTable.append
 
