app_sessions: shuffle the events once, by device and slot

Symptom: Events were shuffled by all columns to drop copies, which scattered each slot, so nearly all were shuffled again to be summed.
Evidence: On 0.05 GB of input the job wrote and read 453 MB of shuffle (194 for copies, 189 for slots, 70 for devices), for 32 CPU seconds and at most 134 MB in a task.
Fix: One shuffle and sort by device and slot drops copies and sums the rest into flat rows, so sessions_of now counts copies once by itself. Slots that the hot-key probe finds crowded are still spread by all columns first. Nothing is broadcast.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 711 -> 576 s, shuffle 4.91 -> 2.07 GB, spill 0.00 -> 0.00 GB, read 0.79 -> 1.17 GB, longest task 17 -> 19 s, peak JVM execution memory of a task 671 -> 336 MB; at 6 GB of input CPU 3496 -> 2139 s, shuffle 28.69 -> 12.49 GB, spill 6.79 -> 0.00 GB, read 4.74 -> 7.00 GB, longest task 25 -> 11 s, peak JVM execution memory of a task 906 -> 369 MB; with hot keys, at 1 GB of input CPU 641 -> 545 s, shuffle 4.49 -> 2.08 GB, spill 0.00 -> 0.00 GB, read 0.78 -> 1.16 GB, longest task 15 -> 12 s, peak JVM execution memory of a task 671 -> 336 MB.

@@ -5,11 +5,15 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from daybook.operators.frames import stack
+from daybook.operators.joins import KeySizes
 from daybook.plans.definitions.customers import with_device
 from daybook.plans.definitions.locker import is_locker_event
 from daybook.runs import job_run
 from daybook.sources.warehouse import Warehouse
 
+_SLOT = ["device_id", "_slot_start"]
+
 
 def app_sessions(
     spark: SparkSession, data_dir: str, *, idle_minutes: int = 30, output_dir: str | None = None
@@ -17,36 +21,63 @@ def app_sessions(
     """Rebuild ``app_sessions``: each device's visits, which end after more than the idle time."""
     with job_run(spark, "app_sessions", output_dir) as run:
         warehouse, table = Warehouse(spark, data_dir), run.table("app_sessions")
-        events = with_device(warehouse.read("app_events")).distinct()
+        events = with_device(warehouse.read("app_events"))
         table.replace(sessions_of(events, is_locker_event(warehouse), idle_minutes))
         return table.read()
 
 
 def sessions_of(events: DataFrame, in_locker: Column, idle_minutes: int) -> DataFrame:
-    """One row per device and visit, numbered in time order.
+    """One row per device and visit, numbered in time order. Copies of an event count once.
 
     Events are first summed into slots as long as the idle time, within which no visit can end. A
     device's window therefore has a few dozen rows a day at most, however many events it sends.
     """
-    moment = F.struct("event_time", "event_name")
-    slots = events.groupBy("device_id", F.window("event_time", f"{idle_minutes} minutes")).agg(
-        F.min(moment).alias("first"),
-        F.max(moment).alias("last"),
-        F.count("*").alias("events"),
-        F.count_if(in_locker).alias("locker_events"),
-    )
-    in_order = Window.partitionBy("device_id").orderBy("first.event_time")
-    deadline = F.lag("last.event_time").over(in_order) + F.lit(timedelta(minutes=idle_minutes))
+    slots = _slots(events, in_locker, idle_minutes)
+    in_order = Window.partitionBy("device_id").orderBy("started_at")
+    deadline = F.lag("ended_at").over(in_order) + F.lit(timedelta(minutes=idle_minutes))
     return (
-        slots.withColumn("begins", F.coalesce(F.col("first.event_time") > deadline, F.lit(True)))
+        slots.withColumn("begins", F.coalesce(F.col("started_at") > deadline, F.lit(True)))
         .withColumn("session_no", F.count_if("begins").over(in_order))
         .groupBy("device_id", "session_no")
         .agg(
-            F.min("first")["event_time"].alias("started_at"),
-            F.max("last")["event_time"].alias("ended_at"),
-            F.min("first")["event_name"].alias("entry_event"),
-            F.max("last")["event_name"].alias("exit_event"),
+            F.min("started_at").alias("started_at"),
+            F.max("ended_at").alias("ended_at"),
+            F.min_by("entry_event", "started_at").alias("entry_event"),
+            F.max_by("exit_event", "ended_at").alias("exit_event"),
             F.sum("events").alias("events"),
             F.sum("locker_events").alias("locker_events"),
         )
     )
+
+
+def _slots(events: DataFrame, in_locker: Column, minutes: int) -> DataFrame:
+    """One row per device and slot, which sums up its distinct events.
+
+    Copies share their slot, so one shuffle by slot serves both to drop them and to sum the rest.
+    A slot that would crowd a task, as when a device floods, is first spread by all columns instead.
+    """
+    start = F.window("event_time", f"{minutes} minutes")["start"]
+    slotted, key = events.withColumn("_slot_start", start), F.xxhash64(*_SLOT)
+    crowded = key.isin(KeySizes(slotted.select(key.alias("key"))).hot("key", with_null=False))
+    parts = _drop_copies_by_slot(slotted.where(~crowded)), slotted.where(crowded).distinct()
+    moment = F.struct("event_time", "event_name")
+    return stack(
+        part.groupBy(*_SLOT).agg(
+            F.min("event_time").alias("started_at"),
+            F.max("event_time").alias("ended_at"),
+            F.min(moment)["event_name"].alias("entry_event"),
+            F.max(moment)["event_name"].alias("exit_event"),
+            F.count("*").alias("events"),
+            F.count_if(in_locker).alias("locker_events"),
+        )
+        for part in parts
+    )
+
+
+def _drop_copies_by_slot(events: DataFrame) -> DataFrame:
+    # Copies tie in this order, so only the first has its rank as its number. The slots' aggregate
+    # needs the sort anyway, where ``distinct`` would hold every row in hash tables as well.
+    others = [name for name in events.columns if name not in _SLOT]
+    in_order = Window.partitionBy(*_SLOT).orderBy(*others)
+    is_first = F.row_number().over(in_order) == F.rank().over(in_order)
+    return events.withColumn("_first", is_first).where("_first").drop("_first")

@@ -1,15 +1,19 @@
 """Analyses on hand-made rows whose answers can be worked out by eye."""
 
 import json
+from contextlib import nullcontext
 from datetime import date
 from decimal import Decimal
 
+import pytest
+
 from daybook.plans.analytics.campaigns import campaign_cost_per_customer, settled_ad_spend
 from daybook.plans.analytics.funnel import adoption_funnel_backfill
 from daybook.plans.analytics.installs import install_retention_cohorts, trailing_install_counts
 from daybook.plans.analytics.meetings import asking_rate_history
 from daybook.plans.analytics.members import member_extract
 from daybook.plans.analytics.payments import refund_reconciliation, renewals_due
+from daybook.plans.analytics.sessions import app_sessions
 from daybook.plans.analytics.versions import active_users_by_version, device_upgrades
 from daybook.plans.ingest.ads import social_campaign_ingest
 from daybook.plans.quality.master import account_groups
@@ -17,7 +21,7 @@ from daybook.plans.reports.adoption import adoption_report_daily
 from daybook.runs import read_table
 from daybook.sources.warehouse import Warehouse
 from tests.rows import customer, event, install, landed, payment, search_report, uninstall
-from tests.support import only_row, recorded, rows_of, stop_during
+from tests.support import only_row, planned_for_large_tables, recorded, rows_of, stop_during
 
 
 def test_text_and_numeric_version_order_differ(spark, tables):
@@ -189,3 +193,29 @@ def test_a_chain_of_devices_and_numbers_is_one_group(spark, tables):
         ("c00", 30, True),
         ("alone", 1, False),
     }
+
+
+@pytest.mark.parametrize("planning", [nullcontext, planned_for_large_tables])
+def test_visits_count_only_exact_copies_once_and_keep_odd_rows(spark, tables, planning):
+    rows = [
+        event("d1", None),
+        event("d1", ""),
+        event("d1", None, received_at=None),
+        event("d1", event_name=None),
+        event("d1", at="2024-12-15 12:30:00", event_name=None),
+        event("d1", at="1969-12-31 23:59:59", event_name="b"),
+        event("d1", at="1970-01-01 00:00:00", event_name="a"),
+        event("", event_name="Z"),
+        event("", event_name="a"),
+        event("timeless", at=None),
+        event(None),
+    ]
+    tables.add("app_events", *rows, rows[0])
+    tables.add("app_events", *reversed(rows))
+    with planning(spark):
+        visits = app_sessions(spark, tables.path)
+    assert rows_of(visits, "device_id", "session_no", "entry_event", "exit_event", "events") == [
+        ("", 1, "Z", "a", 2),
+        ("d1", 1, "b", "a", 2),
+        ("d1", 2, None, None, 5),
+    ]

@@ -3,6 +3,7 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from daybook.defaults import RUN_DATE
 from daybook.functions.periods import yesterday
@@ -10,15 +11,18 @@ from daybook.operators.joins import KeySizes
 from daybook.plans.analytics.funnel import install_counts
 from daybook.plans.analytics.members import member_register
 from daybook.plans.analytics.scores import score_matches
+from daybook.plans.analytics.sessions import app_sessions, sessions_of
 from daybook.plans.analytics.versions import device_upgrades, first_version_cohorts
 from daybook.plans.definitions.locker import locker_events
 from daybook.plans.ingest.manifest import current_listing
 from daybook.plans.ingest.pulls import stored_pulls
 from daybook.session import settings_of
+from daybook.sinks.tables import Table
 from daybook.sources.json_feeds import AD_REPORT, daily_records, read_pulls
 from daybook.sources.landing import deliveries
 from daybook.sources.warehouse import Warehouse
-from tests.support import physical_plan
+from tests.rows import event
+from tests.support import physical_plan, planned_for_large_tables, rows_of
 
 
 @pytest.fixture
@@ -73,3 +77,24 @@ def test_versions_are_parsed_after_the_events_are_aggregated(spark, data_dir, jo
     plan = job(spark, data_dir)._jdf.queryExecution().optimizedPlan().toString()
     _, below = re.split(r"Aggregate \[device_id#\d+, app_version#\d+\].*\n", plan)
     assert "RLIKE" in plan and "RLIKE" not in below
+
+
+def test_visits_take_one_shuffle_of_the_events_and_one_of_their_slots(spark, data_dir, monkeypatch):
+    replace, plans = Table.replace, []
+
+    def noting(table, rows):
+        plans.append(physical_plan(rows))
+        replace(table, rows)
+
+    monkeypatch.setattr(Table, "replace", noting)
+    app_sessions(spark, data_dir)
+    assert [(plan.count("Exchange"), plan.count("FileScan")) for plan in plans] == [(2, 1)]
+
+
+def test_a_flooded_slot_is_spread_by_all_columns(spark, tables):
+    flood = [event("d1", flow=str(number)) for number in range(20)]
+    tables.add("app_events", *flood, *flood, event("d2"), event("d2"))
+    with planned_for_large_tables(spark):
+        visits = sessions_of(Warehouse(spark, tables.path).read("app_events"), F.lit(False), 30)
+    assert re.search(r"Exchange hashpartitioning\([^)]*flow", physical_plan(visits))
+    assert rows_of(visits, "device_id", "events") == [("d1", 20), ("d2", 1)]
